@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelframe.functions.arrays import count_of
 from modelframe.functions.messages import first_choice, last_text, user_email
 from modelframe.models.chat import ChatModel
-from modelframe.models.standins import RetrievalModel
+from modelframe.models.standins import RetrievalModel, citing_client
 from modelframe.operators import traces
 from modelframe.operators.agents import (
     agent_settings,
@@ -21,7 +21,7 @@ from modelframe.operators.emails import current_emails
 from modelframe.operators.evaluation import load_cases
 from modelframe.operators.packaging import list_resources, register_agents
 from modelframe.operators.passage_links import fetch_trace, search_and_follow
-from modelframe.operators.tools import MailboxSearch, PassageSearch
+from modelframe.operators.tools import MailboxSearch, PassageSearch, catalog_of, with_expanded_tools
 from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.store import save_tables
 from modelframe.sources.tables import read_arrivals, read_table
@@ -38,9 +38,27 @@ def agent_batch_job(
     """Answer every request with its agent's prompt and tools; store answers and traces apart."""
     tools = PassageSearch(read_table(spark, data_dir, "report_passages"))
     answered = run_agents(_configured(spark, data_dir, "left"), model or RetrievalModel(), tools)
-    answers = answered.drop("trace").withColumnRenamed("source_id", "passage_id")
-    path = f"{work_folder(spark, work_dir)}/agent_answers"
-    return save_tables(spark, path, answers=answers, traces=trace_table(answered)).read("answers")
+    return _store_answers(answered, f"{work_folder(spark, work_dir)}/agent_answers")
+
+
+def agent_generated_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Answer every request with a chat client that picks its own tool calls and writes free text.
+
+    A model can call only what it is told about, so wildcards are first expanded to the search
+    tools that exist. Pass a ``ClientChatModel``; a rule-based client stands in otherwise.
+    """
+    passages = read_table(spark, data_dir, "report_passages")
+    configs = with_expanded_tools(read_table(spark, data_dir, "agent_configs"), catalog_of(passages))
+    requests = read_table(spark, data_dir, "agent_requests").dropDuplicates(["request_id"])
+    configured = agent_settings(materialize(configs)).attach(requests)
+    answered = run_agents(configured, model or citing_client(), PassageSearch(passages))
+    return _store_answers(answered, f"{work_folder(spark, work_dir)}/generated_answers")
 
 
 def agent_request_stream(
@@ -165,6 +183,12 @@ def tool_use_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.audit_tool_use(read_table(spark, data_dir, "model_calls"), resources)
 
 
+def _store_answers(answered: DataFrame, path: str) -> DataFrame:
+    answers = answered.drop("trace").withColumnRenamed("source_id", "passage_id")
+    store = save_tables(answered.sparkSession, path, answers=answers, traces=trace_table(answered))
+    return store.read("answers")
+
+
 def _configured(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     requests = read_table(spark, data_dir, "agent_requests").dropDuplicates(["request_id"])
     return agent_settings(read_table(spark, data_dir, "agent_configs")).attach(requests, how)

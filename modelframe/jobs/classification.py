@@ -2,16 +2,18 @@
 
 import hashlib
 import uuid
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.messages import class_prompt, conversation, last_text
-from modelframe.models.chat import ChatModel
+from modelframe.models.chat import RESPONSE, ChatModel
 from modelframe.models.embedding import Embedder
 from modelframe.models.latent import fit_latent_embedder
 from modelframe.models.naive_bayes import NaiveBayes
 from modelframe.models.registry import Registry
+from modelframe.models.reply_ranker import ReplyRanker
 from modelframe.models.signature import Signature
 from modelframe.models.standins import KeywordClassifier
 from modelframe.operators.classification import (
@@ -24,17 +26,19 @@ from modelframe.operators.classification import (
     with_split,
 )
 from modelframe.operators.conversations import export_chats, prepare_chats, validate_turns
+from modelframe.operators.finetuning import Epoch, TunableChatModel, fine_tune, reply_accuracy
 from modelframe.operators.training import TuningRun
 from modelframe.plans.workspace import work_folder
 from modelframe.sources.catalog import Database
-from modelframe.sources.store import save_tables
-from modelframe.sources.tables import read_arrivals, read_table
+from modelframe.sources.store import Store, save_tables
+from modelframe.sources.tables import MESSAGES, local_table, read_arrivals, read_table
 from modelframe.streaming.inference import classifying
 
 # The classes, in the order in which the system prompt lists them.
 CLASSES = ["Sports", "News", "Music", "Politics"]
 EPOCHS = 3
 
+CHAT_SIGNATURE = Signature({"messages": MESSAGES}, {"response": RESPONSE})
 CLASSIFIER_SIGNATURE = Signature({"question": "string"}, {"predicted": "string"})
 SCORER_SIGNATURE = Signature(
     {"question": "string"}, {"predicted": "string", "probability": "double"}
@@ -107,12 +111,7 @@ def classifier_tuning_job(
 ) -> DataFrame:
     """Tune a classifier on the chat training table, register it, and classify all questions."""
     work, prompts = work_folder(spark, work_dir), _prompts(spark, data_dir)
-    chats = save_tables(spark, f"{work}/training_data", chats=_chats(prompts)).read("chats")
-    prepared, usable = prepare_chats(chats, CLASSES), F.col("verdict") == "valid"
-    set_aside = prepared.where(~usable).select(*chats.columns, "verdict")
-    save_tables(spark, f"{work}/training_data", set_aside=set_aside)
-
-    run = TuningRun(prepared.where(usable), CLASSES, _new_run(work))
+    run = TuningRun(_training_chats(prompts, work), CLASSES, _new_run(work))
     run.train_until(epochs)
     registry = _registry(spark, work)
     saved = registry.load(name, registry.save(name, run.model(), CLASSIFIER_SIGNATURE))
@@ -121,6 +120,39 @@ def classifier_tuning_job(
     return classified.select("prompt_id", "split", "predicted")
 
 
+def chat_model_finetuning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: TunableChatModel | None = None,
+    epochs: int = EPOCHS,
+    name: str = "tuned_chat_model",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Fine-tune a pretrained chat model's weights across the cluster, registering every epoch.
+
+    Without ``model``, a small one is pretrained on the text of the training questions. Returns
+    the registered version, training loss and held-out accuracy per epoch; 0 is the base model.
+    """
+    work = work_folder(spark, work_dir)
+    chats, registry = _training_chats(_prompts(spark, data_dir), work), _registry(spark, work)
+    training, held_out = (chats.where(F.col("split") == split) for split in ("train", "heldout"))
+    model = model or ReplyRanker.pretrain(training, "question", CLASSES)
+    states = chain([Epoch(model, 0, None)], fine_tune(model, training, "prompt_id", epochs))
+    events = [
+        {
+            "epoch": number,
+            "version": registry.save(name, state.model, CHAT_SIGNATURE),
+            "conversations": state.conversations,
+            "train_loss": state.mean_loss,
+            "heldout_accuracy": reply_accuracy(state.model, held_out),
+        }
+        for number, state in enumerate(states)
+    ]
+    schema = "epoch int, version int, conversations long, train_loss double, heldout_accuracy double"
+    return local_table(spark, events, schema)
+
+
 def training_progress_events(
     spark: SparkSession,
     data_dir: str,
@@ -254,6 +286,16 @@ def _chats(prompts: DataFrame) -> DataFrame:
     return prompts.select("prompt_id", messages.alias("messages"))
 
 
+def _training_chats(prompts: DataFrame, work: str) -> DataFrame:
+    """Write the chat training table, set its unusable rows aside and return the others."""
+    store = Store(prompts.sparkSession, f"{work}/training_data")
+    chats = store.replace("chats", _chats(prompts))
+    prepared, usable = prepare_chats(chats, CLASSES), F.col("verdict") == "valid"
+    store.replace("set_aside", prepared.where(~usable).select(*chats.columns, "verdict"))
+    store.commit()
+    return prepared.where(usable)
+
+
 def _registry(spark: SparkSession, work_dir: str | None) -> Registry:
     return Registry(spark, f"{work_folder(spark, work_dir)}/models")
 

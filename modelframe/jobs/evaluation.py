@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelframe.models.chat import ChatModel
 from modelframe.models.registry import Registry
-from modelframe.models.standins import RetrievalModel
+from modelframe.models.standins import OverlapJudge, RetrievalModel
 from modelframe.operators import eval_runs
 from modelframe.operators.agents import REQUEST_SIGNATURE, Agent
 from modelframe.operators.evaluation import (
@@ -15,7 +15,9 @@ from modelframe.operators.evaluation import (
     evaluate_agent,
     load_cases,
     retrieval_recall,
+    scorable,
 )
+from modelframe.operators.judging import judge_answers
 from modelframe.operators.tools import PassageSearch
 from modelframe.plans.workspace import work_folder
 from modelframe.sources.tables import read_table
@@ -74,6 +76,24 @@ def eval_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return eval_runs.with_intervals(summaries).drop("answered", "mean_f1")
 
 
+def eval_model_judge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Have a model grade each logged answer for correctness and relevance, with a rationale."""
+    calls, cases = _calls_and_cases(spark, data_dir)
+    targets = scorable(cases).select("case_id", "question", "expected_response")
+    answers = eval_runs.logged_answers(calls).join(targets, "case_id")
+    judged = judge_answers(answers, model or OverlapJudge()).select(
+        "run_no", "case_id", "status", "correct", "relevant", "rationale"
+    )
+    path = f"{work_folder(spark, work_dir)}/judgements"
+    return save_tables(spark, path, judgements=judged).read("judgements")
+
+
 def eval_retrieval_recall(
     spark: SparkSession, data_dir: str, *, counts: Sequence[int] = (1, 2, 5, 10)
 ) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from modelframe.jobs.indexing import DIMENSION, RECORD_INDEX, indexes_in, open_email_index
 from modelframe.models.embedding import Embedder
+from modelframe.models.latent import fit_latent_embedder
+from modelframe.models.registry import Registry
+from modelframe.models.signature import Signature
 from modelframe.models.standins import hashing_embedder
 from modelframe.models.translation import LexiconTranslator, Translator
 from modelframe.operators.emails import current_emails
@@ -39,6 +42,31 @@ def email_index_search_job(
     return found.select("query_id", "rank", "id", "content", "score")
 
 
+def pretrained_semantic_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Embedder | None = None,
+    count: int = DEFAULT_RESULTS,
+    name: str = "email_embedder",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Find the e-mails closest in meaning to each search text, with a registered embedding model.
+
+    The first run registers ``model``, or else one learnt from the e-mails. Later runs reload
+    it. Each version of the model has an index of its own, since vectors of two do not compare.
+    """
+    work = work_folder(spark, work_dir)
+    registry = Registry(spark, f"{work}/models")
+    if model is None and name not in registry:
+        model = fit_latent_embedder(current_emails(read_table(spark, data_dir, "emails")), "content", 64)
+    if model is not None:
+        registry.save(name, model, Signature({"text": "string"}, {"vector": "array<float>"}))
+    saved = registry.load(name)
+    own_folder = f"{work}/{name}_{saved.version}"
+    return email_index_search_job(spark, data_dir, model=saved.model, count=count, work_dir=own_folder)
+
+
 def document_text_search(
     spark: SparkSession, data_dir: str, *, model: Embedder | None = None, count: int = DEFAULT_RESULTS
 ) -> DataFrame:

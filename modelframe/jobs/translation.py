@@ -10,6 +10,7 @@ from modelframe.models.signature import Signature
 from modelframe.models.translation import LexiconTranslator, Translator
 from modelframe.operators.emails import current_emails
 from modelframe.operators.translation import (
+    PiecewiseTranslator,
     check_requests,
     round_trip,
     translate,
@@ -17,10 +18,11 @@ from modelframe.operators.translation import (
     translate_in_pieces,
     translate_requests,
     translate_saved,
+    with_languages,
 )
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
-from modelframe.sources.store import Store
+from modelframe.sources.store import Store, save_tables
 from modelframe.sources.tables import local_table, read_arrivals, read_table
 from modelframe.streaming.inference import translating
 
@@ -90,8 +92,28 @@ def translate_long_texts(
     """Translate whole English documents with a model that takes ``max_words`` words at a time."""
     model = model or _lexicon_model(spark, data_dir)
     english = read_table(spark, data_dir, "documents").where(F.col("lang") == "en")
-    texts = spread(english.select("doc_id", "text"))
-    return translate_in_pieces(texts, "doc_id", model, DEFAULT_LANGUAGES, max_words)
+    texts = with_languages(spread(english.select("doc_id", "text")), DEFAULT_LANGUAGES)
+    return translate_in_pieces(texts, "doc_id", model, max_words)
+
+
+def neural_translation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Translator | None = None,
+    max_words: int = 100,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Translate all requests with a costly model of limited input length, and store the result.
+
+    Pass the pretrained model as a ``BatchTranslator``; the lexicon stands in otherwise. Each
+    distinct text is translated once per language pair, in pieces that the model can take.
+    """
+    model = PiecewiseTranslator(model or _lexicon_model(spark, data_dir), max_words)
+    translated = translate_requests(_requests(spark, data_dir), model, DEFAULT_LANGUAGES)
+    kept = translated.select("request_id", "src_lang", "tgt_lang", "status", "translation")
+    path = f"{work_folder(spark, work_dir)}/translated_requests"
+    return save_tables(spark, path, translations=kept).read("translations")
 
 
 def translation_stream(

@@ -23,18 +23,24 @@ from modelframe.plans.workspace import materialize, ship_package
 _HALF_TRUST = 4
 
 
-def fit_latent_embedder(
+def fit_latent_embedder(corpus: DataFrame, text: str, dimension: int = 32) -> Embedder:
+    """An embedder that sums a text's ``fit_token_vectors`` and scales the sum to unit length."""
+    projection = fit_token_vectors(corpus, text, dimension)
+    return Embedder(Backend(load_projection, {"projection": projection}), dimension, 1024)
+
+
+def fit_token_vectors(
     corpus: DataFrame, text: str, dimension: int = 32, buckets: int = 1 << 15, passes: int = 2
-) -> Embedder:
-    """Learn unit-length embeddings from all of ``corpus``; tokens are hashed into ``buckets``."""
-    spark = corpus.sparkSession
-    ship_package(spark)
+) -> np.ndarray:
+    """Learn from all of ``corpus`` one vector for each of the ``buckets`` that tokens hash to."""
+    ship_package(corpus.sparkSession)
 
     @F.arrow_udf("array<int>")
-    def token_buckets(texts: pa.Array) -> pa.Array:
-        return pa.array([_buckets(one, buckets) for one in texts.to_pylist()], pa.list_(pa.int32()))
+    def hash_tokens(texts: pa.Array) -> pa.Array:
+        lists = [token_buckets(one, buckets) for one in texts.to_pylist()]
+        return pa.array(lists, pa.list_(pa.int32()))
 
-    hashed = materialize(corpus.where(F.isnotnull(text)).select(token_buckets(text)))
+    hashed = materialize(corpus.where(F.isnotnull(text)).select(hash_tokens(text)))
 
     def count_texts(total: np.ndarray, batch: pa.RecordBatch) -> None:
         total[:-1, 0] += np.bincount(batch[0].flatten().to_numpy(), minlength=buckets)
@@ -48,19 +54,19 @@ def fit_latent_embedder(
     basis = np.random.default_rng(0).standard_normal((buckets, dimension), dtype=np.float32)
     for _ in range(passes):
         basis = _orthonormal(_times_covariance(hashed, weights, basis))
-    projection = (basis * weights[:, None]).astype(np.float32)
-    return Embedder(Backend(load_projection, {"projection": projection}), dimension, 1024)
+    return (basis * weights[:, None]).astype(np.float32)
 
 
 def load_projection(projection: np.ndarray) -> Callable:
     def project(texts: Sequence[str]) -> np.ndarray:
-        vectors = np.array([projection[_buckets(one, len(projection))].sum(0) for one in texts])
+        present = (token_buckets(text, len(projection)) for text in texts)
+        vectors = np.array([projection[buckets].sum(axis=0) for buckets in present])
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     return project
 
 
-def _buckets(text: str, count: int) -> list[int]:
+def token_buckets(text: str, count: int) -> list[int]:
     return sorted({zlib.crc32(token.encode()) % count for token in set(split_tokens(text))})
 
 

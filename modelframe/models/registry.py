@@ -29,6 +29,9 @@ class Registry:
     spark: SparkSession
     root: str
 
+    def __contains__(self, name: str) -> bool:
+        return "model" in Store(self.spark, f"{self.root}/{name}").properties
+
     def save(self, name: str, model: Any, signature: Signature) -> int:
         """Add a version of ``name`` and return its number. Earlier versions stay loadable."""
         store = Store(self.spark, f"{self.root}/{name}")

@@ -40,7 +40,7 @@ def register_models(spark: SparkSession, **models: ClientChatModel | Embedder) -
 
 
 def _chat_function(model: ClientChatModel) -> Callable[..., Column]:
-    def ask(request: pa.Array, response_format: pa.Array | None = None) -> pa.Array:
+    def ask(request: pa.Array, response_format: pa.Array = None) -> pa.Array:
         formats = [None] * len(request) if response_format is None else response_format.to_pylist()
         requests = [
             None if text is None else ChatRequest([{"role": "user", "content": text}], options)
@@ -48,7 +48,7 @@ def _chat_function(model: ClientChatModel) -> Callable[..., Column]:
         ]
         return pa.array([_first_text(sent.value) for sent in model.send(requests)], pa.string())
 
-    return F.arrow_udf(ask, "string", F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(ask, "string").asNondeterministic()
 
 
 @lru_cache(maxsize=256)

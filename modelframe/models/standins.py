@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelframe.functions.arrays import count_of
+from modelframe.functions.arrays import bind, count_of
 from modelframe.functions.messages import USER_CONTEXT_LEAD
-from modelframe.functions.text import tokens
+from modelframe.functions.text import token_set, tokens
 from modelframe.models.backend import Backend
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel, ExpressionChatModel
 from modelframe.models.embedding import Embedder
@@ -134,6 +134,27 @@ class RetrievalModel(ExpressionChatModel):
         return F.when(asked, F.nullif(address, F.lit("")))
 
 
+@dataclass(frozen=True)
+class OverlapJudge(ExpressionChatModel):
+    """Calls an answer correct if it has every expected token, and relevant if it shares any."""
+
+    def reply(self, question: Column, options: ChatOptions) -> Column:
+        def judgement(case: Column) -> Column:
+            given, expected = token_set(case["answer"]), token_set(case["expected"])
+            missing = F.array_except(expected, given)
+            topic = F.concat(expected, F.coalesce(token_set(case["question"]), F.array()))
+            lacks = F.format_string("The answer lacks: %s.", F.array_join(missing, ", "))
+            rationale = F.when(count_of(missing) > 0, lacks).otherwise("Nothing expected is missing.")
+            return F.struct(
+                rationale.alias("rationale"),
+                (count_of(missing) == 0).alias("correct"),
+                F.arrays_overlap(given, topic).alias("relevant"),
+            )
+
+        case = F.from_json(question, "question string, expected string, answer string")
+        return F.when(F.isnotnull(question), F.to_json(bind(case, judgement)))
+
+
 def hashing_embedder(dimension: int = 1024, unit_length: bool = False) -> Embedder:
     """Feature hashing (Weinberger et al., 2009): counts of tokens by their MD5."""
     backend = Backend(load_token_counter, {"dimension": dimension, "unit_length": unit_length})
@@ -150,6 +171,11 @@ def address_client(faults: int = 1, max_attempts: int = 3) -> ClientChatModel:
     return ClientChatModel(backend, share_replies=False)
 
 
+def citing_client() -> ClientChatModel:
+    """A Python chat client that chooses among its tools and words an answer from their results."""
+    return ClientChatModel(Backend(load_citing_agent), share_replies=False)
+
+
 def split_tokens(text: str) -> list[str]:
     """The same tokens as ``functions.text.tokens``, for use inside a worker."""
     text = text.lower()
@@ -186,3 +212,23 @@ def load_address_finder(faults: int) -> Callable:
         return found[0] if found else ""
 
     return find_address
+
+
+def load_citing_agent() -> Callable:
+    def respond(request: ChatRequest) -> str | dict:
+        """Try the tools that the question names, then the others; cite the best passage found."""
+        results = {t["name"]: json.loads(t["content"]) for t in request.messages if t.get("name")}
+        if hits := [result for result in results.values() if "text" in result]:
+            best = min(hits, key=lambda hit: (-hit["shared"], hit["source_id"]))
+            return f"According to passage {best['source_id']}: {best['text']}"
+        untried = sorted({tool["name"] for tool in request.tools} - results.keys())
+        if not untried:
+            return "None of my tools has anything on that."
+        asked = set(split_tokens(request.question))
+        named = [name for name in untried if asked.intersection(split_tokens(name)[-1:])]
+        arguments = json.dumps({"query": request.question})
+        calls = [{"name": name, "arguments": arguments} for name in named or untried]
+        said = {"role": "assistant", "tool_calls": calls}
+        return {"choices": [{"message": said, "finish_reason": "tool_calls"}]}
+
+    return respond

@@ -38,7 +38,8 @@ class BatchTranslator:
     """The user's model, as a backend whose callable takes ``(texts, src_lang, tgt_lang)``.
 
     Each distinct text is translated once per pair. A call holds texts of one pair and similar
-    length, which keeps padding low. ``languages`` lists the codes that the model knows.
+    length, which keeps padding low. White space around a text is kept from the model and put
+    back, so that pieces of a text join up again. ``languages`` lists the codes that it knows.
     """
 
     backend: Backend
@@ -67,18 +68,20 @@ class BatchTranslator:
 
     def _translate_all(self, asked: list[tuple[str, str, str | None]]) -> list[str | None]:
         model, by_pair, translated = self.backend.load(), defaultdict(list), {}
-        for request in asked:
-            if request[2] is not None:
-                by_pair[request[:2]].append(request)
+        for source, target, text in asked:
+            if text and not text.isspace():
+                by_pair[source, target].append((source, target, text))
 
-        def call(batch: Sequence[tuple[str, str, str]], _attempt: int) -> Sequence[str]:
-            return model([text for _, _, text in batch], *batch[0][:2])
+        def call(batch: Sequence[tuple[str, str, str]], _attempt: int) -> list[str]:
+            texts = [text for _, _, text in batch]
+            results = model([text.strip() for text in texts], *batch[0][:2])
+            return [t.replace(t.strip(), r, 1) for t, r in zip(texts, results, strict=True)]
 
         for requests in by_pair.values():
             requests.sort(key=lambda request: len(request[2]))
             outcomes = self.backend.run(call, requests, self.batch_size, self.raise_errors)
             translated.update(zip(requests, (outcome.value for outcome in outcomes), strict=True))
-        return [translated.get(request) for request in asked]
+        return [translated.get(request, request[2]) for request in asked]
 
 
 @dataclass(frozen=True)

@@ -142,6 +142,24 @@ def expand_tool_names(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_expanded_tools(configs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Replace each agent's ``tool_names`` by the distinct catalog functions that they name."""
+    names = catalog.select(F.col("full_name").alias("name"))
+    existing = Lookup(names, "name").attach(expand_tool_names(configs, catalog), "left_semi")
+    listed = existing.groupBy("agent_id").agg(F.sort_array(F.collect_set("name")).alias("tool_names"))
+    return configs.drop("tool_names").join(listed, "agent_id", "left")
+
+
+def catalog_of(passages: DataFrame) -> DataFrame:
+    """The search tools that serve ``passages``, in the shape of the function catalog."""
+    parts = F.split("tool_name", r"\.")
+    return passages.select(
+        F.col("tool_name").alias("full_name"),
+        F.get(parts, 0).alias("catalog_name"),
+        F.get(parts, 1).alias("schema_name"),
+    ).distinct()
+
+
 def _with_query(calls: DataFrame) -> DataFrame:
     argument = strict_json.member(strict_json.parse("arguments"), "query")
     return calls.withColumn("_query", argument).withColumn(

@@ -1,6 +1,7 @@
 """Translating tables: per call, per row, into several languages, and in pieces."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from modelframe.functions.text import letter_runs, pieces
 from modelframe.models.registry import SavedModel
 from modelframe.models.signature import Signature
 from modelframe.models.translation import PAIR, Translator
+from modelframe.plans.joins import DIGEST, once_per_value
 
 # A language code: three letters for the language and four for the script, as in eng_Latn.
 _LANGUAGE_CODE = r"\A[a-z]{3}_[A-Z][a-z]{3}\z"
@@ -17,12 +19,16 @@ _LANGUAGE_CODE = r"\A[a-z]{3}_[A-Z][a-z]{3}\z"
 Languages = Mapping[str, str]
 
 
+def with_languages(rows: DataFrame, languages: Languages) -> DataFrame:
+    """Give all rows the same src_lang and tgt_lang."""
+    return rows.withColumns({name: F.lit(languages[name]) for name in PAIR})
+
+
 def translate(
     rows: DataFrame, model: Translator, languages: Languages, result: str = "translation"
 ) -> DataFrame:
     """Add the translation of ``text`` between one src_lang and one tgt_lang."""
-    paired = rows.withColumns({name: F.lit(languages[name]) for name in PAIR})
-    return model.translate(paired, F.col("text"), result).drop(*PAIR)
+    return model.translate(with_languages(rows, languages), F.col("text"), result).drop(*PAIR)
 
 
 def translate_saved(
@@ -81,33 +87,51 @@ def translate_columns(
     return translated.drop("src_lang")
 
 
-def translate_in_pieces(
-    rows: DataFrame, key: str, model: Translator, languages: Languages, max_words: int
-) -> DataFrame:
+def translate_in_pieces(rows: DataFrame, key: str, model: Translator, max_words: int) -> DataFrame:
     """Translate texts of any length with a model that takes ``max_words`` words at a time.
 
-    Returns the unique ``key``, the number of ``pieces`` and the whole ``translation``.
+    Rows have a unique ``key``, text, src_lang and tgt_lang. Returns the key, the number of
+    ``pieces`` and the whole ``translation``, which is null if any piece failed.
     """
     # A text without words has no pieces; it passes through as it is.
     cut = rows.withColumn("_pieces", pieces("text", max_words)).select(
         key,
+        *PAIR,
         F.when(count_of("_pieces") == 0, F.col("text")).alias("_wordless"),
-        F.posexplode_outer("_pieces").alias("_position", "text"),
+        "_pieces",
     )
-    placed = F.struct("_position", F.coalesce("translation", "_wordless").alias("text"))
+    cut = cut.select(key, *PAIR, "_wordless", F.posexplode_outer("_pieces").alias("_place", "text"))
+    placed = F.struct("_place", F.coalesce("translation", "_wordless").alias("text"))
     in_order = F.col("_placed.text")
+    whole = F.when(F.forall(in_order, F.isnotnull), F.array_join(in_order, ""))
     return (
-        translate(cut, model, languages)
+        model.translate(cut, F.col("text"), "translation")
         .groupBy(key)
         .agg(F.count("text").alias("pieces"), F.sort_array(F.collect_list(placed)).alias("_placed"))
-        .select(
-            key,
-            F.col("pieces").cast("int"),
-            F.when(F.forall(in_order, F.isnotnull), F.array_join(in_order, "")).alias("translation"),
-        )
+        .select(key, F.col("pieces").cast("int"), whole.alias("translation"))
     )
 
 
+@dataclass(frozen=True)
+class PiecewiseTranslator:
+    """Makes a model with an input limit usable wherever a translator of whole texts is wanted."""
+
+    model: Translator
+    max_words: int
+
+    def with_support(self, rows: DataFrame) -> DataFrame:
+        return self.model.with_support(rows)
+
+    def translate(self, rows: DataFrame, text: Column, result: str) -> DataFrame:
+        def whole(distinct: DataFrame) -> DataFrame:
+            texts = distinct.withColumnsRenamed({DIGEST: "_whole", "_long_text": "text"})
+            translated = translate_in_pieces(texts, "_whole", self.model, self.max_words)
+            return translated.select("_whole", "translation").toDF(DIGEST, result)
+
+        texts = rows.withColumn("_long_text", text)
+        return once_per_value(texts, [*PAIR, "_long_text"], whole).drop("_long_text")
+
+
 def round_trip(rows: DataFrame, model: Translator, source: str, via: Sequence[str]) -> DataFrame:
     """Translate ``text`` into each ``via_lang`` and back, and count the words that survive.
 
