@@ -23,7 +23,7 @@ def count_of(array: ColumnOrName) -> Column:
 
 
 def contains_all(array: ColumnOrName, required: ColumnOrName) -> Column:
-    return F.array_size(F.array_except(required, array)) == 0
+    return F.forall(required, lambda element: F.array_contains(array, element))
 
 
 def common_count(left: ColumnOrName, right: ColumnOrName) -> Column:

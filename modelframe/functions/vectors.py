@@ -31,4 +31,5 @@ def is_sound(vector: ColumnOrName, dimension: int) -> Column:
 
 def norm(vector: ColumnOrName) -> Column:
     """The Euclidean norm, summed in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    terms = F.array_remove(vector, F.lit(0.0).cast("float")).cast("array<double>")
+    return F.sqrt(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term * term))

@@ -54,9 +54,9 @@ def agent_generated_answers(
     tools that exist. Pass a ``ClientChatModel``; a rule-based client stands in otherwise.
     """
     passages = read_table(spark, data_dir, "report_passages")
-    configs = with_expanded_tools(read_table(spark, data_dir, "agent_configs"), catalog_of(passages))
-    requests = read_table(spark, data_dir, "agent_requests").dropDuplicates(["request_id"])
-    configured = agent_settings(materialize(configs)).attach(requests)
+    configs = read_table(spark, data_dir, "agent_configs")
+    expanded = materialize(with_expanded_tools(configs, catalog_of(passages)))
+    configured = agent_settings(expanded).attach(_requests(spark, data_dir))
     answered = run_agents(configured, model or citing_client(), PassageSearch(passages))
     return _store_answers(answered, f"{work_folder(spark, work_dir)}/generated_answers")
 
@@ -190,5 +190,9 @@ def _store_answers(answered: DataFrame, path: str) -> DataFrame:
 
 
 def _configured(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "agent_requests").dropDuplicates(["request_id"])
-    return agent_settings(read_table(spark, data_dir, "agent_configs")).attach(requests, how)
+    settings = agent_settings(read_table(spark, data_dir, "agent_configs"))
+    return settings.attach(_requests(spark, data_dir), how)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "agent_requests").dropDuplicates(["request_id"])

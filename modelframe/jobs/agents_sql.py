@@ -55,7 +55,8 @@ AGENT_PACKAGING_JOB = """
     FROM entries JOIN tool_catalog ON catalog_name = parts[1] AND schema_name = parts[2]
     WHERE starred AND len(parts) = 3
     UNION ALL
-    SELECT agent_id, pos, 'error', entry FROM entries WHERE entry IS NULL OR starred AND len(parts) != 3
+    SELECT agent_id, pos, 'error', entry FROM entries
+    WHERE entry IS NULL OR starred AND len(parts) != 3
     UNION ALL
     SELECT agent_id, pos, 'function', entry FROM entries WHERE NOT starred"""
 

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.messages import reply_text
 from modelframe.jobs.classification import CLASSES
-from modelframe.operators.call_log import check_declared_formats, failed_requests, unwrap_completions
+from modelframe.operators.call_log import (
+    check_declared_formats,
+    failed_requests,
+    unwrap_completions,
+)
 from modelframe.operators.classification import check_class_replies
 from modelframe.operators.extraction import ADDRESS_FORMAT, typed_fields
 from modelframe.operators.inference import check_replies

@@ -28,7 +28,7 @@ from modelframe.operators.classification import (
 from modelframe.operators.conversations import export_chats, prepare_chats, validate_turns
 from modelframe.operators.finetuning import Epoch, TunableChatModel, fine_tune, reply_accuracy
 from modelframe.operators.training import TuningRun
-from modelframe.plans.workspace import work_folder
+from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.catalog import Database
 from modelframe.sources.store import Store, save_tables
 from modelframe.sources.tables import MESSAGES, local_table, read_arrivals, read_table
@@ -135,7 +135,8 @@ def chat_model_finetuning(
     the registered version, training loss and held-out accuracy per epoch; 0 is the base model.
     """
     work = work_folder(spark, work_dir)
-    chats, registry = _training_chats(_prompts(spark, data_dir), work), _registry(spark, work)
+    chats = materialize(_training_chats(_prompts(spark, data_dir), work))
+    registry = _registry(spark, work)
     training, held_out = (chats.where(F.col("split") == split) for split in ("train", "heldout"))
     model = model or ReplyRanker.pretrain(training, "question", CLASSES)
     states = chain([Epoch(model, 0, None)], fine_tune(model, training, "prompt_id", epochs))
@@ -149,7 +150,8 @@ def chat_model_finetuning(
         }
         for number, state in enumerate(states)
     ]
-    schema = "epoch int, version int, conversations long, train_loss double, heldout_accuracy double"
+    schema = """epoch int, version int, conversations bigint, train_loss double,
+        heldout_accuracy double"""
     return local_table(spark, events, schema)
 
 

@@ -22,7 +22,8 @@ def _naive_bayes(training: str) -> str:
     training AS ({training}),
     seen AS (SELECT label, unnest({tokens("question")}) AS token FROM training),
     priors AS (
-        SELECT label, ln((count(prompt_id) + 1) / ((SELECT count(*) FROM training) + 4)) AS log_prior
+        SELECT label,
+               ln((count(prompt_id) + 1) / ((SELECT count(*) FROM training) + 4)) AS log_prior
         FROM {_CLASS_ROWS} LEFT JOIN training USING (label) GROUP BY label),
     weights AS (
         SELECT label, token, occurrences,
@@ -93,7 +94,8 @@ CHAT_SPLIT_EXPORT = f"""
 
 CLASSIFIER_TOKEN_WEIGHTS = f"""
     WITH {_naive_bayes(f"SELECT * FROM {_LABELLED}")}
-    SELECT label, token, occurrences, log_weight, log_prior FROM weights JOIN priors USING (label)"""
+    SELECT label, token, occurrences, log_weight, log_prior
+    FROM weights JOIN priors USING (label)"""
 
 _UNTAGGED_PREDICTIONS = _predictions(
     f"SELECT * FROM {_LABELLED}", "SELECT * FROM tagged_prompts WHERE tagged_category IS NULL"

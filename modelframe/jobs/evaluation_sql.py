@@ -23,7 +23,8 @@ _ANSWERS = f"""(
 AGENT_EVALUATION_JOB = f"""
     SELECT case_id, passage_id, text AS response, common / wanted AS recall,
            2 * common / (wanted + coalesce(len(given), 0)) AS f1
-    FROM (SELECT *, {common_count("expected", "given")} AS common, nullif(len(expected), 0) AS wanted
+    FROM (SELECT *, {common_count("expected", "given")} AS common,
+                 nullif(len(expected), 0) AS wanted
           FROM {CASES}
           LEFT JOIN (SELECT case_id, passage_id, text, {tokens("text")} AS given
                      FROM {RANKED_PASSAGES} JOIN report_passages USING (passage_id) WHERE rank = 1)

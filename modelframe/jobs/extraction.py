@@ -66,7 +66,8 @@ def extract_typed_fields(
     """Extract addresses, ticket, amount and due date of each current e-mail as typed columns."""
     emails = current_emails(read_table(spark, data_dir, "emails")).select("id", "content")
     instruction = "Extract these fields from the e-mail in JSON format: "
-    extracted = extract(emails, "content", response_format, model or PatternExtractor(), instruction)
+    model = model or PatternExtractor()
+    extracted = extract(emails, "content", response_format, model, instruction)
     return extracted.select("id", *typed_fields("value", types))
 
 

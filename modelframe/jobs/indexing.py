@@ -10,7 +10,12 @@ from modelframe.models.embedding import Embedder
 from modelframe.models.standins import hashing_embedder
 from modelframe.operators.cells import CELL, distance_to_centre
 from modelframe.operators.emails import current_emails, sample_emails
-from modelframe.operators.index_sync import audit, compare_versions, sync_new_arrivals, upsert_report
+from modelframe.operators.index_sync import (
+    audit,
+    compare_versions,
+    sync_new_arrivals,
+    upsert_report,
+)
 from modelframe.operators.vector_index import Indexes, IndexSpec, VectorIndex
 from modelframe.plans.workspace import work_folder
 from modelframe.sources.store import save_tables
@@ -116,7 +121,8 @@ def index_upsert(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Upsert clients' records into a stored index in two loads, and list its entries."""
-    records, early = read_table(spark, data_dir, "index_records"), before("sent_at", first_load_until)
+    records = read_table(spark, data_dir, "index_records")
+    early = before("sent_at", first_load_until)
     index = indexes_in(spark, work_dir).open_or_create("records", RECORD_INDEX)
     index.upsert(records.where(early))
     index.upsert(records.where(~early))

@@ -59,16 +59,22 @@ def pretrained_semantic_search(
     work = work_folder(spark, work_dir)
     registry = Registry(spark, f"{work}/models")
     if model is None and name not in registry:
-        model = fit_latent_embedder(current_emails(read_table(spark, data_dir, "emails")), "content", 64)
+        emails = current_emails(read_table(spark, data_dir, "emails"))
+        model = fit_latent_embedder(emails, "content", dimension=64)
     if model is not None:
         registry.save(name, model, Signature({"text": "string"}, {"vector": "array<float>"}))
     saved = registry.load(name)
-    own_folder = f"{work}/{name}_{saved.version}"
-    return email_index_search_job(spark, data_dir, model=saved.model, count=count, work_dir=own_folder)
+    return email_index_search_job(
+        spark, data_dir, model=saved.model, count=count, work_dir=f"{work}/{name}_{saved.version}"
+    )
 
 
 def document_text_search(
-    spark: SparkSession, data_dir: str, *, model: Embedder | None = None, count: int = DEFAULT_RESULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Embedder | None = None,
+    count: int = DEFAULT_RESULTS,
 ) -> DataFrame:
     """Find the documents closest to each benchmark passage, embedding both on the fly."""
     model = model or hashing_embedder(DIMENSION)

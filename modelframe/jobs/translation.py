@@ -127,8 +127,8 @@ def translation_stream(
     model = model or _lexicon_model(spark, data_dir)
     requests = read_arrivals(spark, data_dir, "translation_requests")
     path = f"{work_folder(spark, work_dir)}/translation_stream"
-    translations = translating(requests, model, DEFAULT_LANGUAGES, path).drain().read("translations")
-    return translations.select("request_id", "sent_at", "src_lang", "tgt_lang", "translation")
+    stored = translating(requests, model, DEFAULT_LANGUAGES, path).drain().read("translations")
+    return stored.select("request_id", "sent_at", "src_lang", "tgt_lang", "translation")
 
 
 def translation_round_trip(

@@ -118,11 +118,12 @@ def _wire_request(request: ChatRequest, model: str | None) -> dict[str, Any]:
     for number, turn in enumerate(request.messages):
         sent = {"role": turn["role"], "content": turn["content"]}
         if turn.get("tool_calls"):
-            unanswered = [f"call_{number}_{place}" for place in range(len(turn["tool_calls"]))]
+            functions = [call | {"name": _wire_name(call["name"])} for call in turn["tool_calls"]]
             sent["tool_calls"] = [
-                {"id": id_, "type": "function", "function": call | {"name": _wire_name(call["name"])}}
-                for id_, call in zip(unanswered, turn["tool_calls"], strict=True)
+                {"id": f"call_{number}_{place}", "type": "function", "function": function}
+                for place, function in enumerate(functions)
             ]
+            unanswered = [call["id"] for call in sent["tool_calls"]]
         elif turn.get("name") is not None:
             sent["tool_call_id"] = unanswered.pop(0)
         messages.append(sent)

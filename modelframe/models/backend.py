@@ -1,13 +1,17 @@
 """Calling the user's Python model inside a task: loading, batching, concurrency and retries."""
 
+import logging
 import random
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any, NamedTuple
 
+_log = logging.getLogger(__name__)
+
 # Models that this worker process has loaded, least recently used first.
 _loaded: dict[str, Callable] = {}
 _MAX_LOADED = 4
@@ -55,28 +59,34 @@ class Backend:
     def run(
         self, call: BatchCall, items: Sequence[Any], batch_size: int, raise_errors: bool
     ) -> list[Outcome]:
-        """Pass ``items`` in batches to ``call(batch, attempt)``; one outcome per item, in order."""
+        """Pass ``items`` in batches to ``call(batch, attempt)``; one outcome per item, in order.
+
+        With ``raise_errors``, the first item to run out of attempts ends the task.
+        """
+
+        def answer(batch: Sequence[Any]) -> list[Outcome]:
+            outcomes = []
+            for outcome in self._call_batch(call, batch):
+                if outcome.error and raise_errors:
+                    raise RuntimeError(f"gave up after attempt {outcome.attempts}: {outcome.error}")
+                outcomes.append(outcome)
+            return outcomes
+
         batches = [items[start : start + batch_size] for start in range(0, len(items), batch_size)]
         if self.concurrency == 1:
-            answered = [self._call_batch(call, batch) for batch in batches]
-        else:
-            with ThreadPoolExecutor(self.concurrency) as pool:
-                answered = list(pool.map(lambda batch: self._call_batch(call, batch), batches))
-        outcomes = [outcome for batch in answered for outcome in batch]
-        failure = next((outcome for outcome in outcomes if outcome.error), None)
-        if failure and raise_errors:
-            raise RuntimeError(f"model call failed {failure.attempts} times: {failure.error}")
-        return outcomes
-
-    def _call_batch(self, call: BatchCall, batch: Sequence[Any]) -> list[Outcome]:
+            return list(chain.from_iterable(map(answer, batches)))
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            return list(chain.from_iterable(pool.map(answer, batches)))
+
+    def _call_batch(self, call: BatchCall, batch: Sequence[Any]) -> Iterable[Outcome]:
         """A failed batch is tried again item by item, so no item pays for another's fault."""
-        if len(batch) == 1:
-            return [self._call_alone(call, batch[0])]
-        try:
-            values = call(batch, 1)
-            return [Outcome(value, 1, None) for _, value in zip(batch, values, strict=True)]
-        except Exception:
-            return [self._call_alone(call, item) for item in batch]
+        if len(batch) > 1:
+            try:
+                values = call(batch, 1)
+                return [Outcome(value, 1, None) for _, value in zip(batch, values, strict=True)]
+            except Exception as problem:
+                _log.warning("a batch failed and is retried item by item: %r", problem)
+        return (self._call_alone(call, item) for item in batch)
 
     def _call_alone(self, call: BatchCall, item: Any) -> Outcome:
         attempt = 1

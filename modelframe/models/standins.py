@@ -7,11 +7,13 @@ quality of a real language model; pass your own model to a job to replace them.
 import hashlib
 import json
 import re
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from modelframe.functions.messages import USER_CONTEXT_LEAD
 from modelframe.functions.text import token_set, tokens
 from modelframe.models.backend import Backend
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel, ExpressionChatModel
+from modelframe.models.chunks import cut_texts
 from modelframe.models.embedding import Embedder
 
 # An e-mail address. A match is tried only where one can begin, which keeps the search linear.
@@ -28,13 +31,13 @@ _ADDRESS = rf"({_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
 _ANY_ADDRESS = rf"(?:\G|(?<!{_LOCAL})){_ADDRESS}"
 _FIRST_ADDRESS = re.compile(rf"(?<!{_LOCAL}){_ADDRESS}")
 
-# Per field: a text that every match contains, and a pattern whose first group is the value.
+# Per field, a pattern whose first group is the value.
 FIELD_PATTERNS = {
-    "email": ("@", _ANY_ADDRESS),
-    "addresses": ("@", _ANY_ADDRESS),
-    "ticket": ("TKT-", "TKT-([0-9]{6})"),
-    "amount": ("EUR ", r"EUR ([0-9]{1,9}\.[0-9]{2})"),
-    "due": ("Due ", "Due ([0-9]{4}-[0-9]{2}-[0-9]{2})"),
+    "email": _ANY_ADDRESS,
+    "addresses": _ANY_ADDRESS,
+    "ticket": "TKT-([0-9]{6})",
+    "amount": r"EUR ([0-9]{1,9}\.[0-9]{2})",
+    "due": "Due ([0-9]{4}-[0-9]{2}-[0-9]{2})",
 }
 
 _SPARK_TYPES = {"integer": "bigint", "number": "decimal(38,6)", "boolean": "boolean"}
@@ -46,7 +49,7 @@ _ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalnum()}
 class PatternExtractor(ExpressionChatModel):
     """Fills each property of an object format with what its pattern finds in the question."""
 
-    patterns: Mapping[str, Sequence[str]] = field(default_factory=FIELD_PATTERNS.copy)
+    patterns: Mapping[str, str] = field(default_factory=FIELD_PATTERNS.copy)
 
     def reply(self, question: Column, options: ChatOptions) -> Column:
         properties = options.response_format.schema.get("properties", {})
@@ -59,9 +62,10 @@ class PatternExtractor(ExpressionChatModel):
         return F.when(F.isnotnull(question), reply)
 
     def _find(self, question: Column, name: str, schema: Mapping) -> Column:
-        clue, pattern = self.patterns[name]
-        searched = F.when(F.contains(question, F.lit(clue)), question).otherwise("")
-        found = F.regexp_extract_all(searched, F.lit(pattern), 1)
+        if self.patterns[name] == _ANY_ADDRESS:
+            # Dropping the words without an @ first is several times faster than searching them.
+            question = F.regexp_replace(question, " [^@]* ", " ")
+        found = F.regexp_extract_all(question, F.lit(self.patterns[name]), 1)
         if schema.get("type") == "array":
             return found
         return F.get(found, 0).try_cast(_SPARK_TYPES.get(str(schema.get("type")), "string"))
@@ -144,7 +148,7 @@ class OverlapJudge(ExpressionChatModel):
             missing = F.array_except(expected, given)
             topic = F.concat(expected, F.coalesce(token_set(case["question"]), F.array()))
             lacks = F.format_string("The answer lacks: %s.", F.array_join(missing, ", "))
-            rationale = F.when(count_of(missing) > 0, lacks).otherwise("Nothing expected is missing.")
+            rationale = F.when(count_of(missing) > 0, lacks).otherwise("Nothing is missing.")
             return F.struct(
                 rationale.alias("rationale"),
                 (count_of(missing) == 0).alias("correct"),
@@ -184,15 +188,18 @@ def split_tokens(text: str) -> list[str]:
 
 def load_token_counter(dimension: int, unit_length: bool) -> Callable:
     @lru_cache(maxsize=1 << 19)
-    def position(token: str) -> int:
-        checksum = hashlib.md5(token.encode(), usedforsecurity=False).digest()
-        return int.from_bytes(checksum[:4]) % dimension
+    def positions(chunk: str) -> list[int]:
+        checksums = (hashlib.md5(token.encode()).digest() for token in split_tokens(chunk))
+        return [int.from_bytes(checksum[:4]) % dimension for checksum in checksums]
 
     def count_tokens(texts: Sequence[str]) -> np.ndarray:
-        counts = np.empty((len(texts), dimension), np.float32)
-        for row, text in enumerate(texts):
-            positions = np.fromiter(map(position, split_tokens(text)), np.intp)
-            counts[row] = np.bincount(positions, minlength=dimension)
+        lowered = pa.array([text.lower() for text in texts], pa.large_string())
+        chunks, starts = cut_texts(lowered, string.ascii_lowercase + string.digits)
+        distinct = map(positions, chunks.dictionary.to_numpy(zero_copy_only=False))
+        hits = pa.array(list(distinct), pa.list_(pa.int32())).take(chunks.indices)
+        per_text = np.diff(hits.offsets.to_numpy()[starts])
+        cells = np.repeat(np.arange(len(texts)) * dimension, per_text) + hits.flatten().to_numpy()
+        counts = np.bincount(cells, minlength=len(texts) * dimension).reshape(-1, dimension)
         if not unit_length:
             return counts
         norms = np.sqrt(np.einsum("ij,ij->i", counts, counts, dtype=np.float64))

@@ -1,12 +1,15 @@
 """Translation models: the user's own, and a word-for-word one that needs only a lexicon."""
 
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -14,13 +17,14 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.text import matches
 from modelframe.models.backend import Backend
+from modelframe.models.chunks import cut_texts, join_chunks
 from modelframe.plans.joins import DIGEST, Lookup, once_per_value, salted_join
 from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import ship_package
 
 PAIR = ("src_lang", "tgt_lang")
 
-_LETTER_RUN = regex.compile(r"(\p{L}+)")
+_LETTER_RUN = regex.compile(r"\p{L}+")
 
 
 class Translator(Protocol):
@@ -110,9 +114,7 @@ class LexiconTranslator:
 
         @F.arrow_udf("string")
         def substitute(sources: pa.Array, targets: pa.Array, texts: pa.Array) -> pa.Array:
-            pairs = zip(sources.to_pylist(), targets.to_pylist(), strict=True)
-            known = map(dictionaries.value.get, pairs)
-            return pa.array(list(map(_substitute, texts.to_pylist(), known)), pa.string())
+            return _substitute_by_pair(sources, targets, texts, dictionaries.value)
 
         return rows.withColumn(result, substitute.asNondeterministic()(*PAIR, text))
 
@@ -149,9 +151,24 @@ class LexiconTranslator:
         return looked_up.groupBy(DIGEST).agg(translation.alias(result))
 
 
-def _substitute(text: str | None, dictionary: dict[str, str] | None) -> str | None:
-    if not text or not dictionary:
-        return text
-    parts = _LETTER_RUN.split(text)
-    parts[1::2] = [dictionary.get(run.lower(), run) for run in parts[1::2]]
-    return "".join(parts)
+def _substitute_by_pair(
+    sources: pa.Array, targets: pa.Array, texts: pa.Array, dictionaries: dict
+) -> pa.Array:
+    rows_by_pair = defaultdict(list)
+    for row, pair in enumerate(zip(sources.to_pylist(), targets.to_pylist(), strict=True)):
+        rows_by_pair[pair].append(row)
+    translated = [
+        _substitute(texts.take(rows), dictionaries.get(pair, {}))
+        for pair, rows in rows_by_pair.items()
+    ]
+    order = np.argsort(np.concatenate(list(rows_by_pair.values())))
+    return pc.if_else(texts.is_valid(), pa.concat_arrays(translated).take(order), None)
+
+
+def _substitute(texts: pa.Array, dictionary: dict[str, str]) -> pa.Array:
+    def look_up(run: regex.Match) -> str:
+        return dictionary.get(run[0].lower(), run[0])
+
+    chunks, starts = cut_texts(texts, string.ascii_letters)
+    distinct = [_LETTER_RUN.sub(look_up, chunk) for chunk in chunks.dictionary.to_pylist()]
+    return join_chunks(pa.array(distinct, pa.large_string()).take(chunks.indices), starts)

@@ -51,8 +51,11 @@ class Agent:
 
     def answer(self, requests: DataFrame, tools: Tools, key: str = "request_id") -> DataFrame:
         """``run_agents`` with this agent on every request; only ``messages`` is required."""
-        optional = {"custom_inputs": "map<string,string>", "tools": TOOLS}
-        absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - requests.columns}
+        absent = {
+            name: F.lit(None).cast(kind)
+            for name, kind in (("custom_inputs", "map<string,string>"), ("tools", TOOLS))
+            if name not in requests.columns
+        }
         settings = {
             "endpoint": F.lit(self.endpoint),
             "agent_prompt": F.lit(self.prompt).cast("string"),

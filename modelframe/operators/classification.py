@@ -1,5 +1,6 @@
 """Classifying questions into a fixed list of classes, and judging labels and classifiers."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,8 @@ def split_of(question: ColumnOrName) -> Column:
 def with_split(prompts: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Add ``split``; it is unlabelled without a ``question`` and a ``label`` among the classes."""
     labelled = F.isnotnull("question") & F.col("label").isin(*classes)
-    return prompts.withColumn("split", F.when(labelled, split_of("question")).otherwise("unlabelled"))
+    split = F.when(labelled, split_of("question")).otherwise("unlabelled")
+    return prompts.withColumn("split", split)
 
 
 def classify(
@@ -76,13 +78,15 @@ def discover_classes(prompts: DataFrame, min_percent: int = 5) -> DataFrame:
         raise ValueError("min_percent must be positive")
     counts = prompts.where(F.col("label") != "").groupBy("label").count()
     total = counts.agg(F.sum("count")).scalar()
-    schema = F.struct(F.lit("string").alias("type"), F.col("classes").alias("enum"))
-    body = F.struct(F.lit("class").alias("name"), schema.alias("schema"), F.lit(True).alias("strict"))
-    envelope = F.struct(F.lit("json_schema").alias("type"), body.alias("json_schema"))
+    without_classes = F.lit(json.dumps(ResponseFormat.one_of([]).envelope()))
     return (
         counts.where(F.col("count") * 100 >= total * min_percent)
         .agg(F.sort_array(F.collect_list("label")).alias("classes"))
-        .withColumns({"prompt": class_prompt(F.col("classes")), "response_format": F.to_json(envelope)})
+        .select(
+            "classes",
+            class_prompt(F.col("classes")).alias("prompt"),
+            F.replace(without_classes, F.lit("[]"), F.to_json("classes")).alias("response_format"),
+        )
     )
 
 
@@ -99,11 +103,12 @@ def label_fit(prompts: DataFrame, classes: Sequence[str]) -> DataFrame:
         .when(ascii_lower(F.trim(label)).isin(*lowered), "near")
         .otherwise("unknown")
     )
-    return prompts.groupBy("label").agg(
+    groups = prompts.groupBy("label").agg(
         fit.alias("fit"),
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("question")).alias("null_questions"),
-    ).withColumn("share", F.col("row_count") / prompts.groupBy().count().scalar())
+    )
+    return groups.withColumn("share", F.col("row_count") / prompts.groupBy().count().scalar())
 
 
 def confusion(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -158,19 +163,23 @@ def vote_of_neighbors(
 ) -> DataFrame:
     """Classify each ``question`` by the most frequent ``label`` among its nearest examples.
 
-    Replaces the question by ``predicted`` and ``neighbor_ids``. Ties go to the first label.
+    Replaces the question by ``predicted`` and ``neighbor_ids``. Ties go to the first label. A
+    vote does not hinge on the very nearest examples, so the search aims at a modest recall.
     """
     voters = examples.select(F.col(key).alias("voter"), F.col("label").alias("vote"), "question")
     joined = similarity_join(
         VectorTable.embedding(voters, "voter", "question", model),
         VectorTable.embedding(rows, key, "question", model).materialized(),
         count,
+        recall=0.8,
     )
     votes = F.col("neighbors.vote")
     standings = F.transform(
         F.array_distinct(votes),
         lambda name: F.struct(-count_of(F.filter(votes, lambda v: v == name)), name.alias("label")),
     )
-    return joined.withColumns(
-        {"predicted": F.array_min(standings)["label"], "neighbor_ids": F.coalesce("neighbors.voter", F.array())}
-    ).drop("neighbors")
+    return (
+        joined.withColumn("predicted", F.array_min(standings)["label"])
+        .withColumn("neighbor_ids", F.coalesce("neighbors.voter", F.array()))
+        .drop("neighbors")
+    )

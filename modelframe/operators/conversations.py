@@ -4,6 +4,7 @@ A conversation is fit for tuning if, after one optional system message, user and
 alternate, the assistant speaks last, and no message is blank.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,13 @@ class Validation(NamedTuple):
     quarantine: DataFrame
 
 
-def chat_verdict(messages: str) -> Column:
-    """Judge a message list: bad_role, empty_content, bad_order, no_answer or valid."""
+def chat_verdict(messages: str, answers: Sequence[str] | None = None) -> Column:
+    """Judge a message list: bad_role, empty_content, bad_order, no_answer or valid.
+
+    If the allowed ``answers`` are given, any other final answer is an unknown_label.
+    """
+    last = F.try_element_at(messages, F.lit(-1))
+    allowed = F.lit(True) if answers is None else last["content"].isin(*answers)
     roles = F.col(messages)["role"]
     known = F.forall(roles, lambda role: F.coalesce(role.isin(*ROLES), F.lit(False)))
     offset = F.get(roles, 0).eqNullSafe("system").cast("int")
@@ -41,28 +47,21 @@ def chat_verdict(messages: str) -> Column:
         F.when(~known, "bad_role")
         .when(F.exists(F.col(messages)["content"], is_blank), "empty_content")
         .when(count_of(misplaced) > 0, "bad_order")
-        .when(F.try_element_at(roles, F.lit(-1)) == "assistant", "valid")
-        .otherwise("no_answer")
+        .when(~last["role"].eqNullSafe("assistant"), "no_answer")
+        .when(~allowed, "unknown_label")
+        .otherwise("valid")
     )
 
 
-def prepare_chats(chats: DataFrame, answers: list[str] | None = None) -> DataFrame:
-    """Add each conversation's ``verdict`` and ``split``, and its last ``question`` and ``label``.
-
-    If the allowed ``answers`` are given, any other final answer is an unknown_label.
-    """
-    verdict = F.col("verdict")
-    prepared = chats.withColumns(
+def prepare_chats(chats: DataFrame, answers: Sequence[str] | None = None) -> DataFrame:
+    """Add each conversation's ``verdict``, ``split``, last ``question`` and ``label``."""
+    return chats.withColumns(
         {
-            "verdict": chat_verdict("messages"),
+            "verdict": chat_verdict("messages", answers),
             "question": last_text("messages"),
             "label": last_text("messages", "assistant"),
         }
     ).withColumn("split", split_of("question"))
-    if answers is None:
-        return prepared
-    unknown = (verdict == "valid") & ~F.col("label").isin(*answers)
-    return prepared.withColumn("verdict", F.when(unknown, "unknown_label").otherwise(verdict))
 
 
 def export_chats(prepared: DataFrame, key: str, path: str) -> DataFrame:

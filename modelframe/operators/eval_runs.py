@@ -30,10 +30,9 @@ def score_answers(calls: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per run and scorable case: answered, exact_match, f1 and edit_similarity."""
     runs, run_count = _numbered_runs(calls)
     every_run = F.posexplode(F.array_repeat(F.lit(0), run_count)).alias("position", "_")
-    expected = _expected(cases).select("*", every_run).withColumn("position", F.col("position").cast("long"))
     return (
         Lookup(runs, "position")
-        .attach(expected, "inner")
+        .attach(_expected(cases).select("*", every_run), "inner")
         .join(logged_answers(calls), ["run_no", "case_id"], "left")
         .withColumn("given", tokens("answer"))
         .select(
@@ -95,7 +94,7 @@ def regressions(calls: DataFrame, cases: DataFrame) -> DataFrame:
     the two side by side without listing the cases that neither run answered.
     """
     runs, _ = _numbered_runs(calls)
-    earlier = runs.select(F.col("run_no").alias("previous_run"), (F.col("position") + 1).alias("position"))
+    earlier = runs.select("run_no", F.col("position") + 1).toDF("previous_run", "position")
     outcome = F.struct(exact_match(tokens("answer"), "expected").alias("passed"), "answer")
     answers = logged_answers(calls).join(_expected(cases), "case_id")
     paired = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import contains_all
@@ -86,14 +86,14 @@ def retrieval_recall(cases: DataFrame, passages: DataFrame, counts: Sequence[int
     counts. ``mrr`` is the mean reciprocal rank of the first relevant passage.
     """
     found = keyword_search(
-        passages.select("passage_id", "text", *searchable("text")),
+        passages.select("passage_id", *searchable("text")),
         "passage_id",
         scorable(cases).select("case_id", _expected(), *searching("question")),
         ["case_id"],
         max(counts),
         keep_unmatched=True,
     )
-    first = F.min(F.when(_holds_expected(), F.col("rank"))).alias("first")
+    first = F.min(F.when(F.col("relevant"), F.col("rank"))).alias("first")
 
     def measures(k: int) -> Column:
         within, total = F.col("first") <= k, F.count("*")
@@ -105,47 +105,45 @@ def retrieval_recall(cases: DataFrame, passages: DataFrame, counts: Sequence[int
             F.avg(F.when(within, 1 / F.col("first")).otherwise(0.0)).alias("mrr"),
         )
 
-    per_count = found.groupBy("case_id").agg(first).agg(F.array(*map(measures, counts)).alias("all"))
-    return per_count.select(F.inline("all"))
+    per_case = _with_relevance(found, passages).groupBy("case_id").agg(first)
+    return per_case.agg(F.array(*map(measures, counts)).alias("rows")).select(F.inline("rows"))
 
 
 def compare_configs(cases: DataFrame, configs: DataFrame, passages: DataFrame) -> DataFrame:
     """Per agent: cases, how many its search tools answer, how many they pass, and its rank.
 
     An agent passes a case if the best passage of its tools has every expected token. Each
-    distinct case is searched once per tool, and agents with equal tools are scored together.
+    case is searched once per tool, and agents with equal tools are scored together.
     """
-    distinct = materialize(
-        scorable(cases)
-        .groupBy("question", "expected_response")
-        .agg(F.count("*").alias("copies"))
-        .select(digest("question", "expected_response").alias("case"), "*")
-    )
     best_per_tool = keyword_search(
-        passages.select("passage_id", "tool_name", "text", *searchable("text")),
+        passages.select("passage_id", "tool_name", *searchable("text")),
         "passage_id",
-        distinct.select("case", "copies", _expected(), *searching("question")),
-        ["case"],
+        scorable(cases).select("case_id", _expected(), *searching("question")),
+        ["case_id"],
         each_scope="tool_name",
-    ).select("case", "copies", "tool_name", "shared", "passage_id", _holds_expected().alias("right"))
+    )
+    # One number per result: lower is preferred, and the last bit tells whether it is relevant.
+    preference = Window.partitionBy("case_id").orderBy(F.desc("shared"), "passage_id")
+    standing = F.row_number().over(preference) * 2 + F.col("relevant").cast("int")
+    results = _with_relevance(best_per_tool, passages).select(
+        "case_id", "tool_name", standing.alias("standing")
+    )
 
     tools = F.sort_array(F.array_distinct(F.array_compact("tool_names"))).alias("tools")
     agents = configs.select("agent_id", tools).withColumn("toolset", digest("tools"))
     offered = agents.select("toolset", F.explode("tools").alias("tool_name")).distinct()
     per_toolset = (
         Lookup(offered, "tool_name")
-        .attach(best_per_tool, "inner")
-        .groupBy("toolset", "case", "copies")
-        .agg(F.min_by("right", F.struct(-F.col("shared"), "passage_id")).alias("right"))
+        .attach(results, "inner")
+        .groupBy("case_id", "toolset")
+        .agg((F.min("standing") % 2).alias("passed"))
         .groupBy("toolset")
-        .agg(
-            F.sum("copies").alias("answered"),
-            F.sum(F.when(F.col("right"), F.col("copies"))).alias("passed"),
-        )
+        .agg(F.count("*").alias("answered"), F.sum("passed").alias("passed"))
     )
-    total = distinct.agg(F.sum("copies")).scalar().alias("cases")
-    scores = agents.join(per_toolset, "toolset", "left").select("agent_id", total, "answered", "passed")
-    ordered, _ = with_position(materialize(scores.fillna(0)), F.desc("passed"), "agent_id")
+    total = scorable(cases).groupBy().count().scalar().alias("cases")
+    scores = agents.join(per_toolset, "toolset", "left").fillna(0, ["answered", "passed"])
+    scores = materialize(scores.select("agent_id", total, "answered", "passed"))
+    ordered, _ = with_position(scores, F.desc("passed"), "agent_id")
     ranks = ordered.groupBy("passed").agg((F.min("position") + 1).cast("int").alias("rank"))
     return ordered.join(ranks, "passed").select(*scores.columns, "rank")
 
@@ -154,5 +152,7 @@ def _expected() -> Column:
     return token_set("expected_response").alias("expected")
 
 
-def _holds_expected() -> Column:
-    return contains_all(token_set("text"), "expected")
+def _with_relevance(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add ``relevant``: whether the passage that was found has every ``expected`` token."""
+    held = Lookup(passages.select("passage_id", token_set("text").alias("held")), "passage_id")
+    return held.attach(found).withColumn("relevant", contains_all("held", "expected"))

@@ -62,7 +62,8 @@ def sync_new_arrivals(
     """
     arrived, mark = F.col(arrival_column), index.store.properties.get("synced_until")
     if mark is not None:
-        changes = changes.where(arrived >= F.lit(mark).cast(changes.schema[arrival_column].dataType))
+        since = F.lit(mark).cast(changes.schema[arrival_column].dataType)
+        changes = changes.where(arrived >= since)
     newest = changes.agg(F.max(arrived).cast("string")).collect()[0][0]
     changed = sync_changes(index, changes, text_column, model)
     if newest not in (None, mark):

@@ -12,11 +12,8 @@ from modelframe.functions.arrays import ColumnOrName
 from modelframe.functions.text import token_set
 from modelframe.plans.matching import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches, top_matches
 
-# The most query-text scores that a task holds at a time.
-_SCORE_CELLS = 1 << 20
-
-# A token in more than this share of a block's texts is added as a dense row, not by postings.
-_COMMON_SHARE = 1 / 32
+# The most 64-bit words that a task's bitmaps may hold at a time.
+_BITMAP_WORDS = 1 << 20
 
 
 def searchable(text: ColumnOrName, scope: Column | None = None) -> list[Column]:
@@ -61,69 +58,97 @@ def keyword_search(
     return found.withColumn("shared", (-F.col(COST)).cast("int")).drop(COST)
 
 
-class _Lists:
-    """Lists of integers, stored flat, from which any rows can be gathered."""
-
-    def __init__(self, owners: np.ndarray, values: np.ndarray, row_count: int):
-        self.values = values
-        self.lengths = np.bincount(owners, minlength=row_count)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    @classmethod
-    def of_tokens(cls, lists: pa.Array, vocabulary: pa.Array) -> "_Lists":
-        codes = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-        known = codes >= 0
-        return cls(lists.value_parent_indices().to_numpy()[known], codes[known], len(lists))
-
-    def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values of ``rows``, and for each value the place of its row in ``rows``."""
-        lengths = self.lengths[rows]
-        places = np.repeat(np.arange(len(rows)), lengths)
-        shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
-        return places, self.values[np.arange(len(places)) + shift[places]]
-
-
 class _OverlapScorer:
-    """Counts shared tokens through an inverted index of the block's texts."""
+    """Counts shared tokens for 64 texts per machine word.
+
+    Each token is a bitmap of the texts that have it. A query's bitmaps are added up in
+    bit-sliced counters (Rinfret, O'Neil and O'Neil, 2001), so a common token costs no more
+    than a rare one.
+    """
 
     def __init__(self, entries: pa.Array, queries: pa.Array):
         vocabulary = queries.flatten().unique()
-        self.entries = _Lists.of_tokens(entries, vocabulary)
-        self.queries = _Lists.of_tokens(queries, vocabulary)
+        self.entries = _TokenLists(entries, vocabulary)
+        self.queries = _TokenLists(queries, vocabulary)
 
     def best(
         self, entries: np.ndarray, queries: np.ndarray, wanted: np.ndarray
     ) -> Iterator[Matches]:
-        holders, held = self.entries.gather(entries)
-        tokens, slots, frequency = np.unique(held, return_inverse=True, return_counts=True)
-        if not len(tokens):
-            return
-        # Common tokens are counted by a matrix product and the others through their postings.
-        common = frequency > max(_COMMON_SHARE * len(entries), 8)
-        column, dense = np.cumsum(common) - 1, common[slots]
-        presence = np.zeros((common.sum(), len(entries)), np.float32)
-        presence[column[slots[dense]], holders[dense]] = 1
-        postings = _Lists(slots[~dense], holders[~dense][slots[~dense].argsort()], len(tokens))
-
-        step = max(1, _SCORE_CELLS // max(presence.shape))
-        for start in range(0, len(queries), step):
-            rows = queries[start : start + step]
-            askers, asked = self.queries.gather(rows)
-            slot = np.minimum(np.searchsorted(tokens, asked), len(tokens) - 1)
-            askers, slot = askers[tokens[slot] == asked], slot[tokens[slot] == asked]
-            asks = np.zeros((len(rows), len(presence)), np.float32)
-            asks[askers[common[slot]], column[slot[common[slot]]]] = 1
-            shared = asks @ presence
-            places, texts = postings.gather(slot)
-            np.add.at(shared.ravel(), askers[places] * len(entries) + texts, np.float32(1))
-            yield _take_best(shared, int(wanted.max()), rows, entries)
-
-
-def _take_best(shared: np.ndarray, count: int, queries: np.ndarray, entries: np.ndarray) -> Matches:
-    everyone, found = np.arange(len(queries)), []
-    for _ in range(min(count, len(entries))):
-        best = shared.argmax(axis=1)
-        score = shared[everyone, best].astype(np.float64)
-        found.append((queries[score > 0], entries[best[score > 0]], -score[score > 0]))
-        shared[everyone, best] = 0
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+        index = _BitmapIndex(*self.entries.gather(entries), len(entries))
+        lengths = self.queries.lengths
+        longest_first = queries[np.argsort(-lengths[queries])]
+        chunk = np.cumsum(lengths[longest_first] + 1) * index.width // _BITMAP_WORDS
+        for rows in np.split(longest_first, np.flatnonzero(np.diff(chunk)) + 1):
+            tokens, slots = np.unique(self.queries.gather(rows)[1], return_inverse=True)
+            counters = _add_bitmaps(index.bitmaps(tokens), slots, lengths[rows])
+            for _ in range(min(wanted.max(), len(entries))):
+                shared, text = _pop_highest(counters)
+                yield rows[shared > 0], entries[text[shared > 0]], -shared[shared > 0]
+
+
+class _TokenLists:
+    """Each row's tokens as numbers in a vocabulary. Tokens outside it are left out."""
+
+    def __init__(self, lists: pa.Array, vocabulary: pa.Array):
+        codes = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+        owners = lists.value_parent_indices().to_numpy()[codes >= 0]
+        self.codes = codes[codes >= 0].astype(np.int64)
+        self.lengths = np.bincount(owners, minlength=len(lists))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all tokens of ``rows``: the place of the token's row in ``rows``, and the token."""
+        places, positions = _ranges(self.starts[rows], self.lengths[rows])
+        return places, self.codes[positions]
+
+
+class _BitmapIndex:
+    """The non-zero words of every token's bitmap, ordered by token."""
+
+    def __init__(self, texts: np.ndarray, tokens: np.ndarray, text_count: int):
+        self.width = (text_count + 63) // 64
+        bits = np.sort(tokens * self.width * 64 + texts)
+        firsts = np.flatnonzero(np.diff(bits >> 6, prepend=-1))
+        self._places = bits[firsts] >> 6
+        self._words = np.bitwise_or.reduceat(np.uint64(1) << (bits & 63).astype(np.uint64), firsts)
+
+    def bitmaps(self, tokens: np.ndarray) -> np.ndarray:
+        starts, ends = np.searchsorted(self._places, np.stack([tokens, tokens + 1]) * self.width)
+        rows, stored = _ranges(starts, ends - starts)
+        bitmaps = np.zeros((len(tokens), self.width), np.uint64)
+        bitmaps[rows, self._places[stored] % self.width] = self._words[stored]
+        return bitmaps
+
+
+def _add_bitmaps(bitmaps: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per binary digit, query and word: that digit of the count. ``lengths`` must descend."""
+    digits = int(lengths[0]).bit_length()
+    counters = np.zeros((digits, len(lengths), bitmaps.shape[1]), np.uint64)
+    starts = np.cumsum(lengths) - lengths
+    for place in range(lengths[0]):
+        carry = bitmaps[slots[starts[lengths > place] + place]]
+        for digit in counters[: (place + 1).bit_length(), : len(carry)]:
+            digit ^= carry
+            carry &= ~digit
+    return counters
+
+
+def _pop_highest(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the highest count and the first text that has it. That count is then zeroed."""
+    leaders = np.full(counters.shape[1:], ~np.uint64(0))
+    queries, highest = np.arange(len(leaders)), np.zeros(len(leaders))
+    for digit in counters[::-1]:
+        ahead = leaders & digit
+        is_set = ahead.any(axis=1)
+        np.copyto(leaders, ahead, where=is_set[:, None])
+        highest = 2 * highest + is_set
+    word = (leaders != 0).argmax(axis=1)
+    lowest_bit = leaders[queries, word] & -leaders[queries, word]
+    counters[:, queries, word] &= ~lowest_bit
+    return highest, word * 64 + np.bitwise_count(lowest_bit - np.uint64(1))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Several ranges of positions in a row, with the number of the range that each is from."""
+    numbers = np.repeat(np.arange(len(starts)), lengths)
+    return numbers, np.arange(len(numbers)) + (starts - np.cumsum(lengths) + lengths)[numbers]

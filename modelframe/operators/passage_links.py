@@ -39,19 +39,20 @@ def fetch_trace(followed: DataFrame, key: str) -> DataFrame:
     """One row per fetched passage: its ``step`` from 1, the ``action`` and the passage_id."""
     steps = followed.select(key, F.posexplode("path").alias("place", "passage_id"))
     action = F.when(F.col("place") == 0, "search").otherwise("follow")
-    return steps.select(key, (F.col("place") + 1).alias("step"), action.alias("action"), "passage_id")
+    step = F.col("place") + 1
+    return steps.select(key, step.alias("step"), action.alias("action"), "passage_id")
 
 
 def _follow(starts: DataFrame, passages: DataFrame, max_fetches: int) -> DataFrame:
-    links = passages.select(F.col("passage_id").alias("next"), "refers_to", F.lit(True).alias("exists"))
-    lookup = Lookup(links, "next")
+    links = passages.select(F.col("passage_id").alias("next"), "refers_to")
+    lookup = Lookup(links.withColumn("exists", F.lit(True)), "next")
     walks = starts.select(
         "start",
         F.col("start").alias("next"),
         F.array().cast("array<bigint>").alias("path"),
         F.lit(None).cast("string").alias("outcome"),
     )
-    going = F.isnull("outcome")
+    going, extended = F.isnull("outcome"), F.concat("path", F.array("next"))
     ending = (
         F.when(F.isnull("next"), "answered")
         .when(F.isnull("exists"), "broken")
@@ -66,7 +67,7 @@ def _follow(starts: DataFrame, passages: DataFrame, max_fetches: int) -> DataFra
             .select(
                 "start",
                 F.when(going, F.col("refers_to")).alias("next"),
-                F.when(going, F.array_append("path", F.col("next"))).otherwise(F.col("path")).alias("path"),
+                F.coalesce(F.when(going, extended), "path").alias("path"),
                 "outcome",
             )
         )

@@ -146,7 +146,8 @@ def with_expanded_tools(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace each agent's ``tool_names`` by the distinct catalog functions that they name."""
     names = catalog.select(F.col("full_name").alias("name"))
     existing = Lookup(names, "name").attach(expand_tool_names(configs, catalog), "left_semi")
-    listed = existing.groupBy("agent_id").agg(F.sort_array(F.collect_set("name")).alias("tool_names"))
+    tool_names = F.sort_array(F.collect_set("name")).alias("tool_names")
+    listed = existing.groupBy("agent_id").agg(tool_names)
     return configs.drop("tool_names").join(listed, "agent_id", "left")
 
 

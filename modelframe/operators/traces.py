@@ -16,7 +16,8 @@ def span_table(calls: DataFrame) -> DataFrame:
     The depth is null if the chain of parents leaves the list or runs in a circle.
     """
     traces = _traces(calls).withColumn("depth", _depths(F.col("trace.parent_pos")))
-    spans = traces.select("call_id", F.posexplode(F.arrays_zip("trace", "depth")).alias("pos", "at"))
+    with_depths = F.arrays_zip("trace", "depth")
+    spans = traces.select("call_id", F.posexplode(with_depths).alias("pos", "at"))
     details = (F.col(f"at.trace.{name}") for name in ("kind", "name", "duration_ms", "error"))
     return spans.select("call_id", "pos", "at.trace.parent_pos", "at.depth", *details)
 

@@ -234,12 +234,13 @@ class VectorIndex:
         self.store.properties["cells"] = state
 
     def _quarantine(self, refused: DataFrame) -> bool:
+        key = self.spec.primary_key
+        if dict(refused.dtypes)[key] in _INTEGERS:
+            refused = refused.withColumn(key, F.col(key).cast("long"))
         fingerprint = F.struct(
             F.xxhash64(*refused.columns).alias("high"), F.hash(*refused.columns).alias("low")
         )
         fresh = refused.withColumn("_fingerprint", fingerprint).dropDuplicates(["_fingerprint"])
-        if dict(fresh.dtypes)[self.spec.primary_key] in _INTEGERS:
-            fresh = fresh.withColumn(self.spec.primary_key, fresh[self.spec.primary_key].cast("long"))
         if "refused" in self.store:
             fresh = fresh.join(self.store.read("refused"), "_fingerprint", "left_anti")
         written = self.store.append("refused", fresh.select(*refused.columns, "_fingerprint"))
@@ -254,4 +255,4 @@ class VectorIndex:
         by_key = records.groupBy(self.spec.primary_key)
         clash = by_key.agg((F.min(content) != F.max(content)).alias("differs")).where("differs")
         if (example := clash.first()) is not None:
-            raise ValueError(f"key {example[0]} has differing records and no sequence to order them")
+            raise ValueError(f"key {example[0]} has differing records but no sequence column")

@@ -1,5 +1,6 @@
 """Exact nearest-neighbour search over any table of vectors."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -123,6 +124,7 @@ class _VectorScorer:
     def best(
         self, entries: np.ndarray, queries: np.ndarray, wanted: np.ndarray
     ) -> Iterator[Matches]:
+        entries = self._without_surplus_copies(entries, wanted.max())
         stored = self.entries[entries].astype(np.float64)
         stored_squares = np.einsum("ij,ij->i", stored, stored)
         last_place = np.minimum(wanted, len(entries)) - 1
@@ -137,6 +139,15 @@ class _VectorScorer:
             exact = _distances(asked, stored, i, j) if self.metric == "euclidean" else costs[i, j]
             yield rows[i], entries[j], exact
 
+    def _without_surplus_copies(self, entries: np.ndarray, count: int) -> np.ndarray:
+        """Of equal vectors only the first ``count`` can rank; the rest would all tie with them."""
+        seen, kept = Counter(), []
+        for row in entries.tolist():
+            content = self.entries[row].tobytes()
+            seen[content] += 1
+            kept.append(seen[content] <= count)
+        return entries[kept]
+
     def _costs(
         self, asked: np.ndarray, stored: np.ndarray, stored_squares: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray | float]:

@@ -13,18 +13,19 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelframe.plans.joins import Lookup
 from modelframe.plans.ordering import top_per_group
-from modelframe.plans.sizing import fits_broadcast, task_count
+from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import materialize, ship_package
 
 FEATURES = "_features"  # both sides: the array that the scorer compares
@@ -37,7 +38,7 @@ BLOCK_SETTING = "spark.modelframe.blockElements"
 DEFAULT_BLOCK_ELEMENTS = 8 << 20
 
 # What a row weighs besides its features, so that blocks of tiny rows stay bounded too.
-_ROW_ELEMENTS = 32
+_ROW_ELEMENTS = 200
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -127,13 +128,13 @@ def _in_blocks(
     query_keys: Sequence[str],
 ) -> DataFrame:
     """Shuffle both sides into pairs of blocks of bounded size and match each pair."""
-    spark = entries.sparkSession
+    spark, cores = entries.sparkSession, entries.sparkSession.sparkContext.defaultParallelism
     block = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ELEMENTS)))
     weight = F.coalesce(F.array_size(FEATURES), F.lit(0)) + _ROW_ELEMENTS
     entries, queries = materialize(entries), materialize(queries)
     if SCOPE in entries.columns:
         total = entries.agg(F.sum(weight)).collect()[0][0] or 0
-        buckets = max(4 * task_count(spark), math.ceil(4 * total / block))
+        buckets = max(cores, math.ceil(2 * total / block))
         entries, queries = _by_bucket(entries, queries, buckets)
     else:
         entries, queries = (side.withColumn("_bucket", F.lit(0)) for side in (entries, queries))
@@ -142,21 +143,23 @@ def _in_blocks(
         return side.groupBy("_bucket").agg(F.ceil(F.sum(weight) / block).alias(name))
 
     grid = materialize(
-        blocks_per_bucket(queries, "_query_block")
-        .join(blocks_per_bucket(entries, "_entry_block"), "_bucket", "left")
+        blocks_per_bucket(queries, "_query_blocks")
+        .join(blocks_per_bucket(entries, "_entry_blocks"), "_bucket", "left")
         .fillna(1)
     )
-    pairs = grid.agg(F.sum(F.col("_query_block") * F.col("_entry_block"))).collect()[0][0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, pairs // 4)
-    grid_lookup, cell = Lookup(grid, "_bucket"), ["_bucket", "_entry_block", "_query_block"]
+    pairs = grid.agg(F.sum(F.col("_query_blocks") * F.col("_entry_blocks"))).collect()[0][0] or 1
+    grid_lookup = Lookup(grid, "_bucket")
 
-    def grouped(side: DataFrame, keys: Sequence[str], own: str, other: str):
+    def grouped(side: DataFrame, keys: Sequence[str], own: str, other: str) -> GroupedData:
+        """A row lies in one block of its own side and is copied to meet each of the other's."""
+        pair = F.col("_query_block") * F.col("_entry_blocks") + F.col("_entry_block")
         return (
             grid_lookup.attach(side, "inner")
-            .withColumn(own, F.pmod(F.xxhash64(F.lit(own), *keys), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(tasks, *cell)
-            .groupBy(*cell)
+            .withColumn(own, F.pmod(F.xxhash64(F.lit(own), *keys), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*side.columns, pair.alias("_pair"))
+            .repartition(max(cores, pairs), "_bucket", "_pair")
+            .groupBy("_bucket", "_pair")
         )
 
     def match_blocks(entry_block: pa.Table, query_block: pa.Table) -> pa.Table:
@@ -218,13 +221,18 @@ class _BlockMatcher:
         wanted = queries[WANTED].to_numpy()
         by_key = pc.sort_indices(entries[self.entry_key]).to_numpy().astype(np.int64)
         key_order = np.argsort(by_key)
-        for members, askers in self._groups(entries, queries, by_key):
-            for query_rows, entry_rows, costs in scorer.best(members, askers, wanted[askers]):
-                order = np.lexsort((key_order[entry_rows], costs, query_rows))
-                query_rows = query_rows[order]
-                ranks = np.arange(len(order)) - np.searchsorted(query_rows, query_rows) + 1
-                kept = ranks <= wanted[query_rows]
-                yield query_rows[kept], entry_rows[order][kept], costs[order][kept], ranks[kept]
+        per_scope = [
+            list(scorer.best(members, askers, wanted[askers]))
+            for members, askers in self._groups(entries, queries, by_key)
+        ]
+        rankings = per_scope if self.each_scope else [list(chain.from_iterable(per_scope))]
+        for candidates in filter(None, rankings):
+            query_rows, entry_rows, costs = map(np.concatenate, zip(*candidates, strict=True))
+            order = np.lexsort((key_order[entry_rows], costs, query_rows))
+            query_rows = query_rows[order]
+            ranks = np.arange(len(order)) - np.searchsorted(query_rows, query_rows) + 1
+            kept = ranks <= wanted[query_rows]
+            yield query_rows[kept], entry_rows[order[kept]], costs[order[kept]], ranks[kept]
 
     def _groups(
         self, entries: pa.Table, queries: pa.Table, by_key: np.ndarray

@@ -5,6 +5,7 @@ import pytest
 from modelframe.plans.matching import BLOCK_SETTING
 from modelframe.plans.sizing import BROADCAST_SETTING
 from modelframe.session import build_session
+from tests.fakes import CallLog
 from tests.support import settings
 
 
@@ -31,8 +32,8 @@ def data_root() -> str:
 @pytest.fixture
 def nothing_fits(spark):
     """Force the plans meant for large tables: no broadcasts, and tiny blocks."""
-    forced = {BROADCAST_SETTING: -1, BLOCK_SETTING: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, forced):
+    limits = dict.fromkeys([BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"], -1)
+    with settings(spark, limits | {BLOCK_SETTING: 8000}):
         yield
 
 
@@ -41,3 +42,8 @@ def either_plan(request):
     """Run a test once with the plans for small tables and once with those for large ones."""
     if request.param == "shuffle":
         request.getfixturevalue("nothing_fits")
+
+
+@pytest.fixture
+def log(tmp_path) -> CallLog:
+    return CallLog(tmp_path)
