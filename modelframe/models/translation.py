@@ -30,6 +30,9 @@ _LETTER_RUN = regex.compile(r"\p{L}+")
 class Translator(Protocol):
     """Rows carry their own ``src_lang`` and ``tgt_lang``, so a table may mix language pairs."""
 
+    def supports(self, source: str, target: str) -> bool:
+        """Whether the model knows one language pair."""
+
     def with_support(self, rows: DataFrame) -> DataFrame:
         """Add ``supported``: whether the model knows the row's language pair."""
 
@@ -51,6 +54,9 @@ class BatchTranslator:
     batch_size: int = 16
     raise_errors: bool = True
 
+    def supports(self, source: str, target: str) -> bool:
+        return source in self.languages and target in self.languages
+
     def with_support(self, rows: DataFrame) -> DataFrame:
         source, target = (F.col(name).isin(*self.languages) for name in PAIR)
         return rows.withColumn("supported", F.coalesce(source & target, F.lit(False)))
@@ -99,6 +105,11 @@ class LexiconTranslator:
 
     lexicon: DataFrame
 
+    def supports(self, source: str, target: str) -> bool:
+        if self._dictionaries is not None:
+            return (source, target) in self._dictionaries.value
+        return not self.lexicon.where(F.array(*PAIR) == F.lit([source, target])).isEmpty()
+
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self._pairs.attach(rows).fillna(False, ["supported"])
 

@@ -28,7 +28,8 @@ def refresh_results(index: VectorIndex, queries: VectorTable, count: int, path:
     if "results" not in store:
         results = search_all(queries)
     else:
-        key, listed = index.spec.primary_key, store.read("results")
+        key = index.spec.primary_key
+        listed = store.read("results").join(asked, queries.key, "left_semi")
         changed = index.table.read_with_tombstones().where(
             F.col(COMMIT) > store.properties["index_version"]
         )

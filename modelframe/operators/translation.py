@@ -28,6 +28,7 @@ def translate(
     rows: DataFrame, model: Translator, languages: Languages, result: str = "translation"
 ) -> DataFrame:
     """Add the translation of ``text`` between one src_lang and one tgt_lang."""
+    _require_pair(model, *(languages[name] for name in PAIR))
     return model.translate(with_languages(rows, languages), F.col("text"), result).drop(*PAIR)
 
 
@@ -80,7 +81,7 @@ def translate_columns(
     rows: DataFrame, columns: Sequence[str], model: Translator, source: str, targets: Sequence[str]
 ) -> DataFrame:
     """One row per input row and ``tgt_lang``, with ``columns`` replaced by their translations."""
-    translated = _per_target(rows, source, targets)
+    translated = _per_target(rows, model, source, targets)
     for name in columns:
         translated = model.translate(translated, F.col(name), "_translation")
         translated = translated.withColumn(name, F.col("_translation")).drop("_translation")
@@ -119,6 +120,9 @@ class PiecewiseTranslator:
     model: Translator
     max_words: int
 
+    def supports(self, source: str, target: str) -> bool:
+        return self.model.supports(source, target)
+
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self.model.with_support(rows)
 
@@ -138,7 +142,7 @@ def round_trip(rows: DataFrame, model: Translator, source: str, via: Sequence[st
     Of the original's ``words``, the ``untranslated`` ones are still there on the way out and
     the ``recovered`` ones are there on return. A low ``recovery`` points to a poor translation.
     """
-    outward = model.translate(_per_target(rows, source, via), F.col("text"), "_outward")
+    outward = model.translate(_per_target(rows, model, source, via), F.col("text"), "_outward")
     turned = outward.withColumns({"src_lang": F.col("tgt_lang"), "tgt_lang": F.col("src_lang")})
     returned = model.translate(turned, F.col("_outward"), "_returned")
 
@@ -158,7 +162,17 @@ def round_trip(rows: DataFrame, model: Translator, source: str, via: Sequence[st
     )
 
 
-def _per_target(rows: DataFrame, source: str, targets: Sequence[str]) -> DataFrame:
+def _require_pair(model: Translator, source: str, target: str) -> None:
+    """Refuse a language pair up front, which would otherwise leave every text untranslated."""
+    if not model.supports(source, target):
+        raise ValueError(f"the model does not translate from {source} to {target}")
+
+
+def _per_target(
+    rows: DataFrame, model: Translator, source: str, targets: Sequence[str]
+) -> DataFrame:
+    for target in targets:
+        _require_pair(model, source, target)
     return rows.withColumn("src_lang", F.lit(source)).withColumn(
         "tgt_lang", F.explode(F.lit(list(targets)))
     )

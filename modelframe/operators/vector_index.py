@@ -173,8 +173,12 @@ class VectorIndex:
 
     def delete(self, keys: DataFrame) -> int:
         """Remove entries. ``keys`` has the primary key and, if there is one, the sequence."""
-        blank = self.store.read("entries").drop(C.CELL, COMMIT).limit(0)
-        tombstones = blank.unionByName(keys, allowMissingColumns=True)
+        types, identifying = self.spec.column_types(), [self.spec.primary_key]
+        if self.spec.sequence_column:
+            identifying.append(self.spec.sequence_column)
+        typed = keys.select(*(F.col(name).try_cast(types[name]) for name in identifying)).dropna()
+        blank = self.store.read("entries").select(*types).limit(0)
+        tombstones = blank.unionByName(typed, allowMissingColumns=True)
         changed = self.stage(self.winners(tombstones.withColumn(DELETED, F.lit(True))))
         self.store.commit()
         return changed

@@ -1,5 +1,6 @@
 """Helpers that several test modules share."""
 
+import importlib
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -33,6 +34,11 @@ def run_sql(data_dir, statement: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def statement_of(job) -> str | None:
+    """The DuckDB statement that lies beside a job, if its result can be stated exactly."""
+    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
 def assert_matches_sql(result: DataFrame, data_dir, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
     assert result.columns == columns

@@ -23,7 +23,8 @@ from tests.support import evaluate
 
 def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(rest) if rest else bytes([low])
 
     encoded = b""
     for number, value in fields:

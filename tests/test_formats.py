@@ -36,7 +36,8 @@ def strict_load(text):
 def types_of(value) -> set[str]:
     if type(value) in (int, float):
         return {"number", "integer"} if value == int(value) else {"number"}
-    return {{dict: "object", list: "array", str: "string", bool: "boolean"}.get(type(value), "null")}
+    names = {dict: "object", list: "array", str: "string", bool: "boolean"}
+    return {names.get(type(value), "null")}
 
 
 def canonical(value):
@@ -72,7 +73,8 @@ def random_value(draw, depth=3):
 
 def random_schema(draw, depth=2):
     def inner():
-        return random_schema(draw, depth - 1) if depth and draw.random() < 0.8 else draw.random() < 0.6
+        nested = depth and draw.random() < 0.8
+        return random_schema(draw, depth - 1) if nested else draw.random() < 0.6
 
     makers = {
         "type": lambda: draw.choice([draw.choice(TYPES), draw.sample(TYPES, 4)]),
@@ -89,10 +91,12 @@ def test_parsing_accepts_exactly_one_strict_value(spark):
     draw = random.Random(2)
     parts = ['{"a":1}', "[", "]", "{", "}", ",", '"v"', ":", "1", " ", "null", '"', "x", "\n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(4000)]
-    texts += [None, "NaN", "01", "1.", "'a'", '"a\tb"', "[1,]", "﻿1", "1\x0b", "1/**/"]
+    texts += [None, "NaN", "01", "1.", "'a'", '"a\tb"', "[1,]"]
+    texts += ["\N{ZERO WIDTH NO-BREAK SPACE}1", "1\x0b", "1/**/"]
     texts += ['{"a":1,"\\u0061":2}', '[{"a":{"b":1,"b":1}}]', '1],"x":[2', '1,"x":2']
     parsed = evaluate(spark, F.isnotnull(strict_json.parse("t")), "t string", [(t,) for t in texts])
-    assert dict(zip(texts, parsed, strict=True)) == {t: strict_load(t) is not NOT_JSON for t in texts}
+    expected = {text: strict_load(text) is not NOT_JSON for text in texts}
+    assert dict(zip(texts, parsed, strict=True)) == expected
 
 
 def test_integers_are_told_by_value_not_spelling(spark):
@@ -172,17 +176,19 @@ def test_class_replies_may_be_bare_or_quoted(spark):
 
 
 def test_raw_requests_are_parsed_and_checked_without_conversion(spark):
-    turn = '[{"role":"user","content":"hi"}]'
+    def with_inputs(inputs):
+        return json.dumps({"messages": [{"role": "user", "content": ""}], "custom_inputs": inputs})
+
     cases = [
         ("[]", False, "not_object", None),
         ('{"messages":[]}', True, "no_messages", None),
         ('{"messages":"[]"}', False, "no_messages", None),
         ('{"messages":[null]}', False, "bad_message", None),
         ('{"messages":[{"role":"user","content":5}]}', False, "bad_message", None),
-        (f'{{"messages":{turn},"custom_inputs":[]}}', True, "bad_custom_inputs", None),
-        (f'{{"messages":{turn},"custom_inputs":{{"user_email":1}}}}', True, "bad_custom_inputs", None),
-        (f'{{"messages":{turn},"custom_inputs":null}}', True, "valid", ""),
-        (f'{{"messages":{turn},"custom_inputs":{{"user_email":"u"}}}}', True, "valid", "u"),
+        (with_inputs([]), True, "bad_custom_inputs", None),
+        (with_inputs({"user_email": 1}), True, "bad_custom_inputs", None),
+        (with_inputs(None), True, "valid", ""),
+        (with_inputs({"user_email": "u"}), True, "valid", "u"),
     ]
     requests = spark.createDataFrame([case[:1] for case in cases], "request string")
     checked = check_requests(parse_requests(requests).select("request", "parsed"))
@@ -195,7 +201,7 @@ def test_a_format_survives_its_envelope():
 
 @pytest.mark.parametrize(
     "schema",
-    [[], {"type": "text"}, {"minLength": 1}, {"required": "a"}, {"properties": {"a": {"items": 3}}}],
+    [[], {"type": "text"}, {"minLength": 1}, {"required": "a"}, {"properties": {"a": 3}}],
 )
 def test_schemas_that_cannot_be_checked_are_refused(schema):
     with pytest.raises(ValueError, match="malformed response format"):

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "?!",
     "Plain WORDS, snake_case and 42nd",
-    "café café ǅ İstanbul ΟΔΟΣ ΑΣ.Α",
+    "cafe\N{COMBINING ACUTE ACCENT} café\N{NO-BREAK SPACE}ǅ İstanbul ΟΔΟΣ ΑΣ.Α",
     "会議資料🙂x² Ⅷ ½",
     "a\x0bb\x0cc\x00d",
 ]
@@ -30,12 +30,13 @@ def test_tokens_agree_between_spark_and_python(spark):
 
 
 def test_only_four_characters_are_white_space(spark):
-    inputs = [(None,), ("",), (" \t\r\n",), (" ",), ("\x0b",)]
+    inputs = [(None,), ("",), (" \t\r\n",), ("\N{NO-BREAK SPACE}",), ("\x0b",)]
     assert evaluate(spark, text.is_blank("t"), "t string", inputs) == [True] * 3 + [False] * 2
 
 
 def test_ascii_lower_leaves_look_alikes_alone(spark):
-    assert evaluate(spark, text.ascii_lower("t"), "t string", [("KKÉ",)]) == ["kKÉ"]
+    kelvin = "\N{KELVIN SIGN}"
+    assert evaluate(spark, text.ascii_lower("t"), "t string", [(f"KÉ{kelvin}",)]) == [f"kÉ{kelvin}"]
 
 
 @pytest.mark.parametrize("max_words", [1, 3, 5000])

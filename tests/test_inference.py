@@ -154,8 +154,8 @@ def test_resuming_pays_only_for_new_and_failed_texts(spark, log, tmp_path):
 def test_the_cap_cuts_only_what_is_over_it(spark):
     chats = [[("user", " a\tb ")], [("system", "s"), None, ("user", "a b c")], [("user", "")], None]
     table = spark.createDataFrame(list(enumerate(chats)), f"id int, messages {MESSAGES}")
-    completed = complete_chats(table, EchoModel(), max_tokens=2).drop("messages", "attempts", "error")
-    assert rows(completed) == [
+    completed = complete_chats(table, EchoModel(), max_tokens=2)
+    assert rows(completed.drop("messages", "attempts", "error")) == [
         (0, "a b", "stop", 2, 2),
         (1, "a b", "length", 4, 2),
         (2, "", "stop", 0, 0),
@@ -192,7 +192,7 @@ def test_a_text_that_cannot_be_embedded_stops_the_job_or_is_null(spark, log):
         evaluate(spark, length_embedder(log)("t"), "t string", inputs)
 
 
-@given(st.lists(st.text("aB1 .é́Σ🙂_"), min_size=1))
+@given(st.lists(st.text("aB1 .é\N{COMBINING ACUTE ACCENT}Σ🙂_"), min_size=1))
 def test_the_hashing_embedder_counts_tokens_by_their_checksum(samples):
     expected = np.zeros((len(samples), 64))
     for row, sample in enumerate(samples):

@@ -1,17 +1,11 @@
 """Every job whose result can be stated exactly is compared with its DuckDB statement."""
 
-import importlib
 from pathlib import Path
 
 import pytest
 
 from modelframe.jobs.listing import all_jobs
-from tests.support import assert_matches_sql
-
-
-def statement_of(job) -> str | None:
-    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
-
+from tests.support import assert_matches_sql, statement_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
