@@ -68,6 +68,9 @@ class ResponseFormat:
         body = {"name": self.name, "schema": self.schema, "strict": self.strict}
         return {"type": "json_schema", "json_schema": body}
 
+    def to_json(self) -> str:
+        return json.dumps(self.envelope())
+
     def verdict(self, reply: Column, value: Column) -> Column:
         """Judge a reply, given its ``strict_json.parse``.
 

@@ -22,6 +22,8 @@ from modelframe.operators.evaluation import load_cases
 from modelframe.operators.packaging import list_resources, register_agents
 from modelframe.operators.passage_links import fetch_trace, search_and_follow
 from modelframe.operators.tools import MailboxSearch, PassageSearch, catalog_of, with_expanded_tools
+from modelframe.plans.joins import Lookup
+from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.store import save_tables
 from modelframe.sources.tables import read_arrivals, read_table
@@ -37,7 +39,8 @@ def agent_batch_job(
 ) -> DataFrame:
     """Answer every request with its agent's prompt and tools; store answers and traces apart."""
     tools = PassageSearch(read_table(spark, data_dir, "report_passages"))
-    answered = run_agents(_configured(spark, data_dir, "left"), model or RetrievalModel(), tools)
+    requests = _settings(spark, data_dir).attach(spread(_requests(spark, data_dir)))
+    answered = run_agents(requests, model or RetrievalModel(), tools)
     return _store_answers(answered, f"{work_folder(spark, work_dir)}/agent_answers")
 
 
@@ -56,7 +59,7 @@ def agent_generated_answers(
     passages = read_table(spark, data_dir, "report_passages")
     configs = read_table(spark, data_dir, "agent_configs")
     expanded = materialize(with_expanded_tools(configs, catalog_of(passages)))
-    configured = agent_settings(expanded).attach(_requests(spark, data_dir))
+    configured = agent_settings(expanded).attach(spread(_requests(spark, data_dir)))
     answered = run_agents(configured, model or citing_client(), PassageSearch(passages))
     return _store_answers(answered, f"{work_folder(spark, work_dir)}/generated_answers")
 
@@ -91,14 +94,14 @@ def agent_packaging_job(
 
 def agent_user_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each request's messages after the agent's prompt and the user's address are added."""
-    requests = with_user_context(_configured(spark, data_dir, "inner"))
+    requests = with_user_context(_to_known_agents(spark, data_dir))
     messages = requests.select("request_id", F.posexplode("messages").alias("pos", "message"))
     return messages.select("request_id", "pos", "message.*")
 
 
 def agent_tool_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request its agent's endpoint and tools, with tracing on where there are tools."""
-    requests = with_tools(_configured(spark, data_dir, "inner"))
+    requests = with_tools(_to_known_agents(spark, data_dir))
     return requests.select("request_id", "endpoint", "tools", "return_trace")
 
 
@@ -119,7 +122,7 @@ def tool_call_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     tools = PassageSearch(
         read_table(spark, data_dir, "report_passages"), read_table(spark, data_dir, "tool_catalog")
     )
-    results = tools.run(calls, ["call_id", "pos"]).drop("name", "shared")
+    results = tools.run(spread(calls), ["call_id", "pos"]).drop("name", "shared")
     return results.withColumnsRenamed({"source_id": "passage_id", "text": "result"})
 
 
@@ -189,9 +192,12 @@ def _store_answers(answered: DataFrame, path: str) -> DataFrame:
     return store.read("answers")
 
 
-def _configured(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    settings = agent_settings(read_table(spark, data_dir, "agent_configs"))
-    return settings.attach(_requests(spark, data_dir), how)
+def _to_known_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _settings(spark, data_dir).attach(_requests(spark, data_dir), "inner")
+
+
+def _settings(spark: SparkSession, data_dir: str) -> Lookup:
+    return agent_settings(read_table(spark, data_dir, "agent_configs"))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from modelframe.operators.classification import (
 from modelframe.operators.conversations import export_chats, prepare_chats, validate_turns
 from modelframe.operators.finetuning import Epoch, TunableChatModel, fine_tune, reply_accuracy
 from modelframe.operators.training import TuningRun
+from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.catalog import Database
 from modelframe.sources.store import Store, save_tables
@@ -116,7 +117,7 @@ def classifier_tuning_job(
     registry = _registry(spark, work)
     saved = registry.load(name, registry.save(name, run.model(), CLASSIFIER_SIGNATURE))
     saved.signature.check(prompts)
-    classified = classify(prompts, "question", CLASSES, saved.model)
+    classified = classify(spread(prompts), "question", CLASSES, saved.model)
     return classified.select("prompt_id", "split", "predicted")
 
 
@@ -240,7 +241,7 @@ def classify_stock_model(
     spark: SparkSession, data_dir: str, *, model: ChatModel | None = None
 ) -> DataFrame:
     """Classify every question with an untuned chat model, giving its raw and its checked reply."""
-    prompts = read_table(spark, data_dir, "tagged_prompts")
+    prompts = spread(read_table(spark, data_dir, "tagged_prompts"))
     classified = classify(prompts, "question", CLASSES, model or KeywordClassifier())
     return classified.select("prompt_id", F.col("reply").alias("response"), "predicted")
 
@@ -267,7 +268,7 @@ def classify_by_neighbors(
     Unless an embedding model is given, one is learnt from the training questions' text alone.
     """
     prompts, split = _prompts(spark, data_dir), F.col("split")
-    training = prompts.where(split == "train")
+    training = spread(prompts.where(split == "train"))
     held_out = prompts.where(split == "heldout").select("prompt_id", "label", "question")
     model = model or fit_latent_embedder(training, "question")
     voted = vote_of_neighbors(held_out, training, "prompt_id", model, count)
@@ -291,7 +292,7 @@ def _chats(prompts: DataFrame) -> DataFrame:
 def _training_chats(prompts: DataFrame, work: str) -> DataFrame:
     """Write the chat training table, set its unusable rows aside and return the others."""
     store = Store(prompts.sparkSession, f"{work}/training_data")
-    chats = store.replace("chats", _chats(prompts))
+    chats = store.replace("chats", _chats(spread(prompts)))
     prepared, usable = prepare_chats(chats, CLASSES), F.col("verdict") == "valid"
     store.replace("set_aside", prepared.where(~usable).select(*chats.columns, "verdict"))
     store.commit()

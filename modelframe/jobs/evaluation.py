@@ -19,6 +19,7 @@ from modelframe.operators.evaluation import (
 )
 from modelframe.operators.judging import judge_answers
 from modelframe.operators.tools import PassageSearch
+from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
 from modelframe.sources.store import save_tables
 from modelframe.sources.tables import read_table
@@ -43,7 +44,8 @@ def agent_evaluation_job(
     saved = registry.load(name, registry.save(name, agent, REQUEST_SIGNATURE))
     passages = read_table(spark, data_dir, "report_passages")
     tools = PassageSearch(passages.withColumn("tool_name", F.lit(SEARCH_ALL_REPORTS)))
-    results = evaluate_agent(saved, eval_set_load(spark, data_dir), tools, f"{work}/evaluations")
+    cases = spread(eval_set_load(spark, data_dir))
+    results = evaluate_agent(saved, cases, tools, f"{work}/evaluations")
     passage_id = F.col("source_id").alias("passage_id")
     return results.select("case_id", passage_id, "response", "recall", "f1")
 
@@ -87,7 +89,7 @@ def eval_model_judge(
     """Have a model grade each logged answer for correctness and relevance, with a rationale."""
     calls, cases = _calls_and_cases(spark, data_dir)
     targets = scorable(cases).select("case_id", "question", "expected_response")
-    answers = eval_runs.logged_answers(calls).join(targets, "case_id")
+    answers = spread(eval_runs.logged_answers(calls)).join(targets, "case_id")
     judged = judge_answers(answers, model or OverlapJudge()).select(
         "run_no", "case_id", "status", "correct", "relevant", "rationale"
     )
@@ -100,13 +102,13 @@ def eval_retrieval_recall(
 ) -> DataFrame:
     """Measure how often search finds the expected answer, for several result counts."""
     passages = read_table(spark, data_dir, "report_passages")
-    return retrieval_recall(eval_set_load(spark, data_dir), passages, counts)
+    return retrieval_recall(spread(eval_set_load(spark, data_dir)), passages, counts)
 
 
 def eval_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all agent configurations on the same cases, to choose the one to deploy."""
     return compare_configs(
-        eval_set_load(spark, data_dir),
+        spread(eval_set_load(spark, data_dir)),
         read_table(spark, data_dir, "agent_configs"),
         read_table(spark, data_dir, "report_passages"),
     )

@@ -1,7 +1,5 @@
 """Jobs that call a chat model on every row, most of them for JSON in a declared format."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +120,7 @@ def model_call_in_sql(
                embedding_model(text) AS vector
         FROM {documents}
         """,
-        args={"format": json.dumps(ADDRESS_FORMAT.envelope())},
+        args={"format": ADDRESS_FORMAT.to_json()},
         documents=spread(read_table(spark, data_dir, "documents").select("doc_id", "text")),
     )
     measures = {"dimensions": F.array_size("vector"), "vector_norm": norm("vector")}

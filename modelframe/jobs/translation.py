@@ -146,7 +146,8 @@ def translation_round_trip(
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "translation_requests").dropDuplicates(["request_id"])
+    requests = read_table(spark, data_dir, "translation_requests")
+    return spread(requests.dropDuplicates(["request_id"]))
 
 
 def _lexicon_model(spark: SparkSession, data_dir: str) -> LexiconTranslator:

@@ -1,6 +1,7 @@
 """Translation models: the user's own, and a word-for-word one that needs only a lexicon."""
 
 import string
+import warnings
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,8 +31,8 @@ _LETTER_RUN = regex.compile(r"\p{L}+")
 class Translator(Protocol):
     """Rows carry their own ``src_lang`` and ``tgt_lang``, so a table may mix language pairs."""
 
-    def supports(self, source: str, target: str) -> bool:
-        """Whether the model knows one language pair."""
+    def check_pair(self, source: str, target: str) -> None:
+        """Object to an unknown language pair before a whole table is translated with it."""
 
     def with_support(self, rows: DataFrame) -> DataFrame:
         """Add ``supported``: whether the model knows the row's language pair."""
@@ -54,8 +55,9 @@ class BatchTranslator:
     batch_size: int = 16
     raise_errors: bool = True
 
-    def supports(self, source: str, target: str) -> bool:
-        return source in self.languages and target in self.languages
+    def check_pair(self, source: str, target: str) -> None:
+        if source not in self.languages or target not in self.languages:
+            raise ValueError(f"the model does not translate from {source} to {target}")
 
     def with_support(self, rows: DataFrame) -> DataFrame:
         source, target = (F.col(name).isin(*self.languages) for name in PAIR)
@@ -105,10 +107,13 @@ class LexiconTranslator:
 
     lexicon: DataFrame
 
-    def supports(self, source: str, target: str) -> bool:
+    def check_pair(self, source: str, target: str) -> None:
         if self._dictionaries is not None:
-            return (source, target) in self._dictionaries.value
-        return not self.lexicon.where(F.array(*PAIR) == F.lit([source, target])).isEmpty()
+            known = (source, target) in self._dictionaries.value
+        else:
+            known = not self.lexicon.where(F.array(*PAIR) == F.lit([source, target])).isEmpty()
+        if not known:
+            warnings.warn(f"no words from {source} to {target}; texts stay unchanged", stacklevel=2)
 
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self._pairs.attach(rows).fillna(False, ["supported"])

@@ -1,6 +1,5 @@
 """Classifying questions into a fixed list of classes, and judging labels and classifiers."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -78,7 +77,7 @@ def discover_classes(prompts: DataFrame, min_percent: int = 5) -> DataFrame:
         raise ValueError("min_percent must be positive")
     counts = prompts.where(F.col("label") != "").groupBy("label").count()
     total = counts.agg(F.sum("count")).scalar()
-    without_classes = F.lit(json.dumps(ResponseFormat.one_of([]).envelope()))
+    without_classes = F.lit(ResponseFormat.one_of([]).to_json())
     return (
         counts.where(F.col("count") * 100 >= total * min_percent)
         .agg(F.sort_array(F.collect_list("label")).alias("classes"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelframe.models.softmax import FeatureBatch, SoftmaxClassifier, features, log_softmax
 from modelframe.plans.matrices import add_rows, sum_over
+from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize
 from modelframe.sources.store import Store
 from modelframe.sources.tables import local_table
@@ -65,7 +66,7 @@ class TuningRun:
         if self._store.properties.setdefault("classes", list(base.classes)) != self.classes:
             raise ValueError(f"the run was started with {self._store.properties['classes']}")
         self._rows = materialize(
-            examples.where(F.col("label").isin(*self.classes)).select(
+            spread(examples.where(F.col("label").isin(*self.classes))).select(
                 features("question").alias("features"),
                 (F.array_position(F.lit(self.classes), F.col("label")) - 1).alias("truth"),
                 (F.col("split") == "heldout").alias("held_out"),

@@ -28,7 +28,7 @@ def translate(
     rows: DataFrame, model: Translator, languages: Languages, result: str = "translation"
 ) -> DataFrame:
     """Add the translation of ``text`` between one src_lang and one tgt_lang."""
-    _require_pair(model, *(languages[name] for name in PAIR))
+    model.check_pair(*(languages[name] for name in PAIR))
     return model.translate(with_languages(rows, languages), F.col("text"), result).drop(*PAIR)
 
 
@@ -120,8 +120,8 @@ class PiecewiseTranslator:
     model: Translator
     max_words: int
 
-    def supports(self, source: str, target: str) -> bool:
-        return self.model.supports(source, target)
+    def check_pair(self, source: str, target: str) -> None:
+        self.model.check_pair(source, target)
 
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self.model.with_support(rows)
@@ -162,17 +162,11 @@ def round_trip(rows: DataFrame, model: Translator, source: str, via: Sequence[st
     )
 
 
-def _require_pair(model: Translator, source: str, target: str) -> None:
-    """Refuse a language pair up front, which would otherwise leave every text untranslated."""
-    if not model.supports(source, target):
-        raise ValueError(f"the model does not translate from {source} to {target}")
-
-
 def _per_target(
     rows: DataFrame, model: Translator, source: str, targets: Sequence[str]
 ) -> DataFrame:
     for target in targets:
-        _require_pair(model, source, target)
+        model.check_pair(source, target)
     return rows.withColumn("src_lang", F.lit(source)).withColumn(
         "tgt_lang", F.explode(F.lit(list(targets)))
     )

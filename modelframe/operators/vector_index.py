@@ -13,6 +13,7 @@ from modelframe.models.signature import Signature
 from modelframe.operators import cells as C
 from modelframe.operators.vector_search import VectorTable
 from modelframe.plans.ordering import latest
+from modelframe.plans.workspace import materialize
 from modelframe.sources.keyed import COMMIT, DELETED, KeyedTable
 from modelframe.sources.store import Store
 
@@ -63,15 +64,15 @@ class IndexSpec:
         fault = vector_fault(self.vector_column, self.dimension)
         return records.select(*types, F.coalesce(refusal, fault, F.lit("valid")).alias("verdict"))
 
-    def accepted(self, records: DataFrame) -> DataFrame:
+    def accepted(self, screened: DataFrame) -> DataFrame:
         key = F.col(self.primary_key).try_cast(self.column_types()[self.primary_key])
-        valid = self.screen(records).where(F.col("verdict") == "valid")
+        valid = screened.where(F.col("verdict") == "valid")
         return valid.drop("verdict").withColumn(self.primary_key, key)
 
     def resolve(self, records: DataFrame) -> VectorTable:
         """What an index would hold after upserting ``records``, without storing it."""
-        winning = latest(self.accepted(records), [self.primary_key], self.sequence_column)
-        return self.vectors(winning)
+        accepted = self.accepted(self.screen(records))
+        return self.vectors(latest(accepted, [self.primary_key], self.sequence_column))
 
     def vectors(self, rows: DataFrame) -> VectorTable:
         return VectorTable(rows, self.primary_key, self.vector_column, self.dimension)
@@ -160,12 +161,14 @@ class VectorIndex:
     def upsert(self, records: DataFrame) -> int:
         """Insert or replace whole rows by key, and return how many keys changed.
 
-        Records that break the index's rules change nothing and go to ``refused``.
+        Records that break the index's rules change nothing and go to ``refused``. The records
+        are computed once, so they may come straight from an embedding model.
         """
-        accepted = self.spec.accepted(records).withColumn(DELETED, F.lit(False))
+        screened = materialize(self.spec.screen(records))
+        accepted = self.spec.accepted(screened).withColumn(DELETED, F.lit(False))
         if not self.spec.sequence_column:
             self._refuse_conflicts(accepted)
-        set_aside = self._quarantine(self.spec.screen(records).where(F.col("verdict") != "valid"))
+        set_aside = self._quarantine(screened.where(F.col("verdict") != "valid"))
         changed = self.stage(self.winners(accepted))
         if changed or set_aside:
             self.store.commit()

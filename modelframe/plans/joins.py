@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions.text import digest
-from modelframe.plans.sizing import fits_broadcast, task_count
+from modelframe.plans.sizing import fits_broadcast, spread, task_count
 from modelframe.plans.workspace import materialize
 
 DIGEST = "_digest"
@@ -72,6 +72,6 @@ def once_per_value(
     """
     keyed = rows.withColumn("_value_digest", digest(*inputs))
     distinct = keyed.select(F.col("_value_digest").alias(DIGEST), *inputs).dropDuplicates([DIGEST])
-    results = materialize(compute(distinct).drop(*inputs))
+    results = materialize(compute(spread(distinct)).drop(*inputs))
     lookup = Lookup(results.withColumnRenamed(DIGEST, "_value_digest"), "_value_digest")
     return lookup.attach(keyed).drop("_value_digest")

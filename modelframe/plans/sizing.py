@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 BROADCAST_SETTING = "spark.modelframe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+# From this size on, Spark splits an input over all cores by itself.
+_BYTES_PER_CORE = 4 << 20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be copied to every executor."""
@@ -34,15 +37,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of few, small files before heavy per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input before heavy per-row work, such as a model.
 
-    A table that already has enough splits is returned as it is, without a shuffle.
+    Spark sizes tasks by bytes and would leave a few megabytes to one core. Any larger input is
+    returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimate < cores * _BYTES_PER_CORE else rows
 
 
 def _value_bytes(field: T.StructField) -> Column:

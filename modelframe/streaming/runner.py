@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize
 from modelframe.sources.store import Store
 from modelframe.sources.tables import empty_table
@@ -61,7 +62,7 @@ def once_per_key(
             first, last = batch.select(day).agg(F.min("day"), F.max("day")).collect()[0]
             seen = store.read("seen").where(F.col("day").between(first, last))
             fresh = fresh.join(seen, list(keys), "left_anti")
-        fresh = materialize(fresh)
+        fresh = materialize(spread(fresh))
         process(fresh, store)
         store.append("seen", fresh.select(*keys, day).sortWithinPartitions("day"))
         for table in store.tables():

@@ -196,7 +196,7 @@ def test_raw_requests_are_parsed_and_checked_without_conversion(spark):
 
 
 def test_a_format_survives_its_envelope():
-    assert ResponseFormat.parse(json.dumps(ADDRESS_FORMAT.envelope())) == ADDRESS_FORMAT
+    assert ResponseFormat.parse(ADDRESS_FORMAT.to_json()) == ADDRESS_FORMAT
 
 
 @pytest.mark.parametrize(

@@ -92,7 +92,7 @@ def test_a_model_is_loaded_once_per_process():
 def test_extraction_sends_prompt_and_format_once_per_text_and_checks_replies(spark, log):
     model = scripted_chat(log, {"Find: a": '{"email":"a@b.c"}', "Find: b": '{"email":5}'})
     table = texts(spark, "a", "a", "b", None)
-    extracted = extract(table, "text", json.dumps(ADDRESS_FORMAT.envelope()), model, "Find: ")
+    extracted = extract(table, "text", ADDRESS_FORMAT.to_json(), model, "Find: ")
     assert rows(extracted, "id", "verdict", "json") == [
         (0, "valid", '{"email":"a@b.c"}'),
         (1, "valid", '{"email":"a@b.c"}'),

@@ -55,8 +55,14 @@ def test_an_override_lasts_for_one_call(spark, lexicon, tmp_path):
     saved = registry.load("words")
     assert rows(translate_saved(table, saved, {"tgt_lang": "fr"})) == [("cat", "chat")]
     assert rows(translate_saved(table, saved)) == [("cat", "gatto")]
+
+
+def test_an_unknown_language_pair_never_passes_silently(spark, lexicon, log):
+    table, pair = spark.createDataFrame([("cat",)], "text string"), DEFAULTS | {"tgt_lang": "xx"}
+    with pytest.warns(UserWarning, match="stay unchanged"):
+        assert rows(translate(table, lexicon, pair)) == [("cat", "cat")]
     with pytest.raises(ValueError, match="does not translate"):
-        translate_saved(table, saved, {"tgt_lang": "xx"})
+        translate(table, shouting_translator(log, ["en", "it"]), pair)
 
 
 def test_a_batch_model_gets_each_text_once_in_batches_of_one_pair(spark, log):

@@ -110,6 +110,13 @@ def test_without_a_sequence_the_later_upsert_wins_and_keys_are_narrowed(indexes,
     assert rows(index.entries().rows, "id") == [(2,)]
 
 
+def test_rows_straight_from_a_model_are_embedded_once(index, records, log):
+    index.upsert(records((1, 1, "old", [0.0, 0.0])))
+    plain = records((1, 2, "new", None), (2, 3, None, None))
+    index.upsert(plain.withColumn("v", length_embedder(log)("text")))
+    assert (rows(index.entries().rows), log.entries()) == ([(1, 2, "new", [3, 1])], ["new"])
+
+
 def test_syncing_embeds_only_new_text_and_equals_a_rebuild(spark, indexes, index, log):
     log_rows = [
         (1, 1, "kept", False, 1),
