@@ -21,7 +21,13 @@ from modelframe.operators.emails import current_emails
 from modelframe.operators.evaluation import load_cases
 from modelframe.operators.packaging import list_resources, register_agents
 from modelframe.operators.passage_links import fetch_trace, search_and_follow
-from modelframe.operators.tools import MailboxSearch, PassageSearch, catalog_of, with_expanded_tools
+from modelframe.operators.tools import (
+    MailboxSearch,
+    PassageSearch,
+    ToolRouter,
+    catalog_of,
+    with_expanded_tools,
+)
 from modelframe.plans.joins import Lookup
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize, work_folder
@@ -29,6 +35,8 @@ from modelframe.sources.store import save_tables
 from modelframe.sources.tables import read_arrivals, read_table
 from modelframe.streaming.inference import answering
 
+SEARCH_OWN_MAIL = "mail.own.search"
+
 
 def agent_batch_job(
     spark: SparkSession,
@@ -41,7 +49,8 @@ def agent_batch_job(
     tools = PassageSearch(read_table(spark, data_dir, "report_passages"))
     requests = _settings(spark, data_dir).attach(spread(_requests(spark, data_dir)))
     answered = run_agents(requests, model or RetrievalModel(), tools)
-    return _store_answers(answered, f"{work_folder(spark, work_dir)}/agent_answers")
+    path = f"{work_folder(spark, work_dir)}/agent_answers"
+    return _citing_passages(_store_answers(answered, path))
 
 
 def agent_generated_answers(
@@ -61,7 +70,8 @@ def agent_generated_answers(
     expanded = materialize(with_expanded_tools(configs, catalog_of(passages)))
     configured = agent_settings(expanded).attach(spread(_requests(spark, data_dir)))
     answered = run_agents(configured, model or citing_client(), PassageSearch(passages))
-    return _store_answers(answered, f"{work_folder(spark, work_dir)}/generated_answers")
+    path = f"{work_folder(spark, work_dir)}/generated_answers"
+    return _citing_passages(_store_answers(answered, path))
 
 
 def agent_request_stream(
@@ -79,7 +89,7 @@ def agent_request_stream(
         PassageSearch(read_table(spark, data_dir, "report_passages")),
         f"{work_folder(spark, work_dir)}/agent_stream",
     )
-    return stream.drain().read("answers").withColumnRenamed("source_id", "passage_id")
+    return _citing_passages(stream.drain().read("answers"))
 
 
 def agent_packaging_job(
@@ -154,6 +164,24 @@ def agent_mailbox_search(spark: SparkSession, data_dir: str, *, count: int = 2)
     return mailboxes.search(requests.distinct(), ["request_id"], F.col("question"), count)
 
 
+def agent_mail_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Answer every request with its agent's tools and a further one for the caller's own mail."""
+    mailboxes = MailboxSearch(current_emails(read_table(spark, data_dir, "emails")))
+    reports = PassageSearch(read_table(spark, data_dir, "report_passages"))
+    tools = ToolRouter({SEARCH_OWN_MAIL: mailboxes}, default=reports)
+    with_mail = F.array_append(F.coalesce("tool_names", F.array()), SEARCH_OWN_MAIL)
+    requests = _settings(spark, data_dir).attach(spread(_requests(spark, data_dir)))
+    requests = requests.withColumn("tool_names", with_mail)
+    answered = run_agents(requests, model or RetrievalModel(), tools)
+    return _store_answers(answered, f"{work_folder(spark, work_dir)}/mail_answers")
+
+
 def agent_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users each agent serves per week."""
     return weekly_users(read_table(spark, data_dir, "agent_requests"))
@@ -187,9 +215,12 @@ def tool_use_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_answers(answered: DataFrame, path: str) -> DataFrame:
-    answers = answered.drop("trace").withColumnRenamed("source_id", "passage_id")
-    store = save_tables(answered.sparkSession, path, answers=answers, traces=trace_table(answered))
-    return store.read("answers")
+    tables = {"answers": answered.drop("trace"), "traces": trace_table(answered)}
+    return save_tables(answered.sparkSession, path, **tables).read("answers")
+
+
+def _citing_passages(answers: DataFrame) -> DataFrame:
+    return answers.drop("source_tool").withColumnRenamed("source_id", "passage_id")
 
 
 def _to_known_agents(spark: SparkSession, data_dir: str) -> DataFrame:

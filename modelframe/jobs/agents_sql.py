@@ -22,23 +22,33 @@ def _ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-AGENT_BATCH_JOB = f"""
-    WITH asked AS (
-        SELECT request_id, tool_names, {question("messages")} AS question,
-               CASE WHEN llm_endpoint IS NULL THEN 'unknown_agent'
-                    WHEN question IS NULL THEN 'no_question' ELSE 'ok' END AS status,
-               CASE WHEN contains(lower(question), 'my email')
-                    THEN nullif(custom_inputs['user_email'], '') END AS address
-        FROM {AGENT_REQUESTS} LEFT JOIN agent_configs USING (agent_id)),
-    found AS (
-        SELECT request_id, passage_id
-        FROM {shared_tokens("asked", "request_id")} JOIN asked USING (request_id)
-        WHERE address IS NULL AND list_contains(tool_names, tool_name)
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY shared DESC, passage_id) = 1)
-    SELECT request_id, status,
-           CASE WHEN status = 'ok' THEN coalesce(address, text, 'I do not know.') END AS answer,
-           passage_id
-    FROM asked LEFT JOIN found USING (request_id) LEFT JOIN report_passages USING (passage_id)"""
+def _answers(further_hits: str = "") -> str:
+    return f"""(
+        WITH asked AS (
+            SELECT request_id, tool_names, {question("messages")} AS question,
+                   CASE WHEN llm_endpoint IS NULL THEN 'unknown_agent'
+                        WHEN question IS NULL THEN 'no_question' ELSE 'ok' END AS status,
+                   CASE WHEN contains(lower(question), 'my email')
+                        THEN nullif(custom_inputs['user_email'], '') END AS address
+            FROM {AGENT_REQUESTS} LEFT JOIN agent_configs USING (agent_id)),
+        hits AS (
+            SELECT request_id, tool_name AS source_tool, passage_id AS source_id, shared, text
+            FROM {shared_tokens("asked", "request_id")} JOIN asked USING (request_id)
+            JOIN report_passages USING (passage_id, tool_name)
+            WHERE list_contains(tool_names, tool_name)
+            {further_hits}),
+        best AS (
+            SELECT hits.* FROM hits JOIN asked USING (request_id)
+            WHERE status = 'ok' AND address IS NULL
+            QUALIFY row_number() OVER (
+                PARTITION BY request_id ORDER BY shared DESC, source_id, source_tool) = 1)
+        SELECT request_id, status,
+               CASE WHEN status = 'ok' THEN coalesce(address, text, 'I do not know.') END AS answer,
+               source_tool, source_id
+        FROM asked LEFT JOIN best USING (request_id))"""
+
+
+AGENT_BATCH_JOB = f"SELECT request_id, status, answer, source_id AS passage_id FROM {_answers()}"
 
 AGENT_REQUEST_STREAM = f"""
     SELECT request_id, answer, passage_id FROM ({AGENT_BATCH_JOB}) WHERE status = 'ok'"""
@@ -146,6 +156,12 @@ AGENT_MAILBOX_SEARCH = f"""
           FROM {CURRENT_EMAILS}) USING (mailbox, token)
     GROUP BY request_id, id QUALIFY rank <= 2"""
 
+_MAIL_HITS = f"""
+    UNION ALL
+    SELECT request_id, 'mail.own.search', id, shared, content
+    FROM ({AGENT_MAILBOX_SEARCH}) JOIN {CURRENT_EMAILS} USING (id)"""
+AGENT_MAIL_ANSWERS = f"SELECT * FROM {_answers(_MAIL_HITS)}"
+
 AGENT_TRACE_SPLIT = f"""
     WITH RECURSIVE spans AS (SELECT call_id, pos, span.* FROM {_SPANS}),
     rooted AS (

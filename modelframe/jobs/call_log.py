@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.messages import reply_text
 from modelframe.jobs.classification import CLASSES
+from modelframe.models.chat import ChatModel
+from modelframe.models.standins import address_client
 from modelframe.operators.call_log import (
     check_declared_formats,
     failed_requests,
@@ -12,7 +14,7 @@ from modelframe.operators.call_log import (
 )
 from modelframe.operators.classification import check_class_replies
 from modelframe.operators.extraction import ADDRESS_FORMAT, typed_fields
-from modelframe.operators.inference import check_replies
+from modelframe.operators.inference import check_replies, complete_chats
 from modelframe.operators.raw_requests import check_requests, infer_signatures, parse_requests
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
@@ -40,8 +42,10 @@ def class_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each reply against the JSON Schema that its own request declared."""
-    checked = check_declared_formats(spread(read_table(spark, data_dir, "model_calls")))
-    return checked.select("call_id", "endpoint", "format_name", "verdict").distinct()
+    calls = read_table(spark, data_dir, "model_calls").select(
+        "call_id", "endpoint", "format_name", "request", reply_text("response").alias("reply")
+    )
+    return check_declared_formats(spread(calls)).drop("request", "reply").distinct()
 
 
 def failed_call_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,22 @@ def failed_call_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_requests(read_table(spark, data_dir, "model_calls"))
 
 
+def failed_call_replay(
+    spark: SparkSession, data_dir: str, *, model: ChatModel | None = None
+) -> DataFrame:
+    """Send the retryable backlog to a model again, each request with its original fields.
+
+    The status is ok, failed, or malformed for a request that cannot be parsed and is not sent.
+    """
+    backlog = failed_call_backlog(spark, data_dir).where("retryable")
+    requests = parse_requests(spread(backlog.select("origin_id", "endpoint", "request")))
+    status = (
+        F.when(~F.col("parsed"), "malformed").when(F.isnotnull("error"), "failed").otherwise("ok")
+    )
+    replayed = complete_chats(requests, model or address_client())
+    return replayed.select("origin_id", "endpoint", status.alias("status"), "content")
+
+
 def endpoint_usage_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the call log jobs return, in DuckDB SQL."""
 
-from modelframe.jobs.shared_sql import CALLS, CLASSES, REPLY, WHITE_SPACE, json_string, strict_json
+from modelframe.jobs.shared_sql import (
+    ADDRESS,
+    CALLS,
+    CLASSES,
+    REPLY,
+    WHITE_SPACE,
+    json_string,
+    question,
+    strict_json,
+)
 
 COMPLETION_UNWRAP = f"""
     SELECT call_id, coalesce(len(response.choices), 0)::INT AS choice_count,
@@ -50,25 +59,36 @@ ENDPOINT_USAGE_STREAM = f"""
            coalesce(sum(response.usage.completion_tokens), 0)::BIGINT AS completion_tokens
     FROM {CALLS} GROUP BY ALL"""
 
-_AGENT_REQUESTS = f"""(
-    SELECT *, coalesce(json_type(body, '$.messages') = 'ARRAY', false) AS has_list,
-           len(list_filter(turns, lambda m: json_type(m, '$.role') = 'VARCHAR'
-               AND json_type(m, '$.content') = 'VARCHAR')) = len(turns) AS well_formed,
-           {json_string("body", "$.custom_inputs.user_email")} AS address
-    FROM (SELECT *, json_extract(body, '$.messages[*]') AS turns
-          FROM (SELECT call_id, {strict_json("request")} AS body
-                FROM {CALLS} WHERE agent_id IS NOT NULL)))"""
+
+def _parsed(rows: str) -> str:
+    return f"""(
+        SELECT *, coalesce(json_type(body, '$.messages') = 'ARRAY', false) AS has_list,
+               len(list_filter(turns, lambda m: json_type(m, '$.role') = 'VARCHAR'
+                   AND json_type(m, '$.content') = 'VARCHAR')) = len(turns) AS well_formed,
+               has_list AND well_formed AS parsed,
+               CASE WHEN parsed THEN list_transform(
+                   turns, lambda m: {{'role': m ->> 'role', 'content': m ->> 'content'}}) END
+                   AS messages,
+               {json_string("body", "$.custom_inputs.user_email")} AS address
+        FROM (SELECT *, json_extract(body, '$.messages[*]') AS turns
+              FROM (SELECT *, {strict_json("request")} AS body FROM {rows})))"""
+
+
+_AGENT_REQUESTS = _parsed(f"(SELECT call_id, request FROM {CALLS} WHERE agent_id IS NOT NULL)")
+
+FAILED_CALL_REPLAY = f"""
+    SELECT origin_id, endpoint, CASE WHEN parsed THEN 'ok' ELSE 'malformed' END AS status,
+           CASE WHEN parsed THEN regexp_extract(coalesce({question("messages")}, ''), {ADDRESS}) END
+               AS content
+    FROM {_parsed(f"({FAILED_CALL_BACKLOG})")} WHERE retryable"""
 
 AGENT_REQUEST_PARSE = f"""
-    SELECT call_id, parsed,
-           CASE WHEN parsed THEN list_transform(
-               turns, lambda m: {{'role': m ->> 'role', 'content': m ->> 'content'}}) END
-               AS messages,
+    SELECT call_id, parsed, messages,
            CASE WHEN parsed THEN address END AS user_email,
            CASE WHEN parsed THEN list_sort(list_filter(
                json_keys(body), lambda k: k NOT IN ('messages', 'custom_inputs'))) END
                AS other_fields
-    FROM (SELECT *, has_list AND well_formed AS parsed FROM {_AGENT_REQUESTS})"""
+    FROM {_AGENT_REQUESTS}"""
 
 REQUEST_SIGNATURE_CHECK = f"""
     SELECT call_id,

@@ -43,7 +43,7 @@ def agent_evaluation_job(
     registry = Registry(spark, f"{work}/models")
     saved = registry.load(name, registry.save(name, agent, REQUEST_SIGNATURE))
     passages = read_table(spark, data_dir, "report_passages")
-    tools = PassageSearch(passages.withColumn("tool_name", F.lit(SEARCH_ALL_REPORTS)))
+    tools = PassageSearch.as_one_tool(passages, SEARCH_ALL_REPORTS)
     cases = spread(eval_set_load(spark, data_dir))
     results = evaluate_agent(saved, cases, tools, f"{work}/evaluations")
     passage_id = F.col("source_id").alias("passage_id")

@@ -1,5 +1,7 @@
 """Jobs that call a chat model on every row, most of them for JSON in a declared format."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,19 @@ BILLING_TYPES = {
 
 
 def email_extraction_job(
-    spark: SparkSession, data_dir: str, *, model: ChatModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    table: str = "emails",
+    keys: Sequence[str] = ("id", "version"),
+    text_column: str = "content",
+    response_format: ResponseFormat | Mapping | str = ADDRESS_FORMAT,
 ) -> DataFrame:
-    """Extract the first e-mail address from every row's content as checked JSON."""
-    emails = spread(read_table(spark, data_dir, "emails").select("id", "version", "content"))
-    extracted = extract(emails, "content", ADDRESS_FORMAT, model or PatternExtractor())
-    return extracted.select("id", "version", "json", *typed_fields("value", {"email": "string"}))
+    """Extract the e-mail address from every row's text as JSON that obeys a response format."""
+    rows = spread(read_table(spark, data_dir, table).select(*keys, text_column))
+    extracted = extract(rows, text_column, response_format, model or PatternExtractor())
+    return extracted.select(*keys, "json", *typed_fields("value", {"email": "string"}))
 
 
 def extract_typed_fields(
@@ -58,8 +67,8 @@ def extract_typed_fields(
     data_dir: str,
     *,
     model: ChatModel | None = None,
-    response_format: ResponseFormat = BILLING_FORMAT,
-    types: dict[str, str] = BILLING_TYPES,
+    response_format: ResponseFormat | Mapping | str = BILLING_FORMAT,
+    types: Mapping[str, str] = BILLING_TYPES,
 ) -> DataFrame:
     """Extract addresses, ticket, amount and due date of each current e-mail as typed columns."""
     emails = current_emails(read_table(spark, data_dir, "emails")).select("id", "content")

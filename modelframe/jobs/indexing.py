@@ -152,7 +152,7 @@ def index_sync_stream(
 ) -> DataFrame:
     """Keep an index in step with arriving inserts, edits and deletions, and list its entries."""
     model = model or hashing_embedder(DIMENSION)
-    index = open_email_index(spark, work_dir, model)
+    index = open_email_index(indexes_in(spark, work_dir), model)
     syncing(read_arrivals(spark, data_dir, "emails"), index, "content", model).drain()
     return _listing(index, "version", "title")
 
@@ -167,7 +167,7 @@ def index_sync_incremental(
 ) -> DataFrame:
     """Sync an index twice, embedding only new or changed content, and report what changed."""
     emails, model = read_table(spark, data_dir, "emails"), model or hashing_embedder(DIMENSION)
-    index = open_email_index(spark, work_dir, model)
+    index = open_email_index(indexes_in(spark, work_dir), model)
     early = emails.where(before("received_at", first_sync_at))
     sync_new_arrivals(index, early, "content", model, "received_at")
     sync_new_arrivals(index.reopened(), emails, "content", model, "received_at")
@@ -203,9 +203,8 @@ def indexes_in(spark: SparkSession, work_dir: str | None) -> Indexes:
     return Indexes(spark, f"{work_folder(spark, work_dir)}/indexes")
 
 
-def open_email_index(spark: SparkSession, work_dir: str | None, model: Embedder) -> VectorIndex:
-    spec = replace(EMAIL_INDEX, dimension=model.dimension)
-    return indexes_in(spark, work_dir).open_or_create("emails", spec)
+def open_email_index(indexes: Indexes, model: Embedder) -> VectorIndex:
+    return indexes.open_or_create("emails", replace(EMAIL_INDEX, dimension=model.dimension))
 
 
 def _listing(index: VectorIndex, *columns: str) -> DataFrame:

@@ -33,12 +33,12 @@ def email_index_search_job(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Embed the current e-mails into a stored index and find the closest for each search text."""
-    model = model or hashing_embedder(DIMENSION)
-    index = open_email_index(spark, work_dir, model)
-    sync_changes(index, read_table(spark, data_dir, "emails"), "content", model)
+    model, indexes = model or hashing_embedder(DIMENSION), indexes_in(spark, work_dir)
+    emails = read_table(spark, data_dir, "emails")
+    sync_changes(open_email_index(indexes, model), emails, "content", model)
     texts = read_table(spark, data_dir, "search_queries").select("query_id", "query_text")
     queries = VectorTable.embedding(texts, "query_id", "query_text", model).materialized()
-    found = nearest(index.reopened().entries().keeping("content"), queries, count, "cosine")
+    found = nearest(indexes.open("emails").entries().keeping("content"), queries, count, "cosine")
     return found.select("query_id", "rank", "id", "content", "score")
 
 

@@ -115,27 +115,28 @@ class RetrievalModel(ExpressionChatModel):
         return F.when(must_search & may_search, calls)
 
     def reply(self, question: Column, options: ChatOptions) -> Column:
-        results = F.concat(F.lit("["), F.array_join(self._tool_results(), ","), F.lit("]"))
-        hits = F.from_json(results, "array<struct<shared:int,source_id:bigint,text:string>>")
-        preferences = F.transform(
-            F.filter(hits, lambda hit: F.isnotnull(hit["text"])),
-            lambda hit: F.struct(-hit["shared"], hit["source_id"], hit["text"].alias("text")),
-        )
-        best = F.array_min(preferences)["text"]
+        results = self._tool_results()
+        listed = F.concat(F.lit("["), F.array_join(results["content"], ","), F.lit("]"))
+        hits = F.from_json(listed, "array<struct<shared:int,source_id:bigint,text:string>>")
+
+        def preference(hit: Column, tool: Column) -> Column:
+            text = hit["text"].alias("text")
+            return F.when(F.isnotnull(text), F.struct(-hit["shared"], hit["source_id"], tool, text))
+
+        best = F.array_min(F.zip_with(hits, results["name"], preference))["text"]
         return F.coalesce(
             self._own_address(question), best, F.when(F.isnotnull(question), self.fallback)
         )
 
     @staticmethod
     def _tool_results() -> Column:
-        return F.filter("messages", lambda turn: F.isnotnull(turn["name"]))["content"]
+        return F.filter("messages", lambda turn: F.isnotnull(turn["name"]))
 
     @staticmethod
     def _own_address(question: Column) -> Column:
-        parts = F.split(F.get("messages", 0)["content"], USER_CONTEXT_LEAD)
-        address = F.when(F.array_size(parts) > 1, F.try_element_at(parts, F.lit(-1)))
-        asked = F.contains(F.lower(question), F.lit("my email"))
-        return F.when(asked, F.nullif(address, F.lit("")))
+        after_lead = F.lit(rf"(?s)\A(?>.*{USER_CONTEXT_LEAD})(.+)")
+        addresses = F.regexp_extract_all(F.get("messages", 0)["content"], after_lead, 1)
+        return F.when(F.contains(F.lower(question), F.lit("my email")), F.get(addresses, 0))
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ REQUEST_SIGNATURE = Signature(
 )
 
 _TRACE = "array<struct<kind:string,name:string,input:string,output:string,error:string>>"
-_SOURCE = "struct<cost:int,source_id:bigint>"
+_SOURCE = "struct<cost:int,source_id:bigint,source_tool:string>"
 
 
 @dataclass(frozen=True)
@@ -107,10 +107,10 @@ def run_agents(
 ) -> DataFrame:
     """Answer distinct requests that carry their ``agent_settings``.
 
-    Returns the key, status, answer, source_id (the best result that a tool returned) and
-    trace. The status is ok, unknown_agent, no_question, failed, or turn_limit if the model
-    still wanted tools in its last turn. Only tools that the agent lists by name are executed.
-    Every turn is materialized, so no model call is repeated.
+    Returns the key, status, answer, the source_tool and source_id of the best result that any
+    tool returned, and the trace. The status is ok, unknown_agent, no_question, failed, or
+    turn_limit if the model still wanted tools in its last turn. Only tools that the agent lists
+    by name are executed. Every turn is materialized, so no model call is repeated.
     """
     REQUEST_SIGNATURE.check(requests)
     pending, finished = _opening_state(requests, key), []
@@ -125,7 +125,12 @@ def run_agents(
         pending = _tool_turn(waiting, tools, key)
     status = F.when(F.isnotnull("error"), "failed").when(wants_tools, "turn_limit").otherwise("ok")
     return reduce(DataFrame.unionByName, finished).select(
-        key, F.coalesce("refusal", status).alias("status"), "answer", "source.source_id", "trace"
+        key,
+        F.coalesce("refusal", status).alias("status"),
+        "answer",
+        "source.source_tool",
+        "source.source_id",
+        "trace",
     )
 
 
@@ -194,7 +199,7 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
         key, "place", permitted.alias("name"), "call.arguments", "user_email"
     )
     result = F.struct("place", "status", F.to_json(F.struct(*RESULT_COLUMNS)).alias("content"))
-    source = F.struct((-F.col("shared")).alias("cost"), "source_id")
+    source = F.struct(-F.col("shared"), "source_id", "name").cast(_SOURCE)
     results = (
         tools.run(calls, [key, "place"])
         .groupBy(key)
@@ -213,7 +218,7 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
 
     asked = F.array(_turn(F.lit("assistant"), F.col("answer"), tool_calls=F.col("calls")))
     return (
-        waiting.join(results, key)
+        waiting.join(results.hint("merge"), key)
         .withColumns(
             {
                 "messages": F.concat("messages", asked, F.zip_with("calls", "results", reply)),

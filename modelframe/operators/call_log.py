@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelframe.functions import strict_json
 from modelframe.functions.arrays import count_of
 from modelframe.functions.formats import conforms_to_column
-from modelframe.functions.messages import first_choice, reply_text
+from modelframe.functions.messages import first_choice
 
 USAGE_KEYS = ("endpoint", "hour_start")
 
@@ -27,7 +27,7 @@ def unwrap_completions(calls: DataFrame) -> DataFrame:
 
 
 def check_declared_formats(calls: DataFrame) -> DataFrame:
-    """Keep the calls whose request declares a schema, and add the ``verdict`` on their reply.
+    """Keep the calls whose ``request`` declares a schema, and add a ``verdict`` on ``reply``.
 
     The verdict is no_reply, not_json, mismatch or valid. Each row is checked against its own
     schema where it lies, so the log may hold any number of different formats.
@@ -37,16 +37,15 @@ def check_declared_formats(calls: DataFrame) -> DataFrame:
     )
     # Exploding keeps the schema that was parsed; a filter on it would parse the request again.
     objects = F.filter(F.array(declared), lambda schema: strict_json.is_type(schema, "object"))
-    reply = reply_text("response")
     verdict = (
-        F.when(F.isnull(reply), "no_reply")
+        F.when(F.isnull("reply"), "no_reply")
         .when(F.isnull("_value"), "not_json")
         .when(conforms_to_column(F.col("_value"), F.col("_schema")), "valid")
         .otherwise("mismatch")
     )
     return (
         calls.withColumn("_schema", F.explode(objects))
-        .withColumn("_value", strict_json.parse(reply))
+        .withColumn("_value", strict_json.parse("reply"))
         .withColumn("verdict", verdict)
         .drop("_schema", "_value")
     )

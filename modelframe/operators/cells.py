@@ -21,8 +21,8 @@ from modelframe.plans.workspace import materialize, ship_package
 
 CELL = "cell"
 
-# The centres go to every executor, so their total size is capped: 64 MB of doubles.
-MAX_CENTRE_ELEMENTS = 1 << 23
+# The centres go to every executor, so their number is capped: 64 MB at 1024 dimensions.
+MAX_CELLS = 8192
 
 _SEED_CANDIDATES_PER_CELL = 8
 _SEED_DIMENSIONS = 128
@@ -47,7 +47,7 @@ def divide(
     passes end once at most ``tolerance`` of the vectors have a nearer mean than their own.
     """
     size = table.rows.count()
-    wanted = min(math.ceil(math.sqrt(size)), max(MAX_CENTRE_ELEMENTS // table.dimension, 1))
+    wanted = min(math.ceil(math.sqrt(size)), MAX_CELLS)
     if not wanted:
         return F.lit(0), np.zeros((1, table.dimension))
     candidates = _sample(table, size, _SEED_CANDIDATES_PER_CELL * wanted)[table.vector]

@@ -55,7 +55,8 @@ def evaluate_agent(saved: SavedModel, cases: DataFrame, tools: Tools, path: str)
         F.lit(saved.version).alias("agent_version"),
     ]
     answers = saved.model.answer(cases.select("case_id", "request.messages"), tools, "case_id")
-    scored = answers.join(cases.select("case_id", "expected_response"), "case_id").withColumns(
+    targets = cases.select("case_id", "expected_response")
+    scored = answers.join(targets.hint("merge"), "case_id").withColumns(
         {"given": tokens("answer"), "expected": tokens("expected_response")}
     )
     results = store.append(

@@ -167,4 +167,4 @@ def _with_kept_vectors(winners: DataFrame, index: VectorIndex, text_column: str)
         keys[0], digest(text_column).alias(keys[1]), F.col(index.spec.vector_column).alias("_kept")
     )
     reusable = stored.join(broadcast_if_small(keyed.select(*keys)), keys, "left_semi")
-    return keyed.join(reusable, keys, "left")
+    return keyed.join(reusable.hint("merge"), keys, "left")

@@ -8,7 +8,7 @@ from modelframe.functions.arrays import ColumnOrName, as_column
 from modelframe.functions.formats import ResponseFormat
 from modelframe.functions.messages import first_choice, message, reply_text
 from modelframe.models.chat import ChatModel, ChatOptions
-from modelframe.sources.tables import require_columns
+from modelframe.sources.tables import require_columns, require_free_names
 
 
 def ask(
@@ -22,6 +22,7 @@ def ask(
 
     The status is ok, failed once the attempts ran out, or skipped for a null question.
     """
+    require_free_names(rows, "messages", "response", "attempts", "error", "reply", "status")
     turns = [message("user", question)]
     if system_prompt is not None:
         turns.insert(0, message("system", system_prompt))
@@ -44,6 +45,7 @@ def complete_chats(chats: DataFrame, model: ChatModel, max_tokens: int | None =
     The finish reason is error wherever the model gave no reply.
     """
     require_columns(chats, "messages")
+    require_free_names(chats, "response", "attempts", "error", "content", "finish_reason")
     choice = first_choice("response")
     return (
         model.complete(chats, ChatOptions(max_tokens=max_tokens))
@@ -63,6 +65,7 @@ def check_replies(
     rows: DataFrame, reply: ColumnOrName, response_format: ResponseFormat
 ) -> DataFrame:
     """Add the format's ``verdict`` on each reply and, if that is valid, its parsed ``value``."""
+    require_free_names(rows, "verdict", "value")
     return (
         rows.withColumn("value", strict_json.parse(reply))
         .withColumn("verdict", response_format.verdict(as_column(reply), F.col("value")))

@@ -12,6 +12,7 @@ from modelframe.functions import strict_json
 from modelframe.functions.text import ascii_lower
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.plans.joins import Lookup, salted_join
+from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import materialize
 
 RESULT_COLUMNS = ("status", "source_id", "text", "shared")
@@ -36,6 +37,11 @@ class PassageSearch:
     passages: DataFrame
     catalog: DataFrame | None = None
 
+    @classmethod
+    def as_one_tool(cls, passages: DataFrame, name: str) -> "PassageSearch":
+        """A single tool that searches all passages."""
+        return cls(materialize(passages.withColumn("tool_name", F.lit(name))))
+
     def run(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
         refusal = (
             F.when(F.isnull("_searches"), "unknown_tool")
@@ -77,9 +83,14 @@ class MailboxSearch:
     def search(self, rows: DataFrame, keys: Sequence[str], query: Column, count: int) -> DataFrame:
         """For rows with a ``user_email``: keys, rank, the e-mail's id and the shared tokens."""
         asking = rows.where(F.isnotnull("user_email") & F.isnotnull(query))
-        queries = asking.select(*keys, *searching(query, ascii_lower("user_email")))
+        asking = asking.withColumn("mailbox", ascii_lower("user_email"))
         mail = self.emails.dropna(subset=["to_email", "content"])
-        corpus = mail.select("id", *searchable("content", ascii_lower("to_email")))
+        mail = mail.withColumn("mailbox", ascii_lower("to_email"))
+        # For a modest number of callers, all other mail is set aside before it is tokenized.
+        if fits_broadcast(mailboxes := asking.select("mailbox").distinct()):
+            mail = mail.join(F.broadcast(mailboxes), "mailbox", "left_semi")
+        queries = asking.select(*keys, *searching(query, F.col("mailbox")))
+        corpus = mail.select("id", *searchable("content", F.col("mailbox")))
         found = keyword_search(corpus, "id", queries, keys, count, large_corpus=True)
         return found.select(*keys, "rank", "id", "shared")
 
@@ -90,7 +101,7 @@ class MailboxSearch:
         hits = salted_join(found, texts, ["id"], "inner").withColumnRenamed("id", "source_id")
         return (
             calls.withColumn("status", F.when(F.isnull("_query"), "bad_arguments"))
-            .join(hits, list(keys), "left")
+            .join(hits.hint("merge"), list(keys), "left")
             .withColumn("status", _outcome())
             .select(*keys, "name", *RESULT_COLUMNS)
         )

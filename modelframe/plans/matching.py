@@ -88,20 +88,25 @@ def top_matches(
         keep_unmatched,
     )
     if expect_small == "entries" and fits_broadcast(entries):
-        return _beside(queries, entries, match, schema).drop(WANTED)
+        return _beside(queries, entries.toArrow(), match, schema).drop(WANTED)
 
     few_queries = expect_small == "queries" and not keep_unmatched and fits_broadcast(queries)
     if few_queries:
-        found = _beside(entries, queries, lambda small, block: match(block, small), schema)
+        asked = queries.toArrow()
+        most_wanted = pc.max(asked[WANTED]).as_py()
+        found = _beside(entries, asked, lambda small, block: match(block, small), schema)
     else:
+        entries = materialize(entries.withColumn("_bucket", F.lit(0)))
+        queries = materialize(queries.withColumn("_bucket", F.lit(0)))
+        most_wanted = queries.agg(F.max(WANTED)).collect()[0][0]
         found = _in_blocks(entries, queries, match, schema, query_keys)
     ranked = top_per_group(
         found.drop("rank"),
         [*query_keys, each_scope] if each_scope else query_keys,
         [F.asc_nulls_last(COST), entry_key],
-        F.col(WANTED),
-        split_by=entry_key if few_queries else None,
-    )
+        most_wanted or 1,
+        few_groups=few_queries,
+    ).where(F.col("rank") <= F.col(WANTED))
     if keep_unmatched:
         matched = F.col(COST).isNotNull()
         ranked = ranked.where(matched | (F.col("rank") == 1))
@@ -109,9 +114,9 @@ def top_matches(
     return ranked.drop(WANTED)
 
 
-def _beside(large: DataFrame, small: DataFrame, match: Callable, schema: T.StructType) -> DataFrame:
+def _beside(large: DataFrame, small: pa.Table, match: Callable, schema: T.StructType) -> DataFrame:
     """Broadcast ``small`` and match it with each batch of ``large`` where that batch lies."""
-    shared = large.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
+    shared = large.sparkSession.sparkContext.broadcast(small.combine_chunks())
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,13 +136,10 @@ def _in_blocks(
     spark, cores = entries.sparkSession, entries.sparkSession.sparkContext.defaultParallelism
     block = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ELEMENTS)))
     weight = F.coalesce(F.array_size(FEATURES), F.lit(0)) + _ROW_ELEMENTS
-    entries, queries = materialize(entries), materialize(queries)
     if SCOPE in entries.columns:
         total = entries.agg(F.sum(weight)).collect()[0][0] or 0
         buckets = max(cores, math.ceil(2 * total / block))
         entries, queries = _by_bucket(entries, queries, buckets)
-    else:
-        entries, queries = (side.withColumn("_bucket", F.lit(0)) for side in (entries, queries))
 
     def blocks_per_bucket(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("_bucket").agg(F.ceil(F.sum(weight) / block).alias(name))

@@ -27,23 +27,23 @@ def top_per_group(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
-    count: Column | int,
+    count: int,
     *,
-    split_by: str | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank``.
 
-    Name a well-spread column in ``split_by`` if a group can be huge. The group is then
-    ranked in parts first, and only the winners of each part meet.
+    Spark lets each task pass on only its own first ``count`` rows per group. With
+    ``few_groups`` even those could swamp a task, so they are ranked in parts before they meet.
     """
 
-    def ranked(candidates: DataFrame, *parts: Column) -> DataFrame:
+    def ranked(candidates: DataFrame, *parts: str) -> DataFrame:
         window = Window.partitionBy(*groups, *parts).orderBy(*order)
         numbered = candidates.withColumn("rank", F.row_number().over(window))
-        return numbered.where(F.col("rank") <= count)
+        return numbered.where(F.col("rank") <= count).drop(*parts)
 
-    if split_by:
-        rows = ranked(rows, F.pmod(F.xxhash64(split_by), F.lit(_RANKING_FAN_IN)))
+    if few_groups:
+        rows = ranked(rows.withColumn("_part", F.spark_partition_id() % _RANKING_FAN_IN), "_part")
     return ranked(rows)
 
 

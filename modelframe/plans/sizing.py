@@ -27,8 +27,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast only for a table that was measured to fit."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Hint a broadcast for a table that was measured to fit, and a shuffle join otherwise."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def task_count(spark: SparkSession) -> int:

@@ -76,3 +76,10 @@ def require_columns(rows: DataFrame, *names: str) -> None:
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"the table lacks the columns {missing}; it has {rows.columns}")
+
+
+def require_free_names(rows: DataFrame, *names: str) -> None:
+    """Refuse a table whose own columns an operator's output would overwrite."""
+    taken = [name for name in rows.columns if name.lower() in names]
+    if taken:
+        raise ValueError(f"rename the columns {taken}; the result needs these names")

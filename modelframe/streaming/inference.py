@@ -74,7 +74,7 @@ def answering(
 
     def process(fresh: DataFrame, store: Store) -> None:
         done, ok = run_agents(settings.attach(fresh), model, tools), F.col("status") == "ok"
-        store.append("answers", done.where(ok).select("request_id", "answer", "source_id"))
+        store.append("answers", done.where(ok).drop("status", "trace"))
         store.append("traces", trace_table(done))
         refused = done.where(~ok).select("request_id", "status")
         store.append("quarantine", fresh.join(refused, "request_id"))

@@ -91,7 +91,7 @@ def test_a_client_steers_its_own_turns_and_each_is_called_once(spark, passages,
     requests = configured(spark, ["c.s.salt"], *questions)
     answered = run_agents(requests, model, PassageSearch(passages), max_turns=3)
 
-    assert rows(answered.drop("trace")) == [
+    assert rows(answered.drop("source_tool", "trace")) == [
         (0, "ok", "At once.", None),
         (1, "failed", None, None),
         (2, "ok", "Found it.", 1),

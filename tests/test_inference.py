@@ -103,6 +103,12 @@ def test_extraction_sends_prompt_and_format_once_per_text_and_checks_replies(spa
     assert formats == [ADDRESS_FORMAT.schema] * 2
 
 
+def test_a_tables_own_columns_are_never_overwritten(spark):
+    table = texts(spark, "a").withColumn("status", F.lit("mine"))
+    with pytest.raises(ValueError, match="rename the columns"):
+        extract(table, "text", ADDRESS_FORMAT, PatternExtractor())
+
+
 def test_filtering_on_a_reply_does_not_repeat_the_call(spark, log):
     model = scripted_chat(log, {}, share_replies=False)
     valid = extract(texts(spark, "a", "b"), "text", ADDRESS_FORMAT, model).where("json IS NOT NULL")

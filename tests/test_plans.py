@@ -56,8 +56,10 @@ def test_latest_takes_the_whole_row_including_nulls(spark):
 
 
 def test_ranking_in_parts_changes_nothing(skewed):
-    ranked = [top_per_group(skewed, ["key"], [F.desc("id")], 3, split_by=by) for by in (None, "id")]
-    assert rows(ranked[0]) == rows(ranked[1])
+    at_once = top_per_group(skewed, ["key"], [F.desc("id")], 3)
+    in_parts = top_per_group(skewed, ["key"], [F.desc("id")], 3, few_groups=True)
+    assert rows(at_once) == rows(in_parts)
+    assert "3, Partial" in plan_of(at_once) and "3, Partial" in plan_of(in_parts)
 
 
 def test_positions_run_through_all_partitions(spark):
