@@ -33,3 +33,10 @@ def norm(vector: ColumnOrName) -> Column:
     """The Euclidean norm, summed in double precision."""
     terms = F.array_remove(vector, F.lit(0.0).cast("float")).cast("array<double>")
     return F.sqrt(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term * term))
+
+
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """96 bits that stand for the exact values of ``columns``; quick even on long vectors."""
+    # Spark's hashes skip nulls, so where the nulls are is hashed too.
+    values = [*columns, *map(F.isnull, columns)]
+    return F.concat_ws(":", F.hex(F.xxhash64(*values)), F.hex(F.hash(*values)))

@@ -58,10 +58,11 @@ def pretrained_semantic_search(
     """
     work = work_folder(spark, work_dir)
     registry = Registry(spark, f"{work}/models")
-    if model is None and name not in registry:
+    known = registry.load(name).model if name in registry else None
+    if model is None and known is None:
         emails = current_emails(read_table(spark, data_dir, "emails"))
         model = fit_latent_embedder(emails, "content", dimension=64)
-    if model is not None:
+    if model and (known is None or model.backend.describe() != known.backend.describe()):
         registry.save(name, model, Signature({"text": "string"}, {"vector": "array<float>"}))
     saved = registry.load(name)
     return email_index_search_job(

@@ -1,4 +1,4 @@
-"""``Backend`` factories for real models: a chat service, an ONNX encoder and a translator.
+"""``Backend`` factories for real models: hosted services, an ONNX encoder and a translator.
 
 Each runs once per worker. Model files must be readable there, and optional packages are
 imported only when their factory runs.
@@ -32,22 +32,21 @@ def load_chat_service(
     Without ``model``, each request goes to its own endpoint. The access key is read from the
     executors' environment variable ``key_variable``, so it is never saved with a model.
     """
-    headers = {"Content-Type": "application/json"}
-    if key_variable:
-        headers["Authorization"] = f"Bearer {os.environ[key_variable]}"
+    post = _poster(f"{base_url.rstrip('/')}/chat/completions", key_variable, timeout)
+    return lambda request: _from_wire(post(_wire_request(request, model)), request)
 
-    def complete(request: ChatRequest) -> dict:
-        body = json.dumps(_wire_request(request, model)).encode()
-        posting = urllib.request.Request(f"{base_url.rstrip('/')}/chat/completions", body, headers)
-        try:
-            with urllib.request.urlopen(posting, timeout=timeout) as answer:
-                return _from_wire(json.load(answer), request)
-        except urllib.error.HTTPError as refusal:
-            if refusal.code < 500 and refusal.code not in _RETRYABLE_STATUS:
-                raise PermanentError(f"HTTP {refusal.code} {refusal.reason}") from refusal
-            raise
 
-    return complete
+def load_embedding_service(
+    base_url: str, model: str, key_variable: str | None = None, timeout: float = 120
+) -> Callable:
+    """A client for a service that speaks the common ``/embeddings`` protocol."""
+    post = _poster(f"{base_url.rstrip('/')}/embeddings", key_variable, timeout)
+
+    def embed(texts: Sequence[str]) -> list[list[float]]:
+        items = post({"model": model, "input": list(texts)})["data"]
+        return [item["embedding"] for item in sorted(items, key=lambda item: item["index"])]
+
+    return embed
 
 
 def load_onnx_encoder(model_file: str, tokenizer_file: str, max_tokens: int = 512) -> Callable:
@@ -108,6 +107,24 @@ def load_seq2seq_translator(model_path: str, device: str = "cpu") -> Callable:
     return translate
 
 
+def _poster(url: str, key_variable: str | None, timeout: float) -> Callable[[dict], dict]:
+    headers = {"Content-Type": "application/json"}
+    if key_variable:
+        headers["Authorization"] = f"Bearer {os.environ[key_variable]}"
+
+    def post(body: dict) -> dict:
+        posting = urllib.request.Request(url, json.dumps(body).encode(), headers)
+        try:
+            with urllib.request.urlopen(posting, timeout=timeout) as answer:
+                return json.load(answer)
+        except urllib.error.HTTPError as refusal:
+            if refusal.code < 500 and refusal.code not in _RETRYABLE_STATUS:
+                raise PermanentError(f"HTTP {refusal.code} {refusal.reason}") from refusal
+            raise
+
+    return post
+
+
 def _wire_name(tool_name: str) -> str:
     """The protocol allows no dots in a function's name."""
     return tool_name.replace(".", "__")

@@ -1,5 +1,7 @@
 """Calling the user's Python model inside a task: loading, batching, concurrency and retries."""
 
+import hashlib
+import json
 import logging
 import random
 import time
@@ -10,6 +12,8 @@ from dataclasses import dataclass, field
 from itertools import chain
 from typing import Any, NamedTuple
 
+import numpy as np
+
 _log = logging.getLogger(__name__)
 
 # Models that this worker process has loaded, least recently used first.
@@ -49,6 +53,12 @@ class Backend:
         if self.max_attempts < 1 or self.concurrency < 1:
             raise ValueError("max_attempts and concurrency must be at least 1")
 
+    def describe(self) -> str:
+        """Names the model: its factory and a checksum of its settings, the same in every run."""
+        settings = json.dumps(dict(self.settings), sort_keys=True, default=_stand_in_for)
+        name = getattr(self.factory, "__qualname__", type(self.factory).__qualname__)
+        return f"{name}:{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+
     def load(self) -> Callable:
         model = _loaded.pop(self._identity, None) or self.factory(**self.settings)
         _loaded[self._identity] = model
@@ -100,3 +110,9 @@ class Backend:
             if self.backoff_seconds:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
             attempt += 1
+
+
+def _stand_in_for(setting: object) -> str:
+    if isinstance(setting, np.ndarray):
+        return hashlib.sha256(setting.tobytes()).hexdigest()
+    return str(setting)

@@ -156,4 +156,4 @@ def _expected() -> Column:
 def _with_relevance(found: DataFrame, passages: DataFrame) -> DataFrame:
     """Add ``relevant``: whether the passage that was found has every ``expected`` token."""
     held = Lookup(passages.select("passage_id", token_set("text").alias("held")), "passage_id")
-    return held.attach(found).withColumn("relevant", contains_all("held", "expected"))
+    return held.attach(materialize(found)).withColumn("relevant", contains_all("held", "expected"))

@@ -2,7 +2,8 @@
 
 This is iterative parameter mixing (McDonald et al., 2010). In an epoch, every task starts from
 the same weights and trains on its own share of the conversations; the tasks' changes are then
-averaged. Tasks never talk to each other, so a lost one is simply run again.
+averaged. Tasks never talk to each other, so a lost one is simply run again. There is one share
+per core, so the weights depend a little on the size of the cluster.
 """
 
 import dataclasses

@@ -30,6 +30,9 @@ def sync_changes(
     spec = index.spec
     if model.dimension != spec.dimension:
         raise ValueError(f"the index has {spec.dimension} dimensions, not {model.dimension}")
+    filled_by = index.store.properties.setdefault("embedder", model.backend.describe())
+    if filled_by != model.backend.describe():
+        raise ValueError(f"the index holds vectors of another model, {filled_by}")
     gone = F.isnull(text_column)
     if "deleted" in changes.columns:
         gone = gone | F.col("deleted").eqNullSafe(True)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelframe.functions.vectors import fingerprint
 from modelframe.operators import cells as C
 from modelframe.operators.vector_search import VectorTable, nearest
 from modelframe.plans.joins import Lookup
@@ -27,14 +28,14 @@ def similarity_join(
     cell, and neither is broadcast. Equal query vectors are searched once, and of equal entry
     vectors only the ``count`` lowest keys take part, since no other could rank.
     """
-    marked = entries.rows.withColumn("_content", _fingerprint(entries.vector))
+    marked = entries.rows.withColumn("_content", fingerprint(entries.vector))
     contenders = top_per_group(marked, ["_content"], [entries.key], count).drop("_content", "rank")
     stored = entries.with_rows(contenders).materialized()
     cell, centres = C.divide(stored)
     members = stored.with_rows(stored.rows.withColumn(C.CELL, cell)).materialized()
     probed = C.closest_cells("_vector", C.calibrate(members, centres, count, recall), count)
 
-    asking = queries.rows.withColumn("_content", _fingerprint(queries.vector))
+    asking = queries.rows.withColumn("_content", fingerprint(queries.vector))
     distinct = asking.select("_content", F.col(queries.vector).alias("_vector"))
     searched = VectorTable(
         distinct.dropDuplicates(["_content"]), "_content", "_vector", queries.dimension
@@ -105,8 +106,3 @@ def recall_by_budget(
 
     outcomes = hits.agg(F.array(*map(outcome, percentages)).alias("outcomes"))
     return outcomes.select(F.inline("outcomes"))
-
-
-def _fingerprint(vector: str) -> Column:
-    """96 bits that stand for a vector's exact values."""
-    return F.concat_ws(":", F.hex(F.xxhash64(vector)), F.hex(F.hash(vector)))

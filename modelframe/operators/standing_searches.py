@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelframe.functions.vectors import fingerprint
 from modelframe.operators.vector_index import VectorIndex
 from modelframe.operators.vector_search import VectorTable, nearest
 from modelframe.plans.ordering import top_per_group
@@ -20,12 +21,13 @@ def refresh_results(index: VectorIndex, queries: VectorTable, count: int, path:
     """
     store, queries = Store(index.store.spark, path), queries.keeping().sound()
     sequence = [index.spec.sequence_column] if index.spec.sequence_column else []
-    asked = queries.rows.select(queries.key, F.xxhash64(queries.vector, F.lit(count)).alias("_as"))
+    settings = fingerprint(queries.vector, F.lit(count)).alias("settings")
+    asked = queries.rows.select(queries.key, settings)
 
     def search_all(some: VectorTable) -> DataFrame:
         return nearest(index.entries().keeping(*sequence), some, count)
 
-    if "results" not in store:
+    if store.properties.get("index") != index.identity:
         results = search_all(queries)
     else:
         key = index.spec.primary_key
@@ -49,6 +51,6 @@ def refresh_results(index: VectorIndex, queries: VectorTable, count: int, path:
             results = results.unionByName(search_all(again))
     stored = store.replace("results", results)
     store.replace("asked", asked)
-    store.properties["index_version"] = index.version
+    store.properties.update(index=index.identity, index_version=index.version)
     store.commit()
     return stored

@@ -1,14 +1,15 @@
 """A named, stored table of vectors with a primary key, kept current by upserts."""
 
 import dataclasses
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelframe.functions.vectors import vector_fault
+from modelframe.functions.vectors import fingerprint, vector_fault
 from modelframe.models.signature import Signature
 from modelframe.operators import cells as C
 from modelframe.operators.vector_search import VectorTable
@@ -94,7 +95,7 @@ class Indexes:
             raise FileExistsError(f"an index named {name!r} already exists in {self.root}")
         if C.CELL in spec.column_types():
             raise ValueError(f"the column name {C.CELL!r} is reserved")
-        store.properties["spec"] = dataclasses.asdict(spec)
+        store.properties.update(spec=dataclasses.asdict(spec), identity=uuid.uuid4().hex)
         index = VectorIndex(store)
         index.table.create(T.StructType.fromDDL(f"{spec.schema}, {C.CELL} int"))
         store.commit()
@@ -133,6 +134,11 @@ class VectorIndex:
     def version(self) -> int:
         return self.store.version
 
+    @property
+    def identity(self) -> str:
+        """Tells this index from an earlier one of the same name."""
+        return self.store.properties["identity"]
+
     @property
     def has_cells(self) -> bool:
         return "centres" in self.store
@@ -143,7 +149,11 @@ class VectorIndex:
         return KeyedTable(self.store, "entries", key, sequence, C.CELL if self.has_cells else None)
 
     def reopened(self) -> "VectorIndex":
-        return VectorIndex(Store(self.store.spark, self.store.folder.path))
+        """A new handle on this index's latest version."""
+        store = Store(self.store.spark, self.store.folder.path)
+        if store.properties.get("identity") != self.identity:
+            raise LookupError(f"the index at {store.folder.path} has been dropped")
+        return VectorIndex(store)
 
     def entries(self) -> VectorTable:
         return self.spec.vectors(self.table.read().drop(C.CELL))
@@ -216,6 +226,8 @@ class VectorIndex:
         Upserts keep the cells usable. Build again when the index has grown severalfold.
         """
         rows = self.table.read_with_tombstones()
+        if self.table.segment_count > 1:
+            rows = materialize(rows)
         cell, centres = C.divide(self.spec.vectors(rows.where(~F.col(DELETED))))
         self.store.put_array("centres", centres)
         self.table.rewrite(rows.withColumn(C.CELL, cell))
@@ -232,7 +244,7 @@ class VectorIndex:
         self, queries: VectorTable, count: int, columns: Sequence[str] = ()
     ) -> DataFrame:
         """Approximate Euclidean search that compares each query with its closest cells only."""
-        probed: Column = C.closest_cells(queries.vector, self.cells(), count)
+        probed = C.closest_cells(queries.vector, self.cells(), count)
         return C.search_cells(self.members().keeping(C.CELL, *columns), queries, probed, count)
 
     def _calibrate(self, centres: np.ndarray) -> None:
@@ -244,13 +256,11 @@ class VectorIndex:
         key = self.spec.primary_key
         if dict(refused.dtypes)[key] in _INTEGERS:
             refused = refused.withColumn(key, F.col(key).cast("long"))
-        fingerprint = F.struct(
-            F.xxhash64(*refused.columns).alias("high"), F.hash(*refused.columns).alias("low")
-        )
-        fresh = refused.withColumn("_fingerprint", fingerprint).dropDuplicates(["_fingerprint"])
+        marked = refused.withColumn("_fingerprint", fingerprint(*refused.columns))
+        fresh = marked.dropDuplicates(["_fingerprint"])
         if "refused" in self.store:
             fresh = fresh.join(self.store.read("refused"), "_fingerprint", "left_anti")
-        written = self.store.append("refused", fresh.select(*refused.columns, "_fingerprint"))
+        written = self.store.append("refused", fresh.select(*marked.columns))
         if written.isEmpty():
             self.store.undo_append("refused")
             return False
@@ -258,7 +268,7 @@ class VectorIndex:
         return True
 
     def _refuse_conflicts(self, records: DataFrame) -> None:
-        content = F.xxhash64(*records.columns)
+        content = fingerprint(*records.columns)
         by_key = records.groupBy(self.spec.primary_key)
         clash = by_key.agg((F.min(content) != F.max(content)).alias("differs")).where("differs")
         if (example := clash.first()) is not None:

@@ -137,7 +137,8 @@ class _VectorScorer:
             # NaN marks a pair that cannot match and sorts last, so a NaN cutoff admits the rest.
             i, j = np.nonzero(costs <= np.nan_to_num(cutoff + error, nan=np.inf)[:, None])
             exact = _distances(asked, stored, i, j) if self.metric == "euclidean" else costs[i, j]
-            yield rows[i], entries[j], exact
+            kept = np.lexsort((exact, i))[np.arange(len(i)) - np.searchsorted(i, i) <= places[i]]
+            yield rows[i[kept]], entries[j[kept]], exact[kept]
 
     def _without_surplus_copies(self, entries: np.ndarray, count: int) -> np.ndarray:
         """Of equal vectors only the first ``count`` can rank; the rest would all tie with them."""

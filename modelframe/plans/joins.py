@@ -46,11 +46,12 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     counts = facts.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    fair_share = max(sum(counts["count"]) / task_count(facts.sparkSession), 1)
+    # Parts are well below a task's share of the rows, since several may hash to one task.
+    part_rows = max(sum(counts["count"]) / task_count(facts.sparkSession) / 4, 1)
     hot = {
-        number: math.ceil(2 * rows / fair_share)
+        number: math.ceil(rows / part_rows)
         for number, rows in zip(counts["slot"], counts["count"], strict=True)
-        if rows > fair_share
+        if rows > 2 * part_rows
     }
     table = table.withColumns({key: table[key].cast(facts.schema[key].dataType) for key in keys})
     if not hot:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelframe.plans.joins import Lookup
 from modelframe.plans.ordering import top_per_group
@@ -40,6 +41,9 @@ DEFAULT_BLOCK_ELEMENTS = 8 << 20
 # What a row weighs besides its features, so that blocks of tiny rows stay bounded too.
 _ROW_ELEMENTS = 200
 
+# Results leave a task in small batches, since one long entry may be the match of every query.
+_OUTPUT_ROWS = 1024
+
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -120,7 +124,7 @@ def _beside(large: DataFrame, small: pa.Table, match: Callable, schema: T.Struct
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from match(shared.value, pa.Table.from_batches([batch])).to_batches()
+            yield from match(shared.value, pa.Table.from_batches([batch]))
 
     return large.mapInArrow(match_batches, schema)
 
@@ -164,8 +168,11 @@ def _in_blocks(
             .groupBy("_bucket", "_pair")
         )
 
+    no_matches = to_arrow_schema(schema).empty_table()
+
     def match_blocks(entry_block: pa.Table, query_block: pa.Table) -> pa.Table:
-        return match(entry_block, query_block)
+        batches = list(match(entry_block, query_block))
+        return pa.Table.from_batches(batches) if batches else no_matches
 
     entry_blocks = grouped(entries, [match.entry_key], "_entry_block", "_query_block")
     query_blocks = grouped(queries, query_keys, "_query_block", "_entry_block")
@@ -197,7 +204,8 @@ class _BlockMatcher:
     each_scope: str | None
     keep_unmatched: bool
 
-    def __call__(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
+    def __call__(self, entries: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        entries, queries = entries.combine_chunks(), queries.combine_chunks()
         none = np.empty(0, dtype=np.int64)
         parts = [(none, none, np.empty(0), none), *self._ranked(entries, queries)]
         query_rows, entry_rows, costs, ranks = map(np.concatenate, zip(*parts, strict=True))
@@ -208,13 +216,15 @@ class _BlockMatcher:
         def padded(values: np.ndarray, kind: pa.DataType) -> pa.Array:
             return pa.concat_arrays([pa.array(values, kind), pa.nulls(len(unmatched), kind)])
 
-        asked = queries.select(self.query_columns).take(np.append(query_rows, unmatched))
-        found = entries.select(self.entry_columns).take(padded(entry_rows, pa.int64()))
-        scores = [padded(costs, pa.float64()), padded(ranks, pa.int32())]
-        return pa.table(
-            [*asked.columns, *found.columns, *scores],
-            names=[*self.query_columns, *self.entry_columns, COST, "rank"],
-        )
+        query_rows, entry_rows = np.append(query_rows, unmatched), padded(entry_rows, pa.int64())
+        scores = pa.table({COST: padded(costs, pa.float64()), "rank": padded(ranks, pa.int32())})
+        names = [*self.query_columns, *self.entry_columns, *scores.column_names]
+        for start in range(0, len(scores), _OUTPUT_ROWS):
+            part = slice(start, start + _OUTPUT_ROWS)
+            asked = queries.select(self.query_columns).take(query_rows[part])
+            found = entries.select(self.entry_columns).take(entry_rows[part])
+            columns = [*asked.columns, *found.columns, *scores[part].columns]
+            yield from pa.table(columns, names=names).to_batches()
 
     def _ranked(self, entries: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         if not len(entries) or not len(queries):

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and reading them in batch or as a stream.
 
-A table lies at ``<data_dir>/<name>.parquet``, as one file or a folder of files.
+A table lies at ``<data_dir>/<name>.parquet``, as one file or a folder of files. A ``data_dir``
+of the form ``catalog:<database>`` names a database in Spark's catalog instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -42,6 +43,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if database := _database(data_dir):
+        return spark.read.table(f"{database}.{name}")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -49,9 +52,11 @@ def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the files of a table as they arrive, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if database := _database(data_dir):
+        return reader.table(f"{database}.{name}").to(T.StructType.fromDDL(SCHEMAS[name]))
     # A pattern may match a single file, whereas a plain path has to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def before(column: str, moment: str) -> Column:
@@ -83,3 +88,8 @@ def require_free_names(rows: DataFrame, *names: str) -> None:
     taken = [name for name in rows.columns if name.lower() in names]
     if taken:
         raise ValueError(f"rename the columns {taken}; the result needs these names")
+
+
+def _database(data_dir: str) -> str | None:
+    scheme, _, name = str(data_dir).partition(":")
+    return name if scheme == "catalog" else None

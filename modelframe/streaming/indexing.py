@@ -4,6 +4,8 @@ The index keeps the highest sequence number per key, so replayed, repeated and l
 need no further bookkeeping.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from modelframe.models.embedding import Embedder
@@ -16,7 +18,7 @@ from modelframe.streaming.runner import Stream
 
 def upserting(records: DataFrame, index: VectorIndex) -> Stream:
     """Upsert client-made records as they come; the index quarantines the refused ones."""
-    return Stream(records, lambda batch: index.reopened().upsert(batch), index.store.folder.path)
+    return _feeding(index, records, lambda batch: index.reopened().upsert(batch))
 
 
 def syncing(changes: DataFrame, index: VectorIndex, text_column: str, model: Embedder) -> Stream:
@@ -28,7 +30,7 @@ def syncing(changes: DataFrame, index: VectorIndex, text_column: str, model: Emb
     def handle(batch: DataFrame) -> None:
         sync_changes(index.reopened(), batch, text_column, model, reuse_vectors=False)
 
-    return Stream(changes, handle, index.store.folder.path)
+    return _feeding(index, changes, handle)
 
 
 def searching(
@@ -41,4 +43,11 @@ def searching(
         current.upsert(batch)
         refresh_results(current, queries, count, path)
 
-    return Stream(records, handle, path)
+    return _feeding(index, records, handle, path)
+
+
+def _feeding(
+    index: VectorIndex, source: DataFrame, handle: Callable, path: str | None = None
+) -> Stream:
+    """Progress belongs to one index, so a recreated index is fed from the beginning."""
+    return Stream(source, handle, path or index.store.folder.path, f"progress-{index.identity}")

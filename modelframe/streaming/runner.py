@@ -8,28 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelframe.plans.sizing import spread
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, ship_package
 from modelframe.sources.store import Store
 from modelframe.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream, what to do with each of its micro-batches, and where its progress is kept.
+    """A stream, what to do with each of its micro-batches, and the store that this fills.
 
     Spark may deliver a micro-batch again after a failure, so ``handle`` must be idempotent.
+    How far the stream has read is kept in the folder ``progress`` below ``path``.
     """
 
     source: DataFrame
     handle: Callable[[DataFrame], object]
     path: str
+    progress: str = "progress"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or restart where the last run stopped; e.g. ``processingTime="1 minute"``."""
+        ship_package(self.source.sparkSession)
         writer = self.source.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.path}/progress").start()
+        return writer.option("checkpointLocation", f"{self.path}/{self.progress}").start()
 
     def drain(self) -> Store:
         """Process everything that has arrived, stop, and return the store at ``path``."""

@@ -3,10 +3,9 @@ import os
 import pytest
 
 from modelframe.plans.matching import BLOCK_SETTING
-from modelframe.plans.sizing import BROADCAST_SETTING
 from modelframe.session import build_session
 from tests.fakes import CallLog
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 # On tiny inputs, the JVM's quick compiler alone is faster than its optimizing one.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -36,8 +35,7 @@ def data_root() -> str:
 @pytest.fixture
 def nothing_fits(spark):
     """Force the plans meant for large tables: no broadcasts, and tiny blocks."""
-    limits = dict.fromkeys([BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"], -1)
-    with settings(spark, limits | {BLOCK_SETTING: 8000}):
+    with settings(spark, NO_BROADCASTS | {BLOCK_SETTING: 8000}):
         yield
 
 

@@ -8,6 +8,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from modelframe.plans.sizing import BROADCAST_SETTING
+
+NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def settings(spark, values):

@@ -13,7 +13,12 @@ from unittest.mock import MagicMock
 import numpy as np
 import pytest
 
-from modelframe.models.adapters import load_chat_service, load_onnx_encoder, load_seq2seq_translator
+from modelframe.models.adapters import (
+    load_chat_service,
+    load_embedding_service,
+    load_onnx_encoder,
+    load_seq2seq_translator,
+)
 from modelframe.models.backend import Backend
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel
 from modelframe.models.embedding import Embedder
@@ -115,6 +120,14 @@ def test_only_passing_faults_are_retried(service, status, attempts):
     assert str(status) in outcome.error
 
 
+def test_hosted_embeddings_are_put_in_the_order_of_their_texts(service):
+    _, urlopen = service
+    items = [{"index": 1, "embedding": [2.0]}, {"index": 0, "embedding": [1.0]}]
+    urlopen.return_value = io.StringIO(json.dumps({"data": items}))
+    assert load_embedding_service("https://chat.example", "small")(["a", "b"]) == [[1.0], [2.0]]
+    assert json.loads(urlopen.call_args.args[0].data) == {"model": "small", "input": ["a", "b"]}
+
+
 def test_a_seq2seq_model_is_steered_to_the_language_pair(monkeypatch):
     library = MagicMock()
     monkeypatch.setitem(sys.modules, "transformers", library)

@@ -1,19 +1,31 @@
 """Every job whose result can be stated exactly is compared with its DuckDB statement."""
 
-from pathlib import Path
+import re
 
 import pytest
 
 from modelframe.jobs.listing import all_jobs
-from tests.support import assert_matches_sql, statement_of
+from tests.damage import write_damaged_copy
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, settings, statement_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_job_matches_its_statement(spark, data_root, dataset, name):
-    data_dir, job = f"{data_root}/{dataset}", EXACT_JOBS[name]
-    if dataset == "odd" and not Path(data_dir).is_dir():
-        pytest.skip("the tables with extra nulls and repeats are not installed")
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+def test_job_matches_its_statement(spark, data_root, name):
+    data_dir, job = f"{data_root}/sf0.01", EXACT_JOBS[name]
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement_of(job))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(data_root, tmp_path_factory):
+    return write_damaged_copy(f"{data_root}/sf0.001", tmp_path_factory.mktemp("damaged"))
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_on_damaged_tables_without_any_broadcast(spark, damaged_dir, name):
+    job = EXACT_JOBS[name]
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(job(spark, damaged_dir), damaged_dir, statement_of(job))

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from modelframe.jobs.indexing import index_upsert_stream, indexes_in
 from modelframe.jobs.listing import all_jobs
+from modelframe.sources.catalog import Database
 from modelframe.sources.store import Store
 from tests.support import assert_matches_sql, rows, statement_of
 
@@ -73,3 +75,18 @@ def test_every_request_is_served_or_quarantined(spark, data_root, tmp_path, name
     handled = sorted(rows(served, "request_id") + rows(quarantine, "request_id"))
     assert handled == rows(requests.select("request_id").distinct())
     assert [status for (status,) in rows(quarantine.select("status").distinct())] == reasons
+
+
+def test_a_recreated_index_is_fed_from_the_beginning(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    first = rows(index_upsert_stream(spark, data_dir, work_dir=tmp_path))
+    indexes_in(spark, tmp_path).drop("records")
+    assert first and rows(index_upsert_stream(spark, data_dir, work_dir=tmp_path)) == first
+
+
+@pytest.mark.parametrize("name", ["classify_stock_model", "classify_stream"])
+def test_input_can_come_from_the_catalog(spark, data_root, tmp_path, name):
+    data_dir, job = f"{data_root}/sf0.001", all_jobs()[name]
+    database = Database.ensure(spark, f"for_{name}", str(tmp_path))
+    database.overwrite("tagged_prompts", spark.read.parquet(f"{data_dir}/tagged_prompts.parquet"))
+    assert_matches_sql(job(spark, f"catalog:{database.name}"), data_dir, statement_of(job))

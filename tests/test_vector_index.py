@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from modelframe.models.standins import hashing_embedder
 from modelframe.operators.index_sync import sync_changes, sync_new_arrivals
 from modelframe.operators.standing_searches import refresh_results
 from modelframe.operators.vector_index import Indexes, IndexSpec
@@ -141,6 +142,13 @@ def test_syncing_embeds_only_new_text_and_equals_a_rebuild(spark, indexes, index
     assert rows(index.entries().rows) == rows(rebuilt.entries().rows) == expected
 
 
+def test_vectors_of_two_models_are_never_mixed(index, records):
+    sync_changes(index, records((1, 1, "a", None)), "text", hashing_embedder(2))
+    sync_changes(index.reopened(), records((2, 1, "b", None)), "text", hashing_embedder(2))
+    with pytest.raises(ValueError, match="another model"):
+        sync_changes(index.reopened(), records(), "text", hashing_embedder(2, unit_length=True))
+
+
 @pytest.mark.parametrize("built_from", [0, 400])
 def test_cells_follow_upserts_and_deletions_without_a_rebuild(spark, index, records, built_from):
     grid = [(n, 1, None, [n % 20 * 1.0, n // 20 * 1.0]) for n in range(400)]
