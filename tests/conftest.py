@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,9 +8,6 @@ from modelframe.session import build_session
 from tests.fakes import CallLog
 from tests.support import NO_BROADCASTS, settings
 
-# On tiny inputs, the JVM's quick compiler alone is faster than its optimizing one.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +18,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,3 +46,28 @@ def either_plan(request):
 @pytest.fixture
 def log(tmp_path) -> CallLog:
     return CallLog(tmp_path)
+
+
+@pytest.fixture(scope="module")
+def background():
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, background, name):
+    """Run ``check(name)``, having started it for all selected cases of this test at once.
+
+    Jobs on tiny tables mostly wait for Spark, so several can share the session.
+    """
+    (pool, started), test = background, request.node.originalname
+
+    def run(check):
+        if test not in started:
+            cases = [item for item in request.session.items if item.originalname == test]
+            names = [case.callspec.params["name"] for case in cases]
+            started[test] = {each: pool.submit(check, each) for each in names}
+        started[test][name].result()
+
+    return run

@@ -12,11 +12,14 @@ EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement(spark, data_root, name):
-    data_dir, job = f"{data_root}/sf0.01", EXACT_JOBS[name]
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, statement_of(job))
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+def test_job_matches_its_statement(spark, data_root, side_by_side):
+    def check(name):
+        data_dir, job = f"{data_root}/sf0.01", EXACT_JOBS[name]
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, statement_of(job))
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+
+    side_by_side(check)
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +27,18 @@ def damaged_dir(data_root, tmp_path_factory):
     return write_damaged_copy(f"{data_root}/sf0.001", tmp_path_factory.mktemp("damaged"))
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_on_damaged_tables_without_any_broadcast(spark, damaged_dir, name):
-    job = EXACT_JOBS[name]
+@pytest.fixture(scope="class")
+def no_broadcasts(spark):
     with settings(spark, NO_BROADCASTS):
-        assert_matches_sql(job(spark, damaged_dir), damaged_dir, statement_of(job))
+        yield
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+class TestWithoutBroadcasts:
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job_matches_on_damaged_tables(self, spark, damaged_dir, side_by_side):
+        def check(name):
+            job = EXACT_JOBS[name]
+            assert_matches_sql(job(spark, damaged_dir), damaged_dir, statement_of(job))
+
+        side_by_side(check)

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, repeated, delayed or interrupted."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -26,38 +27,48 @@ STREAMED_TABLES = {
 STATIC_TABLES = ("search_queries", "lexicon", "agent_configs", "report_passages")
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_late_rows_copies_and_crashes(spark, data_root, tmp_path, name):
-    job, source = all_jobs()[name], f"{data_root}/sf0.001"
-    for static in STATIC_TABLES:
-        shutil.copy(f"{source}/{static}.parquet", tmp_path)
-    table = pq.read_table(f"{source}/{STREAMED_TABLES[name]}.parquet")
-    table = table.take(np.random.default_rng(12).permutation(len(table)))
-    inbox = tmp_path / f"{STREAMED_TABLES[name]}.parquet"
-    inbox.mkdir()
-
-    def run():
-        return job(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
-
-    def crash(committed: bool):
-        commit = Store.commit
-
-        def dying_commit(store):
-            if committed:
-                commit(store)
+@pytest.fixture(scope="module")
+def power_cuts():
+    """Maps a folder to when commits in its work folder fail: "before" or "after" taking effect."""
+    planned, commit = {}, Store.commit
+
+    def unreliable_commit(store):
+        moment = planned.get(store.folder.path.rpartition("/work/")[0])
+        version = None if moment == "before" else commit(store)
+        if moment:
             raise OSError("power cut")
+        return version
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "commit", unreliable_commit)
+        yield planned
 
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(Store, "commit", dying_commit)
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_survives_late_rows_copies_and_crashes(
+    spark, data_root, tmp_path, power_cuts, side_by_side
+):
+    def check(name):
+        job, source, folder = all_jobs()[name], f"{data_root}/sf0.001", tmp_path / name
+        inbox = folder / f"{STREAMED_TABLES[name]}.parquet"
+        inbox.mkdir(parents=True)
+        for static in STATIC_TABLES:
+            shutil.copy(f"{source}/{static}.parquet", folder)
+        table = pq.read_table(f"{source}/{inbox.name}")
+        table = table.take(np.random.default_rng(12).permutation(len(table)))
+        run = partial(job, spark, str(folder), work_dir=f"{folder}/work")
+
+        assert run().isEmpty()
+        pq.write_table(table[: len(table) // 2], inbox / "first.parquet")
+        for moment in ("before", "after"):
+            power_cuts[str(folder)] = moment
             with pytest.raises(StreamingQueryException, match="power cut"):
                 run()
+        del power_cuts[str(folder)]
+        pq.write_table(table[len(table) // 3 :], inbox / "second.parquet")
+        assert_matches_sql(run(), source, statement_of(job))
 
-    assert run().isEmpty()
-    pq.write_table(table[: len(table) // 2], inbox / "first.parquet")
-    crash(committed=False)
-    crash(committed=True)
-    pq.write_table(table[len(table) // 3 :], inbox / "second.parquet")
-    assert_matches_sql(run(), source, statement_of(job))
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
