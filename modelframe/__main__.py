@@ -1,6 +1,7 @@
 """The command line: ``python -m modelframe JOB --data FOLDER``."""
 
 import argparse
+import difflib
 import inspect
 import json
 import pkgutil
@@ -9,13 +10,14 @@ from typing import Any
 
 from modelframe.jobs.listing import all_jobs
 from modelframe.session import build_session
+from modelframe.sources.files import Folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="modelframe", description="Run one job on Spark.")
-    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="omit to list the jobs")
-    parser.add_argument("--data", help="folder that holds the input tables as NAME.parquet")
+    parser.add_argument("job", nargs="?", metavar="JOB", help="omit to list the jobs")
+    parser.add_argument("--data", help="folder of NAME.parquet tables, or catalog:DATABASE")
     parser.add_argument("--output", help="new folder for the result; by default it is shown")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument(
@@ -31,6 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if given.job not in jobs:
+        (closest,) = difflib.get_close_matches(given.job, jobs, n=1, cutoff=0)
+        parser.error(f"there is no job {given.job}; did you mean {closest}?")
     job, options = jobs[given.job], dict(given.set)
     known = list(inspect.signature(job).parameters)[2:]
     if given.data is None:
@@ -38,7 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := options.keys() - known:
         parser.error(f"{given.job} has no option {min(unknown)}; its options are {known}")
 
-    result = job(build_session(given.master), given.data, **options)
+    spark = build_session(given.master)
+    if given.output and Folder(spark, given.output).exists("."):
+        parser.error(f"{given.output} already exists")
+    result = job(spark, given.data, **options)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -50,7 +58,10 @@ def _option(assignment: str) -> tuple[str, Any]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {assignment!r}")
     if value.startswith("@"):
-        return name, pkgutil.resolve_name(value[1:])
+        try:
+            return name, pkgutil.resolve_name(value[1:])
+        except (ImportError, AttributeError) as problem:
+            raise argparse.ArgumentTypeError(f"cannot import {value[1:]}: {problem}") from problem
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

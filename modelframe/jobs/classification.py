@@ -200,7 +200,7 @@ def stock_vs_tuned(
     model: ChatModel | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Compare the stock ``model`` with a tuned classifier on held-out questions, per class."""
+    """Compare the stock chat model with a tuned classifier on held-out questions, per class."""
     examples = _labelled(spark, data_dir)
     run = TuningRun(examples, CLASSES, _new_run(work_folder(spark, work_dir)))
     run.train_until(EPOCHS)

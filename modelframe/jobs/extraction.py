@@ -86,7 +86,7 @@ def extraction_resume(
     stopped_at: str = "2024-03-22",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Extract up to ``stopped_at``, then resume on all mail without asking any text twice."""
+    """Extract from the early mail, then resume on all of it without asking any text twice."""
     emails, model = read_table(spark, data_dir, "emails"), model or PatternExtractor()
     path = f"{work_folder(spark, work_dir)}/extraction_answers"
     early = emails.where(before("received_at", stopped_at))
@@ -148,7 +148,7 @@ def inference_with_retries(
 def chat_completion_capped(
     spark: SparkSession, data_dir: str, *, model: ChatModel | None = None, max_tokens: int = 256
 ) -> DataFrame:
-    """Complete the conversation of every request, with replies capped at ``max_tokens``."""
+    """Complete the conversation of every request, with a cap on the length of the replies."""
     requests = read_table(spark, data_dir, "agent_requests").select("request_id", "messages")
     distinct = requests.dropDuplicates(["request_id"])
     return complete_chats(distinct, model or EchoModel(), max_tokens).select(

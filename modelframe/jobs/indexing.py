@@ -17,7 +17,7 @@ from modelframe.operators.index_sync import (
     upsert_report,
 )
 from modelframe.operators.vector_index import Indexes, IndexSpec, VectorIndex
-from modelframe.plans.workspace import work_folder
+from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.store import save_tables
 from modelframe.sources.tables import (
     EMAIL_FIELDS,
@@ -61,7 +61,7 @@ def email_embedding(
     model: Embedder | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Store the current e-mails with a ``text_vector``, and list the non-zero elements."""
+    """Store the current e-mails with their embeddings, and list the non-zero elements."""
     model = model or hashing_embedder(DIMENSION, unit_length=True)
     emails = current_emails(read_table(spark, data_dir, "emails"))
     path = f"{work_folder(spark, work_dir)}/embedded_emails"
@@ -107,10 +107,13 @@ def index_record_check(
     ``fits_int`` warns of keys that an index with a 32-bit key could not hold.
     """
     screened = RECORD_INDEX.screen(read_table(spark, data_dir, "index_records"))
-    refused = screened.where(F.col("verdict") != "valid").dropDuplicates(["record_seq"])
-    save_tables(spark, f"{work_folder(spark, work_dir)}/record_check", quarantine=refused)
-    fits_int = F.col("id").between(-(2**31), 2**31 - 1).alias("fits_int")
-    return screened.select("record_seq", "id", "verdict", fits_int).distinct()
+    refused = F.when(F.col("verdict") != "valid", F.struct("*")).alias("refused")
+    judged = materialize(
+        screened.select("record_seq", "id", "verdict", refused).dropDuplicates(["record_seq"])
+    )
+    quarantine = judged.where(F.isnotnull("refused")).select("refused.*")
+    save_tables(spark, f"{work_folder(spark, work_dir)}/record_check", quarantine=quarantine)
+    return judged.drop("refused").withColumn("fits_int", F.col("id").between(-(2**31), 2**31 - 1))
 
 
 def index_upsert(

@@ -37,7 +37,7 @@ def email_index_search_job(
     emails = read_table(spark, data_dir, "emails")
     sync_changes(open_email_index(indexes, model), emails, "content", model)
     texts = read_table(spark, data_dir, "search_queries").select("query_id", "query_text")
-    queries = VectorTable.embedding(texts, "query_id", "query_text", model).materialized()
+    queries = VectorTable.embedding(texts, "query_id", "query_text", model)
     found = nearest(indexes.open("emails").entries().keeping("content"), queries, count, "cosine")
     return found.select("query_id", "rank", "id", "content", "score")
 
@@ -82,7 +82,7 @@ def document_text_search(
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     passages = read_table(spark, data_dir, "benchmark").select("item_id", "text")
     entries = VectorTable.embedding(documents, "doc_id", "text", model)
-    queries = VectorTable.embedding(passages, "item_id", "text", model).materialized()
+    queries = VectorTable.embedding(passages, "item_id", "text", model)
     return nearest(entries, queries, count, "cosine").select("item_id", "rank", "doc_id", "score")
 
 
@@ -106,7 +106,7 @@ def cross_language_search(
     emails = current_emails(read_table(spark, data_dir, "emails")).select("id", "content")
     found = nearest(
         VectorTable.embedding(emails, "id", "content", model),
-        VectorTable.embedding(texts, "query_id", "query", model).materialized(),
+        VectorTable.embedding(texts, "query_id", "query", model),
         count,
         "cosine",
     )

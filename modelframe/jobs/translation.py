@@ -26,6 +26,7 @@ from modelframe.sources.store import Store, save_tables
 from modelframe.sources.tables import local_table, read_arrivals, read_table
 from modelframe.streaming.inference import translating
 
+# Language codes, and the pair that a translator is saved with.
 ENGLISH, ITALIAN, FRENCH = "eng_Latn", "ita_Latn", "fra_Latn"
 DEFAULT_LANGUAGES = {"src_lang": ENGLISH, "tgt_lang": ITALIAN}
 TRANSLATOR_SIGNATURE = Signature({"text": "string"}, {"translation": "string"}, DEFAULT_LANGUAGES)
@@ -89,7 +90,7 @@ def translation_signature_check(spark: SparkSession, data_dir: str) -> DataFrame
 def translate_long_texts(
     spark: SparkSession, data_dir: str, *, model: Translator | None = None, max_words: int = 200
 ) -> DataFrame:
-    """Translate whole English documents with a model that takes ``max_words`` words at a time."""
+    """Translate whole English documents with a model that takes only so many words at a time."""
     model = model or _lexicon_model(spark, data_dir)
     english = read_table(spark, data_dir, "documents").where(F.col("lang") == "en")
     texts = with_languages(spread(english.select("doc_id", "text")), DEFAULT_LANGUAGES)

@@ -1,14 +1,26 @@
-"""Cutting a whole batch of texts at once, so that Python sees each distinct word only once."""
+"""Splitting text inside a worker: one text into tokens, or a whole batch into chunks."""
+
+import re
 
 import numpy as np
 import pyarrow as pa
 
+_TOKEN = re.compile(r"[^\W_]+")
+_ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalnum()}
+
+
+def split_tokens(text: str) -> list[str]:
+    """The same tokens as ``functions.text.tokens``, for use inside a worker."""
+    text = text.lower()
+    return text.translate(_ASCII_GAPS).split() if text.isascii() else _TOKEN.findall(text)
+
 
 def cut_texts(texts: pa.Array, word_characters: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts wherever a run of ASCII ``word_characters`` or of non-ASCII ones starts or ends.
 
     Returns the chunks of all texts in order, and for each text the number of its first chunk,
-    followed by the total. A chunk with non-ASCII characters may hold several words.
+    followed by the total. The chunks come dictionary-encoded, so Python needs to look at each
+    distinct one only once. A chunk with non-ASCII characters may hold several words.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = texts.buffers()

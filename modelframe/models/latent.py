@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.models.backend import Backend
+from modelframe.models.chunks import split_tokens
 from modelframe.models.embedding import Embedder
-from modelframe.models.standins import split_tokens
 from modelframe.plans.matrices import sum_over
 from modelframe.plans.workspace import materialize, ship_package
 

@@ -22,7 +22,7 @@ from modelframe.functions.messages import USER_CONTEXT_LEAD
 from modelframe.functions.text import token_set, tokens
 from modelframe.models.backend import Backend
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel, ExpressionChatModel
-from modelframe.models.chunks import cut_texts
+from modelframe.models.chunks import cut_texts, split_tokens
 from modelframe.models.embedding import Embedder
 
 # An e-mail address. A match is tried only where one can begin, which keeps the search linear.
@@ -41,8 +41,6 @@ FIELD_PATTERNS = {
 }
 
 _SPARK_TYPES = {"integer": "bigint", "number": "decimal(38,6)", "boolean": "boolean"}
-_TOKEN = re.compile(r"[^\W_]+")
-_ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalnum()}
 
 
 @dataclass(frozen=True)
@@ -181,12 +179,6 @@ def citing_client() -> ClientChatModel:
     return ClientChatModel(Backend(load_citing_agent), share_replies=False)
 
 
-def split_tokens(text: str) -> list[str]:
-    """The same tokens as ``functions.text.tokens``, for use inside a worker."""
-    text = text.lower()
-    return text.translate(_ASCII_GAPS).split() if text.isascii() else _TOKEN.findall(text)
-
-
 def load_token_counter(dimension: int, unit_length: bool) -> Callable:
     @lru_cache(maxsize=1 << 19)
     def positions(chunk: str) -> list[int]:

@@ -6,7 +6,7 @@ only the choice of cells is approximate. How many cells to probe is measured on
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.operators.vector_search import VectorTable, nearest
-from modelframe.plans.matching import SCOPE, SCOPES
+from modelframe.plans.blocks import SCOPE, SCOPES
 from modelframe.plans.matrices import add_rows, sum_over, to_lists, to_matrix
 from modelframe.plans.workspace import materialize, ship_package
 
@@ -27,11 +27,12 @@ MAX_CELLS = 8192
 _SEED_CANDIDATES_PER_CELL = 8
 _SEED_DIMENSIONS = 128
 _CALIBRATION_QUERIES = 200
+_MIN_PROBES = 4
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The centre and size of each cell, and how many cells a search probes."""
+    """The centre and size of each cell, and how many cells a search probes at first."""
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -137,24 +138,40 @@ def parts_within_budget(vector: str, centres: np.ndarray, sizes: np.ndarray, bud
 
 
 def search_cells(
-    members: VectorTable,
-    queries: VectorTable,
-    probed: Column,
-    count: int,
-    many_queries: bool = False,
+    members: VectorTable, queries: VectorTable, count: int, many_queries: bool = False
 ) -> DataFrame:
-    """The nearest entries within each query's ``probed`` cells. No other cell is read."""
-    routed = materialize(queries.sound().rows.withColumn(SCOPES, probed))
+    """The nearest entries within the cells in each query's ``SCOPES``. No other cell is read."""
     stored = members.rows
     if not many_queries:
-        reached = routed.select(F.explode(SCOPES)).distinct().toArrow()[0].to_pylist()
+        reached = queries.rows.select(F.explode(SCOPES)).distinct().toArrow()[0].to_pylist()
         stored = stored.where(f"{CELL} IN ({', '.join(map(str, reached or [-1]))})")
-    return nearest(
-        members.with_rows(stored.withColumnRenamed(CELL, SCOPE)),
-        queries.with_rows(routed),
-        count,
-        many_queries=many_queries,
-    )
+    scoped = members.with_rows(stored.withColumnRenamed(CELL, SCOPE))
+    return nearest(scoped, queries, count, many_queries=many_queries)
+
+
+def search_widening(
+    members: VectorTable, cells: Cells, queries: VectorTable, count: int, tolerance: float = 0.04
+) -> DataFrame:
+    """Search the closest cells, doubling their number while the farther half still matters.
+
+    Calibration on the entries can be too hopeful for real queries, for instance where every
+    entry has near copies. So the search ends only once at most ``tolerance`` of its results
+    come from the farther half of the cells probed.
+    """
+    members = members.with_rows(members.rows.withColumn("_found_in", F.col(CELL)))
+    queries = queries.sound().materialized()
+    probes, nearer_half = max(cells.probes, _MIN_PROBES), F.ceil(F.array_size(SCOPES) / 2)
+    while True:
+        probed = closest_cells(queries.vector, replace(cells, probes=probes), count)
+        routed = queries.rows.withColumn(SCOPES, probed)
+        routed = routed.withColumn("_nearer", F.slice(SCOPES, 1, nearer_half.cast("int")))
+        found = search_cells(members, queries.with_rows(routed), count)
+        from_farther = ~F.array_contains("_nearer", F.col("_found_in"))
+        found = materialize(found.withColumn("_farther", from_farther).drop("_nearer", "_found_in"))
+        share = found.agg(F.avg(F.col("_farther").cast("int"))).collect()[0][0] or 0
+        if share <= tolerance or probes >= len(cells.centres):
+            return found.drop("_farther")
+        probes *= 2
 
 
 def _sample(table: VectorTable, size: int, wanted: int) -> pa.Table:

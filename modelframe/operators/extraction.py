@@ -15,6 +15,7 @@ from modelframe.plans.joins import Lookup
 from modelframe.sources.store import Store
 from modelframe.sources.tables import require_columns
 
+# The default format: an object with an optional e-mail address.
 ADDRESS_FORMAT = ResponseFormat(
     "extraction", {"type": "object", "properties": {"email": {"type": "string"}}}
 )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import ColumnOrName
 from modelframe.functions.text import token_set
-from modelframe.plans.matching import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches, top_matches
+from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
+from modelframe.plans.matching import top_matches
 
 # The most 64-bit words that a task's bitmaps may hold at a time.
 _BITMAP_WORDS = 1 << 20

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from modelframe.functions.vectors import fingerprint
 from modelframe.operators import cells as C
 from modelframe.operators.vector_search import VectorTable, nearest
+from modelframe.plans.blocks import SCOPES
 from modelframe.plans.joins import Lookup
-from modelframe.plans.matching import SCOPES
 from modelframe.plans.ordering import top_per_group
 from modelframe.plans.workspace import materialize
 
@@ -26,7 +26,8 @@ def similarity_join(
 
     A neighbour has rank, distance and the entry's other columns. Both sides are shuffled by
     cell, and neither is broadcast. Equal query vectors are searched once, and of equal entry
-    vectors only the ``count`` lowest keys take part, since no other could rank.
+    vectors only the ``count`` lowest keys take part, since no other could rank. ``recall``
+    is measured on the entries, so it holds for queries that resemble them.
     """
     marked = entries.rows.withColumn("_content", fingerprint(entries.vector))
     contenders = top_per_group(marked, ["_content"], [entries.key], count).drop("_content", "rank")
@@ -39,8 +40,9 @@ def similarity_join(
     distinct = asking.select("_content", F.col(queries.vector).alias("_vector"))
     searched = VectorTable(
         distinct.dropDuplicates(["_content"]), "_content", "_vector", queries.dimension
-    )
-    found = C.search_cells(members, searched, probed, count, many_queries=True)
+    ).sound()
+    routed = searched.with_rows(searched.rows.withColumn(SCOPES, probed))
+    found = C.search_cells(members, routed, count, many_queries=True)
     details = [name for name in found.columns if name not in ("_content", "rank")]
     neighbors = F.sort_array(F.collect_list(F.struct("rank", *details))).alias("neighbors")
     by_content = materialize(found.groupBy("_content").agg(neighbors))
@@ -87,8 +89,8 @@ def recall_by_budget(
         )
 
     trials = reduce(DataFrame.unionByName, map(trials_at, percentages))
-    asked = VectorTable(trials, "trial", queries.vector, queries.dimension)
-    found = C.search_cells(members, asked, F.col(SCOPES), count).select("trial.*", "distance")
+    asked = VectorTable(trials, "trial", queries.vector, queries.dimension).materialized()
+    found = C.search_cells(members, asked, count).select("trial.*", "distance")
     truth = nearest(entries, queries, count).groupBy(queries.key)
     hits = found.join(truth.agg(F.max("distance").alias("reach")), queries.key).where(
         F.col("distance") <= F.col("reach")

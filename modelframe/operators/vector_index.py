@@ -244,8 +244,8 @@ class VectorIndex:
         self, queries: VectorTable, count: int, columns: Sequence[str] = ()
     ) -> DataFrame:
         """Approximate Euclidean search that compares each query with its closest cells only."""
-        probed = C.closest_cells(queries.vector, self.cells(), count)
-        return C.search_cells(self.members().keeping(C.CELL, *columns), queries, probed, count)
+        members = self.members().keeping(C.CELL, *columns)
+        return C.search_widening(members, self.cells(), queries, count)
 
     def _calibrate(self, centres: np.ndarray) -> None:
         cells = C.calibrate(self.members(), centres)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.vectors import is_sound
 from modelframe.models.embedding import Embedder
-from modelframe.plans.matching import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches, top_matches
+from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
+from modelframe.plans.matching import top_matches
 from modelframe.plans.matrices import to_lists, to_matrix
 from modelframe.plans.workspace import materialize
 

@@ -10,13 +10,9 @@ task is cut into a grid of blocks, so a hot scope is spread over many tasks and
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
-from typing import Literal, Protocol
+from typing import Literal
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -24,40 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, BlockMatcher, Scorer
 from modelframe.plans.joins import Lookup
 from modelframe.plans.ordering import top_per_group
 from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import materialize, ship_package
 
-FEATURES = "_features"  # both sides: the array that the scorer compares
-SCOPE = "_scope"  # entries, optional: the part of the table that the entry belongs to
-SCOPES = "_scopes"  # queries, with SCOPE: the distinct parts that the query searches
-WANTED = "_wanted"  # queries: how many matches to return, at least 1
-COST = "_cost"  # result: lower is better
-
 BLOCK_SETTING = "spark.modelframe.blockElements"
 DEFAULT_BLOCK_ELEMENTS = 8 << 20
 
 # What a row weighs besides its features, so that blocks of tiny rows stay bounded too.
 _ROW_ELEMENTS = 200
 
-# Results leave a task in small batches, since one long entry may be the match of every query.
-_OUTPUT_ROWS = 1024
-
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-class Scorer(Protocol):
-    """Compares the features of one block of entries with those of one block of queries."""
-
-    def best(
-        self, entries: np.ndarray, queries: np.ndarray, wanted: np.ndarray
-    ) -> Iterator[Matches]:
-        """Yield (query rows, entry rows, costs) covering each query's ``wanted`` best entries.
-
-        ``entries`` and ``queries`` are row numbers. Of equal costs the earlier entry wins.
-        """
-
 
 def top_matches(
     entries: DataFrame,
@@ -83,7 +57,7 @@ def top_matches(
     schema = T.StructType(fields).add(COST, "double").add("rank", "integer")
     if len(set(schema.names)) < len(schema.names):
         raise ValueError(f"queries and entries need distinct column names: {schema.names}")
-    match = _BlockMatcher(
+    match = BlockMatcher(
         scorer,
         entry_key,
         [field.name for field in entry_fields],
@@ -94,6 +68,7 @@ def top_matches(
     if expect_small == "entries" and fits_broadcast(entries):
         return _beside(queries, entries.toArrow(), match, schema).drop(WANTED)
 
+    queries = materialize(queries.withColumn("_bucket", F.lit(0)))
     few_queries = expect_small == "queries" and not keep_unmatched and fits_broadcast(queries)
     if few_queries:
         asked = queries.toArrow()
@@ -101,7 +76,6 @@ def top_matches(
         found = _beside(entries, asked, lambda small, block: match(block, small), schema)
     else:
         entries = materialize(entries.withColumn("_bucket", F.lit(0)))
-        queries = materialize(queries.withColumn("_bucket", F.lit(0)))
         most_wanted = queries.agg(F.max(WANTED)).collect()[0][0]
         found = _in_blocks(entries, queries, match, schema, query_keys)
     ranked = top_per_group(
@@ -132,7 +106,7 @@ def _beside(large: DataFrame, small: pa.Table, match: Callable, schema: T.Struct
 def _in_blocks(
     entries: DataFrame,
     queries: DataFrame,
-    match: "_BlockMatcher",
+    match: BlockMatcher,
     schema: T.StructType,
     query_keys: Sequence[str],
 ) -> DataFrame:
@@ -191,82 +165,3 @@ def _by_bucket(entries: DataFrame, queries: DataFrame, buckets: int) -> tuple[Da
         entries.withColumn("_bucket", bucket(F.col(SCOPE))),
         queries.withColumn("_bucket", reached).fillna(-1, ["_bucket"]),
     )
-
-
-@dataclass(frozen=True)
-class _BlockMatcher:
-    """What a task does with one block of entries and one block of queries."""
-
-    scorer: Callable[[pa.Array, pa.Array], Scorer]
-    entry_key: str
-    entry_columns: list[str]
-    query_columns: list[str]
-    each_scope: str | None
-    keep_unmatched: bool
-
-    def __call__(self, entries: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        entries, queries = entries.combine_chunks(), queries.combine_chunks()
-        none = np.empty(0, dtype=np.int64)
-        parts = [(none, none, np.empty(0), none), *self._ranked(entries, queries)]
-        query_rows, entry_rows, costs, ranks = map(np.concatenate, zip(*parts, strict=True))
-        unmatched = none
-        if self.keep_unmatched:
-            unmatched = np.flatnonzero(np.bincount(query_rows, minlength=len(queries)) == 0)
-
-        def padded(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-            return pa.concat_arrays([pa.array(values, kind), pa.nulls(len(unmatched), kind)])
-
-        query_rows, entry_rows = np.append(query_rows, unmatched), padded(entry_rows, pa.int64())
-        scores = pa.table({COST: padded(costs, pa.float64()), "rank": padded(ranks, pa.int32())})
-        names = [*self.query_columns, *self.entry_columns, *scores.column_names]
-        for start in range(0, len(scores), _OUTPUT_ROWS):
-            part = slice(start, start + _OUTPUT_ROWS)
-            asked = queries.select(self.query_columns).take(query_rows[part])
-            found = entries.select(self.entry_columns).take(entry_rows[part])
-            columns = [*asked.columns, *found.columns, *scores[part].columns]
-            yield from pa.table(columns, names=names).to_batches()
-
-    def _ranked(self, entries: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        if not len(entries) or not len(queries):
-            return
-        scorer = self.scorer(entries[FEATURES].combine_chunks(), queries[FEATURES].combine_chunks())
-        wanted = queries[WANTED].to_numpy()
-        by_key = pc.sort_indices(entries[self.entry_key]).to_numpy().astype(np.int64)
-        key_order = np.argsort(by_key)
-        per_scope = [
-            list(scorer.best(members, askers, wanted[askers]))
-            for members, askers in self._groups(entries, queries, by_key)
-        ]
-        rankings = per_scope if self.each_scope else [list(chain.from_iterable(per_scope))]
-        for candidates in filter(None, rankings):
-            query_rows, entry_rows, costs = map(np.concatenate, zip(*candidates, strict=True))
-            order = np.lexsort((key_order[entry_rows], costs, query_rows))
-            query_rows = query_rows[order]
-            ranks = np.arange(len(order)) - np.searchsorted(query_rows, query_rows) + 1
-            kept = ranks <= wanted[query_rows]
-            yield query_rows[kept], entry_rows[order[kept]], costs[order[kept]], ranks[kept]
-
-    def _groups(
-        self, entries: pa.Table, queries: pa.Table, by_key: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The entries of each scope in key order, with the queries that search it."""
-        everyone = np.arange(len(queries))
-        scope_column = self.each_scope or SCOPE
-        if scope_column not in entries.column_names:
-            yield by_key, everyone
-            return
-        members = _rows_by_value(entries[scope_column].take(by_key), by_key)
-        if self.each_scope:
-            askers = dict.fromkeys(members, everyone)
-        else:
-            scopes = queries[SCOPES].combine_chunks()
-            askers = _rows_by_value(scopes.flatten(), scopes.value_parent_indices().to_numpy())
-        for scope in members.keys() & askers.keys() - {None}:
-            yield np.asarray(members[scope]), np.asarray(askers[scope])
-
-
-def _rows_by_value(values: pa.Array, rows: np.ndarray) -> dict[object, list[int]]:
-    grouped = defaultdict(list)
-    for value, row in zip(values.to_pylist(), rows.tolist(), strict=True):
-        grouped[value].append(row)
-    return grouped

@@ -35,7 +35,16 @@ def test_a_model_can_be_named_by_import_path(spark, run, tmp_path):
     assert rows(written.agg({"predicted": "mode"})) == [("Music",)]
 
 
-def test_an_unknown_option_is_refused(run, capsys):
+@pytest.mark.parametrize(
+    ("arguments", "hint"),
+    [
+        (["chat_completion_capped", "--set", "cap=2"], "max_tokens"),
+        (["agent_btach_job"], "did you mean agent_batch_job"),
+        (["email_embedding", "--set", "model=@nowhere:MODEL"], "cannot import"),
+        (["eval_set_load", "--output", __file__], "already exists"),
+    ],
+)
+def test_mistakes_are_explained_before_any_work(run, capsys, arguments, hint):
     with pytest.raises(SystemExit):
-        run("chat_completion_capped", "--set", "cap=2")
-    assert "max_tokens" in capsys.readouterr().err
+        run(*arguments)
+    assert hint in capsys.readouterr().err

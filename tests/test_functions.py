@@ -1,4 +1,4 @@
-"""Text, array, vector and score expressions. All odd texts here are made up for the tests."""
+"""Text, array, vector and score expressions. Texts and chat turns are made up for the tests."""
 
 import math
 import random
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelframe.functions import arrays, messages, scores, text, vectors
-from modelframe.models.standins import split_tokens
+from modelframe.models.chunks import split_tokens
 from modelframe.sources.tables import MESSAGES
 from tests.support import evaluate
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from modelframe.jobs.extraction import BILLING_FORMAT, BILLING_TYPES
 from modelframe.models.backend import Backend, PermanentError
-from modelframe.models.chunks import cut_texts, join_chunks
+from modelframe.models.chunks import cut_texts, join_chunks, split_tokens
 from modelframe.models.sql import register_models
-from modelframe.models.standins import EchoModel, PatternExtractor, load_token_counter, split_tokens
+from modelframe.models.standins import EchoModel, PatternExtractor, load_token_counter
 from modelframe.operators.extraction import ADDRESS_FORMAT, extract, extract_resumably, typed_fields
 from modelframe.operators.inference import ask, complete_chats
 from modelframe.operators.raw_requests import parse_requests

@@ -1,10 +1,12 @@
-"""The self-contained examples in the README really run."""
+"""The README lists every job, and its self-contained examples really run."""
 
 import re
 from pathlib import Path
 
 import pytest
 
+from modelframe.jobs.listing import all_jobs
+
 README = (Path(__file__).parents[1] / "README.md").read_text()
 EXAMPLES = [code for code in re.findall(r"```python\n(.*?)```", README, re.S) if "result =" in code]
 
@@ -18,3 +20,7 @@ def test_example(spark, tmp_path, code, expected):
     names = {"spark": spark, "folder": str(tmp_path)}
     exec(code, names)
     assert expected in str(names["result"].collect())
+
+
+def test_every_job_is_listed():
+    assert re.findall(r"^- `(\w+)`: ", README, re.M) == list(all_jobs())

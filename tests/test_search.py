@@ -12,6 +12,7 @@ from modelframe.jobs import indexing, search
 from modelframe.jobs.shared_sql import INDEX_ENTRIES, is_sound
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.operators.neighbors import neighbor_graph
+from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import METRICS, VectorTable, nearest, nearest_to
 from tests.support import assert_same_rows, rows, run_sql
 
@@ -162,6 +163,21 @@ def test_search_through_cells_finds_the_true_neighbors(spark, data_dir, entries,
     assert_near_enough(found, searches, entries, 10)
 
 
+def test_near_copies_in_the_index_do_not_fool_approximate_search(spark, tmp_path):
+    draw = np.random.default_rng(13)
+    points = draw.standard_normal((150, 16)).repeat(12, axis=0) + draw.normal(0, 1e-3, (1800, 16))
+    points, asked = points.astype(np.float32), draw.standard_normal((60, 16), dtype=np.float32)
+    spec = IndexSpec("id long, vector array<float>", "id", "vector", 16)
+    index = Indexes(spark, tmp_path).create("copies", spec)
+    index.upsert(vector_table(spark, "id", points.tolist()).rows)
+    index.build_cells()
+    assert index.cells().probes == 1
+
+    found = index.search_cells(vector_table(spark, "query", asked.tolist()), 10)
+    queries, entries = (dict(enumerate(side.astype(float))) for side in (asked, points))
+    assert_near_enough(rows(found, "query", "rank", "id", "distance"), queries, entries, 10)
+
+
 def test_similar_emails_are_the_true_neighbors(spark, data_dir, entries):
     graph = rows(search.similar_email_graph(spark, data_dir))
     assert_near_enough(graph, entries, entries, 2, without_self=True)

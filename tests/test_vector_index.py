@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelframe.models.standins import hashing_embedder
+from modelframe.operators.cells import search_cells
 from modelframe.operators.index_sync import sync_changes, sync_new_arrivals
 from modelframe.operators.standing_searches import refresh_results
 from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import VectorTable, nearest, nearest_to
+from modelframe.plans.blocks import SCOPES
 from modelframe.sources import store
 from tests.fakes import length_embedder
 from tests.support import plan_of, rows, settings
@@ -157,12 +159,15 @@ def test_cells_follow_upserts_and_deletions_without_a_rebuild(spark, index, reco
     index.upsert(records(*grid, (0, 2, None, [19.0, 19.5])))
     index.delete(records((1, 2, None, None)).select("id", "seq"))
 
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        found = index.reopened().search_cells(queries_at(spark, [0.1, 0.0], [19.0, 20.0]), 1)
-        assert "In(cell" in plan_of(found) or "EqualTo(cell" in plan_of(found)
+    found = index.reopened().search_cells(queries_at(spark, [0.1, 0.0], [19.0, 20.0]), 1)
     assert rows(found, "query", "id") == [(0, 20), (1, 0)]
     assert index.cells().sizes.sum() == 399 and index.cells().probes <= 6
 
+    queries = queries_at(spark, [0.0, 0.0])
+    routed = queries.with_rows(queries.rows.withColumn(SCOPES, F.lit([0, 3])))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "In(cell, [0,3])" in plan_of(search_cells(index.members(), routed, 1))
+
 
 def test_standing_results_stay_exact_as_entries_and_queries_change(spark, index, records, tmp_path):
     def check(*points):
