@@ -53,8 +53,9 @@ def pretrained_semantic_search(
 ) -> DataFrame:
     """Find the e-mails closest in meaning to each search text, with a registered embedding model.
 
-    The first run registers ``model``, or else one learnt from the e-mails. Later runs reload
-    it. Each version of the model has an index of its own, since vectors of two do not compare.
+    Pass the pretrained model as an ``Embedder``; without one, a small model is learnt from the
+    e-mails. Later runs reload what was registered. Each version of the model has an index of
+    its own, since the vectors of two models do not compare.
     """
     work = work_folder(spark, work_dir)
     registry = Registry(spark, f"{work}/models")

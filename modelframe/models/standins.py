@@ -50,7 +50,7 @@ class PatternExtractor(ExpressionChatModel):
     patterns: Mapping[str, str] = field(default_factory=FIELD_PATTERNS.copy)
 
     def reply(self, question: Column, options: ChatOptions) -> Column:
-        properties = options.response_format.schema.get("properties", {})
+        properties = _schema(options).get("properties", {})
         found = [
             self._find(question, name, schema).alias(name)
             for name, schema in properties.items()
@@ -84,7 +84,7 @@ class KeywordClassifier(ExpressionChatModel):
     default: str = "News"
 
     def reply(self, question: Column, options: ChatOptions) -> Column:
-        classes = options.response_format.schema["enum"]
+        classes = _schema(options)["enum"]
         replies = {name.lower(): json.dumps(name) for name in classes}
         keywords = F.lit(list(replies))
         first_named = F.get(F.array_intersect(tokens(question), keywords), 0)
@@ -232,3 +232,9 @@ def load_citing_agent() -> Callable:
         return {"choices": [{"message": said, "finish_reason": "tool_calls"}]}
 
     return respond
+
+
+def _schema(options: ChatOptions) -> Mapping:
+    if options.response_format is None:
+        raise ValueError("this stand-in can only answer under a response format")
+    return options.response_format.schema

@@ -158,7 +158,10 @@ def weekly_users(requests: DataFrame) -> DataFrame:
 
 
 def _opening_state(requests: DataFrame, key: str) -> DataFrame:
-    """Requests as the model first sees them. A refused one has no messages and makes no call."""
+    """Requests as the model first sees them. A refused one has no messages and makes no call.
+
+    The signature's default address is filled in first, so every request gets a system message.
+    """
     refusal = F.when(F.isnull("endpoint"), "unknown_agent").when(
         F.isnull(last_text("messages")), "no_question"
     )
@@ -173,6 +176,7 @@ def _opening_state(requests: DataFrame, key: str) -> DataFrame:
         "tools",
         "tool_names",
         "user_email",
+        *({"other_values"} & set(requests.columns)),
         F.when(F.isnull("refusal"), turns).alias("messages"),
         F.lit(None).cast(_SOURCE).alias("source"),
         F.array().cast(_TRACE).alias("trace"),

@@ -67,8 +67,9 @@ def prepare_chats(chats: DataFrame, answers: Sequence[str] | None = None) -> Dat
 def export_chats(prepared: DataFrame, key: str, path: str) -> DataFrame:
     """Export the output of ``prepare_chats`` as JSON Lines, one folder per split, and read it back.
 
-    The export replaces an earlier one at ``path`` in one step. Unusable conversations go to
-    the table ``set_aside`` with their verdict.
+    The export replaces an earlier one in the store at ``path`` in one step; the store's
+    ``locations("export")`` tells a trainer where it lies. Unusable conversations go to the
+    table ``set_aside`` with their verdict.
     """
     store, usable = Store(prepared.sparkSession, path), F.col("verdict") == "valid"
     store.replace("set_aside", prepared.where(~usable).select(key, "messages", "verdict"))

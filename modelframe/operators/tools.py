@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import strict_json
-from modelframe.functions.text import ascii_lower
+from modelframe.functions.text import ascii_lower, digest
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.plans.joins import Lookup, salted_join
+from modelframe.plans.ordering import top_per_group
 from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import materialize
 
@@ -89,6 +90,9 @@ class MailboxSearch:
         # For a modest number of callers, all other mail is set aside before it is tokenized.
         if fits_broadcast(mailboxes := asking.select("mailbox").distinct()):
             mail = mail.join(F.broadcast(mailboxes), "mailbox", "left_semi")
+        # Of a form letter's copies in one mailbox, only the lowest ids can ever be returned.
+        letters = mail.withColumn("letter", digest("mailbox", "content"))
+        mail = top_per_group(letters, ["letter"], ["id"], count)
         queries = asking.select(*keys, *searching(query, F.col("mailbox")))
         corpus = mail.select("id", *searchable("content", F.col("mailbox")))
         found = keyword_search(corpus, "id", queries, keys, count, large_corpus=True)

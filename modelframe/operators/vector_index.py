@@ -66,6 +66,7 @@ class IndexSpec:
         return records.select(*types, F.coalesce(refusal, fault, F.lit("valid")).alias("verdict"))
 
     def accepted(self, screened: DataFrame) -> DataFrame:
+        """The valid records of ``screen``, with the key in the index's own type."""
         key = F.col(self.primary_key).try_cast(self.column_types()[self.primary_key])
         valid = screened.where(F.col("verdict") == "valid")
         return valid.drop("verdict").withColumn(self.primary_key, key)
@@ -90,6 +91,7 @@ class Indexes:
         return "spec" in self._store(name).properties
 
     def create(self, name: str, spec: IndexSpec) -> "VectorIndex":
+        """Store an empty index with its spec. A name that is taken is refused."""
         store = self._store(name)
         if "spec" in store.properties:
             raise FileExistsError(f"an index named {name!r} already exists in {self.root}")
@@ -102,6 +104,7 @@ class Indexes:
         return index
 
     def open(self, name: str, version: int | None = None) -> "VectorIndex":
+        """The index as it is now, or as it was at an earlier ``version``."""
         store = self._store(name, version)
         if "spec" not in store.properties:
             raise LookupError(f"no index named {name!r} in {self.root}")

@@ -52,6 +52,7 @@ class Store:
         return [self.folder.locate(part["folder"]) for part in self._tables[table]["segments"]]
 
     def read(self, table: str, first_segment: int = 0) -> DataFrame:
+        """The table's rows under its stored schema, optionally without the oldest segments."""
         schema, locations = self.schema(table), self.locations(table)[first_segment:]
         if not locations:
             return empty_table(self.spark, schema)
@@ -69,6 +70,7 @@ class Store:
         return self.read(table, -1)
 
     def undo_append(self, table: str) -> None:
+        """Leave the segment just appended out of the table, for instance because it is empty."""
         self._tables[table]["segments"].pop()
 
     def replace(

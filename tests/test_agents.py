@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelframe.jobs import agents as jobs
 from modelframe.jobs.shared_sql import AGENT_REQUESTS, CALLS
@@ -88,7 +89,8 @@ def test_a_client_steers_its_own_turns_and_each_is_called_once(spark, passages,
     inputs = {"user_email": "a@b", "token": "private"}
     questions = [(text, inputs, None) for text in ("easy", "broken", "hard", "stubborn", [])]
     model = scripted_chat(log, script, "Found it.", share_replies=False)
-    requests = configured(spark, ["c.s.salt"], *questions)
+    others = F.create_map(F.lit("seed"), F.lit("7"))
+    requests = configured(spark, ["c.s.salt"], *questions).withColumn("other_values", others)
     answered = run_agents(requests, model, PassageSearch(passages), max_turns=3)
 
     assert rows(answered.drop("source_tool", "trace")) == [
@@ -101,7 +103,7 @@ def test_a_client_steers_its_own_turns_and_each_is_called_once(spark, passages,
     steps = rows(trace_table(answered).where("request_id = 2"), "step", "kind")
     assert [kind for _, kind in steps] == ["llm", "tool", "llm", "tool", "llm"]
     assert len(log.entries()) == 1 + 3 + 3 + 3 and "private" not in json.dumps(log.entries())
-    assert {call["endpoint"] for call in log.entries()} == {"small"}
+    assert {(c["endpoint"], c["other_values"]["seed"]) for c in log.entries()} == {("small", 7)}
 
 
 def test_the_mailbox_tool_sees_only_the_callers_mail(spark, passages):
@@ -118,6 +120,15 @@ def test_the_mailbox_tool_sees_only_the_callers_mail(spark, passages):
     ]
 
 
+def test_a_mailbox_full_of_copies_still_gives_the_lowest_ids(spark, either_plan):
+    emails = spark.range(3000).selectExpr(
+        "id", "if(id < 5, 'eve@x', 'kim@x') AS to_email", "if(id = 2999, 'salt due', 'due') content"
+    )
+    asking = spark.createDataFrame([(1, "kim@x")], "request_id int, user_email string")
+    found = MailboxSearch(emails).search(asking, ["request_id"], F.lit("salt due"), 3)
+    assert rows(found, "rank", "id", "shared") == [(1, 2999, 2), (2, 5, 1), (3, 6, 1)]
+
+
 def test_only_sound_and_changed_agents_get_a_new_version(spark, passages, tmp_path):
     def register(prompt, catalog):
         agents = [(1, "a", prompt, None), (2, "a", "", ["c.s.*"]), (3, "a", "", ["c.*", "c.s.x"])]
