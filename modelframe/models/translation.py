@@ -150,7 +150,9 @@ class LexiconTranslator:
         if not fits_broadcast(self.lexicon):
             return None
         dictionaries = defaultdict(dict)
-        columns = self._best_entries.toArrow().to_pydict().values()
+        best_last = [("weight", "ascending"), ("tgt_token", "descending")]
+        entries = self.lexicon.toArrow().sort_by(best_last)
+        columns = entries.select([*PAIR, "src_token", "tgt_token"]).to_pydict().values()
         for source, target, word, translation in zip(*columns, strict=True):
             dictionaries[source, target][word] = translation
         return self.lexicon.sparkSession.sparkContext.broadcast(dict(dictionaries))
