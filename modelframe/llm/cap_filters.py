@@ -33,7 +33,7 @@ class ProductCode:
         self.level = cap_level(_FILTERS_PER_CODE / words**_BLOCKS)
 
     def block_scores(self, vectors: np.ndarray) -> np.ndarray:
-        """By block, vector and word, what the word adds to the cosine of a direction that has it."""
+        """By block, vector and word, what the word adds to a direction's cosine."""
         turned = unit(vectors @ self._turn).reshape(len(vectors), _BLOCKS, _BLOCK_WIDTH)
         return turned.transpose(1, 0, 2) @ self._books
 

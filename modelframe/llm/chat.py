@@ -18,7 +18,7 @@ _HALVES = ("high", "low")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is written as ``start``, its role, a line break, its text, ``end`` and a line break."""
+    """A turn becomes ``start``, its role, a line break, its text, ``end`` and a line break."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"

@@ -46,7 +46,9 @@ class Overlap:
         if not max(map(len, self.masks)) <= self.words <= 31:
             raise ValueError("words must lie between the length of the longest mask and 31")
         for size, changed in ((self.words, self.substitutions), (self.min_words, 0)):
-            placed = [int(mask, 2) << at for mask in self.masks for at in range(size - len(mask) + 1)]
+            placed = [
+                int(mask, 2) << at for mask in self.masks for at in range(size - len(mask) + 1)
+            ]
             for places in combinations(range(size), changed):
                 if all(mask & sum(1 << place for place in places) for mask in placed):
                     raise ValueError(f"the masks miss {size} words with {changed} substitutions")

@@ -74,7 +74,9 @@ def group_near_vectors(
     )
     distinct = materialize(
         usable.groupBy("high", "low", "scope").agg(
-            F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+            F.min("key").alias("key"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
         )
     )
     links = _links(distinct, threshold, recall, block_rows, seed)
@@ -126,7 +128,8 @@ def _decode(batches: Iterator[pa.RecordBatch], settings: tuple) -> Iterator[pa.R
     for batch in batches:
         dimensions = pc.list_value_length(batch["vector"]).to_numpy()
         for dimension in np.unique(dimensions).tolist():
-            alike, filters = batch.filter(dimensions == dimension), cap_filters(dimension, *settings)
+            alike = batch.filter(dimensions == dimension)
+            filters = cap_filters(dimension, *settings)
             for start in range(0, len(alike), _DECODED_AT_ONCE):
                 part = alike[start : start + _DECODED_AT_ONCE]
                 row, name = filters.passed(unit(to_matrix(part["vector"]).astype(np.float64)))

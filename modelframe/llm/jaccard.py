@@ -69,7 +69,8 @@ class JaccardJoin:
         self._threshold = Fraction(round(threshold * 10**6), 10**6)
         texts = spread(docs).select(self._key.alias("key"), utf8(text).alias("text"))
         self._sets = self._profile(texts)
-        postings = self._sets.where("key = original").select("key", F.explode("prefix").alias("cell"))
+        originals = self._sets.where("key = original")
+        postings = originals.select("key", F.explode("prefix").alias("cell"))
         self._members = materialize(shared_cells(postings).select("cell", "key").distinct())
         involved = Lookup(materialize(self._members.select("key").distinct()), "key")
         self._texts = materialize(involved.attach(texts, "left_semi").dropDuplicates(["key"]))
@@ -136,8 +137,10 @@ class JaccardJoin:
         return originals.attach(sets).withColumn("original", F.coalesce("original", "key"))
 
     def _roots(self) -> DataFrame:
-        """Per key: ``n_shingles``, ``original``, its group's ``root``, and its row's ``repeats``."""
-        rows = self._sets.groupBy("key", "n_shingles", "original").agg(F.count("*").alias("repeats"))
+        """Per key: ``n_shingles``, ``original``, its group's ``root`` and its ``repeats``."""
+        rows = self._sets.groupBy("key", "n_shingles", "original").agg(
+            F.count("*").alias("repeats")
+        )
         rooted = Lookup(self._components().toDF("original", "root"), "original").attach(rows)
         return materialize(rooted.withColumn("root", F.coalesce("root", "original")))
 
@@ -225,7 +228,9 @@ class JaccardJoin:
         for end in ("right", "left"):
             pairs = Lookup(texts.toDF(end, f"{end}_text"), end).attach(pairs, "inner")
         measure = partial(_measure, shingle=self._shingle, threshold=self._threshold)
-        return materialize(pairs.mapInArrow(measure, "left binary, right binary, similarity double"))
+        return materialize(
+            pairs.mapInArrow(measure, "left binary, right binary, similarity double")
+        )
 
 
 def _search_tiles(
@@ -238,13 +243,17 @@ def _search_tiles(
     """
     tile, side, keys = batch["tile"].to_numpy(), batch["side"].to_numpy(), batch["key"]
     starts_tree = changes(tile, side)
-    forest = CountForest(read_points(batch["point"]), np.cumsum(starts_tree) - 1, ranks(batch["root"]))
+    forest = CountForest(
+        read_points(batch["point"]), np.cumsum(starts_tree) - 1, ranks(batch["root"])
+    )
     alone = np.flatnonzero(side[starts_tree] == ONLY)
     second = np.flatnonzero(~changes(tile[starts_tree]))
     survivors = forest.join(np.append(alone, second - 1), np.append(alone, second), threshold)
 
     def rows(own: np.ndarray, partner: np.ndarray, doubt: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"key": keys.take(own), "partner": keys.take(partner), "doubt": doubt})
+        return pa.record_batch(
+            {"key": keys.take(own), "partner": keys.take(partner), "doubt": doubt}
+        )
 
     if not scouting:
         yield from (rows(left, right, 1 - bound) for left, right, bound in survivors)

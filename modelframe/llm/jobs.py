@@ -79,7 +79,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.98) -> DataFrame:
+def near_duplicate_vectors(
+    spark: SparkSession, data_dir: str, threshold: float = 0.98
+) -> DataFrame:
     """Group the nearly equal embeddings of each label, and keep the first of each group."""
     vectors = read_table(spark, data_dir, "embeddings")
     grouped = group_near_vectors(vectors, threshold, within="label")

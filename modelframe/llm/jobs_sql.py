@@ -38,7 +38,8 @@ maximal AS (
 SELECT conv_id, greatest(turn, 0) // 1024 AS part, count(*) AS n_turns, n_copies,
     string_agg(
         '<|im_start|>' || replace(replace(role || chr(10) || text,
-            '<|im_start|>', '< |im_start|>'), '<|im_end|>', '< |im_end|>') || '<|im_end|>' || chr(10),
+            '<|im_start|>', '< |im_start|>'), '<|im_end|>', '< |im_end|>')
+            || '<|im_end|>' || chr(10),
         '' ORDER BY turn NULLS FIRST, role, text) AS text
 FROM turns JOIN maximal USING (conv_id) GROUP BY ALL
 """

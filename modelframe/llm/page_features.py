@@ -43,15 +43,17 @@ class Nodes:
         self.leaf_offsets = offsets_of(leaf_counts)
         self.parent = _flat(page.parents for page in pages) + self.roots[self.page]
         depth = _flat(page.depths for page in pages)
-        self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
+        by_depth = np.argsort(depth, kind="stable")
+        self.levels = np.split(by_depth, np.cumsum(np.bincount(depth)))[1:-1]
         self.leaves = _flat((leaf[0] for leaf in page.leaves) for page in pages)
         self.leaves += np.repeat(self.roots, leaf_counts)
         self.texts = [text.strip() for page in pages for _, _, text in page.leaves]
         self.chars = self.on_leaves(list(map(len, self.texts)))
         self.link_chars = self.on_leaves(_flat(page.link_chars for page in pages))
         marks = [_markup(*node) for page in pages for node in zip(page.tags, page.names)]
-        self.tag, self.kind, self.name, *flags = np.array(marks, np.int64).T
-        self.furniture, self.named_content, self.article, self.title, self.prose = np.array(flags, bool)
+        labels, flags = np.split(np.array(marks, np.int64).T, [3])
+        self.tag, self.kind, self.name = labels
+        self.furniture, self.named_content, self.article, self.title, self.prose = flags > 0
 
     def on_leaves(self, values: Sequence[int]) -> np.ndarray:
         spread = np.zeros(len(self.parent), np.int64)
@@ -83,12 +85,16 @@ class Nodes:
         holds_title = self.below(self.title) > 0
         in_furniture = self.above(self.furniture & ~holds_title) > 0
         words = self.below(own_words * ~in_furniture)
-        share = np.digitize(words / np.maximum(words[self.roots][self.page], 1), [0.01, 0.2, 0.5, 0.9])
+        share = np.digitize(
+            words / np.maximum(words[self.roots][self.page], 1), [0.01, 0.2, 0.5, 0.9]
+        )
         body = self._body(own_words * ~in_furniture, holds_title)
         to_body, to_article = self._relation(body), self._relation(self.article & ~in_furniture)
         to_named = self._relation(self.named_content & ~in_furniture)
         side = np.arange(len(body)) > np.flatnonzero(body)[self.page]
-        sentence = self.below(self.on_leaves([text.endswith(_SENTENCE_ENDS) for text in self.texts]))
+        sentence = self.below(
+            self.on_leaves([text.endswith(_SENTENCE_ENDS) for text in self.texts])
+        )
         element = np.where(is_leaf, self.tag[self.parent] + 1, self.tag)
         columns = [
             (is_leaf,),
@@ -127,7 +133,7 @@ class Nodes:
         return body
 
     def _relation(self, marked: np.ndarray) -> np.ndarray:
-        """Whether each node is marked, in or around a marked one, beside one, or on a page without."""
+        """Whether each node is marked; in, around or beside such a node; or none of these."""
         around = self.below(marked) > 0
         cases = [marked, self.above(marked) > 0, around, around[self.roots][self.page]]
         return np.select(cases, range(4), 4)

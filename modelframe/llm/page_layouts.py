@@ -30,7 +30,9 @@ class _Writer:
         self._main_text = []
 
     def page(self) -> tuple[str, str]:
-        middle = self._article() + self._some(0.4, "social", "advert", "sidebar", "comments", "form")
+        middle = self._article() + self._some(
+            0.4, "social", "advert", "sidebar", "comments", "form"
+        )
         middle = self._some(0.25, "menu", "advert", "notice") + middle
         if self._chance(0.5):
             middle = self._content_box(middle, "main")
@@ -61,7 +63,9 @@ class _Writer:
     def _paragraph(self) -> str:
         html = self._main(self._prose())
         if self._chance(0.3):
-            inline = self._pick('<a href="#">{}</a>', '<a class="{1}">{0}</a>', '<i id="{1}">{0}</i>')
+            inline = self._pick(
+                '<a href="#">{}</a>', '<a class="{1}">{0}</a>', '<i id="{1}">{0}</i>'
+            )
             html += f" {inline.format(self._main(self._words(1, 6)), self._word())} "
             html += self._main(self._prose())
         return html
@@ -112,13 +116,17 @@ class _Writer:
             case "header":
                 inner = self._pick(link, f"<h1>{link}</h1>", text) + self._some(0.5, "menu", "form")
             case "sidebar":
-                inner = heading + self._pick(self._links(9), f"<p>{self._prose()}</p>{self._links(6)}")
+                inner = heading + self._pick(
+                    self._links(9), f"<p>{self._prose()}</p>{self._links(6)}"
+                )
             case "form":
                 inner = self._pick("", text) + f"<label>{self._word()}</label><input>{button}"
             case "comments":
                 inner = heading + "".join(self._comment() for _ in range(self._pick(1, 2, 3, 6)))
             case _:
-                inner = text + self._pick("", "", link, button if kind == "notice" else self._links(2))
+                inner = text + self._pick(
+                    "", "", link, button if kind == "notice" else self._links(2)
+                )
         tag = _ELEMENT_FOR.get(kind) if self._semantic or kind == "form" else None
         is_named = self._chance(0.4) if tag else self._named or self._semantic and self._chance(0.7)
         name = self._pick(*FURNITURE_NAMES[kind].split()) if is_named else self._any_name()

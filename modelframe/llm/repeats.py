@@ -43,7 +43,9 @@ _MAX_SAMPLE_BYTES = 12 << 20
 _MAX_RANGES = 4096
 
 # A row holds either a packed run, or a span (start << 32 | end) that its sender could settle.
-_SENT = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "key": pa.binary(), "span": pa.int64()})
+_SENT = pa.schema(
+    {"bucket": pa.int64(), "run": pa.binary(), "key": pa.binary(), "span": pa.int64()}
+)
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -132,7 +134,8 @@ def _repeated_spans(
         return to_lists(merged, np.searchsorted(row, np.arange(len(spans) + 1)))
 
     sent = texts.mapInArrow(
-        lambda batches: _send(batches, layout.value), "bucket long, run binary, key binary, span long"
+        lambda batches: _send(batches, layout.value),
+        "bucket long, run binary, key binary, span long",
     )
     spans = (
         sent.repartition(max(layout.value.buckets // 2, task_count(docs.sparkSession)), "bucket")
@@ -234,7 +237,8 @@ def _receive(received: pa.Table, window: int) -> pa.Table:
     # Two suffixes share the least of what the neighbours between them share.
     common = np.minimum.reduceat(common[: places[-1] + 1], np.append(0, places[:-1] + 1))
     entries, context_ends = entries[order[places]], context_ends[order[places]]
-    backwards = np.frombuffer(b"".join([bytes(window), *(run.contexts for run in runs)]), "u1")[::-1]
+    joined = b"".join([bytes(window), *(run.contexts for run in runs)])
+    backwards = np.frombuffer(joined, np.uint8)[::-1]
     starts = len(backwards) - window - context_ends
     contexts = padded_rows(backwards, starts, entries["context"], window)
     nearest, farthest = _repeated_windows(common, contexts, entries["context"], window)
@@ -294,7 +298,8 @@ def _widened(data: Column, span: Column) -> Column:
     def continuations(at: Column, step: int) -> Column:
         count = F.lit(3)
         for steps in (2, 1, 0):
-            inner = F.substring(data, at + 1 + steps * step, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            byte = F.substring(data, at + 1 + steps * step, 1)
+            inner = byte.between(F.lit(b"\x80"), F.lit(b"\xbf"))
             count = F.when(inner, count).otherwise(steps)
         return count.cast("long")
 

@@ -43,7 +43,9 @@ class TreeModel(NamedTuple):
 
         def gradients(step: int) -> list[np.ndarray]:
             found = model.gradients(*batches[step % len(batches)])
-            return [gradient + decay * weight for gradient, weight in zip(found, model, strict=True)]
+            return [
+                gradient + decay * weight for gradient, weight in zip(found, model, strict=True)
+            ]
 
         minimize(model, gradients, steps, rate=0.1)
         return model

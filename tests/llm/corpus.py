@@ -14,7 +14,9 @@ SYLLABLES = {
 def prose(seed, words: int, lang: str = "aa") -> str:
     """Invented words; different seeds give texts that have next to nothing in common."""
     draw = random.Random(f"{seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 5))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 5))) for _ in range(words)
+    )
 
 
 def edited(text: str, places, replacement: str = "changed") -> str:

@@ -29,10 +29,14 @@ def test_edited_quotes_match_brute_force(spark, either_plan):
     for number in range(300):
         words = draw.choice(items).split()[draw.randint(0, 1) :][:16]
         quote = edited(" ".join(words), draw.sample(range(len(words)), draw.randint(0, 3)))
-        texts.append(f"{prose(number, draw.randint(0, 9))} {quote} {prose(-number, draw.randint(0, 9))}")
+        texts.append(
+            f"{prose(number, draw.randint(0, 9))} {quote} {prose(-number, draw.randint(0, 9))}"
+        )
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     flagged = flag_contaminated(texts_table(spark, texts), benchmark)
-    expected = [[number for number, item in enumerate(items) if leaks(text, item)] for text in texts]
+    expected = [
+        [number for number, item in enumerate(items) if leaks(text, item)] for text in texts
+    ]
     assert 60 < sum(map(bool, expected)) < 240
     assert rows(flagged, "doc_id", "contaminated", "item_ids") == [
         (number, bool(found), found) for number, found in enumerate(expected)

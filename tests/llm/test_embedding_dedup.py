@@ -40,9 +40,8 @@ def test_links_and_groups_match_brute_force(spark, block_rows):
     vectors = (centres + draw.normal(size=(300, 64)) * draw.uniform(0, 0.03, (300, 1))).astype("f4")
     vectors[250:], labels = vectors[:50], draw.integers(2, size=300)
     table = list(zip(range(300), vectors.tolist(), labels.tolist(), strict=True))
-    grouped = group_near_vectors(
-        spark.createDataFrame(table, VECTORS), within="label", recall=1 - 1e-9, block_rows=block_rows
-    )
+    table = spark.createDataFrame(table, VECTORS)
+    grouped = group_near_vectors(table, within="label", recall=1 - 1e-9, block_rows=block_rows)
     exact = unit(vectors.astype(np.float64))
     linked = (exact @ exact.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(300, dtype=bool)
     component = component_ids(range(300), np.argwhere(linked).tolist())
@@ -55,7 +54,10 @@ def test_links_and_groups_match_brute_force(spark, block_rows):
 def test_unusable_vectors_and_labels_link_with_nothing(spark, nothing_fits):
     good = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0] * 3, [1.0, None, 3.0], [float("nan"), 1.0], [float("inf"), 1.0]]
-    alone = [(vector, 1) for vector in unusable * 2] + [(good, None)] * 2 + [(good, 2), (good + [0.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [(good, None)] * 2 + [
+        (good, 2),
+        (good + [0.0], 1),
+    ]
     table = [(10 + number, *row) for number, row in enumerate(alone)]
     table += [(1, good, 1), (1, good, 1), (None, good, 1), (2, [2e30, 4e30, 6.1e30], 1)]
     vectors = with_clashing_columns(spark.createDataFrame(table, VECTORS))

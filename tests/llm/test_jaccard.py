@@ -21,14 +21,28 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 
 def brute_force(texts: list, width: int, threshold: str) -> list[tuple]:
-    sets = [(number, found) for number, text in enumerate(texts) if (found := shingles(text, width))]
+    sets = [
+        (number, found) for number, text in enumerate(texts) if (found := shingles(text, width))
+    ]
     pairs = [(a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2)]
     return [(a, b, float(share)) for a, b, share in pairs if share >= Fraction(threshold)]
 
 
 def families() -> list[str]:
     """Chains and crowds of near copies around the threshold, and texts of a few words."""
-    draw, texts = random.Random(0), [None, "", " \t", "a", "A", "a b", "b a", "a\nB c", "a b c", "É", "é"]
+    draw, texts = random.Random(0), [
+        None,
+        "",
+        " \t",
+        "a",
+        "A",
+        "a b",
+        "b a",
+        "a\nB c",
+        "a b c",
+        "É",
+        "é",
+    ]
     for family in range(6):
         members = [prose(family, draw.choice([30, 80, 300]))]
         for _ in range(draw.choice([3, 40])):
@@ -47,7 +61,8 @@ def test_links_and_groups_match_brute_force(spark, width, threshold, block_rows)
     original = [sets.index(found) if found else number for number, found in enumerate(sets)]
     component = component_ids(range(len(texts)), [link[:2] for link in links])
     assert rows(join.groups(), "doc_id", "n_shingles", "original_id", "component_id") == [
-        (number, len(found), original[number], component[number]) for number, found in enumerate(sets)
+        (number, len(found), original[number], component[number])
+        for number, found in enumerate(sets)
     ]
     different = [link for link in links if all(original[end] == end for end in link[:2])]
     assert len(different) > 20
@@ -96,8 +111,12 @@ def test_the_tree_yields_exactly_the_pairs_that_the_bound_allows():
     draw = np.random.default_rng(0)
     points = draw.poisson(draw.uniform(0.5, 6, (300, 1)), (300, 8)).astype(np.uint8) + 1
     tree, labels = np.sort(draw.integers(3, size=300)), draw.integers(40, size=300)
-    found = CountForest(points, tree, labels).join(np.array([0, 1]), np.array([0, 2]), Fraction(2, 3))
-    pairs = [tuple(sorted(pair)) for left, right, _ in found for pair in zip(left, right, strict=True)]
+    found = CountForest(points, tree, labels).join(
+        np.array([0, 1]), np.array([0, 2]), Fraction(2, 3)
+    )
+    pairs = [
+        tuple(sorted(pair)) for left, right, _ in found for pair in zip(left, right, strict=True)
+    ]
     expected = [
         (a, b)
         for a, b in combinations(range(300), 2)

@@ -50,7 +50,9 @@ def test_every_byte_is_labelled_from_both_sides_and_padding_changes_nothing():
 def test_unseen_texts_get_their_language_and_the_whole_text_decides(spark, model):
     texts = [prose("new", 12, lang) for lang in SYLLABLES]
     texts.append(f"{prose('start', 4000, 'aa')} {prose('end', 30_000, 'bb')}")
-    found = rows(identify_language(texts_table(spark, texts), model), "doc_id", "lang_pred", "score")
+    found = rows(
+        identify_language(texts_table(spark, texts), model), "doc_id", "lang_pred", "score"
+    )
     assert model.languages == tuple(SYLLABLES)
     assert [lang for _, lang, _ in found] == [*SYLLABLES, "bb"]
     assert all(0.7 < score <= 1 for _, _, score in found) and found[3][2] < 0.95

@@ -19,18 +19,22 @@ from tests.support import rows
 # All pages in this module are made up for the tests.
 FIRST, SECOND, COMMENT = (prose(seed, 40) + "." for seed in range(3))
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
-STORY = f"<h1>The title</h1><p>{FIRST}</p><h2>More</h2><ul><li>One</li><li>Two</li></ul><p>{SECOND}</p>"
+SECTION = "<h2>More</h2><ul><li>One</li><li>Two</li></ul>"
+STORY = f"<h1>The title</h1><p>{FIRST}</p>{SECTION}<p>{SECOND}</p>"
 STORY_TEXT = f"The title {FIRST} More One Two {SECOND}"
 LAYOUTS = [
-    f"<header><b>Site</b><nav>{MENU}</nav></header><main><article>{STORY}</article>"
-    f'<section id="comments"><article><p>{COMMENT}</p></article></section></main>'
-    f"<aside><p>{COMMENT}</p></aside><footer>All rights reserved.</footer>",
-    f'<body class="has-sidebar"><div id="cookie-bar">We use cookies. <button>OK</button></div>'
-    f'<div class="top-menu">{MENU}</div><div class="postBody">{STORY}<div class="ad">Buy it now.</div>'
-    f'</div><div class="comment-list">{f"<p>{COMMENT}</p>" * 5}</div>',
+    f"""<header><b>Site</b><nav>{MENU}</nav></header><main><article>{STORY}</article>
+        <section id="comments"><article><p>{COMMENT}</p></article></section></main>
+        <aside><p>{COMMENT}</p></aside><footer>All rights reserved.</footer>""",
+    f"""<body class="has-sidebar"><div id="cookie-bar">We use cookies. <button>OK</button></div>
+        <div class="top-menu">{MENU}</div>
+        <div class="postBody">{STORY}<div class="ad">Buy it now.</div></div>
+        <div class="comment-list">{f"<p>{COMMENT}</p>" * 5}</div>""",
     f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div class="x3">Imprint 2024</div>',
-    f"<table><tr><td>{MENU}<td>{STORY}</table><form><label>Mail</label><input>Sign up today.</form>",
-    f"<article>{STORY}<p hidden>{COMMENT}</p><aside>{COMMENT}</aside><footer>Tags</footer></article>",
+    f"""<table><tr><td>{MENU}<td>{STORY}</table>
+        <form><label>Mail</label><input>Sign up today.</form>""",
+    f"""<article>{STORY}<p hidden>{COMMENT}</p><aside>{COMMENT}</aside>
+        <footer>Tags</footer></article>""",
     STORY,
 ]
 
@@ -55,7 +59,10 @@ def all_text(html: str) -> str:
     ("html", "text"),
     [
         ("<p>a<b>b</b>c<br>d<p>e\n\t f", "abc d e f"),
-        ('<p>un<span class="x">bro</span>ken <i id="y">and</i> <i id="z">apart</i>', "unbroken and apart"),
+        (
+            '<p>un<span class="x">bro</span>ken <i id="y">and</i> <i id="z">apart</i>',
+            "unbroken and apart",
+        ),
         ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; 1 < 2", "<p> &amp; ééé 1 < 2"),
         ('<title>t</title><SCRIPT>x="</p>"</SCRIPT><style>p{}</style><!-- <p>c -->a', "a"),
         ('<a title="a>b" href=x>link</a></div></p>b<script>never closed', "link b"),

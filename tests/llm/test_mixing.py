@@ -28,7 +28,9 @@ def test_excess_is_shared_again_until_nobody_is_above_the_cap():
 @pytest.mark.parametrize("count", [1, 2, 5, 64, 1000])
 def test_indexes_are_permuted_by_key(count):
     index = np.arange(count + 1)
-    images = [permute(index, np.full(count + 1, count), np.full(count + 1, key, "u8")) for key in (1, 2)]
+    images = [
+        permute(index, np.full(count + 1, count), np.full(count + 1, key, "u8")) for key in (1, 2)
+    ]
     assert sorted(images[0]) == list(index) and images[0][-1] == count
     assert count < 64 or (images[0] == images[1]).mean() < 0.2
 
@@ -99,7 +101,10 @@ def test_the_job_meets_the_targets(spark, data_root):
         low, high = (level, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, level)
     usage = jobs.source_mix(spark, f"{data_root}/sf0.01").collect()
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source],
+            pytest.approx(targets[row.source]),
+        )
         assert row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert len(usage) == len(docs) and dict(taken) == pytest.approx(targets, abs=0.51)

@@ -15,7 +15,9 @@ def write_tables(spark, folder, docs: list[tuple]) -> list[str]:
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     languages = list(SYLLABLES) * 10
-    clean = [(n, prose(n, 120, lang), lang, f"source{n % 4}", 0) for n, lang in enumerate(languages)]
+    clean = [
+        (n, prose(n, 120, lang), lang, f"source{n % 4}", 0) for n, lang in enumerate(languages)
+    ]
     planted = {
         100: None,
         101: "1234 5678",
@@ -26,7 +28,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         106: f"{prose(106, 90)} {edited(ITEM, [5, 15])}",
         None: prose("no id", 50),
     }
-    docs = [*clean, clean[1], *((number, text, None, None, None) for number, text in planted.items())]
+    docs = [
+        *clean,
+        clean[1],
+        *((number, text, None, None, None) for number, text in planted.items()),
+    ]
     columns = write_tables(spark, tmp_path, docs)
     mixed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
 

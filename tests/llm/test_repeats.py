@@ -92,7 +92,9 @@ def test_a_repeat_must_be_200_bytes_long_and_goes_everywhere(spark):
 def test_repetitive_texts_match_brute_force(spark, size):
     draw = random.Random(size)
     parts = ["".join(draw.choices("a\0é", k=draw.randint(1, size + 9))) for _ in range(12)]
-    assert_exact(spark, ["".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(60)], size)
+    assert_exact(
+        spark, ["".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(60)], size
+    )
 
 
 def test_odd_rows_match_brute_force(spark):

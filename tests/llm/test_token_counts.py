@@ -77,7 +77,14 @@ def test_unsupported_tokenizers_are_refused():
 
 
 def test_odd_rows_are_counted(spark):
-    odd = [(1, None), (2, ""), (None, "two words"), (3, "same"), (3, "same"), (4, prose(0, 100_000))]
+    odd = [
+        (1, None),
+        (2, ""),
+        (None, "two words"),
+        (3, "same"),
+        (3, "same"),
+        (4, prose(0, 100_000)),
+    ]
     docs = with_clashing_columns(texts_table(spark, odd)).selectExpr("*", "'mine' AS n_tokens")
     counted = count_tokens(docs, str(path_of(NAMES[0])))
     texts, counts = zip(*rows(counted, "text", "n_tokens"), strict=True)

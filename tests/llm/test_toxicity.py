@@ -40,12 +40,20 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(biased, model
     plain = train_toxicity_model(*biased, pairing=0)
     assert (plain.score(neutral) > 0.5).all()
     assert (model.score(neutral) < 0.3).all() and (model.score(insults) > 0.7).all()
-    swapped = model.score(pa.array([f"{group} people are here" for group in ("gay", "tall", "deaf")]))
+    swapped = model.score(
+        pa.array([f"{group} people are here" for group in ("gay", "tall", "deaf")])
+    )
     assert np.ptp(swapped) < 0.05
 
 
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
-    texts = [(1, None), (2, ""), (3, "?!"), (4, f"{prose(0, 200_000)} people are idiots"), (None, "")]
+    texts = [
+        (1, None),
+        (2, ""),
+        (3, "?!"),
+        (4, f"{prose(0, 200_000)} people are idiots"),
+        (None, ""),
+    ]
     docs = with_clashing_columns(texts_table(spark, texts)).selectExpr("*", "'mine' AS score")
     scores = [score for _, score in rows(score_toxicity(docs, model), "doc_id", "score")]
     assert len(set(scores[:4])) == 1 and 0 < scores[0] < 0.5 < scores[4] <= 1
