@@ -76,8 +76,8 @@ def train_toxicity_model(
     ``pairing`` weighs the squared change of the logit under swaps, in at most ``max_sentences``
     sentences; 0 gives a plain classifier. ``sparsity`` is the L1 penalty on the
     ``max_features`` most telling features. Null labels and labels without a document are
-    ignored. Copies of a text count once, and are toxic if any of their labels says so. Without
-    labels, every text scores 0.25.
+    ignored. Copies of a text count once, and are toxic if at least half of their labels say so.
+    Without labels, every text scores 0.25.
     """
     sample = _sample(docs, labels, id_column, text, label, max_rows)
     total, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
@@ -149,18 +149,17 @@ def _sample(
 ) -> DataFrame:
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     chosen = (
-        labels.select(F.col(id_column).alias("id"), F.col(label).cast("boolean").alias("toxic"))
+        labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic"))
         .dropna()
         .groupBy("id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.avg("toxic").alias("share"))
         .join(texts.select("id").distinct(), "id", "left_semi")
         .orderBy(F.xxhash64("id"))
         .limit(max_rows)
     )
-    distinct = (
-        texts.join(F.broadcast(chosen), "id")
-        .groupBy(F.xxhash64("text").alias("draw"))
-        .agg(F.make_valid_utf8(F.first("text")).alias("text"), F.max("toxic").alias("toxic"))
+    copies = texts.join(F.broadcast(chosen), "id").groupBy(F.xxhash64("text").alias("draw"))
+    distinct = copies.agg(
+        F.make_valid_utf8(F.first("text")).alias("text"), (F.avg("share") >= 0.5).alias("toxic")
     )
     return materialize(distinct.repartition(min(task_count(docs.sparkSession), 64)))
 

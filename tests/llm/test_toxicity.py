@@ -60,6 +60,12 @@ def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_one_wrong_label_does_not_make_a_much_copied_text_toxic(spark):
+    docs = texts_table(spark, ["a form letter"] * 20 + ["another text"])
+    labels = spark.createDataFrame([(number, int(number == 0)) for number in range(21)], LABELS)
+    assert train_toxicity_model(docs, labels).score(pa.array(["a form letter"])) < 0.25
+
+
 def test_without_both_classes_the_score_is_constant(spark, biased):
     docs, labels = biased
     texts = pa.array(["people are idiots", ""])
