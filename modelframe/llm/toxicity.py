@@ -4,12 +4,13 @@ Abuse often names its target, so a plain classifier learns that the name is abus
 uses counterfactual logit pairing (Garg et al., 2019): sentences of the training texts get their
 identity terms swapped, and any change that this makes to the score is penalised.
 
-The model is a sparse logistic regression on which words and word pairs a text contains.
+The model is a logistic regression on which words, word pairs and beginnings of words a text
+contains. The beginnings stand for stems, so an insult is known in inflections never seen.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.llm.ragged import mix, owners, to_lists
+from modelframe.llm.ragged import mix, offsets_of, owners, to_lists
 from modelframe.llm.texts import Words, with_text_results
 from modelframe.plans.sizing import spread, task_count
 from modelframe.plans.workspace import materialize
@@ -40,14 +41,15 @@ IDENTITY_TERMS = tuple(
 # Descriptions that name no such group. As replacements, they tie all groups to a neutral score.
 NEUTRAL_TERMS = ("tall", "local", "busy", "neighbouring", "visiting", "seated")
 
-_ALWAYS_KEPT_FEATURES = 16
+_STEM_BYTES = range(4, 9)
+_ALWAYS_KEPT_FEATURES = 128
 _SWAPS_PER_SENTENCE = 8
 _SENTENCE = r"(?:[^\s.!?]{1,100}[ \t]*){1,40}"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of words and word pairs, the weight of each, and the score of a text with none."""
+    """Hashes of words, pairs and stems, the weight of each, and the score of a text with none."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -66,7 +68,7 @@ def train_toxicity_model(
     *,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 1.0,
+    ridge: float = 25.0,
     max_rows: int = 10_000,
     max_sentences: int = 5_000,
     max_features: int = 2_000,
@@ -74,17 +76,18 @@ def train_toxicity_model(
     """Fit on at most ``max_rows`` whole labelled texts, which stay on the executors.
 
     ``pairing`` weighs the squared change of the logit under swaps, in at most ``max_sentences``
-    sentences; 0 gives a plain classifier. ``sparsity`` is the L1 penalty on the
-    ``max_features`` most telling features. Null labels and labels without a document are
-    ignored. Copies of a text count once, and are toxic if at least half of their labels say so.
-    Without labels, every text scores 0.25.
+    sentences; 0 gives a plain classifier. The ``max_features`` most telling features get weights,
+    and ``ridge`` shrinks those the more, the less one-sided a feature is (Wang and Manning, 2012).
+
+    Null labels and labels without a document are ignored. Copies of a text count once, and are
+    toxic if at least half of their labels say so. Without labels, every text scores 0.25.
     """
     sample = _sample(docs, labels, id_column, text, label, max_rows)
     total, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic in (0, total):
         prior = math.log((toxic + 0.25) / (total - toxic + 0.75))
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
-    features = _telling_features(sample, total, toxic, max_features)
+    features, log_odds = _telling_features(sample, total, toxic, max_features)
     examples = with_text_results(
         sample, "text", lambda texts: [_presence(texts, features).lists()], "found array<long>"
     )
@@ -96,9 +99,9 @@ def train_toxicity_model(
         examples["toxic"].to_numpy(),
         _presence(originals, features).minus(_presence(swapped, features)),
         pairing / _SWAPS_PER_SENTENCE,
-        sparsity,
+        ridge / (log_odds**4 + 0.01),
     )
-    return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
+    return ToxicityModel(features, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -164,36 +167,46 @@ def _sample(
     return materialize(distinct.repartition(min(task_count(docs.sparkSession), 64)))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes per word, of itself and of its pair with the next, and the texts' offsets."""
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature: the text of every occurrence, and its hash."""
     words = Words.without_punctuation(texts)
-    single = words.hashes()
-    pairs = mix(single) + np.roll(single, -1)
-    last = words.offsets[1:][words.counts > 0] - 1
-    pairs[last] = single[last]
-    return np.stack([single, pairs], axis=1).ravel().view(np.int64), 2 * words.offsets
+    row, single = owners(words.counts), words.hashes()
+    yield row, single.view(np.int64)
+    followed = np.flatnonzero(row[1:] == row[:-1])
+    yield row[followed], (mix(single[followed]) + single[followed + 1]).view(np.int64)
+    beginnings, sizes = words.texts.octets()[words.starts], words.ends - words.starts
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(sizes > size)
+        row, beginnings, sizes = row[longer], beginnings[longer], sizes[longer]
+        yield row, (beginnings << np.uint64(64 - 8 * size)).view(np.int64)
+
+
+def _listed_features(texts: pa.Array) -> list:
+    row, hashes = map(np.concatenate, zip(*_features(texts), strict=True))
+    offsets = offsets_of(np.bincount(row, minlength=len(texts)))
+    return [to_lists(hashes[np.argsort(row, kind="stable")], offsets)]
 
 
 def _presence(texts: pa.Array, features: np.ndarray) -> _Sparse:
     """Which of the ``features`` each text contains."""
-    hashes, offsets = _features(texts)
-    columns = pd.Index(features).get_indexer(hashes)
-    at = np.flatnonzero(columns >= 0)
-    entries = np.unique((np.searchsorted(offsets, at, "right") - 1) * len(features) + columns[at])
-    shape = len(texts), len(features)
+    known, entries = pd.Index(features), []
+    for row, hashes in _features(texts):
+        column = known.get_indexer(hashes)
+        entries.append((row * len(features) + column)[column >= 0])
+    entries, shape = np.unique(np.concatenate(entries)), (len(texts), len(features))
     return _Sparse(*np.divmod(entries, len(features)), np.ones(len(entries)), shape)
 
 
-def _telling_features(sample: DataFrame, total: int, toxic: int, limit: int) -> np.ndarray:
-    """The features that explain the label better than the best of so many would by chance."""
+def _telling_features(
+    sample: DataFrame, total: int, toxic: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that explain the label best or better than chance, and their log odds ratios."""
 
     def likelihood(hits: Column, rows: Column) -> Column:
         parts = (F.when(part > 0, part * F.log(part / rows)) for part in (hits, rows - hits))
         return sum(part.otherwise(0.0) for part in parts)
 
-    listed = with_text_results(
-        sample, "text", lambda texts: [to_lists(*_features(texts))], "features array<long>"
-    )
+    listed = with_text_results(sample, "text", _listed_features, "features array<long>")
     counts = (
         listed.select(F.explode(F.array_distinct("features")).alias("feature"), "toxic")
         .groupBy("feature")
@@ -202,12 +215,15 @@ def _telling_features(sample: DataFrame, total: int, toxic: int, limit: int) ->
     hits, rows = F.col("hits"), F.col("rows")
     gain = likelihood(hits, rows) + likelihood(toxic - hits, total - rows)
     gain -= likelihood(F.lit(toxic), F.lit(total))
-    ranked = counts.where(rows > 1).select("feature", gain.alias("gain"))
+    odds = (hits + 0.5) / (toxic - hits + 0.5) * (total - toxic - rows + hits + 0.5)
+    odds /= rows - hits + 0.5
+    ranked = counts.where(rows > 1).select("feature", gain.alias("gain"), odds.alias("odds"))
     best = ranked.orderBy(F.desc("gain"), "feature").limit(limit).toArrow()
-    # A text has about a third as many features as bytes.
+    # A text has about a third as many distinct features as bytes.
     trials = sample.agg(F.sum(F.octet_length("text"))).first()[0] / 3
     significant = int((best["gain"].to_numpy() > math.log1p(trials)).sum())
-    return best["feature"].to_numpy()[: max(significant, _ALWAYS_KEPT_FEATURES)]
+    best = best[: max(significant, _ALWAYS_KEPT_FEATURES)]
+    return best["feature"].to_numpy(), np.log(best["odds"].to_numpy())
 
 
 def _counterfactuals(
@@ -234,22 +250,20 @@ def _counterfactuals(
 
 
 def _fit(
-    examples: _Sparse, toxic: np.ndarray, swaps: _Sparse, pairing: float, sparsity: float
+    examples: _Sparse, toxic: np.ndarray, swaps: _Sparse, pairing: float, ridge: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, pairing penalty and L1 penalty by accelerated proximal gradient steps."""
+    """Minimise log loss, pairing penalty and ridge penalty by accelerated gradient steps."""
     curvature = np.append(
-        examples.curvature() / 4 + 2 * pairing * swaps.curvature(),
+        examples.curvature() / 4 + 2 * pairing * swaps.curvature() + ridge,
         (len(examples.rows) + len(toxic)) / 4,
     )
-    shrinkage = np.append(np.full(examples.shape[1], sparsity), 0) / curvature
     current = ahead = np.zeros(len(curvature))
     for step in range(1000):
         weights, bias = ahead[:-1], ahead[-1]
         errors = _sigmoid(examples.times(weights) + bias) - toxic
-        unfairness = 2 * pairing * swaps.transposed_times(swaps.times(weights))
-        gradient = np.append(examples.transposed_times(errors) + unfairness, errors.sum())
-        moved = ahead - gradient / curvature
-        previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        penalties = 2 * pairing * swaps.transposed_times(swaps.times(weights)) + ridge * weights
+        gradient = np.append(examples.transposed_times(errors) + penalties, errors.sum())
+        previous, current = current, ahead - gradient / curvature
         ahead = current + step / (step + 3) * (current - previous)
     return current[:-1], float(current[-1])
 

@@ -46,6 +46,15 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(biased, model
     assert np.ptp(swapped) < 0.05
 
 
+def test_an_insult_is_known_in_an_unseen_inflection(spark):
+    endings = "e en er es em st te ung".split()
+    texts = [f"{prose(n, 9)} {'grobian' if n % 2 else 'freund'}{endings[n % 7]}" for n in range(80)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(80)], LABELS)
+    model = train_toxicity_model(texts_table(spark, texts), labels)
+    harmless, rude = model.score(pa.array([f"freund{endings[7]}", f"grobian{endings[7]}"]))
+    assert harmless < 0.2 and rude > 0.8
+
+
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     texts = [
         (1, None),
