@@ -46,7 +46,7 @@ def train_content_model(
     max_pages: int = 2000,
     max_bytes: int = 32 << 20,
     layouts: int = 1000,
-    steps: int = 160,
+    steps: int = 240,
 ) -> TreeModel:
     """Fit on pages with their main text, at most ``max_pages`` and ``max_bytes`` of them.
 
@@ -64,7 +64,7 @@ def train_content_model(
 
 
 def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add ``text`` for the pages that declare their article in HTML, and null for the others.
+    """Add ``text`` for the pages that have just one ``article`` element, and null for the others.
 
     These are rough labels, for a crawl of which nobody has labelled any page.
     """
@@ -72,8 +72,11 @@ def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
     def label(batch: pa.Array) -> list:
         parsed = _parse_all(batch.to_pylist())
         nodes = Nodes(parsed)
-        furniture = nodes.furniture & (nodes.below(nodes.title) == 0)
-        declared = (nodes.above(nodes.article) > 0) & (nodes.above(furniture) == 0)
+        in_furniture = nodes.in_furniture()
+        article = np.array([tag == "article" for page in parsed for tag in page.tags])
+        article &= ~in_furniture
+        is_single = nodes.below(article)[nodes.roots][nodes.page] == 1
+        declared = is_single & (nodes.above(article) > 0) & ~in_furniture
         return [_texts(parsed, nodes, declared[nodes.leaves])]
 
     labelled = with_text_results(pages, html, label, "text string")

@@ -9,7 +9,7 @@ import numpy as np
 
 from modelframe.llm.dom import Page
 from modelframe.llm.ragged import mix, offsets_of, owners
-from modelframe.llm.tree_model import FEATURES, Forest
+from modelframe.llm.tree_model import FEATURES, NO_FEATURE, Forest
 
 # Words that sites use in class, id and role attributes, for furniture and for the main text.
 FURNITURE_NAMES = {
@@ -29,7 +29,7 @@ CONTENT_NAMES = "article content main post entry story text body prose".split()
 FURNITURE_TAGS = frozenset("nav aside footer form dialog menu button select label svg".split())
 
 _KIND_OF = {word: kind for kind, words in FURNITURE_NAMES.items() for word in words.split()}
-_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl figure".split())
 _SENTENCE_ENDS = tuple(".!?。…\"”")
 
 
@@ -53,7 +53,8 @@ class Nodes:
         marks = [_markup(*node) for page in pages for node in zip(page.tags, page.names)]
         labels, flags = np.split(np.array(marks, np.int64).T, [3])
         self.tag, self.kind, self.name = labels
-        self.furniture, self.named_content, self.article, self.title, self.prose = flags > 0
+        self.furniture, self.named_content, self.article = flags[:3] > 0
+        self.title, self.heading, self.prose = flags[3:] > 0
 
     def on_leaves(self, values: Sequence[int]) -> np.ndarray:
         spread = np.zeros(len(self.parent), np.int64)
@@ -74,6 +75,19 @@ class Nodes:
             total[level] += total[self.parent[level]]
         return total
 
+    def in_furniture(self) -> np.ndarray:
+        """Whether markup declares each node, or one around it, not to be main text.
+
+        A wrapper may only be named after a sidebar that it makes room for. So a node is excused
+        if it holds the whole page, or most of it and the headline. So is an article's own header.
+        """
+        chars = self.below(self.chars)
+        share = chars / np.maximum(chars[self.roots][self.page], 1)
+        is_outermost = self.parent[self.parent] == self.roots[self.page]
+        heads_article = (self.below(self.link_chars) == 0) & ~is_outermost
+        excused = (share == 1) | (self.below(self.title) > 0) & ((share > 0.5) | heads_article)
+        return self.above(self.furniture & ~excused) > 0
+
     def forest(self) -> Forest:
         """The trees with their features, each hashed with the number of its column."""
         is_leaf = self.on_leaves(1)
@@ -81,14 +95,12 @@ class Nodes:
         own_words = np.maximum(self.chars - self.link_chars, 0)
         length = np.digitize(chars, [1, 12, 30, 70, 150, 400])
         links = np.digitize(link_chars / np.maximum(chars, 1), [0.01, 0.25, 0.5, 0.8])
-        # A wrapper that is named after the sidebar it makes room for also holds the headline.
-        holds_title = self.below(self.title) > 0
-        in_furniture = self.above(self.furniture & ~holds_title) > 0
+        holds_title, in_furniture = self.below(self.title) > 0, self.in_furniture()
         words = self.below(own_words * ~in_furniture)
         share = np.digitize(
             words / np.maximum(words[self.roots][self.page], 1), [0.01, 0.2, 0.5, 0.9]
         )
-        body = self._body(own_words * ~in_furniture, holds_title)
+        body = self._body(own_words * ~in_furniture, self.below(self.title & ~in_furniture) > 0)
         to_body, to_article = self._relation(body), self._relation(self.article & ~in_furniture)
         to_named = self._relation(self.named_content & ~in_furniture)
         side = np.arange(len(body)) > np.flatnonzero(body)[self.page]
@@ -99,12 +111,12 @@ class Nodes:
         columns = [
             (is_leaf,),
             (element,),
-            (self.name,),
             (self.kind, holds_title),
             (self.furniture, holds_title, self.named_content),
             (in_furniture, is_leaf),
-            (self.tag, holds_title, to_article),
-            (element, to_body),
+            (in_furniture, element, to_article),
+            (self.tag, holds_title, to_article, in_furniture),
+            (element, to_body, in_furniture),
             (length, links, is_leaf),
             (self.tag, links),
             (length, sentence > 0, to_body),
@@ -112,21 +124,36 @@ class Nodes:
             (to_article, is_leaf),
             (to_named, to_body),
             (to_body, side, holds_title, links > 2),
-            (to_body, to_body[self.parent], self.prose),
+            (to_body, to_body[self.parent], self.prose, in_furniture),
+            (to_body, in_furniture, side, links > 2),
         ]
+        # Names are countless, so they get a half of their own and cannot clash with the rest.
         features = [_combine(number, parts) for number, parts in enumerate(columns)]
+        features.append(np.where(self.name, _combine(0, (self.name,)) + FEATURES // 2, NO_FEATURE))
         return Forest(self.parent, self.levels, is_leaf, np.stack(features))
 
+    def _is_headed(self) -> np.ndarray:
+        """Whether each node's first child is a heading, or holds nothing but one."""
+        only_heading = (self.below(self.heading) > 0) & (self.below(self.on_leaves(1)) == 1)
+        is_first_child = self.parent == np.arange(len(self.parent)) - 1
+        return np.roll((self.heading | only_heading) & is_first_child, -1)
+
     def _body(self, words: np.ndarray, holds_title: np.ndarray) -> np.ndarray:
         """Marks the node of each page that has the most paragraph text directly in it.
 
-        Text counts for more in a node that is declared an article or stands by the headline.
+        A node that begins with a heading also gets the text of its sections. Text counts for
+        more in a node that is declared an article or holds the headline.
         """
-        holder = self.parent[self.leaves]
-        only_text = np.bincount(self.parent, minlength=len(words))[holder] == 1
-        holder = np.where(self.prose[holder] | only_text, self.parent[holder], holder)
+        # Wrappers around a single run of text, or around a single paragraph, are passed over.
+        is_wrapper = self.prose | (self.below(self.on_leaves(1)) == 1)
+        is_wrapper |= np.bincount(self.parent, minlength=len(words)) == 1
+        container = np.arange(len(words))
+        for level in self.levels:
+            container[level] = np.where(is_wrapper[level], container[self.parent[level]], level)
+        holder = container[self.leaves]
         score = np.bincount(holder, words[self.leaves], len(words))
-        score = score * (1 + 3 * holds_title + holds_title[self.parent])
+        parts = np.bincount(self.parent, score * (self.parent != np.arange(len(words))), len(words))
+        score = (score + parts * self._is_headed()) * (1 + 3 * holds_title)
         score *= 1 + 3 * (self.above(self.article) > 0)
         body = np.zeros(len(words), dtype=bool)
         body[np.lexsort((-score, self.page))[self.roots]] = True
@@ -151,6 +178,7 @@ def _markup(tag: str, names: tuple[str, ...]) -> tuple[int, ...]:
         named_content,
         tag in ("article", "main"),
         tag == "h1",
+        tag in ("h1", "h2"),
         tag in _TEXT_TAGS,
     )
 
@@ -163,4 +191,4 @@ def _combine(number: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
     value = np.int64(number + 1)
     for part in parts:
         value = value * 0x1_0000_01B3 + part
-    return (mix(value) % np.uint64(FEATURES)).astype(np.int32)
+    return (mix(value) % np.uint64(FEATURES // 2)).astype(np.int32)

@@ -16,6 +16,14 @@ _ELEMENT_FOR = {
     "sidebar": "aside",
     "form": "form",
 }
+_OTHER_PARAGRAPHS = (
+    "{}<br><br>",
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    '<div class="{name}"><p>{}</p></div>',
+    "<section><p>{}</p></section>",
+    '<p><span class="{name}">{}</span></p>',
+)
 
 
 def layout_examples(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -46,18 +54,28 @@ class _Writer:
         return f"<html><body>{body}</body></html>", " ".join(self._main_text)
 
     def _article(self) -> str:
-        title = f"<h1>{self._main(self._words(1, 10))}</h1>" if self._chance(0.85) else ""
+        level = self._pick("h1", "h1", "h1", "h1", "h2", None)
+        title = f"<{level}>{self._main(self._words(1, 10))}</{level}>" if level else ""
         if title and self._chance(0.25):
             tag = "header" if self._semantic else "div"
             title = f'<{tag} class="{self._pick("entry-header", "title", "")}">{title}</{tag}>'
-        style = self._pick(*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br><br>")
+        style = "<p>{}</p>" if self._chance(0.4) else self._pick(*_OTHER_PARAGRAPHS)
+        style = style.replace("{name}", self._word())
         blocks = style.format(self._paragraph())
-        for _ in range(self._pick(0, 0, 1, 2, 4, 6, 9)):
-            blocks += self._some(0.04, "advert", "sidebar", "form", "notice", "social", "hidden")
+        adverts = self._pick(0.03, 0.03, 0.03, 0.3, 1)
+        for _ in range(self._pick(0, 0, 1, 2, 4, 6, 9, 16)):
+            if self._named:
+                blocks += self._some(adverts, "advert")
+                blocks += self._some(0.05, "sidebar", "form", "notice", "social", "hidden")
             blocks += style.format(self._paragraph()) if self._chance(0.7) else self._other_block()
         if self._chance(0.3):
             blocks = self._content_box(blocks, "div")
         ending = self._some(0.15, "social", "footer", "comments") if self._named else ""
+        if self._named and self._chance(0.12):
+            return title + blocks + ending
+        if not self._semantic and self._chance(0.25):
+            title = f'<div class="{self._any_name()}">{title}</div>'
+            return title + self._content_box(blocks + ending, "article")
         return self._content_box(title + blocks + ending, "article")
 
     def _paragraph(self) -> str:
@@ -98,13 +116,16 @@ class _Writer:
         tag = semantic_tag if self._semantic else self._pick("div", "div", "div", "section", "td")
         name = self._pick(*CONTENT_NAMES) if self._named and self._chance(0.8) else self._any_name()
         box = f'<{tag} class="{name}">{inner}</{tag}>'
-        return f"<table><tr><td>{self._links(2)}</td>{box}</tr></table>" if tag == "td" else box
+        if tag != "td":
+            return box
+        top, bottom = (self._pick("", f"<tr><td>{self._prose()}</td></tr>") for _ in range(2))
+        return f"<table>{top}<tr><td>{self._links(2)}</td>{box}</tr>{bottom}</table>"
 
     def _some(self, chance: float, *kinds: str) -> str:
         return "".join(self._furniture(kind) for kind in kinds if self._chance(chance))
 
     def _furniture(self, kind: str) -> str:
-        text = self._pick("{}", "<p>{}</p>").format(self._words(3, 25) + ".")
+        text = self._pick("{}", "<p>{}</p>").format(self._words(2, 30) + self._pick(".", ""))
         heading = self._pick("", f"<h3>{self._words(1, 3)}</h3>")
         link = f' <a href="#">{self._words(1, 3)}</a>'
         button = f"<button>{self._word()}</button>"
@@ -114,7 +135,8 @@ class _Writer:
             case "menu" | "social":
                 inner = self._links(2)
             case "header":
-                inner = self._pick(link, f"<h1>{link}</h1>", text) + self._some(0.5, "menu", "form")
+                inner = self._pick(link, f"<h1>{link}</h1>", f"<h1>{self._words(1, 3)}</h1>", text)
+                inner += self._some(0.5, "menu", "form")
             case "sidebar":
                 inner = heading + self._pick(
                     self._links(9), f"<p>{self._prose()}</p>{self._links(6)}"

@@ -13,6 +13,7 @@ from modelframe.llm.adam import minimize
 
 BOILERPLATE, MIXED, CONTENT = STATES = range(3)
 FEATURES = 1 << 16
+NO_FEATURE = FEATURES - 1
 
 
 class Forest(NamedTuple):
@@ -36,16 +37,22 @@ class TreeModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Forest, np.ndarray]], steps: int, decay: float = 2e-5
+        cls, batches: Sequence[tuple[Forest, np.ndarray]], steps: int, decay: float = 4e-6
     ) -> "TreeModel":
-        """Maximise the likelihood of the given states, going round the batches."""
+        """Maximise the likelihood of the given states, going round the batches.
+
+        A feature that few batches have, such as one page's class name, gets no weight.
+        """
         model = cls(np.zeros((FEATURES, len(STATES))), np.zeros((2, len(STATES), len(STATES))))
 
+        seen = np.zeros(FEATURES)
+        for forest, _ in batches:
+            seen[np.setdiff1d(forest.features, NO_FEATURE)] += 1
+
         def gradients(step: int) -> list[np.ndarray]:
-            found = model.gradients(*batches[step % len(batches)])
-            return [
-                gradient + decay * weight for gradient, weight in zip(found, model, strict=True)
-            ]
+            nodes, edges = model.gradients(*batches[step % len(batches)])
+            nodes[seen < min(len(batches), 3)] = 0
+            return [nodes + decay * model.node_weights, edges + decay * model.edge_weights]
 
         minimize(model, gradients, steps, rate=0.1)
         return model
