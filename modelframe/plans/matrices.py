@@ -41,17 +41,20 @@ def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
             total[row] += addend
 
 
-def sum_over(table: DataFrame, add: AddBatch, shape: tuple[int, int]) -> np.ndarray:
+def sum_over(
+    table: DataFrame, add: AddBatch, shape: tuple[int, int], dense: bool = False
+) -> np.ndarray:
     """Sum a fixed-size matrix over ``table``; ``add(total, batch)`` adds one batch in place.
 
     Each task sends only the non-zero rows of its sum. When the tasks' sums together could be
-    large, a shuffle by row adds them up first, so that one matrix at most is collected.
+    large, or are known to be ``dense``, a shuffle by row adds them up first, so that one matrix
+    at most is collected.
     """
     spark = table.sparkSession
     ship_package(spark)
     tasks = min(max(table.rdd.getNumPartitions(), 1), task_count(spark))
     sums = table.coalesce(tasks).mapInArrow(_summing(add, shape), _MATRIX_ROWS)
-    if tasks * shape[0] * shape[1] * 8 > 4 * broadcast_limit(spark):
+    if dense or tasks * shape[0] * shape[1] * 8 > 4 * broadcast_limit(spark):
         sums = sums.repartition("row").mapInArrow(_summing(_add_sums, shape), _MATRIX_ROWS)
     return _total(sums.toArrow().to_batches(), _add_sums, shape)
 
