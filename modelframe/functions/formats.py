@@ -1,14 +1,15 @@
 """Response formats: the JSON Schema that a model's reply must obey, and checks against it.
 
-The keywords type, enum, properties, required, additionalProperties and items are applied at
-every depth, as JSON Schema 2020-12 defines them.
+The model gets the schema as it is. Replies are checked for the keywords type, enum, properties,
+required, additionalProperties, items, anyOf, allOf, minLength, maxLength and local $ref, at every
+depth, as JSON Schema 2020-12 defines them. A format reports its other keywords as unchecked.
 """
 
 import json
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 from modelframe.functions import strict_json as J
 from modelframe.functions.arrays import bind
 
-_TYPES = {"object", "array", "string", "number", "integer", "boolean", "null"}
+_PYTHON_TYPES = {
+    "object": [dict],
+    "array": [list],
+    "string": [str],
+    "number": [int, float],
+    "integer": [int],
+    "boolean": [bool],
+    "null": [type(None)],
+}
+_SPARK_TYPES = {"number": "double", "integer": "bigint", "boolean": "boolean"}
 _KEYWORD_KINDS = {
     "type": (str, list),
     "enum": list,
@@ -25,15 +35,25 @@ _KEYWORD_KINDS = {
     "required": list,
     "additionalProperties": (bool, dict),
     "items": (bool, dict),
+    "anyOf": list,
+    "allOf": list,
+    "minLength": int,
+    "maxLength": int,
+    "$ref": str,
 }
-_ANNOTATIONS = {"$schema", "title", "description", "format", "default", "examples"}
+# Keywords that demand nothing of a reply.
+_ANNOTATIONS = set(
+    "$schema $comment $defs definitions title description format default examples".split()
+)
+# Keywords that apply only to what an unchecked neighbour leaves over.
+_DEPENDS_ON = {"additionalProperties": "patternProperties", "items": "prefixItems"}
 
 Schema = Mapping[str, Any] | bool
 
 
 @dataclass(frozen=True)
 class ResponseFormat:
-    """A named schema for replies. A schema with a rule that cannot be checked is refused."""
+    """A named schema for replies. A malformed schema is refused."""
 
     name: str
     schema: Mapping[str, Any]
@@ -42,7 +62,18 @@ class ResponseFormat:
     def __post_init__(self) -> None:
         if not isinstance(self.schema, dict):
             raise ValueError("malformed response format: the schema must be an object")
-        _require_checkable(self.schema)
+        _checkable(self.schema, self.schema, set())
+
+    @cached_property
+    def checked(self) -> Mapping[str, Any]:
+        """The rules that replies are checked for, with references resolved."""
+        return _checkable(self.schema, self.schema, set())
+
+    @cached_property
+    def unchecked(self) -> list[str]:
+        """The keywords that only the model attends to."""
+        _checkable(self.schema, self.schema, left_out := set())
+        return sorted(left_out)
 
     @classmethod
     def parse(cls, envelope: "ResponseFormat | Mapping[str, Any] | str") -> "ResponseFormat":
@@ -71,14 +102,26 @@ class ResponseFormat:
     def to_json(self) -> str:
         return json.dumps(self.envelope())
 
+    def field_types(self) -> dict[str, str]:
+        """The Spark type of each property. One that has no single type is read as text."""
+        return _field_types(_only_shape(self.checked))
+
+    def accepts(self, reply: str) -> bool:
+        """The check of ``verdict`` for a single reply, where no column expression can be used."""
+        try:
+            value = json.loads(reply, object_pairs_hook=_without_repeats, parse_constant=int)
+        except ValueError:
+            return False
+        return _obeys(value, self.checked)
+
     def verdict(self, reply: Column, value: Column) -> Column:
         """Judge a reply, given its ``strict_json.parse``.
 
         The first that applies of no_reply, not_json, wrong_root, wrong_type (any broken rule
         but the root's type) and valid.
         """
-        root = {key: rule for key, rule in self.schema.items() if key == "type"}
-        rest = {key: rule for key, rule in self.schema.items() if key != "type"}
+        root = {key: rule for key, rule in self.checked.items() if key == "type"}
+        rest = {key: rule for key, rule in self.checked.items() if key != "type"}
         return (
             F.when(reply.isNull(), "no_reply")
             .when(value.isNull(), "not_json")
@@ -110,12 +153,22 @@ def conforms(value: Column, schema: Schema) -> Column:
         rules.append(_all_conform(F.map_values(others), schema["additionalProperties"]))
     if "items" in schema:
         rules.append(_all_conform(J.elements(value), schema["items"]))
+    length = F.char_length(J.string_value(value))
+    if "minLength" in schema:
+        rules.append(F.coalesce(length >= schema["minLength"], F.lit(True)))
+    if "maxLength" in schema:
+        rules.append(F.coalesce(length <= schema["maxLength"], F.lit(True)))
+    if "anyOf" in schema:
+        options = [conforms(value, option) for option in schema["anyOf"]]
+        rules.append(reduce(operator.or_, options, F.lit(False)))
+    rules += [conforms(value, part) for part in schema.get("allOf", [])]
     return reduce(operator.and_, rules) if rules else F.lit(True)
 
 
 def conforms_to_column(value: Column, schema: Column) -> Column:
-    """Whether a present JSON value obeys the schema in the same row; unknown keywords pass.
+    """Whether a present JSON value obeys the schema in the same row.
 
+    Only type, enum, properties, required, additionalProperties and items are applied.
     The row keeps a list of (schema, value) pairs and descends one level per step. A schema
     has no more levels than opening braces, plus one for a true or false at the bottom.
     """
@@ -183,16 +236,109 @@ def _type_names(schema: Mapping[str, Any]) -> list[str]:
     return [declared] if isinstance(declared, str) else declared
 
 
-def _require_checkable(schema: Schema) -> None:
+def _checkable(schema: Schema, root: Schema, left_out: set[str], following: tuple = ()) -> Schema:
+    """``schema`` without what cannot be checked; those keywords are added to ``left_out``."""
     if isinstance(schema, bool):
-        return
+        return schema
     if not isinstance(schema, dict):
         raise ValueError(f"malformed response format: {schema!r} is not a schema")
+
+    def below(inner: Schema, *reference: str) -> Schema:
+        return _checkable(inner, root, left_out, following + reference)
+
+    rules = {}
     for keyword, rule in schema.items():
-        if keyword not in _ANNOTATIONS and not isinstance(rule, _KEYWORD_KINDS.get(keyword, ())):
-            raise ValueError(f"malformed response format: cannot check {keyword}={rule!r}")
-    if not set(map(str, _type_names(schema))) <= _TYPES:
+        if keyword not in _KEYWORD_KINDS or _DEPENDS_ON.get(keyword) in schema:
+            left_out.update({keyword} - _ANNOTATIONS)
+        elif not isinstance(rule, _KEYWORD_KINDS[keyword]):
+            raise ValueError(f"malformed response format: {keyword}={rule!r}")
+        elif keyword == "$ref":
+            target = None if rule in following else _resolve(rule, root)
+            if target is None:
+                left_out.add(keyword)
+            else:
+                rules.setdefault("allOf", []).append(below(target, rule))
+        elif keyword in ("anyOf", "allOf"):
+            rules.setdefault(keyword, []).extend(map(below, rule))
+        elif keyword == "properties":
+            rules[keyword] = {name: below(inner) for name, inner in rule.items()}
+        else:
+            rules[keyword] = below(rule) if keyword in _DEPENDS_ON else rule
+    if not set(map(str, _type_names(rules))) <= _PYTHON_TYPES.keys():
         raise ValueError(f"malformed response format: unknown type {schema['type']!r}")
-    nested = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for inner in [*schema.get("properties", {}).values(), *nested]:
-        _require_checkable(inner)
+    return rules
+
+
+def _resolve(reference: str, root: Schema) -> Schema | None:
+    """What a pointer into the same schema leads to; None for any other reference."""
+    start, *steps = reference.split("/")
+    target = root if start == "#" else None
+    for step in steps:
+        name = step.replace("~1", "/").replace("~0", "~")
+        target = target.get(name) if isinstance(target, dict) else None
+    return target
+
+
+def _only_shape(schema: Schema) -> Mapping[str, Any]:
+    """A schema's rules, merged with those of its parts and of its only option besides null."""
+    if isinstance(schema, bool):
+        return {}
+    options = [
+        shape for shape in map(_only_shape, schema.get("anyOf", [])) if shape.get("type") != "null"
+    ]
+    parts = [*map(_only_shape, schema.get("allOf", [])), *(options if len(options) == 1 else [])]
+    properties = {k: v for part in (*parts, schema) for k, v in part.get("properties", {}).items()}
+    return reduce(operator.or_, parts, {}) | schema | {"properties": properties}
+
+
+def _field_types(shape: Mapping[str, Any]) -> dict[str, str]:
+    return {name: _spark_type(inner) for name, inner in shape.get("properties", {}).items()}
+
+
+def _spark_type(schema: Schema) -> str:
+    shape = _only_shape(schema)
+    match [name for name in _type_names(shape) if name != "null"]:
+        case ["array"]:
+            return f"array<{_spark_type(shape.get('items', True))}>"
+        case ["object"] if shape["properties"]:
+            fields = (
+                f"`{key.replace('`', '``')}`:{kind}" for key, kind in _field_types(shape).items()
+            )
+            return f"struct<{','.join(fields)}>"
+        case [name]:
+            return _SPARK_TYPES.get(name, "string")
+    return "string"
+
+
+def _without_repeats(pairs: list[tuple]) -> dict:
+    if len(members := dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return members
+
+
+def _obeys(value: Any, schema: Schema) -> bool:
+    if isinstance(schema, bool):
+        return schema
+    kind = int if isinstance(value, float) and value.is_integer() else type(value)
+    inner = [(value, part) for part in schema.get("allOf", [])]
+    if kind is dict:
+        declared, other = schema.get("properties", {}), schema.get("additionalProperties", True)
+        inner += [(member, declared.get(key, other)) for key, member in value.items()]
+    elif kind is list:
+        inner += [(item, schema.get("items", True)) for item in value]
+    return (
+        any(kind in _PYTHON_TYPES[name] for name in _type_names(schema) or _PYTHON_TYPES)
+        and _by_value(value) in map(_by_value, schema.get("enum", [value]))
+        and (kind is not dict or value.keys() >= set(schema.get("required", [])))
+        and (kind is not str or schema.get("minLength", 0) <= len(value))
+        and (kind is not str or schema.get("maxLength", len(value)) >= len(value))
+        and any(_obeys(value, option) for option in schema.get("anyOf", [True]))
+        and all(_obeys(*pair) for pair in inner)
+    )
+
+
+def _by_value(value: Any) -> Any:
+    """A form in which 1 equals 1.0, as in JSON, but does not equal true, as in Python."""
+    if isinstance(value, dict):
+        return {key: _by_value(member) for key, member in value.items()}
+    return list(map(_by_value, value)) if isinstance(value, list) else (type(value) is bool, value)

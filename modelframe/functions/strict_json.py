@@ -16,14 +16,25 @@ _TYPE_BY_PREFIX = """map(
     'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_OR_OTHER = rf'{_STRING}|[-0-9][-+.0-9E]*+|[^-0-9"]++'
+
+# An exponent of -324 or less, outside strings, and the text since the last such exponent.
+_TINY = r"[eE]-0*+(?:32[4-9]|3[3-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3})[0-9]*+"
+_UNDERFLOW = rf'\G((?:{_STRING}|[^"eE]++|(?!{_TINY})[eE])*+){_TINY}'
+
+
 def parse(text: ColumnOrName) -> Column:
     """The one RFC 8259 value in ``text``; null if there is more, less or a repeated key.
 
     Spark's parser stops after the first value. No trailing text can continue both an array
-    and an object, so a text that parses inside each of them is exactly one value.
+    and an object, so a text that parses inside each of them is exactly one value. A number too
+    small for a double is read as one of the smallest, so that it does not pass for 0.
     """
+    may_underflow = F.contains(text, F.lit("e-")) | F.contains(text, F.lit("E-"))
+    clamped = F.when(may_underflow, F.regexp_replace(text, _UNDERFLOW, "$1e-320"))
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.coalesce(clamped, text), F.lit("}")))
     return F.when(F.isnotnull(in_array), F.try_variant_get(in_object, "$.v", "variant"))
 
 
@@ -69,8 +80,17 @@ def string_value(value: ColumnOrName) -> Column:
 
 
 def json_equal(left: Column, right: Column) -> Column:
-    """Equality of JSON values: key order and the spelling of a number do not matter."""
-    as_double = [F.try_variant_get(side, "$", "double") for side in (left, right)]
-    floating = (F.schema_of_variant(left) == "DOUBLE") | (F.schema_of_variant(right) == "DOUBLE")
-    numbers = floating & is_type(left, "number") & is_type(right, "number")
-    return (F.to_json(left) == F.to_json(right)) | (numbers & (as_double[0] == as_double[1]))
+    """Equality of JSON values: key order and the spelling of numbers do not matter at any depth."""
+
+    def parts(value: Column) -> Column:
+        return F.regexp_extract_all(F.to_json(value), F.lit(_NUMBER_OR_OTHER), 0)
+
+    def same(ours: Column, theirs: Column) -> Column:
+        # Exact numbers are written in one way only, but a double as 100.0 or 1.0E22.
+        floating = F.concat(ours, F.lit(" "), theirs).rlike(r"E|\.0\b")
+        same_double = ours.try_cast("double") == theirs.try_cast("double")
+        return (ours == theirs) | (floating & same_double)
+
+    pairs = F.zip_with(parts(left), parts(right), same)
+    all_same = F.forall(pairs, lambda pair: pair.eqNullSafe(True))
+    return (F.to_json(left) == F.to_json(right)) | all_same

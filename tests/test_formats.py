@@ -102,6 +102,7 @@ def test_parsing_accepts_exactly_one_strict_value(spark):
 def test_integers_are_told_by_value_not_spelling(spark):
     cases = {"7": True, "7.0": True, "1e2": True, "9" * 45: True, "7.5": False, '"7"': False}
     cases |= {"7.0000000000000000000001": False, "1e-2": False, "true": False, "null": False}
+    cases |= {"1e-400": False, "0e-400": True, "2.5E-12345": False}
     check = strict_json.is_integer(strict_json.parse("t"))
     assert evaluate(spark, check, "t string", [(t,) for t in cases]) == list(cases.values())
 
@@ -126,6 +127,30 @@ def test_fixed_schemas_match_brute_force(spark, seed):
     check = conforms(F.parse_json("v"), schema)
     found = evaluate(spark, check, "v string", [(json.dumps(value),) for value in values])
     assert found == [obeys(value, schema) for value in values]
+    assert found == [ResponseFormat("any", schema).accepts(json.dumps(value)) for value in values]
+
+
+def test_nested_numbers_are_compared_by_value_and_strings_by_spelling(spark):
+    schema = '{"enum": [[100], {"a": [0, "1e-400"]}, [9007199254740993]]}'
+    cases = {"[1e2]": True, "[100.0]": True, '["100"]': False, "[1e2,1]": False, "[1e3]": False}
+    cases |= {'{"a":[0e0,"1e-400"]}': True, '{"a":[1e-400,"1e-400"]}': False}
+    cases |= {'{"a":[0,"1e-401"]}': False, "[9007199254740992]": False}
+    check = conforms_to_column(strict_json.parse("t"), strict_json.parse(F.lit(schema)))
+    assert evaluate(spark, check, "t string", [(t,) for t in cases]) == list(cases.values())
+
+
+def test_references_options_and_lengths_are_checked_and_the_rest_is_reported(spark):
+    name = {"type": "string", "minLength": 1, "maxLength": 2, "pattern": "^x"}
+    node = {"properties": {"name": name, "next": {"$ref": "#/$defs/node"}}, "type": "object"}
+    head = {"anyOf": [{"$ref": "#/$defs/node"}, {"type": "null"}]}
+    wanted = ResponseFormat("list", {"properties": {"head": head}, "$defs": {"node": node}})
+    assert wanted.unchecked == ["$ref", "pattern"]
+    assert wanted.field_types() == {"head": "struct<`name`:string,`next`:string>"}
+    heads = {"null": True, '{"name":"🙂🙂"}': True, '{"name":"abc"}': False, '{"name":""}': False}
+    cases = {f'{{"head":{text}}}': valid for text, valid in (heads | {"5": False}).items()}
+    replies = spark.createDataFrame([(reply,) for reply in cases], "reply string")
+    checked = check_replies(replies, "reply", wanted).selectExpr("reply", "verdict = 'valid'")
+    assert dict(rows(checked)) == {reply: wanted.accepts(reply) for reply in cases} == cases
 
 
 def test_logged_replies_are_checked_against_their_own_schema(spark, data_root):
@@ -201,9 +226,9 @@ def test_a_format_survives_its_envelope():
 
 @pytest.mark.parametrize(
     "schema",
-    [[], {"type": "text"}, {"minLength": 1}, {"required": "a"}, {"properties": {"a": 3}}],
+    [[], {"type": "text"}, {"minLength": "1"}, {"required": "a"}, {"properties": {"a": 3}}],
 )
-def test_schemas_that_cannot_be_checked_are_refused(schema):
+def test_malformed_schemas_are_refused(schema):
     with pytest.raises(ValueError, match="malformed response format"):
         ResponseFormat("reply", schema)
 
