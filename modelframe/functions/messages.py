@@ -12,6 +12,7 @@ CLASSIFIER_INSTRUCTION = (
 )
 ADDRESS_INSTRUCTION = "Extract the email address in JSON format: "
 USER_CONTEXT_LEAD = "\nThe user email is "
+REQUEST_TIME_LEAD = "The time of this request is "
 
 
 def prompt(instruction: str, text: ColumnOrName) -> Column:

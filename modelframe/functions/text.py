@@ -1,27 +1,56 @@
 """Splitting, comparing and fingerprinting text. Unicode is never normalised."""
 
 import string
+import sys
+from functools import cache
 
-from pyspark.sql import Column
+import numpy as np
+import regex
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import ColumnOrName
 
 WHITE_SPACE = " \t\r\n"
 
-_TOKEN = r"[\p{L}\p{N}]+"
-_LETTERS = r"\p{L}+"
+# What counts as a letter or a number is decided by the Unicode tables of the ``regex`` package.
+LETTER = r"[\p{L}]"
+LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
+
 _WORD = r"[^ \t\r\n]++"
 _GAP = r"[ \t\r\n]*+"
 
 
+@cache
+def runs_of(characters: str) -> str:
+    """A pattern for Spark that matches runs of a character class exactly as Python does.
+
+    The JVM's Unicode tables are older, so the characters that it lacks are spelled out.
+    """
+    codes = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    in_java = SparkSession.active()._jvm.java.util.regex.Pattern.compile(f"{characters}+")
+    lacking = in_java.matcher("".join(regex.findall(f"{characters}+", codes))).replaceAll("")
+    if not lacking:
+        return f"{characters}+"
+    points = np.array(list(map(ord, lacking)))
+    runs = [points, *np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)]
+    overall, *each = (rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
+    # The overall range spares ordinary spaces and punctuation the walk through all the others.
+    return f"[{characters}[{overall}&&[{''.join(each)}]]]+"
+
+
+def sql_string(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of letters or numbers in the lower-cased text, in order."""
-    return matches(F.lower(text), _TOKEN)
+    return matches(F.lower(text), runs_of(LETTER_OR_NUMBER))
 
 
 def token_set(text: ColumnOrName) -> Column:
@@ -29,12 +58,12 @@ def token_set(text: ColumnOrName) -> Column:
 
 
 def has_tokens(text: ColumnOrName) -> Column:
-    return F.coalesce(F.regexp_like(text, F.lit(_TOKEN)), F.lit(False))
+    return F.coalesce(F.regexp_like(text, F.lit(runs_of(LETTER_OR_NUMBER))), F.lit(False))
 
 
 def letter_runs(text: ColumnOrName) -> Column:
     """The runs of letters, each lower-cased: the units that a lexicon translates."""
-    return F.transform(matches(text, _LETTERS), lambda run: F.lower(run))
+    return F.transform(matches(text, runs_of(LETTER)), lambda run: F.lower(run))
 
 
 def words(text: ColumnOrName) -> Column:

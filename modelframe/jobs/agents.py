@@ -1,24 +1,37 @@
 """Jobs that package and run agents, execute their tools and analyse their traces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import count_of
 from modelframe.functions.messages import first_choice, last_text, user_email
 from modelframe.models.chat import ChatModel
-from modelframe.models.standins import RetrievalModel, citing_client
+from modelframe.models.registry import Registry
+from modelframe.models.standins import InboxModel, RetrievalModel, citing_client
 from modelframe.operators import traces
 from modelframe.operators.agents import (
+    MAX_TURNS,
+    REQUEST_SIGNATURE,
+    Agent,
+    AgentRun,
     agent_settings,
     run_agents,
-    trace_table,
     weekly_users,
+    with_request_time,
     with_tools,
     with_user_context,
 )
 from modelframe.operators.conversations import assemble_requests
 from modelframe.operators.emails import current_emails
 from modelframe.operators.evaluation import load_cases
+from modelframe.operators.function_tools import (
+    Function,
+    function_tools,
+    inbox_function,
+    title_function,
+)
 from modelframe.operators.packaging import list_resources, register_agents
 from modelframe.operators.passage_links import fetch_trace, search_and_follow
 from modelframe.operators.tools import (
@@ -35,7 +48,8 @@ from modelframe.sources.store import save_tables
 from modelframe.sources.tables import read_arrivals, read_table
 from modelframe.streaming.inference import answering
 
-SEARCH_OWN_MAIL = "mail.own.search"
+AGENT_REGISTRY = "agent_registry"
+SEARCH_OWN_MAIL, INBOX, TITLE_OF = "mail.own.search", "mail.own.inbox", "mail.own.title_of"
 
 
 def agent_batch_job(
@@ -43,12 +57,13 @@ def agent_batch_job(
     data_dir: str,
     *,
     model: ChatModel | None = None,
+    max_turns: int = MAX_TURNS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request with its agent's prompt and tools; store answers and traces apart."""
     tools = PassageSearch(read_table(spark, data_dir, "report_passages"))
     requests = _settings(spark, data_dir).attach(spread(_requests(spark, data_dir)))
-    answered = run_agents(requests, model or RetrievalModel(), tools)
+    answered = run_agents(requests, model or RetrievalModel(), tools, max_turns=max_turns)
     path = f"{work_folder(spark, work_dir)}/agent_answers"
     return _citing_passages(_store_answers(answered, path))
 
@@ -58,6 +73,7 @@ def agent_generated_answers(
     data_dir: str,
     *,
     model: ChatModel | None = None,
+    max_turns: int = MAX_TURNS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request with a chat client that picks its own tool calls and writes free text.
@@ -69,7 +85,8 @@ def agent_generated_answers(
     configs = read_table(spark, data_dir, "agent_configs")
     expanded = materialize(with_expanded_tools(configs, catalog_of(passages)))
     configured = agent_settings(expanded).attach(spread(_requests(spark, data_dir)))
-    answered = run_agents(configured, model or citing_client(), PassageSearch(passages))
+    tools = PassageSearch(passages)
+    answered = run_agents(configured, model or citing_client(), tools, max_turns=max_turns)
     path = f"{work_folder(spark, work_dir)}/generated_answers"
     return _citing_passages(_store_answers(answered, path))
 
@@ -79,6 +96,7 @@ def agent_request_stream(
     data_dir: str,
     *,
     model: ChatModel | None = None,
+    max_turns: int = MAX_TURNS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Answer arriving requests once each, and quarantine those without agent or question."""
@@ -88,6 +106,7 @@ def agent_request_stream(
         model or RetrievalModel(),
         PassageSearch(read_table(spark, data_dir, "report_passages")),
         f"{work_folder(spark, work_dir)}/agent_stream",
+        max_turns,
     )
     return _citing_passages(stream.drain().read("answers"))
 
@@ -98,7 +117,7 @@ def agent_packaging_job(
     """List each agent's endpoint and expanded tools, and register the agents without errors."""
     configs = read_table(spark, data_dir, "agent_configs")
     resources = materialize(list_resources(configs, read_table(spark, data_dir, "tool_catalog")))
-    register_agents(configs, resources, f"{work_folder(spark, work_dir)}/agent_registry")
+    register_agents(configs, resources, f"{work_folder(spark, work_dir)}/{AGENT_REGISTRY}")
     return resources
 
 
@@ -132,7 +151,7 @@ def tool_call_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     tools = PassageSearch(
         read_table(spark, data_dir, "report_passages"), read_table(spark, data_dir, "tool_catalog")
     )
-    results = tools.run(spread(calls), ["call_id", "pos"]).drop("name", "shared")
+    results = tools.run(calls).drop("name", "arguments", "shared")
     return results.withColumnsRenamed({"source_id": "passage_id", "text": "result"})
 
 
@@ -161,7 +180,8 @@ def agent_mailbox_search(spark: SparkSession, data_dir: str, *, count: int = 2)
         last_text("messages").alias("question"),
     )
     mailboxes = MailboxSearch(current_emails(read_table(spark, data_dir, "emails")))
-    return mailboxes.search(requests.distinct(), ["request_id"], F.col("question"), count)
+    found = mailboxes.search(requests.distinct(), F.col("question"), count)
+    return found.select("request_id", F.inline("hits"))
 
 
 def agent_mail_answers(
@@ -169,6 +189,7 @@ def agent_mail_answers(
     data_dir: str,
     *,
     model: ChatModel | None = None,
+    max_turns: int = MAX_TURNS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request with its agent's tools and a further one for the caller's own mail."""
@@ -178,10 +199,48 @@ def agent_mail_answers(
     with_mail = F.array_append(F.coalesce("tool_names", F.array()), SEARCH_OWN_MAIL)
     requests = _settings(spark, data_dir).attach(spread(_requests(spark, data_dir)))
     requests = requests.withColumn("tool_names", with_mail)
-    answered = run_agents(requests, model or RetrievalModel(), tools)
+    answered = run_agents(requests, model or RetrievalModel(), tools, max_turns=max_turns)
     return _store_answers(answered, f"{work_folder(spark, work_dir)}/mail_answers")
 
 
+def agent_function_tools(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    functions: Mapping[str, Function] | None = None,
+    max_turns: int = MAX_TURNS,
+    name: str = "inbox_agent",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run a packaged agent whose tools are typed functions, and list what they returned."""
+    work = work_folder(spark, work_dir)
+    if functions is None:
+        emails = current_emails(read_table(spark, data_dir, "emails"))
+        emails = materialize(emails.select("id", "to_email", "changed_at", "title"))
+        functions = {INBOX: inbox_function(emails), TITLE_OF: title_function(emails)}
+    prompt = "You help with the user's mail."
+    packaged = Agent("chat", prompt, list(functions), model or InboxModel(INBOX, TITLE_OF))
+    registry = Registry(spark, f"{work}/models")
+    agent = registry.load(name, registry.save(name, packaged, REQUEST_SIGNATURE)).model
+    requests = _requests(spark, data_dir).where(F.isnotnull(last_text("messages")))
+    run = agent.answer(
+        with_request_time(spread(requests)), function_tools(functions), max_turns=max_turns
+    )
+    store = save_tables(spark, f"{work}/function_answers", answers=run.answers, traces=run.traces)
+
+    def returned(tool: str, path: str, kind: str) -> Column:
+        output = F.when(F.col("name") == tool, F.try_parse_json("output"))
+        return F.max(F.try_variant_get(output, f"$.result{path}", kind))
+
+    return store.read("traces").groupBy("request_id").agg(
+        F.count_if(F.col("kind") == "tool").cast("int").alias("tool_calls"),
+        returned(INBOX, ".mails", "bigint").alias("mails"),
+        returned(INBOX, ".latest_id", "bigint").alias("latest_id"),
+        returned(TITLE_OF, "", "string").alias("title"),
+    )
+
+
 def agent_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users each agent serves per week."""
     return weekly_users(read_table(spark, data_dir, "agent_requests"))
@@ -214,9 +273,9 @@ def tool_use_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.audit_tool_use(read_table(spark, data_dir, "model_calls"), resources)
 
 
-def _store_answers(answered: DataFrame, path: str) -> DataFrame:
-    tables = {"answers": answered.drop("trace"), "traces": trace_table(answered)}
-    return save_tables(answered.sparkSession, path, **tables).read("answers")
+def _store_answers(run: AgentRun, path: str) -> DataFrame:
+    store = save_tables(run.answers.sparkSession, path, answers=run.answers, traces=run.traces)
+    return store.read("answers").drop("error")
 
 
 def _citing_passages(answers: DataFrame) -> DataFrame:

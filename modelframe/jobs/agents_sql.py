@@ -193,3 +193,17 @@ TOOL_USE_AUDIT = f"""
     FULL JOIN (SELECT agent_id, span.name AS tool_name, count(*) AS used FROM {_SPANS}
                WHERE agent_id IS NOT NULL AND span.kind = 'tool' AND span.name IS NOT NULL
                GROUP BY ALL) USING (agent_id, tool_name)"""
+
+AGENT_FUNCTION_TOOLS = f"""
+    WITH mail AS {CURRENT_EMAILS},
+    inboxes AS (
+        SELECT request_id, CASE WHEN address IS NOT NULL THEN count(id) END AS mails,
+               last(id ORDER BY changed_at, id) AS latest_id
+        FROM (SELECT *, nullif(custom_inputs['user_email'], '') AS address FROM {AGENT_REQUESTS}
+              WHERE {question("messages")} IS NOT NULL)
+        LEFT JOIN mail
+            ON {_ascii_lower("to_email")} = {_ascii_lower("address")} AND changed_at <= sent_at
+        GROUP BY request_id, address)
+    SELECT request_id, (mails IS NOT NULL)::INT + (latest_id IS NOT NULL)::INT AS tool_calls,
+           mails, latest_id, title
+    FROM inboxes LEFT JOIN mail ON id = latest_id"""

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.messages import reply_text
 from modelframe.jobs.classification import CLASSES
-from modelframe.models.chat import ChatModel
+from modelframe.models.chat import ClientChatModel
 from modelframe.models.standins import address_client
 from modelframe.operators.call_log import (
     check_declared_formats,
     failed_requests,
+    replay,
     unwrap_completions,
 )
 from modelframe.operators.classification import check_class_replies
 from modelframe.operators.extraction import ADDRESS_FORMAT, typed_fields
-from modelframe.operators.inference import check_replies, complete_chats
+from modelframe.operators.inference import check_replies
 from modelframe.operators.raw_requests import check_requests, infer_signatures, parse_requests
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
@@ -54,19 +55,12 @@ def failed_call_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_call_replay(
-    spark: SparkSession, data_dir: str, *, model: ChatModel | None = None
+    spark: SparkSession, data_dir: str, *, model: ClientChatModel | None = None
 ) -> DataFrame:
-    """Send the retryable backlog to a model again, each request with its original fields.
-
-    The status is ok, failed, or malformed for a request that cannot be parsed and is not sent.
-    """
+    """Send the retryable backlog again with its original fields, and check the replies."""
     backlog = failed_call_backlog(spark, data_dir).where("retryable")
-    requests = parse_requests(spread(backlog.select("origin_id", "endpoint", "request")))
-    status = (
-        F.when(~F.col("parsed"), "malformed").when(F.isnotnull("error"), "failed").otherwise("ok")
-    )
-    replayed = complete_chats(requests, model or address_client())
-    return replayed.select("origin_id", "endpoint", status.alias("status"), "content")
+    requests = spread(backlog.select("origin_id", "endpoint", "request"))
+    return replay(requests, model or address_client()).drop("request")
 
 
 def endpoint_usage_stream(

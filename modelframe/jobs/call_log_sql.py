@@ -1,13 +1,11 @@
 """What the call log jobs return, in DuckDB SQL."""
 
 from modelframe.jobs.shared_sql import (
-    ADDRESS,
     CALLS,
     CLASSES,
     REPLY,
     WHITE_SPACE,
     json_string,
-    question,
     strict_json,
 )
 
@@ -76,12 +74,6 @@ def _parsed(rows: str) -> str:
 
 _AGENT_REQUESTS = _parsed(f"(SELECT call_id, request FROM {CALLS} WHERE agent_id IS NOT NULL)")
 
-FAILED_CALL_REPLAY = f"""
-    SELECT origin_id, endpoint, CASE WHEN parsed THEN 'ok' ELSE 'malformed' END AS status,
-           CASE WHEN parsed THEN regexp_extract(coalesce({question("messages")}, ''), {ADDRESS}) END
-               AS content
-    FROM {_parsed(f"({FAILED_CALL_BACKLOG})")} WHERE retryable"""
-
 AGENT_REQUEST_PARSE = f"""
     SELECT call_id, parsed, messages,
            CASE WHEN parsed THEN address END AS user_email,

@@ -2,31 +2,38 @@
 
 import hashlib
 import uuid
+from collections.abc import Mapping
+from dataclasses import replace
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelframe.functions.formats import ResponseFormat
 from modelframe.functions.messages import class_prompt, conversation, last_text
+from modelframe.jobs.translation import FRENCH, GERMAN, TRANSLATOR_SIGNATURE
+from modelframe.models import latent, softmax
 from modelframe.models.chat import RESPONSE, ChatModel
 from modelframe.models.embedding import Embedder
-from modelframe.models.latent import fit_latent_embedder
 from modelframe.models.naive_bayes import NaiveBayes
 from modelframe.models.registry import Registry
 from modelframe.models.reply_ranker import ReplyRanker
 from modelframe.models.signature import Signature
+from modelframe.models.sql import register_saved
 from modelframe.models.standins import KeywordClassifier
+from modelframe.models.translation import LexiconTranslator
 from modelframe.operators.classification import (
     classify,
     compare_classifiers,
     confusion,
     discover_classes,
     label_fit,
+    split_of,
     vote_of_neighbors,
     with_split,
 )
 from modelframe.operators.conversations import export_chats, prepare_chats, validate_turns
-from modelframe.operators.finetuning import Epoch, TunableChatModel, fine_tune, reply_accuracy
+from modelframe.operators.finetuning import Epoch, fine_tune, reply_accuracy
 from modelframe.operators.training import TuningRun
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize, work_folder
@@ -79,10 +86,17 @@ def chat_training_table_job(
 
 
 def chat_table_validation(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    messages_per_row: int = 10_000,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Judge whether each logged conversation is fit for tuning; store the fit and the unfit."""
-    checked = validate_turns(read_table(spark, data_dir, "conversations"))
+    """Judge whether each logged conversation is fit for tuning; store the fit and the unfit.
+
+    A fit one with more than ``messages_per_row`` messages is stored in several numbered parts.
+    """
+    checked = validate_turns(read_table(spark, data_dir, "conversations"), messages_per_row)
     path = f"{work_folder(spark, work_dir)}/conversations"
     save_tables(spark, path, valid=checked.valid, quarantine=checked.quarantine)
     return checked.verdicts
@@ -107,12 +121,14 @@ def classifier_tuning_job(
     data_dir: str,
     *,
     epochs: int = EPOCHS,
+    feature_count: int = softmax.FEATURE_COUNT,
     name: str = "question_classifier",
     work_dir: str | None = None,
 ) -> DataFrame:
     """Tune a classifier on the chat training table, register it, and classify all questions."""
     work, prompts = work_folder(spark, work_dir), _prompts(spark, data_dir)
-    run = TuningRun(_training_chats(prompts, work), CLASSES, _new_run(work))
+    base = softmax.SoftmaxClassifier.untrained(CLASSES, feature_count)
+    run = TuningRun(_training_chats(prompts, work), CLASSES, _new_run(work), base)
     run.train_until(epochs)
     registry = _registry(spark, work)
     saved = registry.load(name, registry.save(name, run.model(), CLASSIFIER_SIGNATURE))
@@ -121,26 +137,78 @@ def classifier_tuning_job(
     return classified.select("prompt_id", "split", "predicted")
 
 
+def registered_models_in_sql(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Register a classifier and two versions of a translator, and call them by name from SQL."""
+    work = work_folder(spark, work_dir)
+    registry = _registry(spark, work)
+    run = TuningRun(_labelled(spark, data_dir), CLASSES, _new_run(work))
+    run.train_until(EPOCHS)
+    tuned = registry.save("question_classifier", run.model(), CLASSIFIER_SIGNATURE)
+    translator = LexiconTranslator(read_table(spark, data_dir, "lexicon"))
+    pinned = registry.save("translator", translator, TRANSLATOR_SIGNATURE)
+    into_german = TRANSLATOR_SIGNATURE.resolve({"tgt_lang": GERMAN})
+    registry.save("translator", translator, replace(TRANSLATOR_SIGNATURE, params=into_german))
+
+    register_saved(registry, "question_classifier", [tuned])
+    register_saved(registry, "translator", [pinned])
+    return spark.sql(
+        f"""
+        SELECT prompt_id,
+               string(parse_json(question_classifier(question, response_format => :format)))
+                   AS predicted,
+               translator_v{pinned}(question) AS pinned_text,
+               translator(question) AS latest_text,
+               translator_v{pinned}(question, tgt_lang => :other) AS override_text
+        FROM {{prompts}}
+        """,
+        args={"format": ResponseFormat.one_of(CLASSES).to_json(), "other": FRENCH},
+        prompts=spread(read_table(spark, data_dir, "tagged_prompts")),
+    )
+
+
+def reply_ranker_pretraining(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feature_count: int = latent.FEATURE_COUNT,
+    name: str = "base_chat_model",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Learn a small base chat model from unlabelled questions and register it, for fine-tuning."""
+    questions = _prompts(spark, data_dir).where(split_of("question") == "train")
+    model = ReplyRanker.pretrain(spread(questions), "question", CLASSES, feature_count)
+    version = _registry(spark, work_dir).save(name, model, CHAT_SIGNATURE)
+    learnt = int(model.weights.any(axis=1).sum())
+    report = [{"name": name, "version": version, "vectors_learnt": learnt}]
+    return local_table(spark, report, "name string, version int, vectors_learnt int")
+
+
 def chat_model_finetuning(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: TunableChatModel | None = None,
+    base: str = "base_chat_model",
+    base_version: int | None = None,
     epochs: int = EPOCHS,
+    tuning: Mapping[str, float] | None = None,
     name: str = "tuned_chat_model",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Fine-tune a pretrained chat model's weights across the cluster, registering every epoch.
+    """Fine-tune a registered chat model's weights across the cluster, registering every epoch.
 
-    Without ``model``, a small one is pretrained on the text of the training questions. Returns
-    the registered version, training loss and held-out accuracy per epoch; 0 is the base model.
+    ``base`` names a ``TunableChatModel`` in the registry of ``work_dir``, and ``tuning`` holds
+    options of ``fine_tune``. Returns the registered version, training loss and held-out accuracy
+    per epoch; 0 is the base model.
     """
     work = work_folder(spark, work_dir)
-    chats = materialize(_training_chats(_prompts(spark, data_dir), work))
     registry = _registry(spark, work)
+    model = registry.load(base, base_version).model
+    chats = materialize(_training_chats(_prompts(spark, data_dir), work))
     training, held_out = (chats.where(F.col("split") == split) for split in ("train", "heldout"))
-    model = model or ReplyRanker.pretrain(training, "question", CLASSES)
-    states = chain([Epoch(model, 0, None)], fine_tune(model, training, "prompt_id", epochs))
+    tuned = fine_tune(model, training, "prompt_id", epochs, **(tuning or {}))
+    states = chain([Epoch(model, 0, None)], tuned)
     events = [
         {
             "epoch": number,
@@ -261,17 +329,23 @@ def classify_stream(
 
 
 def classify_by_neighbors(
-    spark: SparkSession, data_dir: str, *, model: Embedder | None = None, count: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Embedder | None = None,
+    count: int = 15,
+    recall: float = 0.8,
 ) -> DataFrame:
     """Classify held-out questions by a vote of the nearest training questions, without tuning.
 
     Unless an embedding model is given, one is learnt from the training questions' text alone.
+    A vote does not hinge on the very nearest questions, so a modest ``recall`` is enough.
     """
     prompts, split = _prompts(spark, data_dir), F.col("split")
     training = spread(prompts.where(split == "train"))
     held_out = prompts.where(split == "heldout").select("prompt_id", "label", "question")
-    model = model or fit_latent_embedder(training, "question")
-    voted = vote_of_neighbors(held_out, training, "prompt_id", model, count)
+    model = model or latent.fit_latent_embedder(training, "question")
+    voted = vote_of_neighbors(held_out, training, "prompt_id", model, count, recall)
     return voted.select("prompt_id", "label", "predicted", "neighbor_ids")
 
 

@@ -5,23 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelframe.jobs.agents import AGENT_REGISTRY, agent_packaging_job
 from modelframe.models.chat import ChatModel
 from modelframe.models.registry import Registry
 from modelframe.models.standins import OverlapJudge, RetrievalModel
 from modelframe.operators import eval_runs
-from modelframe.operators.agents import REQUEST_SIGNATURE, Agent
+from modelframe.operators.agents import MAX_TURNS, REQUEST_SIGNATURE, Agent
 from modelframe.operators.evaluation import (
     compare_configs,
     evaluate_agent,
+    evaluate_packages,
     load_cases,
     retrieval_recall,
     scorable,
 )
 from modelframe.operators.judging import judge_answers
+from modelframe.operators.packaging import load_agents
 from modelframe.operators.tools import PassageSearch
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
-from modelframe.sources.store import save_tables
+from modelframe.sources.store import Store, save_tables
 from modelframe.sources.tables import read_table
 
 SEARCH_ALL_REPORTS = "reports.all.search"
@@ -34,6 +37,7 @@ def agent_evaluation_job(
     model: ChatModel | None = None,
     endpoint: str = "chat",
     prompt: str = "Hi there.",
+    max_turns: int = MAX_TURNS,
     name: str = "report_agent",
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -45,11 +49,39 @@ def agent_evaluation_job(
     passages = read_table(spark, data_dir, "report_passages")
     tools = PassageSearch.as_one_tool(passages, SEARCH_ALL_REPORTS)
     cases = spread(eval_set_load(spark, data_dir))
-    results = evaluate_agent(saved, cases, tools, f"{work}/evaluations")
+    results = evaluate_agent(saved, cases, tools, f"{work}/evaluations", max_turns)
     passage_id = F.col("source_id").alias("passage_id")
     return results.select("case_id", passage_id, "response", "recall", "f1")
 
 
+def packaged_agent_evaluation_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    name: str | None = None,
+    version: int | None = None,
+    max_turns: int = MAX_TURNS,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Package the agents, then evaluate each from its package, with its own prompt and tools.
+
+    ``name`` and ``version`` choose one package. The model is told each request's endpoint.
+    """
+    work = work_folder(spark, work_dir)
+    agent_packaging_job(spark, data_dir, work_dir=work)
+    results = evaluate_packages(
+        load_agents(Store(spark, f"{work}/{AGENT_REGISTRY}"), name, version),
+        spread(eval_set_load(spark, data_dir)),
+        model or RetrievalModel(fallback=None),
+        PassageSearch(read_table(spark, data_dir, "report_passages")),
+        f"{work}/package_evaluations",
+        max_turns,
+    )
+    passage_id = F.col("source_id").alias("passage_id")
+    return results.select("agent_id", "case_id", "endpoint", "system_message", passage_id, "passed")
+
+
 def eval_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the evaluation cases, and flag those without a question or an expected answer."""
     return load_cases(read_table(spark, data_dir, "eval_cases"))

@@ -1,5 +1,6 @@
 """What the evaluation jobs return with their stand-in model, in DuckDB SQL."""
 
+from modelframe.jobs.agents_sql import AGENT_PACKAGING_JOB
 from modelframe.jobs.shared_sql import CASES, RANKED_PASSAGES, REPLY, common_count, tokens
 
 _SCORABLE = f"(SELECT * FROM {CASES} WHERE len(expected) > 0)"
@@ -79,3 +80,17 @@ EVAL_CONFIG_COMPARISON = f"""
                      FROM (SELECT agent_id, unnest(tool_names) AS tool_name FROM agent_configs)
                      JOIN {_JUDGED_PASSAGES} USING (tool_name) GROUP BY ALL) USING (agent_id)
           GROUP BY agent_id)"""
+
+PACKAGED_AGENT_EVALUATION_JOB = f"""
+    WITH resources AS ({AGENT_PACKAGING_JOB}),
+    picked AS (
+        SELECT agent_id, case_id, arg_min(passage_id, rank) AS passage_id
+        FROM {RANKED_PASSAGES} JOIN resources ON name = tool_name AND kind = 'function'
+        GROUP BY ALL)
+    SELECT agent_id, case_id, llm_endpoint AS endpoint,
+           coalesce(agent_prompt, '') AS system_message, passage_id,
+           CASE WHEN len(expected) > 0
+                THEN coalesce(list_has_all({tokens("text")}, expected), false) END AS passed
+    FROM agent_configs JOIN {CASES} ON question IS NOT NULL
+    LEFT JOIN picked USING (agent_id, case_id) LEFT JOIN report_passages USING (passage_id)
+    WHERE agent_id NOT IN (SELECT agent_id FROM resources WHERE kind = 'error')"""

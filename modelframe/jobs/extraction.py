@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.formats import ResponseFormat
+from modelframe.functions.messages import ADDRESS_INSTRUCTION
 from modelframe.functions.vectors import norm
 from modelframe.models.chat import ChatModel, ClientChatModel
 from modelframe.models.embedding import Embedder
 from modelframe.models.sql import register_models
-from modelframe.models.standins import EchoModel, PatternExtractor, address_client, hashing_embedder
+from modelframe.models.standins import (
+    EchoModel,
+    PatternExtractor,
+    PaymentExtractor,
+    address_client,
+    hashing_embedder,
+)
 from modelframe.operators.emails import current_emails
 from modelframe.operators.extraction import (
     ADDRESS_FORMAT,
     answer_new_texts,
     extract,
     extract_resumably,
+    extract_to_store,
     typed_fields,
 )
 from modelframe.operators.inference import ask, complete_chats
@@ -45,6 +53,26 @@ BILLING_TYPES = {
     "due": "date",
 }
 
+PAYMENT_INSTRUCTION = "Extract the summary and the payment in JSON format: "
+PAYMENT_FORMAT = ResponseFormat(
+    "payment_summary",
+    {
+        "type": "object",
+        "required": ["summary", "payment"],
+        "properties": {
+            "summary": {"type": "string", "maxLength": 200},
+            "payment": {"anyOf": [{"type": "null"}, {"$ref": "#/$defs/payment"}]},
+        },
+        "$defs": {
+            "payment": {
+                "type": "object",
+                "required": ["currency", "amount"],
+                "properties": {"currency": {"type": "string"}, "amount": {"type": "number"}},
+            }
+        },
+    },
+)
+
 
 def email_extraction_job(
     spark: SparkSession,
@@ -54,12 +82,38 @@ def email_extraction_job(
     table: str = "emails",
     keys: Sequence[str] = ("id", "version"),
     text_column: str = "content",
+    instruction: str = ADDRESS_INSTRUCTION,
     response_format: ResponseFormat | Mapping | str = ADDRESS_FORMAT,
 ) -> DataFrame:
     """Extract the e-mail address from every row's text as JSON that obeys a response format."""
     rows = spread(read_table(spark, data_dir, table).select(*keys, text_column))
-    extracted = extract(rows, text_column, response_format, model or PatternExtractor())
-    return extracted.select(*keys, "json", *typed_fields("value", {"email": "string"}))
+    wanted = ResponseFormat.parse(response_format)
+    extracted = extract(rows, text_column, wanted, model or PatternExtractor(), instruction)
+    return extracted.select(*keys, "json", *typed_fields("value", wanted.field_types()))
+
+
+def custom_extraction_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ChatModel | None = None,
+    table: str = "emails",
+    keys: Sequence[str] = ("id",),
+    text_column: str = "content",
+    instruction: str = PAYMENT_INSTRUCTION,
+    response_format: ResponseFormat | Mapping | str = PAYMENT_FORMAT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Extract the fields of any JSON Schema as typed columns, and store the rejected replies.
+
+    Of the table ``emails``, only the current versions are read.
+    """
+    rows = read_table(spark, data_dir, table)
+    rows = current_emails(rows) if table == "emails" else spread(rows)
+    wanted, model = ResponseFormat.parse(response_format), model or PaymentExtractor(instruction)
+    path = f"{work_folder(spark, work_dir)}/custom_extraction"
+    store = extract_to_store(rows, keys, text_column, wanted, model, instruction, path)
+    return store.read("results")
 
 
 def extract_typed_fields(

@@ -23,6 +23,17 @@ EMAIL_EXTRACTION_JOB = f"""
     SELECT id, version, {_address_json("content")} AS json, {_address("content")} AS email
     FROM emails"""
 
+CUSTOM_EXTRACTION_JOB = rf"""
+    SELECT id,
+           CASE WHEN lead IS NULL THEN 'no_text' WHEN length(lead) > 200 THEN 'mismatch'
+                ELSE 'ok' END AS status,
+           CASE WHEN status = 'ok' THEN lead END AS summary,
+           CASE WHEN status = 'ok' AND paid != ''
+                THEN {{'currency': paid[:3], 'amount': paid[5:]::DOUBLE}} END AS payment
+    FROM (SELECT id, regexp_extract(content, '^[^.?!]*') AS lead,
+                 regexp_extract(content, '[A-Z]{{3}} [0-9]{{1,9}}\.[0-9]{{2}}') AS paid
+          FROM {CURRENT_EMAILS})"""
+
 EXTRACT_TYPED_FIELDS = rf"""
     SELECT id,
            regexp_extract_all(content, {ADDRESS}) AS addresses,

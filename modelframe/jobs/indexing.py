@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from modelframe.functions.vectors import norm
 from modelframe.models.embedding import Embedder
 from modelframe.models.standins import hashing_embedder
-from modelframe.operators.cells import CELL, distance_to_centre
+from modelframe.operators.cells import CELL, CellSettings
 from modelframe.operators.emails import current_emails, sample_emails
-from modelframe.operators.index_sync import (
-    audit,
-    compare_versions,
-    sync_new_arrivals,
-    upsert_report,
-)
+from modelframe.operators.index_migration import Migration
+from modelframe.operators.index_sync import audit, compare_versions, sync_changes, upsert_report
 from modelframe.operators.vector_index import Indexes, IndexSpec, VectorIndex
 from modelframe.plans.workspace import materialize, work_folder
 from modelframe.sources.store import save_tables
@@ -77,7 +73,10 @@ def email_embedding(
 def index_lifecycle(
     spark: SparkSession, data_dir: str, *, name: str = "trial", work_dir: str | None = None
 ) -> DataFrame:
-    """Create, fill, reopen, drop and recreate an index, describing what is stored at each stage."""
+    """Create, fill, reopen, drop and recreate an index, describing what is stored at each stage.
+
+    The empty index that an earlier run left is replaced. One that holds entries is refused.
+    """
     indexes, stages = indexes_in(spark, work_dir), []
 
     def describe(index: VectorIndex | None) -> None:
@@ -87,6 +86,8 @@ def index_lifecycle(
             stage["row_count"] = index.entries().rows.count()
         stages.append(stage)
 
+    if indexes.exists(name) and not indexes.open_or_create(name, RECORD_INDEX).table.segment_count:
+        indexes.drop(name)
     index = indexes.create(name, RECORD_INDEX)
     describe(index.reopened())
     index.upsert(read_table(spark, data_dir, "index_records"))
@@ -168,12 +169,18 @@ def index_sync_incremental(
     first_sync_at: str = "2024-03-15",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Sync an index twice, embedding only new or changed content, and report what changed."""
-    emails, model = read_table(spark, data_dir, "emails"), model or hashing_embedder(DIMENSION)
+    """Bring an index up to date, embedding only new or changed content, and report what changed.
+
+    A new index first takes the mail received before ``first_sync_at``. After that, each run reads
+    just the files that no earlier run has read.
+    """
+    model = model or hashing_embedder(DIMENSION)
     index = open_email_index(indexes_in(spark, work_dir), model)
-    early = emails.where(before("received_at", first_sync_at))
-    sync_new_arrivals(index, early, "content", model, "received_at")
-    sync_new_arrivals(index.reopened(), emails, "content", model, "received_at")
+    if not index.table.segment_count:
+        early = read_table(spark, data_dir, "emails").where(before("received_at", first_sync_at))
+        sync_changes(index, early, "content", model)
+    arrivals = read_arrivals(spark, data_dir, "emails")
+    syncing(arrivals, index, "content", model, reuse_vectors=True).drain()
     return compare_versions(index, index.reopened(), "content")
 
 
@@ -192,14 +199,51 @@ def index_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_cell_training(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cells: CellSettings | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Divide the index into cells, and give each entry's cell and distance to that cell's mean."""
     index = indexes_in(spark, work_dir).open_or_create("records", RECORD_INDEX)
-    index.upsert(read_table(spark, data_dir, "index_records"))
-    index.build_cells()
-    distance = distance_to_centre("text_vector", index.cells().centres)
-    return index.members().rows.select("id", CELL, distance.alias("distance"))
+    cells, had_cells = cells or CellSettings(), index.has_cells
+    index.upsert(read_table(spark, data_dir, "index_records"), cells)
+    if had_cells:
+        index.build_cells(cells)
+    return index.centres().with_distance(index.members()).select("id", CELL, "distance")
+
+
+def index_model_migration_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Embedder | None = None,
+    started_at: str = "2024-03-15",
+    name: str = "migrated_records",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Move an index to a new embedding model while upserts go on, and list its entries."""
+    records, early = read_table(spark, data_dir, "index_records"), before("sent_at", started_at)
+    model, indexes = model or hashing_embedder(384), indexes_in(spark, work_dir)
+    index = indexes.open(name) if indexes.exists(name) else indexes.create(name, RECORD_INDEX)
+    if index.store.properties.get("embedder") != model.backend.describe():
+        index.upsert(records.where(early))
+        migration = Migration(index, "content", model)
+        migration.catch_up()
+        index.upsert(records.where(~early))
+        index = migration.switch()
+    moved = index.entries().rows.select(
+        "id",
+        "record_seq",
+        F.when(early, "migrated").otherwise("caught_up").alias("status"),
+        F.array_size("text_vector").alias("dimensions"),
+        norm("text_vector").alias("vector_norm"),
+    )
+    left = index.store.read("set_aside").select(
+        "id", "record_seq", F.lit("no_content").alias("status")
+    )
+    return moved.unionByName(left, allowMissingColumns=True)
 
 
 def indexes_in(spark: SparkSession, work_dir: str | None) -> Indexes:

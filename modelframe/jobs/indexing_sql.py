@@ -89,3 +89,13 @@ INDEX_SOURCE_AUDIT = f"""
                version, record_seq
         FROM {CURRENT_EMAILS} e FULL JOIN {INDEX_ENTRIES} i USING (id))
     WHERE finding IS NOT NULL"""
+
+INDEX_MODEL_MIGRATION_JOB = f"""
+    SELECT id, record_seq,
+           CASE WHEN content IS NULL THEN 'no_content' WHEN sent_at < '2024-03-15' THEN 'migrated'
+                ELSE 'caught_up' END AS status,
+           CASE WHEN content IS NOT NULL THEN 384 END AS dimensions,
+           CASE WHEN content IS NOT NULL THEN coalesce(norm, 0) END AS vector_norm
+    FROM {INDEX_ENTRIES} LEFT JOIN (
+        SELECT id, sqrt(sum(n * n)) AS norm
+        FROM {token_counts(INDEX_ENTRIES, "id", "content", 384)} GROUP BY id) USING (id)"""

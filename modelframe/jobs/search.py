@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from modelframe.jobs.indexing import DIMENSION, RECORD_INDEX, indexes_in, open_email_index
 from modelframe.models.embedding import Embedder
-from modelframe.models.latent import fit_latent_embedder
+from modelframe.models.latent import FEATURE_COUNT, fit_latent_embedder
 from modelframe.models.registry import Registry
 from modelframe.models.signature import Signature
 from modelframe.models.standins import hashing_embedder
 from modelframe.models.translation import LexiconTranslator, Translator
+from modelframe.operators.cells import CellSettings
 from modelframe.operators.emails import current_emails
 from modelframe.operators.index_sync import sync_changes
 from modelframe.operators.neighbors import neighbor_graph, recall_by_budget
 from modelframe.operators.vector_search import VectorTable, nearest, nearest_to
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import work_folder
-from modelframe.sources.tables import before, read_arrivals, read_table
+from modelframe.sources.tables import before, local_table, read_arrivals, read_table
 from modelframe.streaming.indexing import searching
 
 DEFAULT_RESULTS = 2
+EMBEDDER_SIGNATURE = Signature({"text": "string"}, {"vector": "array<float>"})
 
 
 def email_index_search_job(
@@ -38,10 +40,29 @@ def email_index_search_job(
     sync_changes(open_email_index(indexes, model), emails, "content", model)
     texts = read_table(spark, data_dir, "search_queries").select("query_id", "query_text")
     queries = VectorTable.embedding(texts, "query_id", "query_text", model)
-    found = nearest(indexes.open("emails").entries().keeping("content"), queries, count, "cosine")
+    found = indexes.open("emails").search(queries, count, "cosine", ["content"])
     return found.select("query_id", "rank", "id", "content", "score")
 
 
+def latent_embedder_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dimension: int = 64,
+    feature_count: int = FEATURE_COUNT,
+    name: str = "email_embedder",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Learn a small embedding model from the e-mails and register it, for semantic search."""
+    emails = current_emails(read_table(spark, data_dir, "emails"))
+    model = fit_latent_embedder(emails, "content", dimension, feature_count)
+    registry = Registry(spark, f"{work_folder(spark, work_dir)}/models")
+    version = registry.save(name, model, EMBEDDER_SIGNATURE)
+    learnt = int(model.backend.settings["projection"].any(axis=1).sum())
+    report = [{"name": name, "version": version, "vectors_learnt": learnt}]
+    return local_table(spark, report, "name string, version int, vectors_learnt int")
+
+
 def pretrained_semantic_search(
     spark: SparkSession,
     data_dir: str,
@@ -53,18 +74,15 @@ def pretrained_semantic_search(
 ) -> DataFrame:
     """Find the e-mails closest in meaning to each search text, with a registered embedding model.
 
-    Pass the pretrained model as an ``Embedder``; without one, a small model is learnt from the
-    e-mails. Later runs reload what was registered. Each version of the model has an index of
-    its own, since the vectors of two models do not compare.
+    Pass the pretrained model as an ``Embedder``, or have it in the registry of ``work_dir``;
+    nothing is trained here. Each version of the model has an index of its own, since the vectors
+    of two models do not compare.
     """
     work = work_folder(spark, work_dir)
     registry = Registry(spark, f"{work}/models")
     known = registry.load(name).model if name in registry else None
-    if model is None and known is None:
-        emails = current_emails(read_table(spark, data_dir, "emails"))
-        model = fit_latent_embedder(emails, "content", dimension=64)
     if model and (known is None or model.backend.describe() != known.backend.describe()):
-        registry.save(name, model, Signature({"text": "string"}, {"vector": "array<float>"}))
+        registry.save(name, model, EMBEDDER_SIGNATURE)
     saved = registry.load(name)
     return email_index_search_job(
         spark, data_dir, model=saved.model, count=count, work_dir=f"{work}/{name}_{saved.version}"
@@ -157,13 +175,16 @@ def vector_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_search_indexed(
-    spark: SparkSession, data_dir: str, *, count: int = 10, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 10,
+    cells: CellSettings | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Answer the saved searches approximately, reading only the closest cells of a stored index."""
     index = indexes_in(spark, work_dir).open_or_create("records", RECORD_INDEX)
-    index.upsert(read_table(spark, data_dir, "index_records"))
-    if not index.has_cells:
-        index.build_cells()
+    index.upsert(read_table(spark, data_dir, "index_records"), cells or CellSettings())
     found = index.reopened().search_cells(_searches(spark, data_dir), count)
     return found.select("query_id", "rank", "id", "distance")
 
@@ -173,15 +194,14 @@ def indexed_search_after_upserts(
     data_dir: str,
     *,
     count: int = 10,
+    cells: CellSettings | None = None,
     built_at: str = "2024-03-15",
     work_dir: str | None = None,
 ) -> DataFrame:
     """Build cells from the early records, upsert the later ones into them, and search."""
     records, early = read_table(spark, data_dir, "index_records"), before("sent_at", built_at)
     index = indexes_in(spark, work_dir).open_or_create("records", RECORD_INDEX)
-    index.upsert(records.where(early))
-    if not index.has_cells:
-        index.build_cells()
+    index.upsert(records.where(early), cells or CellSettings())
     index.reopened().upsert(records.where(~early))
     found = index.reopened().search_cells(_searches(spark, data_dir), count, ["record_seq"])
     return found.select("query_id", "rank", "id", "record_seq", "distance")
@@ -193,16 +213,22 @@ def search_recall_tuning(
     *,
     count: int = 10,
     budgets: Sequence[int] = (2, 10, 30, 100),
+    cells: CellSettings | None = None,
 ) -> DataFrame:
     """Measure the recall of approximate search at several budgets, in percent of the index."""
-    return recall_by_budget(_entries(spark, data_dir), _searches(spark, data_dir), count, budgets)
+    entries, searches = _entries(spark, data_dir), _searches(spark, data_dir)
+    return recall_by_budget(entries, searches, count, budgets, cells)
 
 
 def similar_email_graph(
-    spark: SparkSession, data_dir: str, *, count: int = DEFAULT_RESULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = DEFAULT_RESULTS,
+    cells: CellSettings | None = None,
 ) -> DataFrame:
     """Link every indexed e-mail to its most similar others, approximately."""
-    return neighbor_graph(_entries(spark, data_dir), count)
+    return neighbor_graph(_entries(spark, data_dir), count, cells)
 
 
 def saved_search_stream(

@@ -36,10 +36,11 @@ def common_count(left: str, right: str) -> str:
         coalesce(len(list_filter({right}, lambda x: x = t)), 0)))), 0)"""
 
 
-def token_counts(rows: str, key: str, text: str) -> str:
+def token_counts(rows: str, key: str, text: str, width: int = 1024) -> str:
     """The non-zero elements of the hashing embedder's vectors: key, position and n."""
     return f"""(
-        SELECT {key}, ('0x' || substr(md5(token), 1, 8))::BIGINT % 1024 AS position, count(*) AS n
+        SELECT {key}, ('0x' || substr(md5(token), 1, 8))::BIGINT % {width} AS position,
+               count(*) AS n
         FROM (SELECT {key}, unnest({tokens(text)}) AS token FROM {rows})
         GROUP BY ALL)"""
 

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelframe.models.chat import ChatModel
 from modelframe.models.registry import Registry
 from modelframe.models.signature import Signature
+from modelframe.models.standins import quoting_client
 from modelframe.models.translation import LexiconTranslator, Translator
+from modelframe.operators.chaining import summarize_and_translate
 from modelframe.operators.emails import current_emails
 from modelframe.operators.translation import (
     PiecewiseTranslator,
@@ -27,7 +30,7 @@ from modelframe.sources.tables import local_table, read_arrivals, read_table
 from modelframe.streaming.inference import translating
 
 # Language codes, and the pair that a translator is saved with.
-ENGLISH, ITALIAN, FRENCH = "eng_Latn", "ita_Latn", "fra_Latn"
+ENGLISH, ITALIAN, FRENCH, GERMAN = "eng_Latn", "ita_Latn", "fra_Latn", "deu_Latn"
 DEFAULT_LANGUAGES = {"src_lang": ENGLISH, "tgt_lang": ITALIAN}
 TRANSLATOR_SIGNATURE = Signature({"text": "string"}, {"translation": "string"}, DEFAULT_LANGUAGES)
 
@@ -146,6 +149,27 @@ def translation_round_trip(
     return round_trip(texts, model or _lexicon_model(spark, data_dir), ENGLISH, via)
 
 
+def model_chain_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    summarizer: ChatModel | None = None,
+    translator: Translator | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Summarise each current e-mail, translate that very summary, and store the failures apart."""
+    emails = current_emails(read_table(spark, data_dir, "emails"))
+    models = summarizer or quoting_client(), translator or _lexicon_model(spark, data_dir)
+    chained = summarize_and_translate(emails, "id", "content", *models, DEFAULT_LANGUAGES)
+    store = Store(spark, f"{work_folder(spark, work_dir)}/translated_summaries")
+    results = store.replace("results", chained)
+    store.replace(
+        "failures", results.where("status = 'failed'").select("id", "failed_model", "reason")
+    )
+    store.commit()
+    return results.drop("failed_model", "reason")
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "translation_requests")
     return spread(requests.dropDuplicates(["request_id"]))

@@ -16,11 +16,6 @@ import numpy as np
 from modelframe.models.backend import PermanentError
 from modelframe.models.chat import ChatRequest
 
-_SEARCH_PARAMETERS = {
-    "type": "object",
-    "properties": {"query": {"type": "string"}},
-    "required": ["query"],
-}
 _RETRYABLE_STATUS = {408, 409, 429}
 
 
@@ -87,8 +82,11 @@ def load_onnx_encoder(model_file: str, tokenizer_file: str, max_tokens: int = 51
     return encode
 
 
-def load_seq2seq_translator(model_path: str, device: str = "cpu") -> Callable:
-    """A multilingual ``transformers`` model whose target language is its first output token."""
+def load_seq2seq_translator(model_path: str, device: str = "cpu", max_growth: int = 3) -> Callable:
+    """A multilingual ``transformers`` model whose target language is its first output token.
+
+    A translation that is unfinished at ``max_growth`` times its text's length is a failure.
+    """
     from transformers import AutoModelForSeq2SeqLM, AutoTokenizer
 
     tokenizer = AutoTokenizer.from_pretrained(model_path)
@@ -100,8 +98,10 @@ def load_seq2seq_translator(model_path: str, device: str = "cpu") -> Callable:
         generated = network.generate(
             **encoded,
             forced_bos_token_id=tokenizer.convert_tokens_to_ids(tgt_lang),
-            max_new_tokens=3 * encoded["input_ids"].shape[1] + 16,
+            max_new_tokens=max_growth * encoded["input_ids"].shape[1] + 16,
         )
+        if any(tokenizer.eos_token_id not in ids[1:] for ids in generated.tolist()):
+            raise PermanentError("the translation was cut short; raise max_growth")
         return tokenizer.batch_decode(generated, skip_special_tokens=True)
 
     return translate
@@ -146,10 +146,12 @@ def _wire_request(request: ChatRequest, model: str | None) -> dict[str, Any]:
         messages.append(sent)
     body = {**request.other_values, "model": model or request.endpoint, "messages": messages}
     if request.tools:
-        body["tools"] = [
-            {"type": "function", "function": {"name": name, "parameters": _SEARCH_PARAMETERS}}
-            for name in dict.fromkeys(_wire_name(tool["name"]) for tool in request.tools)
+        schemas = {_wire_name(tool["name"]): tool.get("parameters") for tool in request.tools}
+        functions = [
+            {"name": name, "parameters": json.loads(schema or '{"type": "object"}')}
+            for name, schema in schemas.items()
         ]
+        body["tools"] = [{"type": "function", "function": function} for function in functions]
     if request.options.max_tokens is not None:
         body["max_tokens"] = request.options.max_tokens
     if request.options.response_format:

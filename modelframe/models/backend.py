@@ -20,6 +20,9 @@ _log = logging.getLogger(__name__)
 _loaded: dict[str, Callable] = {}
 _MAX_LOADED = 4
 
+# How the error of a call begins if trying again later would not help.
+PERMANENT = "PermanentError: "
+
 BatchCall = Callable[[Sequence[Any], int], Sequence[Any]]
 
 
@@ -104,8 +107,10 @@ class Backend:
             try:
                 (value,) = call([item], attempt)
                 return Outcome(value, attempt, None)
+            except PermanentError as problem:
+                return Outcome(None, attempt, f"{PERMANENT}{problem}")
             except Exception as problem:
-                if attempt == self.max_attempts or isinstance(problem, PermanentError):
+                if attempt == self.max_attempts:
                     return Outcome(None, attempt, f"{type(problem).__name__}: {problem}")
             if self.backoff_seconds:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))

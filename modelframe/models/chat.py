@@ -3,7 +3,9 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -159,13 +161,35 @@ class ClientChatModel:
         return [next(outcomes) if request else Outcome(None, 0, None) for request in requests]
 
 
+@lru_cache(maxsize=256)
+def parse_format(envelope: str) -> ResponseFormat:
+    """``ResponseFormat.parse`` for the formats of rows, of which there are usually few."""
+    return ResponseFormat.parse(envelope)
+
+
 def _to_request(row: dict[str, Any], options: ChatOptions) -> ChatRequest | None:
     if row["messages"] is None:
         return None
+    others = dict(row.get("other_values") or [])
     return ChatRequest(
         messages=[turn for turn in row["messages"] if turn is not None],
-        options=options,
+        options=_take_own_options(others, options) if others else options,
         tools=[tool for tool in row.get("tools") or [] if tool and tool["name"] is not None],
         endpoint=row.get("endpoint"),
-        other_values={key: json.loads(text) for key, text in row.get("other_values") or []},
+        other_values={key: json.loads(text) for key, text in others.items()},
     )
+
+
+def _take_own_options(others: dict[str, str], options: ChatOptions) -> ChatOptions:
+    """Move a request's own format and cap from its other values to its options.
+
+    The options of the whole call go first. A value of an unknown form is passed on as it is.
+    """
+    own_format = own_cap = None
+    if others.get("max_tokens", "").isdigit():
+        own_cap = int(others.pop("max_tokens"))
+    with suppress(KeyError, ValueError):
+        own_format = parse_format(others["response_format"])
+        del others["response_format"]
+    cap = own_cap if options.max_tokens is None else options.max_tokens
+    return ChatOptions(options.response_format or own_format, cap)

@@ -1,11 +1,16 @@
 """Splitting text inside a worker: one text into tokens, or a whole batch into chunks."""
 
-import re
+import string
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
-_TOKEN = re.compile(r"[^\W_]+")
+from modelframe.functions.text import LETTER_OR_NUMBER
+
+_TOKEN = regex.compile(f"{LETTER_OR_NUMBER}+")
 _ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalnum()}
 
 
@@ -15,6 +20,24 @@ def split_tokens(text: str) -> list[str]:
     return text.translate(_ASCII_GAPS).split() if text.isascii() else _TOKEN.findall(text)
 
 
+def token_hasher(position_of: Callable[[bytes], int]) -> Callable:
+    """A function that lists, for all tokens of some texts, the text's number and the position."""
+
+    @lru_cache(maxsize=1 << 19)
+    def positions(chunk: str) -> list[int]:
+        return [position_of(token.encode()) for token in split_tokens(chunk)]
+
+    def hash_tokens(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        lowered = pa.array([text.lower() for text in texts], pa.large_string())
+        chunks, starts = cut_texts(lowered, string.ascii_lowercase + string.digits)
+        distinct = map(positions, chunks.dictionary.to_numpy(zero_copy_only=False))
+        hits = pa.array(list(distinct), pa.list_(pa.int32())).take(chunks.indices)
+        per_text = np.diff(hits.offsets.to_numpy()[starts])
+        return np.repeat(np.arange(len(texts)), per_text), hits.flatten().to_numpy()
+
+    return hash_tokens
+
+
 def cut_texts(texts: pa.Array, word_characters: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts wherever a run of ASCII ``word_characters`` or of non-ASCII ones starts or ends.
 

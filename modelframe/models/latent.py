@@ -14,75 +14,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.models.backend import Backend
-from modelframe.models.chunks import split_tokens
+from modelframe.models.chunks import token_hasher
 from modelframe.models.embedding import Embedder
+from modelframe.models.softmax import FeatureBatch, features, sparse_product
 from modelframe.plans.matrices import sum_over
-from modelframe.plans.workspace import materialize, ship_package
+from modelframe.plans.workspace import materialize
+
+# Choose more features for a vocabulary that outgrows this.
+FEATURE_COUNT = 1 << 15
 
 # A token seen in this many texts counts half: rarer ones say little about what goes together.
 _HALF_TRUST = 4
 
 
-def fit_latent_embedder(corpus: DataFrame, text: str, dimension: int = 32) -> Embedder:
+def fit_latent_embedder(
+    corpus: DataFrame, text: str, dimension: int = 32, feature_count: int = FEATURE_COUNT
+) -> Embedder:
     """An embedder that sums a text's ``fit_token_vectors`` and scales the sum to unit length."""
-    projection = fit_token_vectors(corpus, text, dimension)
+    projection = fit_token_vectors(corpus, text, dimension, feature_count)
     return Embedder(Backend(load_projection, {"projection": projection}), dimension, 1024)
 
 
 def fit_token_vectors(
-    corpus: DataFrame, text: str, dimension: int = 32, buckets: int = 1 << 15, passes: int = 2
+    corpus: DataFrame,
+    text: str,
+    dimension: int = 32,
+    feature_count: int = FEATURE_COUNT,
+    passes: int = 2,
 ) -> np.ndarray:
-    """Learn from all of ``corpus`` one vector for each of the ``buckets`` that tokens hash to."""
-    ship_package(corpus.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def hash_tokens(texts: pa.Array) -> pa.Array:
-        lists = [token_buckets(one, buckets) for one in texts.to_pylist()]
-        return pa.array(lists, pa.list_(pa.int32()))
-
-    hashed = materialize(corpus.where(F.isnotnull(text)).select(hash_tokens(text)))
+    """Learn from all of ``corpus`` one vector for each of the ``features`` that tokens hash to."""
+    hashed = materialize(corpus.where(F.isnotnull(text)).select(features(text, feature_count)))
 
     def count_texts(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        total[:-1, 0] += np.bincount(batch[0].flatten().to_numpy(), minlength=buckets)
-        total[-1] += len(batch)
+        total[:, 0] += np.bincount(batch[0].flatten().to_numpy(), minlength=feature_count)
 
-    counts = sum_over(hashed, count_texts, (buckets + 1, 1))[:, 0]
-    frequency, text_count = counts[:-1], counts[-1]
-    rarity = np.log((text_count + 1) / (frequency + 1))
+    # Every text has feature 0, which therefore counts the texts and gets no weight.
+    frequency = sum_over(hashed, count_texts, (feature_count, 1))[:, 0]
+    rarity = np.log((frequency[0] + 1) / (frequency + 1))
     weights = rarity**2 * frequency / (frequency + _HALF_TRUST)
 
-    basis = np.random.default_rng(0).standard_normal((buckets, dimension), dtype=np.float32)
+    basis = np.random.default_rng(0).standard_normal((feature_count, dimension), dtype=np.float32)
     for _ in range(passes):
-        basis = _orthonormal(_times_covariance(hashed, weights, basis))
+        basis = _orthonormal(_times_covariance(hashed, weights[:, None], basis))
     return (basis * weights[:, None]).astype(np.float32)
 
 
 def load_projection(projection: np.ndarray) -> Callable:
+    count, projection = len(projection), np.asfortranarray(projection)
+    hash_tokens = token_hasher(lambda token: zlib.crc32(token) % (count - 1) + 1)
+
     def project(texts: Sequence[str]) -> np.ndarray:
-        present = (token_buckets(text, len(projection)) for text in texts)
-        vectors = np.array([projection[buckets].sum(axis=0) for buckets in present])
+        rows, columns = hash_tokens(texts)
+        present = np.divmod(np.unique(rows * count + columns), count)
+        vectors = sparse_product(*present, projection, len(texts))
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     return project
 
 
-def token_buckets(text: str, count: int) -> list[int]:
-    return sorted({zlib.crc32(token.encode()) % count for token in set(split_tokens(text))})
-
-
 def _times_covariance(hashed: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """XᵀX times ``basis``, where X has one weighted, unit-length row per text."""
-    shared = hashed.sparkSession.sparkContext.broadcast((weights, basis))
+    factors = np.asfortranarray(np.hstack([weights * basis, weights**2]))
+    shared = hashed.sparkSession.sparkContext.broadcast(factors)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        weight_of, directions = shared.value
-        for present in batch[0].to_numpy(zero_copy_only=False):
-            row = weight_of[present]
-            total[present] += np.outer(row, row @ directions[present] / max(row @ row, 1e-12))
+        matrix = FeatureBatch(batch[0])
+        sums = sparse_product(matrix.rows, matrix.columns, shared.value, len(batch))
+        along = sums[:, :-1] / np.maximum(sums[:, -1:], 1e-12)
+        total += sparse_product(matrix.columns, matrix.rows, along, len(total))
 
     product = sum_over(hashed, add, basis.shape)
     shared.unpersist()
-    return product
+    return weights * product
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:

@@ -42,9 +42,11 @@ class Registry:
 
     def load(self, name: str, version: int | None = None) -> SavedModel:
         """A version of ``name``, the newest by default."""
-        store = Store(self.spark, f"{self.root}/{name}", version)
+        store = Store(self.spark, f"{self.root}/{name}")
         if "model" not in store.properties:
             raise LookupError(f"no model named {name!r} in {self.root}")
+        if version is not None:
+            store = store.at(version)
         model = _rebuild(store.properties["model"], store)
         return SavedModel(name, store.version, model, Signature(**store.properties["signature"]))
 

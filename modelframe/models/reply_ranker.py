@@ -1,62 +1,62 @@
-"""A small chat model with real weights, which stands in for a pretrained one in fine-tuning."""
+"""A small chat model with real weights, for trying out fine-tuning without a pretrained one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from modelframe.models.backend import Backend
-from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel
-from modelframe.models.latent import fit_token_vectors, token_buckets
-from modelframe.models.softmax import log_softmax
+from modelframe.functions.messages import last_text
+from modelframe.models.latent import FEATURE_COUNT, fit_token_vectors, load_projection
+from modelframe.models.softmax import FeatureBatch, TokenModel, features, log_softmax
 
 
 @dataclass(frozen=True, eq=False)
-class ReplyRanker:
+class ReplyRanker(TokenModel):
     """Answers with whichever of ``replies`` has the vector closest to the question's.
 
-    ``weights`` has one row per token bucket, followed by one per reply.
+    ``weights`` has one row per feature, followed by one per reply.
     """
 
     replies: Sequence[str]
     weights: np.ndarray
-    learning_rate: float = 0.5
 
     @classmethod
-    def pretrain(cls, corpus: DataFrame, text: str, replies: Sequence[str]) -> "ReplyRanker":
+    def pretrain(
+        cls,
+        corpus: DataFrame,
+        text: str,
+        replies: Sequence[str],
+        feature_count: int = FEATURE_COUNT,
+    ) -> "ReplyRanker":
         """Learn token vectors from unlabelled text. A reply starts as the vector of its words."""
-        vectors = fit_token_vectors(corpus, text)
+        vectors = fit_token_vectors(corpus, text, feature_count=feature_count)
         vectors /= max(np.linalg.norm(vectors, axis=1).max(), 1e-12)
-        spoken = [vectors[token_buckets(reply, len(vectors))].sum(axis=0) for reply in replies]
+        spoken = load_projection(vectors)(replies).astype(np.float32)
         return cls(list(replies), np.vstack([vectors, spoken]))
 
-    def complete(self, requests: DataFrame, options: ChatOptions) -> DataFrame:
-        backend = Backend(_load_ranker, {"model": self})
-        return ClientChatModel(backend, share_replies=False).complete(requests, options)
-
-    def learn(self, weights: np.ndarray, conversations: Sequence[list[dict]]) -> float:
-        reply_vectors, loss = weights[-len(self.replies) :], 0.0
-        for *context, answer in conversations:
-            buckets, scale, meaning = self._read(weights, ChatRequest(context).question)
-            truth = self.replies.index(answer["content"])
-            believed = log_softmax(reply_vectors @ meaning)
-            loss -= float(believed[truth])
-            step = -self.learning_rate * np.exp(believed)
-            step[truth] += self.learning_rate
-            weights[buckets] += scale * (step @ reply_vectors)
-            reply_vectors += np.outer(step, meaning)
-        return loss
-
-    def answer(self, request: ChatRequest) -> str:
-        meaning = self._read(self.weights, request.question)[2]
-        return self.replies[(self.weights[-len(self.replies) :] @ meaning).argmax()]
-
-    def _read(self, weights: np.ndarray, text: str | None) -> tuple[list[int], float, np.ndarray]:
-        buckets = token_buckets(text or "", len(weights) - len(self.replies))
-        scale = max(len(buckets), 1) ** -0.5
-        return buckets, scale, scale * weights[buckets].sum(axis=0)
-
-
-def _load_ranker(model: ReplyRanker) -> Callable[[ChatRequest], str]:
-    return model.answer
+    @property
+    def feature_count(self) -> int:
+        return len(self.weights) - len(self.replies)
+
+    def scores(self, batch: FeatureBatch) -> np.ndarray:
+        return batch.times(self.weights) @ self.weights[self.feature_count :].T
+
+    def encode(self, messages: Column) -> list[Column]:
+        place = F.array_position(F.lit(list(self.replies)), last_text(messages, "assistant"))
+        unknown = F.raise_error(F.lit("a conversation ends with a reply that the model lacks"))
+        return [
+            features(last_text(messages), self.feature_count),
+            F.when(place > 0, place - 1).otherwise(unknown),
+        ]
+
+    def add_gradient(self, total: np.ndarray, batch: pa.RecordBatch) -> float:
+        questions, truth = FeatureBatch(batch[0]), np.eye(len(self.replies))[batch[1].to_numpy()]
+        meanings, replies = questions.times(self.weights), self.weights[self.feature_count :]
+        believed = log_softmax(meanings @ replies.T)
+        errors = np.exp(believed) - truth
+        total += questions.transposed_times(errors @ replies, len(total))
+        total[self.feature_count :] += errors.T @ meanings
+        return -float((believed * truth).sum())

@@ -1,7 +1,8 @@
 """A linear text classifier over hashed tokens, which answers like a chat model."""
 
 import json
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,18 +11,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import ColumnOrName
-from modelframe.functions.text import token_set
+from modelframe.functions.text import LETTER_OR_NUMBER, runs_of, sql_string, token_set
 from modelframe.models.chat import ChatOptions, ExpressionChatModel
 from modelframe.plans.workspace import ship_package
 
-# Hashing fixes the size of the weights, whatever the vocabulary. Feature 0 is the intercept.
+# Hashing fixes the size of the weights. Choose more features for a vocabulary that outgrows this.
 FEATURE_COUNT = 1 << 18
 
 
-def features(text: ColumnOrName) -> Column:
-    """The numbers of a text's features: the intercept and one per distinct token."""
-    buckets = F.lit(FEATURE_COUNT - 1)
-    hashed = F.transform(token_set(text), lambda token: F.pmod(F.hash(token), buckets) + 1)
+def features(text: ColumnOrName, count: int) -> Column:
+    """The numbers of a text's features, below ``count``: 0, and one per distinct token."""
+    hashed = F.transform(
+        token_set(text), lambda token: (F.crc32(token) % (count - 1) + 1).cast("int")
+    )
     return F.coalesce(F.array_prepend(hashed, 0), F.array(F.lit(0)))
 
 
@@ -33,10 +35,19 @@ class FeatureBatch:
         self.columns = lists.flatten().to_numpy()
         self.rows = np.repeat(np.arange(len(lists)), lengths)
         self.scale = 1 / np.sqrt(lengths)[:, None]
-        self._starts = np.cumsum(lengths) - lengths
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.columns], self._starts, dtype=np.float64) * self.scale
+        return sparse_product(self.rows, self.columns, weights, len(self.scale)) * self.scale
+
+    def transposed_times(self, per_row: np.ndarray, height: int) -> np.ndarray:
+        return sparse_product(self.columns, self.rows, per_row * self.scale, height)
+
+
+def sparse_product(
+    rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    """The matrix of ``height`` rows that has ones at the given places, times ``dense``."""
+    return np.stack([np.bincount(rows, column[columns], height) for column in dense.T], axis=1)
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -44,27 +55,62 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
+class TokenModel(ExpressionChatModel):
+    """A chat model that chooses among fixed replies by the ``features`` of the question."""
+
+    feature_count: int
+    replies: Sequence[str]
+
+    @abstractmethod
+    def scores(self, batch: FeatureBatch) -> np.ndarray:
+        """How well each reply suits each question."""
+
+    def reply(self, question: Column, options: ChatOptions) -> Column:
+        choose = self._chooser(SparkSession.active())
+        return F.when(F.isnotnull(question), choose(features(question, self.feature_count)))
+
+    def as_sql(self, spark: SparkSession, helper: str, question: str) -> str:
+        """An SQL expression for the reply. What it needs is registered as ``helper``."""
+        spark.udf.register(helper, self._chooser(spark))
+        pattern = sql_string(runs_of(LETTER_OR_NUMBER))
+        lowered = f"lower(coalesce({question}, ''))"
+        tokens = f"array_distinct(regexp_extract_all({lowered}, {pattern}, 0))"
+        hashed = f"transform({tokens}, token -> int(crc32(token) % {self.feature_count - 1} + 1))"
+        return f"if({question} IS NULL, NULL, {helper}(array_prepend({hashed}, 0)))"
+
+    def _chooser(self, spark: SparkSession) -> Callable[..., Column]:
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("string")
+        def best_reply(lists: pa.Array) -> pa.Array:
+            best = shared.value.scores(FeatureBatch(lists)).argmax(axis=1)
+            return pa.array(shared.value.replies).take(best)
+
+        return best_reply.asNondeterministic()
+
+
 @dataclass(frozen=True, eq=False)
-class SoftmaxClassifier(ExpressionChatModel):
+class SoftmaxClassifier(TokenModel):
     """Replies with the most probable class as a JSON string; ``weights`` is features by classes."""
 
     classes: Sequence[str]
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, classes: Sequence[str]) -> "SoftmaxClassifier":
+    def untrained(
+        cls, classes: Sequence[str], feature_count: int = FEATURE_COUNT
+    ) -> "SoftmaxClassifier":
         """The model that gives every class the same probability."""
-        return cls(sorted(classes), np.zeros((FEATURE_COUNT, len(classes)), np.float32))
+        return cls(sorted(classes), np.zeros((feature_count, len(classes)), np.float32))
 
-    def reply(self, question: Column, options: ChatOptions) -> Column:
-        spark = SparkSession.active()
-        ship_package(spark)
-        weights = spark.sparkContext.broadcast(self.weights)
+    @property
+    def feature_count(self) -> int:
+        return len(self.weights)
 
-        @F.arrow_udf("int")
-        def best_class(lists: pa.Array) -> pa.Array:
-            return pa.array(FeatureBatch(lists).times(weights.value).argmax(axis=1), pa.int32())
+    @property
+    def replies(self) -> list[str]:
+        return [json.dumps(name) for name in self.classes]
 
-        replies = F.lit([json.dumps(name) for name in self.classes])
-        chosen = F.get(replies, best_class.asNondeterministic()(features(question)))
-        return F.when(F.isnotnull(question), chosen)
+    def scores(self, batch: FeatureBatch) -> np.ndarray:
+        return batch.times(self.weights)

@@ -1,63 +1,117 @@
 """Models as SQL functions.
 
-After ``register_models(spark, extractor=chat_model, embedder=embedding_model)``::
+After ``register_models(spark, extractor=chat_model, embedder=embedding_model)`` and
+``register_saved(registry, "translator")``::
 
     SELECT extractor(concat('Find the address: ', body), response_format => '{...}'),
-           embedder(body)
+           embedder(body),
+           translator(body),
+           translator_v1(body, tgt_lang => 'fra_Latn')
     FROM mail
 
-Each model is a function of its own, so its result type is fixed when the query is analysed
-and Spark refuses an unknown model there.
+Each model and each version is a function of its own, so its result type is fixed when the query
+is analysed, and Spark refuses an unknown model, version or parameter there.
 """
 
-from collections.abc import Callable
-from functools import lru_cache
+import uuid
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from modelframe.functions.formats import ResponseFormat
-from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel
+from modelframe.functions.text import sql_string
+from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel, parse_format
 from modelframe.models.embedding import Embedder
+from modelframe.models.registry import Registry, SavedModel
+from modelframe.models.softmax import TokenModel
+from modelframe.models.translation import PAIR, BatchTranslator, LexiconTranslator
 from modelframe.plans.workspace import ship_package
 
 
-def register_models(spark: SparkSession, **models: ClientChatModel | Embedder) -> None:
-    """Make each model callable under its keyword, once per row; null in gives null out.
+def register_models(spark: SparkSession, **models: Any) -> None:
+    """Make each model, saved or not, callable under its keyword; null in gives null out.
 
-    A chat model takes a text and an optional ``response_format`` and returns its reply. A
-    malformed format fails the query before the model is called. An embedder returns floats.
+    A chat model or classifier takes a text and an optional ``response_format``, and returns its
+    reply. A translator takes a text, ``src_lang`` and ``tgt_lang``, which default to the saved
+    ones. An embedder returns floats. A call that fails for good, a malformed format and a reply
+    that breaks its format all fail the query; to keep such rows, use ``extract`` and its kin.
     """
-    ship_package(spark)
     for name, model in models.items():
-        if isinstance(model, Embedder):
-            spark.udf.register(name, model.function(spark))
-        elif isinstance(model, ClientChatModel):
-            spark.udf.register(name, _chat_function(model))
+        _register(spark, model, [name])
+
+
+def register_saved(registry: Registry, name: str, versions: Sequence[int] | None = None) -> None:
+    """Register the newest version of a model as ``name``, and each of ``versions`` as ``name_v1``
+    and so on. By default these are all versions."""
+    newest = registry.load(name)
+    for version in {newest.version, *(versions or range(1, newest.version))}:
+        if version == newest.version:
+            _register(registry.spark, newest, [name, f"{name}_v{version}"])
         else:
-            raise TypeError(f"{name} is neither a ClientChatModel nor an Embedder")
+            _register(registry.spark, registry.load(name, version), [f"{name}_v{version}"])
+
+
+def _register(spark: SparkSession, model: Any, names: Sequence[str]) -> None:
+    ship_package(spark)
+    helper, saved_defaults = f"model_{uuid.uuid4().hex}", {}
+    if isinstance(model, SavedModel):
+        model, saved_defaults = model.model, model.signature.params
+    if isinstance(model, Embedder):
+        spark.udf.register(helper, model.function(spark))
+        options, body = [], f"{helper}(request)"
+    elif isinstance(model, ClientChatModel):
+        spark.udf.register(helper, _chat_function(model))
+        options, body = ["response_format"], f"{helper}(request, response_format)"
+    elif isinstance(model, TokenModel):
+        spark.udf.register(f"{helper}_check", F.arrow_udf(_checked, "string"))
+        reply = model.as_sql(spark, helper, "request")
+        options, body = ["response_format"], f"{helper}_check({reply}, response_format)"
+    elif isinstance(model, (BatchTranslator, LexiconTranslator)):
+        languages = [_or_default(option, saved_defaults) for option in PAIR]
+        options, body = PAIR, model.as_sql(spark, helper, *languages, "request")
+    else:
+        raise TypeError(f"a {type(model).__name__} cannot be called row by row from SQL")
+    parameters = ", ".join(
+        ["request STRING", *(f"{option} STRING DEFAULT NULL" for option in options)]
+    )
+    for name in names:
+        quoted = name.replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{quoted}`({parameters}) RETURN {body}")
+
+
+def _or_default(option: str, defaults: dict) -> str:
+    lacking = f"raise_error('the call needs {option}')"
+    return f"coalesce({option}, {sql_string(defaults[option]) if option in defaults else lacking})"
 
 
 def _chat_function(model: ClientChatModel) -> Callable[..., Column]:
-    def ask(request: pa.Array, response_format: pa.Array = None) -> pa.Array:
-        formats = [None] * len(request) if response_format is None else response_format.to_pylist()
+    strict = ClientChatModel(model.backend, raise_errors=True)
+
+    def ask(texts: pa.Array, envelopes: pa.Array) -> pa.Array:
+        formats = [None if text is None else parse_format(text) for text in envelopes.to_pylist()]
         requests = [
             None if text is None else ChatRequest([{"role": "user", "content": text}], options)
-            for text, options in zip(request.to_pylist(), map(_options, formats), strict=True)
+            for text, options in zip(texts.to_pylist(), map(ChatOptions, formats), strict=True)
+        ]
+        replies = [
+            _first_text(sent.value) if sent.attempts else None for sent in strict.send(requests)
         ]
-        return pa.array([_first_text(sent.value) for sent in model.send(requests)], pa.string())
+        return _checked(pa.array(replies, pa.string()), envelopes)
 
     return F.arrow_udf(ask, "string").asNondeterministic()
 
 
-@lru_cache(maxsize=256)
-def _options(envelope: str | None) -> ChatOptions:
-    return ChatOptions(None if envelope is None else ResponseFormat.parse(envelope))
+def _checked(replies: pa.Array, envelopes: pa.Array) -> pa.Array:
+    for reply, envelope in set(zip(replies.to_pylist(), envelopes.to_pylist(), strict=True)):
+        if None not in (reply, envelope) and not parse_format(envelope).accepts(reply):
+            raise ValueError(f"a reply breaks the format {parse_format(envelope).name!r}")
+    return replies
 
 
-def _first_text(response: dict | None) -> str | None:
+def _first_text(response: dict | None) -> str:
     match response:
         case {"choices": [{"message": {"content": str(text)}}, *_]}:
             return text
-    return None
+    raise ValueError("the model's response holds no text")

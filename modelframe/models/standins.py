@@ -6,23 +6,21 @@ quality of a real language model; pass your own model to a job to replace them.
 
 import hashlib
 import json
+import random
 import re
-import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import bind, count_of
-from modelframe.functions.messages import USER_CONTEXT_LEAD
+from modelframe.functions.messages import REQUEST_TIME_LEAD, USER_CONTEXT_LEAD
 from modelframe.functions.text import token_set, tokens
-from modelframe.models.backend import Backend
+from modelframe.models.backend import Backend, PermanentError
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel, ExpressionChatModel
-from modelframe.models.chunks import cut_texts, split_tokens
+from modelframe.models.chunks import split_tokens, token_hasher
 from modelframe.models.embedding import Embedder
 
 # An e-mail address. A match is tried only where one can begin, which keeps the search linear.
@@ -69,6 +67,25 @@ class PatternExtractor(ExpressionChatModel):
         return F.get(found, 0).try_cast(_SPARK_TYPES.get(str(schema.get("type")), "string"))
 
 
+@dataclass(frozen=True)
+class PaymentExtractor(ExpressionChatModel):
+    """Gives the first sentence after ``instruction`` as summary, and the first sum of money."""
+
+    instruction: str
+
+    def reply(self, question: Column, options: ChatOptions) -> Column:
+        text = F.substr(question, F.lit(len(self.instruction) + 1))
+        summary = F.regexp_extract(text, r"\A[^.?!]*", 0).alias("summary")
+
+        def payment(found: Column) -> Column:
+            amount = F.substr(found, F.lit(5)).cast("decimal(11,2)").alias("amount")
+            return F.when(found != "", F.struct(F.left(found, F.lit(3)).alias("currency"), amount))
+
+        paid = bind(F.regexp_extract(text, r"[A-Z]{3} [0-9]{1,9}\.[0-9]{2}", 0), payment)
+        reply = F.to_json(F.struct(summary, paid.alias("payment")), {"ignoreNullFields": "false"})
+        return F.when(F.isnotnull(question), reply)
+
+
 @dataclass(frozen=True)
 class EchoModel(ExpressionChatModel):
     """Repeats the question, with single spaces between its words."""
@@ -109,11 +126,11 @@ class RetrievalModel(ExpressionChatModel):
             names, lambda name: F.struct(name.alias("name"), arguments.alias("arguments"))
         )
         must_search = F.isnotnull(question) & F.isnull(self._own_address(question))
-        may_search = (count_of(names) > 0) & (count_of(self._tool_results()) == 0)
+        may_search = (count_of(names) > 0) & (count_of(_tool_results()) == 0)
         return F.when(must_search & may_search, calls)
 
     def reply(self, question: Column, options: ChatOptions) -> Column:
-        results = self._tool_results()
+        results = _tool_results()
         listed = F.concat(F.lit("["), F.array_join(results["content"], ","), F.lit("]"))
         hits = F.from_json(listed, "array<struct<shared:int,source_id:bigint,text:string>>")
 
@@ -126,15 +143,34 @@ class RetrievalModel(ExpressionChatModel):
             self._own_address(question), best, F.when(F.isnotnull(question), self.fallback)
         )
 
-    @staticmethod
-    def _tool_results() -> Column:
-        return F.filter("messages", lambda turn: F.isnotnull(turn["name"]))
-
     @staticmethod
     def _own_address(question: Column) -> Column:
-        after_lead = F.lit(rf"(?s)\A(?>.*{USER_CONTEXT_LEAD})(.+)")
-        addresses = F.regexp_extract_all(F.get("messages", 0)["content"], after_lead, 1)
-        return F.when(F.contains(F.lower(question), F.lit("my email")), F.get(addresses, 0))
+        return F.when(F.contains(F.lower(question), F.lit("my email")), _told_address())
+
+
+@dataclass(frozen=True)
+class InboxModel(ExpressionChatModel):
+    """An agent's model that looks into the user's inbox, and then up the newest mail's title."""
+
+    inbox_tool: str
+    title_tool: str
+
+    def tool_calls(self, question: Column) -> Column:
+        def call(name: str, **arguments: Column) -> Column:
+            given = F.to_json(F.struct(*(value.alias(key) for key, value in arguments.items())))
+            return F.array(F.struct(F.lit(name).alias("name"), given.alias("arguments")))
+
+        made, address = count_of(_tool_results()), _told_address()
+        time = F.substr(F.get("messages", 1)["content"], F.lit(len(REQUEST_TIME_LEAD) + 1))
+        latest = F.get_json_object(F.get(_tool_results(), 0)["content"], "$.result.latest_id")
+        first = F.when(F.isnotnull(address), call(self.inbox_tool, address=address, until=time))
+        second = F.when(F.isnotnull(latest), call(self.title_tool, id=latest.try_cast("bigint")))
+        return F.when(made == 0, first).when(made == 1, second)
+
+    def reply(self, question: Column, options: ChatOptions) -> Column:
+        last_result = F.try_element_at(_tool_results(), F.lit(-1))["content"]
+        said = F.coalesce(F.concat(F.lit("My tools say: "), last_result), F.lit("I do not know."))
+        return F.when(F.isnotnull(question), said)
 
 
 @dataclass(frozen=True)
@@ -174,24 +210,24 @@ def address_client(faults: int = 1, max_attempts: int = 3) -> ClientChatModel:
     return ClientChatModel(backend, share_replies=False)
 
 
+def quoting_client() -> ClientChatModel:
+    """A Python chat client whose replies vary: it sums a text up by any one of its sentences."""
+    return ClientChatModel(Backend(load_sentence_picker), share_replies=False)
+
+
 def citing_client() -> ClientChatModel:
     """A Python chat client that chooses among its tools and words an answer from their results."""
     return ClientChatModel(Backend(load_citing_agent), share_replies=False)
 
 
 def load_token_counter(dimension: int, unit_length: bool) -> Callable:
-    @lru_cache(maxsize=1 << 19)
-    def positions(chunk: str) -> list[int]:
-        checksums = (hashlib.md5(token.encode()).digest() for token in split_tokens(chunk))
-        return [int.from_bytes(checksum[:4]) % dimension for checksum in checksums]
+    hash_tokens = token_hasher(
+        lambda token: int.from_bytes(hashlib.md5(token).digest()[:4]) % dimension
+    )
 
     def count_tokens(texts: Sequence[str]) -> np.ndarray:
-        lowered = pa.array([text.lower() for text in texts], pa.large_string())
-        chunks, starts = cut_texts(lowered, string.ascii_lowercase + string.digits)
-        distinct = map(positions, chunks.dictionary.to_numpy(zero_copy_only=False))
-        hits = pa.array(list(distinct), pa.list_(pa.int32())).take(chunks.indices)
-        per_text = np.diff(hits.offsets.to_numpy()[starts])
-        cells = np.repeat(np.arange(len(texts)) * dimension, per_text) + hits.flatten().to_numpy()
+        rows, positions = hash_tokens(texts)
+        cells = rows * dimension + positions
         counts = np.bincount(cells, minlength=len(texts) * dimension).reshape(-1, dimension)
         if not unit_length:
             return counts
@@ -214,6 +250,16 @@ def load_address_finder(faults: int) -> Callable:
     return find_address
 
 
+def load_sentence_picker() -> Callable:
+    def pick_sentence(request: ChatRequest) -> str:
+        parts = re.split("[.?!]", request.question or "")
+        if sentences := [part for part in parts if re.search("[A-Za-z]", part)]:
+            return random.choice(sentences)
+        raise PermanentError("the text has no sentence")
+
+    return pick_sentence
+
+
 def load_citing_agent() -> Callable:
     def respond(request: ChatRequest) -> str | dict:
         """Try the tools that the question names, then the others; cite the best passage found."""
@@ -234,6 +280,21 @@ def load_citing_agent() -> Callable:
     return respond
 
 
+def _tool_results() -> Column:
+    return F.filter("messages", lambda turn: F.isnotnull(turn["name"]))
+
+
+def _told_address() -> Column:
+    """The caller's address, if the system message names it.
+
+    That message alone cannot tell a missing address from "None", nor from one that the caller
+    wrote into a system message of their own, so it is held against the request's ``user_email``.
+    """
+    ending = F.concat(F.lit(USER_CONTEXT_LEAD), "user_email")
+    told = F.endswith(F.get("messages", 0)["content"], ending)
+    return F.when(told, F.col("user_email"))
+
+
 def _schema(options: ChatOptions) -> Mapping:
     if options.response_format is None:
         raise ValueError("this stand-in can only answer under a response format")

@@ -3,7 +3,7 @@
 import string
 import warnings
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -13,11 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelframe.functions.text import matches
-from modelframe.models.backend import Backend
+from modelframe.functions.text import LETTER, matches, runs_of, sql_string
+from modelframe.models.backend import Backend, Outcome
 from modelframe.models.chunks import cut_texts, join_chunks
 from modelframe.plans.joins import DIGEST, Lookup, once_per_value, salted_join
 from modelframe.plans.sizing import fits_broadcast
@@ -25,7 +25,7 @@ from modelframe.plans.workspace import ship_package
 
 PAIR = ("src_lang", "tgt_lang")
 
-_LETTER_RUN = regex.compile(r"\p{L}+")
+_LETTER_RUN = regex.compile(f"{LETTER}+")
 
 
 class Translator(Protocol):
@@ -37,8 +37,13 @@ class Translator(Protocol):
     def with_support(self, rows: DataFrame) -> DataFrame:
         """Add ``supported``: whether the model knows the row's language pair."""
 
-    def translate(self, rows: DataFrame, text: Column, result: str) -> DataFrame:
-        """Add the translation of ``text`` as ``result``. Null gives null without a call."""
+    def translate(
+        self, rows: DataFrame, text: Column, result: str, error: str | None = None
+    ) -> DataFrame:
+        """Add the translation of ``text`` as ``result``. Null gives null without a call.
+
+        If ``error`` names a column, a failed call is explained there and never stops the query.
+        """
 
 
 @dataclass(frozen=True)
@@ -63,22 +68,37 @@ class BatchTranslator:
         source, target = (F.col(name).isin(*self.languages) for name in PAIR)
         return rows.withColumn("supported", F.coalesce(source & target, F.lit(False)))
 
-    def translate(self, rows: DataFrame, text: Column, result: str) -> DataFrame:
+    def translate(
+        self, rows: DataFrame, text: Column, result: str, error: str | None = None
+    ) -> DataFrame:
         ship_package(rows.sparkSession)
+        outcome = self._function(self.raise_errors and not error)(*PAIR, "_text")
+        columns = {result: F.col("_outcome.text")}
+        if error:
+            columns[error] = F.col("_outcome.error")
+        translated = once_per_value(
+            rows.withColumn("_text", text),
+            [*PAIR, "_text"],
+            lambda distinct: distinct.withColumn("_outcome", outcome),
+        )
+        return translated.withColumns(columns).drop("_text", "_outcome")
 
-        @F.arrow_udf("string")
+    def as_sql(self, spark: SparkSession, helper: str, source: str, target: str, text: str) -> str:
+        """An SQL expression for the translation. What it needs is registered as ``helper``."""
+        spark.udf.register(helper, self._function(raise_errors=True))
+        return f"{helper}({source}, {target}, {text}).text"
+
+    def _function(self, raise_errors: bool) -> Callable[..., Column]:
+        @F.arrow_udf("text string, error string")
         def call_translator(sources: pa.Array, targets: pa.Array, texts: pa.Array) -> pa.Array:
             asked = zip(sources.to_pylist(), targets.to_pylist(), texts.to_pylist(), strict=True)
-            return pa.array(self._translate_all(list(asked)), pa.string())
+            outcomes = self._translate_all(list(asked), raise_errors)
+            kind = pa.struct({"text": pa.string(), "error": pa.string()})
+            return pa.array([(outcome.value, outcome.error) for outcome in outcomes], kind)
 
-        translation = call_translator.asNondeterministic()(*PAIR, "_text")
-        return once_per_value(
-            rows.withColumn("_text", text),
-            [*PAIR, "_text"],
-            lambda distinct: distinct.withColumn(result, translation),
-        ).drop("_text")
+        return call_translator.asNondeterministic()
 
-    def _translate_all(self, asked: list[tuple[str, str, str | None]]) -> list[str | None]:
+    def _translate_all(self, asked: list[tuple], raise_errors: bool) -> list[Outcome]:
         model, by_pair, translated = self.backend.load(), defaultdict(list), {}
         for source, target, text in asked:
             if text and not text.isspace():
@@ -89,11 +109,12 @@ class BatchTranslator:
             results = model([text.strip() for text in texts], *batch[0][:2])
             return [t.replace(t.strip(), r, 1) for t, r in zip(texts, results, strict=True)]
 
-        for requests in by_pair.values():
+        for pair, requests in by_pair.items():
+            self.check_pair(*pair)
             requests.sort(key=lambda request: len(request[2]))
-            outcomes = self.backend.run(call, requests, self.batch_size, self.raise_errors)
-            translated.update(zip(requests, (outcome.value for outcome in outcomes), strict=True))
-        return [translated.get(request, request[2]) for request in asked]
+            outcomes = self.backend.run(call, requests, self.batch_size, raise_errors)
+            translated.update(zip(requests, outcomes, strict=True))
+        return [translated.get(request) or Outcome(request[2], 0, None) for request in asked]
 
 
 @dataclass(frozen=True)
@@ -118,21 +139,42 @@ class LexiconTranslator:
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self._pairs.attach(rows).fillna(False, ["supported"])
 
-    def translate(self, rows: DataFrame, text: Column, result: str) -> DataFrame:
-        if self._dictionaries is None:
-            return once_per_value(
-                rows.withColumn("_text", text),
-                [*PAIR, "_text"],
-                lambda distinct: self._translate_by_join(distinct, result),
-            ).drop("_text")
+    def translate(
+        self, rows: DataFrame, text: Column, result: str, error: str | None = None
+    ) -> DataFrame:
         ship_package(rows.sparkSession)
+        if error:
+            rows = rows.withColumn(error, F.lit(None).cast("string"))
+        if self._dictionaries is not None:
+            return rows.withColumn(result, self._substitution()(*PAIR, text))
+        return once_per_value(
+            rows.withColumn("_text", text),
+            [*PAIR, "_text"],
+            lambda distinct: self._translate_by_join(distinct, result),
+        ).drop("_text")
+
+    def as_sql(self, spark: SparkSession, helper: str, source: str, target: str, text: str) -> str:
+        """An SQL expression for the translation. What it needs is registered as ``helper``."""
+        if self._dictionaries is not None:
+            spark.udf.register(helper, self._substitution())
+            return f"{helper}({source}, {target}, {text})"
+        self._best_entries.toDF("source", "target", "word", "meaning").createTempView(helper)
+        return f"""if({text} IS NULL, NULL, (
+            SELECT array_join(sort_array(collect_list(
+                named_struct('pos', pos, 'run', coalesce(meaning, col)))).run, '')
+            FROM (SELECT *, {source} AS source, {target} AS target,
+                         if(col RLIKE {sql_string(runs_of(LETTER))}, lower(col), NULL) AS word
+                  FROM posexplode(regexp_extract_all({text}, {sql_string(_any_run())}, 0)))
+            LEFT JOIN {helper} USING (source, target, word)))"""
+
+    def _substitution(self) -> Callable[..., Column]:
         dictionaries = self._dictionaries
 
         @F.arrow_udf("string")
         def substitute(sources: pa.Array, targets: pa.Array, texts: pa.Array) -> pa.Array:
             return _substitute_by_pair(sources, targets, texts, dictionaries.value)
 
-        return rows.withColumn(result, substitute.asNondeterministic()(*PAIR, text))
+        return substitute.asNondeterministic()
 
     @cached_property
     def _pairs(self) -> Lookup:
@@ -160,8 +202,8 @@ class LexiconTranslator:
     def _translate_by_join(self, texts: DataFrame, result: str) -> DataFrame:
         runs = (
             texts.where(F.isnotnull("_text"))
-            .select(DIGEST, *PAIR, F.posexplode_outer(matches("_text", r"\p{L}+|\P{L}+")))
-            .withColumn("src_token", F.when(F.col("col").rlike(r"^\p{L}"), F.lower("col")))
+            .select(DIGEST, *PAIR, F.posexplode_outer(matches("_text", _any_run())))
+            .withColumn("src_token", F.when(F.col("col").rlike(runs_of(LETTER)), F.lower("col")))
         )
         looked_up = salted_join(runs, self._best_entries, [*PAIR, "src_token"], "left")
         placed = F.struct("pos", F.coalesce("tgt_token", "col").alias("text"))
@@ -169,6 +211,11 @@ class LexiconTranslator:
         return looked_up.groupBy(DIGEST).agg(translation.alias(result))
 
 
+def _any_run() -> str:
+    """A pattern for Spark that matches a run of letters, or a run of anything else."""
+    return f"{runs_of(LETTER)}|[^{runs_of(LETTER).removesuffix('+')}]+"
+
+
 def _substitute_by_pair(
     sources: pa.Array, targets: pa.Array, texts: pa.Array, dictionaries: dict
 ) -> pa.Array:

@@ -2,6 +2,7 @@
 
 All requests advance together. In each turn the model is called on those still open, the tool
 calls it asks for are executed as one table, and their results are appended to the messages.
+A turn stores only what it added, and answers and traces are read off those tables.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.arrays import count_of
 from modelframe.functions.messages import (
+    REQUEST_TIME_LEAD,
     USER_CONTEXT_LEAD,
     first_choice,
     last_text,
@@ -22,7 +24,7 @@ from modelframe.functions.messages import (
 from modelframe.functions.text import ascii_lower
 from modelframe.models.chat import RESPONSE, ChatModel, ChatOptions
 from modelframe.models.signature import Signature
-from modelframe.operators.tools import RESULT_COLUMNS, Tools
+from modelframe.operators.tools import Tools
 from modelframe.plans.joins import Lookup
 from modelframe.plans.workspace import materialize
 from modelframe.sources.tables import MESSAGES, TOOL_CALLS, TOOLS
@@ -36,10 +38,25 @@ REQUEST_SIGNATURE = Signature(
     params={"user_email": ""},
 )
 
-_TRACE = "array<struct<kind:string,name:string,input:string,output:string,error:string>>"
+MAX_TURNS = 6
+
 _SOURCE = "struct<cost:int,source_id:bigint,source_tool:string>"
 
 
+@dataclass(frozen=True)
+class AgentRun:
+    """What ``run_agents`` did. Each table has the requests' key.
+
+    ``answers`` has status, answer, error, and the source_tool and source_id of the best search
+    result. ``traces`` has a row per model or tool call, numbered by ``step``. ``sent`` has the
+    endpoint and the messages of the first model call.
+    """
+
+    answers: DataFrame
+    traces: DataFrame
+    sent: DataFrame
+
+
 @dataclass(frozen=True)
 class Agent:
     """One agent with its model, in a form that the registry can save."""
@@ -49,19 +66,16 @@ class Agent:
     tool_names: Sequence[str]
     model: ChatModel
 
-    def answer(self, requests: DataFrame, tools: Tools, key: str = "request_id") -> DataFrame:
-        """``run_agents`` with this agent on every request; only ``messages`` is required."""
-        absent = {
-            name: F.lit(None).cast(kind)
-            for name, kind in (("custom_inputs", "map<string,string>"), ("tools", TOOLS))
-            if name not in requests.columns
-        }
+    def answer(
+        self, requests: DataFrame, tools: Tools, key: str = "request_id", max_turns: int = MAX_TURNS
+    ) -> AgentRun:
+        """``run_agents`` with this agent on every request."""
         settings = {
             "endpoint": F.lit(self.endpoint),
             "agent_prompt": F.lit(self.prompt).cast("string"),
             "tool_names": F.lit(list(self.tool_names)).cast("array<string>"),
         }
-        return run_agents(requests.withColumns(absent | settings), self.model, tools, key)
+        return run_agents(requests.withColumns(settings), self.model, tools, key, max_turns)
 
 
 def agent_settings(configs: DataFrame) -> Lookup:
@@ -102,44 +116,49 @@ def with_tools(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"tools": tools, "return_trace": configured})
 
 
+def with_request_time(requests: DataFrame) -> DataFrame:
+    """Prepend to ``messages`` a system message that tells the model the time ``sent_at``."""
+    told = message("system", F.concat(F.lit(REQUEST_TIME_LEAD), F.col("sent_at").cast("string")))
+    return requests.withColumn("messages", F.concat(F.array(told), "messages"))
+
+
 def run_agents(
-    requests: DataFrame, model: ChatModel, tools: Tools, key: str = "request_id", max_turns: int = 6
-) -> DataFrame:
-    """Answer distinct requests that carry their ``agent_settings``.
-
-    Returns the key, status, answer, the source_tool and source_id of the best result that any
-    tool returned, and the trace. The status is ok, unknown_agent, no_question, failed, or
-    turn_limit if the model still wanted tools in its last turn. Only tools that the agent lists
-    by name are executed. Every turn is materialized, so no model call is repeated.
+    requests: DataFrame,
+    model: ChatModel,
+    tools: Tools,
+    key: str = "request_id",
+    max_turns: int = MAX_TURNS,
+) -> AgentRun:
+    """Answer distinct requests that carry ``messages`` and their ``agent_settings``.
+
+    The status is ok, unknown_agent, no_question, failed, or turn_limit if the model still wanted
+    tools in the last of ``max_turns``. Only tools that the agent lists by name are executed.
+    Every turn is materialized, so no model call is repeated.
     """
-    REQUEST_SIGNATURE.check(requests)
-    pending, finished = _opening_state(requests, key), []
-    wants_tools = count_of("calls") > 0
-    for turn in range(1, max_turns + 1):
-        replied = materialize(_model_turn(pending, model))
-        waiting = replied.where(wants_tools)
-        if turn == max_turns or waiting.isEmpty():
-            finished.append(replied)
-            break
-        finished.append(replied.where(~wants_tools))
-        pending = _tool_turn(waiting, tools, key)
+    opening = replied = materialize(_model_turn(_opening_state(requests, key), model, tools))
+    wants_tools, turns, calls = count_of("calls") > 0, [opening], []
+    while len(turns) < max_turns and not (waiting := replied.where(wants_tools)).isEmpty():
+        calls.append(materialize(_tool_turn(waiting, tools, key)))
+        resumed = _with_history(opening.where(wants_tools), _union(calls), len(calls), key)
+        replied = materialize(_model_turn(resumed, model, tools).drop("messages", "tools"))
+        turns.append(replied)
+
     status = F.when(F.isnotnull("error"), "failed").when(wants_tools, "turn_limit").otherwise("ok")
-    return reduce(DataFrame.unionByName, finished).select(
-        key,
-        F.coalesce("refusal", status).alias("status"),
-        "answer",
-        "source.source_tool",
-        "source.source_id",
-        "trace",
+    outcome = [F.coalesce("refusal", status).alias("status"), "answer", "error"]
+    outcome += ["source.source_tool", "source.source_id"]
+    last_turns = [*(turn.where(~wants_tools) for turn in turns[:-1]), turns[-1]]
+    said = F.coalesce("answer", F.to_json("calls"))
+    model_span = [key, "step", F.lit("llm"), "endpoint", "heard", said, "error"]
+    tool_span = [key, "step", F.lit("tool"), "call.name", "call.arguments", "content", "error"]
+    spans = [turn.where("attempts > 0").select(model_span) for turn in turns]
+    spans += [made.select(tool_span) for made in calls]
+    return AgentRun(
+        answers=_union([turn.select(key, *outcome) for turn in last_turns]),
+        traces=_union(spans).toDF(key, "step", "kind", "name", "input", "output", "error"),
+        sent=opening.select(key, "endpoint", "messages"),
     )
 
 
-def trace_table(answered: DataFrame, key: str = "request_id") -> DataFrame:
-    """The traces of ``run_agents`` with one row per model or tool call, numbered by ``step``."""
-    spans = answered.select(key, F.posexplode("trace").alias("step", "span"))
-    return spans.select(key, "step", "span.*")
-
-
 def weekly_users(requests: DataFrame) -> DataFrame:
     """Per agent and week: requests, anonymous ones, and distinct users to about one percent."""
     address = ascii_lower(user_email("custom_inputs")).alias("address")
@@ -158,82 +177,93 @@ def weekly_users(requests: DataFrame) -> DataFrame:
 
 
 def _opening_state(requests: DataFrame, key: str) -> DataFrame:
-    """Requests as the model first sees them. A refused one has no messages and makes no call.
-
-    The signature's default address is filled in first, so every request gets a system message.
-    """
+    """Requests as the model first sees them. A refused one has no messages and makes no call."""
+    for name, kind in (("custom_inputs", "map<string,string>"), ("tools", TOOLS)):
+        if name not in requests.columns:
+            requests = requests.withColumn(name, F.lit(None).cast(kind))
+    REQUEST_SIGNATURE.check(requests)
     refusal = F.when(F.isnull("endpoint"), "unknown_agent").when(
         F.isnull(last_text("messages")), "no_question"
     )
-    address = F.coalesce("user_email", F.lit(REQUEST_SIGNATURE.params["user_email"]))
-    signed = F.when(F.size("custom_inputs") > 0, F.create_map(F.lit("user_email"), address))
-    checked = requests.withColumns({"refusal": refusal, "user_email": user_email("custom_inputs")})
     turns = F.transform("messages", lambda turn: _turn(turn["role"], turn["content"]))
-    return with_tools(with_user_context(checked.withColumn("custom_inputs", signed))).select(
+    return with_tools(with_user_context(requests.withColumn("refusal", refusal))).select(
         key,
         "refusal",
         "endpoint",
         "tools",
         "tool_names",
-        "user_email",
+        user_email("custom_inputs").alias("user_email"),
         *({"other_values"} & set(requests.columns)),
         F.when(F.isnull("refusal"), turns).alias("messages"),
         F.lit(None).cast(_SOURCE).alias("source"),
-        F.array().cast(_TRACE).alias("trace"),
+        F.lit(0).alias("step"),
     )
 
 
-def _model_turn(pending: DataFrame, model: ChatModel) -> DataFrame:
+def _model_turn(pending: DataFrame, model: ChatModel, tools: Tools) -> DataFrame:
     said = first_choice("response")["message"]
     heard = F.try_element_at("messages", F.lit(-1))["content"]
-    output = F.coalesce("answer", F.to_json("calls"))
-    span = _span("llm", F.col("endpoint"), heard, output, F.col("error"))
-    traced = F.when(F.col("attempts") > 0, F.concat("trace", F.array(span)))
-    return (
-        model.complete(pending, ChatOptions())
-        .withColumns({"answer": said["content"], "calls": said["tool_calls"]})
-        .withColumn("trace", F.coalesce(traced, "trace"))
-        .drop("response", "attempts")
+    declared = F.transform(
+        "tools", lambda tool: tool.withField("parameters", tools.parameters(tool["name"]))
+    )
+    replied = model.complete(
+        pending.withColumns({"tools": declared, "_tools": F.col("tools")}), ChatOptions()
     )
+    columns = {"answer": said["content"], "calls": said["tool_calls"], "heard": heard}
+    return replied.withColumns(columns | {"tools": F.col("_tools")}).drop("response", "_tools")
 
 
 def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
+    """A row per call, with its result. The first of a request also has the message that asked."""
+    asking = _turn(F.lit("assistant"), F.col("answer"), tool_calls=F.col("calls"))
     permitted = F.when(F.array_contains("tool_names", F.col("call.name")), F.col("call.name"))
     calls = waiting.select("*", F.posexplode("calls").alias("place", "call")).select(
-        key, "place", permitted.alias("name"), "call.arguments", "user_email"
+        key,
+        (F.col("step") + F.col("place") + 1).alias("step"),
+        F.when(F.col("place") == 0, asking).alias("asking"),
+        "call",
+        permitted.alias("name"),
+        "call.arguments",
+        "user_email",
     )
-    result = F.struct("place", "status", F.to_json(F.struct(*RESULT_COLUMNS)).alias("content"))
-    source = F.struct(-F.col("shared"), "source_id", "name").cast(_SOURCE)
-    results = (
-        tools.run(calls, [key, "place"])
-        .groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list(result)).alias("results"),
-            F.min(F.when(F.isnotnull("source_id"), source)).alias("found"),
-        )
+    done = tools.run(calls)
+    result = [name for name in done.columns if name not in calls.columns]
+    source = F.lit(None)
+    if "source_id" in result:
+        source = F.when(F.isnotnull("source_id"), F.struct(-F.col("shared"), "source_id", "name"))
+    return done.select(
+        key,
+        "step",
+        "asking",
+        "call",
+        F.to_json(F.struct(*result)).alias("content"),
+        F.nullif("status", F.lit("ok")).alias("error"),
+        source.cast(_SOURCE).alias("source"),
     )
 
-    def reply(call: Column, outcome: Column) -> Column:
-        return _turn(F.lit("tool"), outcome["content"], name=F.coalesce(call["name"], F.lit("")))
-
-    def span(call: Column, outcome: Column) -> Column:
-        error = F.nullif(outcome["status"], F.lit("ok"))
-        return _span("tool", call["name"], call["arguments"], outcome["content"], error)
 
-    asked = F.array(_turn(F.lit("assistant"), F.col("answer"), tool_calls=F.col("calls")))
+def _with_history(opening: DataFrame, calls: DataFrame, turns: int, key: str) -> DataFrame:
+    """The requests that called tools in each of ``turns``, with all that was said since."""
+    reply = _turn(F.lit("tool"), F.col("content"), name=F.coalesce("call.name", F.lit("")))
+    said = F.struct("step", F.array_compact(F.array("asking", reply)).alias("said"))
+    history = calls.groupBy(key).agg(
+        F.flatten(F.sort_array(F.collect_list(said))["said"]).alias("_history"),
+        F.min("source").alias("source"),
+        (F.max("step") + 1).alias("step"),
+        F.count("asking").alias("_turns"),
+    )
     return (
-        waiting.join(results.hint("merge"), key)
-        .withColumns(
-            {
-                "messages": F.concat("messages", asked, F.zip_with("calls", "results", reply)),
-                "trace": F.concat("trace", F.zip_with("calls", "results", span)),
-                "source": F.least("source", "found"),
-            }
-        )
-        .drop("answer", "calls", "error", "results", "found")
+        opening.drop("source", "step", "answer", "calls", "heard", "attempts", "error")
+        .join(history.where(F.col("_turns") == turns).hint("merge"), key)
+        .withColumn("messages", F.concat("messages", "_history"))
+        .drop("_history", "_turns")
     )
 
 
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
+
 def _turn(
     role: Column, content: Column, name: Column | None = None, tool_calls: Column | None = None
 ) -> Column:
@@ -244,13 +274,3 @@ def _turn(
         F.lit(name).cast("string").alias("name"),
         F.lit(tool_calls).cast(TOOL_CALLS).alias("tool_calls"),
     )
-
-
-def _span(kind: str, name: Column, given: Column, output: Column, error: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        name.alias("name"),
-        given.alias("input"),
-        output.alias("output"),
-        error.alias("error"),
-    )

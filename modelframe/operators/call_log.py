@@ -1,12 +1,15 @@
 """Reports on a log of model calls, which has one row per attempt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import strict_json
 from modelframe.functions.arrays import count_of
 from modelframe.functions.formats import conforms_to_column
 from modelframe.functions.messages import first_choice
+from modelframe.models.chat import ClientChatModel
+from modelframe.operators.inference import complete_chats
+from modelframe.operators.raw_requests import parse_requests
 
 USAGE_KEYS = ("endpoint", "hour_start")
 
@@ -32,23 +35,27 @@ def check_declared_formats(calls: DataFrame) -> DataFrame:
     The verdict is no_reply, not_json, mismatch or valid. Each row is checked against its own
     schema where it lies, so the log may hold any number of different formats.
     """
-    declared = F.try_variant_get(
-        strict_json.parse("request"), "$.response_format.json_schema.schema", "variant"
-    )
     # Exploding keeps the schema that was parsed; a filter on it would parse the request again.
-    objects = F.filter(F.array(declared), lambda schema: strict_json.is_type(schema, "object"))
-    verdict = (
-        F.when(F.isnull("reply"), "no_reply")
-        .when(F.isnull("_value"), "not_json")
-        .when(conforms_to_column(F.col("_value"), F.col("_schema")), "valid")
-        .otherwise("mismatch")
-    )
-    return (
-        calls.withColumn("_schema", F.explode(objects))
-        .withColumn("_value", strict_json.parse("reply"))
-        .withColumn("verdict", verdict)
-        .drop("_schema", "_value")
+    return _with_verdict(calls.withColumn("_schema", F.explode(_declared_schemas())), "reply")
+
+
+def replay(requests: DataFrame, model: ClientChatModel) -> DataFrame:
+    """Send each raw ``request`` again, with its own format, cap, user context and other fields.
+
+    Adds the reply's ``content``, its ``verdict`` if the request declared a schema, the ``error``
+    and a ``status``: malformed (not sent), failed, bad_reply (the verdict is not valid) or ok.
+    """
+    sent = complete_chats(parse_requests(requests, keep_custom_inputs=True), model)
+    answered = F.col("parsed") & F.isnull("error")
+    schema = F.when(answered, F.get(_declared_schemas(), 0))
+    status = (
+        F.when(~F.col("parsed"), "malformed")
+        .when(~answered, "failed")
+        .when(F.col("verdict") != "valid", "bad_reply")
+        .otherwise("ok")
     )
+    judged = _with_verdict(sent.withColumn("_schema", schema), "content")
+    return judged.select(*requests.columns, status.alias("status"), "content", "verdict", "error")
 
 
 def failed_requests(calls: DataFrame) -> DataFrame:
@@ -107,3 +114,26 @@ def hourly_usage(usage: DataFrame) -> DataFrame:
         F.count_if("capped").alias("capped"),
         *(F.sum(name).alias(name) for name in _TOKEN_COUNTS),
     )
+
+
+def _declared_schemas() -> Column:
+    """A list with the schema that ``request`` declares, or an empty one."""
+    declared = F.try_variant_get(
+        strict_json.parse("request"), "$.response_format.json_schema.schema", "variant"
+    )
+    return F.filter(F.array(declared), lambda schema: strict_json.is_type(schema, "object"))
+
+
+def _with_verdict(calls: DataFrame, reply: str) -> DataFrame:
+    """Replace ``_schema`` by its ``verdict`` on the reply, which is null without a schema."""
+    verdict = (
+        F.when(F.isnull(reply), "no_reply")
+        .when(F.isnull("_value"), "not_json")
+        .when(conforms_to_column(F.col("_value"), F.col("_schema")), "valid")
+        .otherwise("mismatch")
+    )
+    return (
+        calls.withColumn("_value", strict_json.parse(reply))
+        .withColumn("verdict", F.when(F.isnotnull("_schema"), verdict))
+        .drop("_schema", "_value")
+    )

@@ -1,189 +1,245 @@
-"""Dividing vectors into cells of near neighbours, and searching only the closest cells.
+"""Dividing vectors into cells of near neighbours, by k-means.
 
-This is the inverted file of Jégou et al. (2011) without compression: distances are exact, and
-only the choice of cells is approximate. How many cells to probe is measured on the data.
+The centres are a table, so there can be any number of them. Cells are grouped into regions. A
+vector is compared with the regions' centres first, and then only with the centres of the cells
+in its closest regions. Up to some sixteen million vectors, one region holds all cells.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+import warnings
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.operators.vector_search import VectorTable, nearest
 from modelframe.plans.blocks import SCOPE, SCOPES
-from modelframe.plans.matrices import add_rows, sum_over, to_lists, to_matrix
-from modelframe.plans.workspace import materialize, ship_package
+from modelframe.plans.joins import Lookup
+from modelframe.plans.matrices import to_lists, to_matrix
+from modelframe.plans.ordering import with_position
+from modelframe.plans.workspace import materialize, repeatable, ship_package
 
 CELL = "cell"
+CLOSEST = "_closest"
 
-# The centres go to every executor, so their number is capped: 64 MB at 1024 dimensions.
-MAX_CELLS = 8192
+_CENTRES = f"{CELL} int, region int, centre array<double>"
+_SUMS = f"{CELL} int, size long, total array<double>"
 
-_SEED_CANDIDATES_PER_CELL = 8
+_SAMPLE_PER_CENTRE = 64
+_CENTRES_PER_TASK = 512
+_SAMPLE_PASSES = 25
 _SEED_DIMENSIONS = 128
-_CALIBRATION_QUERIES = 200
-_MIN_PROBES = 4
+_MIN_REGIONS = 4
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The centre and size of each cell, and how many cells a search probes at first."""
+class CellSettings:
+    """How an index of n vectors is divided.
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    probes: int
-
-
-def divide(
-    table: VectorTable, tolerance: float = 0.02, max_passes: int = 50
-) -> tuple[Column, np.ndarray]:
-    """Learn at most ceil(sqrt(n)) cells by k-means; returns each row's cell and the cells' means.
-
-    Every pass reads all vectors without shuffling them, so ``table`` should be stored. The
-    passes end once at most ``tolerance`` of the vectors have a nearer mean than their own.
-    """
-    size = table.rows.count()
-    wanted = min(math.ceil(math.sqrt(size)), MAX_CELLS)
-    if not wanted:
-        return F.lit(0), np.zeros((1, table.dimension))
-    candidates = _sample(table, size, _SEED_CANDIDATES_PER_CELL * wanted)[table.vector]
-    centres = _seed_centres(to_matrix(candidates), wanted)
-    means, members, _ = _improve(table, centres, centres)
-    for _ in range(max_passes):
-        next_means, next_members, moved = _improve(table, means, centres)
-        if moved <= tolerance * size:
-            break
-        centres, means, members = means, next_means, next_members
-    return nearest_cell(table.vector, centres[members > 0]), means[members > 0]
-
-
-def nearest_cell(vector: str, centres: np.ndarray) -> Column:
-    """The number of the centre closest to each vector; null for a null vector."""
-    return _by_closeness(vector, centres, "int", lambda gaps: gaps.argmin(axis=1))
-
-
-def distance_to_centre(vector: str, centres: np.ndarray) -> Column:
-    """How far each vector is from the centre of its ``CELL``."""
-    shared = _share(centres)
-
-    @F.arrow_udf("double")
-    def centre_distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(to_matrix(vectors) - shared.value[cells.to_numpy()], axis=1))
-
-    return centre_distance(vector, CELL)
-
-
-def cell_sizes(members: DataFrame, cell_count: int) -> np.ndarray:
-    counted = members.groupBy(CELL).count().toArrow()
-    sizes = np.zeros(cell_count, dtype=np.int64)
-    sizes[counted[CELL].to_numpy()] = counted["count"].to_numpy()
-    return sizes
-
-
-def calibrate(
-    members: VectorTable, centres: np.ndarray, count: int = 10, recall: float = 0.98
-) -> Cells:
-    """Measure how many cells must be probed to find ``recall`` of the ``count`` true nearest.
-
-    A fixed number of the entries serve as trial queries in one exact search.
+    There are at most ceil(sqrt(n)) cells, or more once those would exceed ``cell_rows`` each, so
+    the cost of probing a cell is bounded. The passes end when at most ``tolerance`` of the
+    vectors have a nearer mean than their own, or, with a warning, after ``max_passes``.
     """
-    sizes = cell_sizes(members.rows, len(centres))
-    trials = _sample(members, int(sizes.sum()), _CALIBRATION_QUERIES)
-    if len(trials) < 2:
-        return Cells(centres, sizes, len(centres))
-    vectors = to_matrix(trials[members.vector])
-    asked = pa.table(
-        {"_trial": np.arange(len(trials)), "_own": trials[members.key], "_at": to_lists(vectors)}
-    )
-    spark = members.rows.sparkSession
-    queries = VectorTable(spark.createDataFrame(asked), "_trial", "_at", members.dimension)
-    found = (
-        nearest(members.keeping(CELL), queries, count + 1)
-        .where(F.col(members.key) != F.col("_own"))
-        .select("_trial", CELL)
-        .toArrow()
-    )
-    turn = _gaps(vectors, centres).argsort(axis=1, kind="stable").argsort(axis=1)
-    needed = turn[found["_trial"].to_numpy(), found[CELL].to_numpy()] + 1
-    return Cells(centres, sizes, int(np.quantile(needed, recall, method="higher")))
 
+    cell_rows: int = 8192
+    cells_per_region: int = 4096
+    tolerance: float = 0.02
+    max_passes: int = 50
 
-def closest_cells(vector: str, cells: Cells, count: int) -> Column:
-    """The cells that a query probes: the calibrated number, or more until they hold ``count``."""
-    sizes, probes = cells.sizes, cells.probes
-
-    def choose(order: np.ndarray) -> np.ndarray:
-        enough = np.searchsorted(np.cumsum(sizes[order]), count) + 1
-        return order[: max(probes, enough)]
-
-    return _from_ranking(vector, cells.centres, choose)
-
-
-def parts_within_budget(vector: str, centres: np.ndarray, sizes: np.ndarray, budget: int) -> Column:
-    """The parts of the closest cells that together hold at most ``budget`` entries.
-
-    ``sizes`` has a row per cell and a column per part; parts are numbered row by row.
-    """
-    parts = np.arange(sizes.size, dtype=np.int32).reshape(sizes.shape)
 
-    def choose(order: np.ndarray) -> np.ndarray:
-        return parts[order].ravel()[np.cumsum(sizes[order]) <= budget]
-
-    return _from_ranking(vector, centres, choose)
-
-
-def search_cells(
-    members: VectorTable, queries: VectorTable, count: int, many_queries: bool = False
-) -> DataFrame:
-    """The nearest entries within the cells in each query's ``SCOPES``. No other cell is read."""
-    stored = members.rows
-    if not many_queries:
-        reached = queries.rows.select(F.explode(SCOPES)).distinct().toArrow()[0].to_pylist()
-        stored = stored.where(f"{CELL} IN ({', '.join(map(str, reached or [-1]))})")
-    scoped = members.with_rows(stored.withColumnRenamed(CELL, SCOPE))
-    return nearest(scoped, queries, count, many_queries=many_queries)
-
-
-def search_widening(
-    members: VectorTable, cells: Cells, queries: VectorTable, count: int, tolerance: float = 0.04
-) -> DataFrame:
-    """Search the closest cells, doubling their number while the farther half still matters.
-
-    Calibration on the entries can be too hopeful for real queries, for instance where every
-    entry has near copies. So the search ends only once at most ``tolerance`` of its results
-    come from the farther half of the cells probed.
+@dataclass(frozen=True)
+class Centres:
+    """``table`` has the cell, region and centre of ``count`` cells, numbered from 0."""
+
+    table: DataFrame
+    count: int
+    regions: np.ndarray
+
+    def with_closest(self, vectors: VectorTable, count: int) -> DataFrame:
+        """Add ``CLOSEST``, the ``count`` closest cells in order; null for a null vector."""
+        if len(self.regions) == 1:
+            return vectors.rows.withColumn(CLOSEST, _closest(vectors.vector, self._all, count))
+        rows = repeatable(vectors.rows)
+        reach = max(_MIN_REGIONS, math.ceil(2 * count * len(self.regions) / self.count))
+        asked = rows.select(
+            F.col(vectors.key).alias("_asker"),
+            F.col(vectors.vector).alias("_at"),
+            _closest(vectors.vector, self._regions, reach).alias(SCOPES),
+        )
+        centres = self.table.select(CELL, F.col("region").alias(SCOPE), "centre")
+        found = nearest(
+            VectorTable(centres, CELL, "centre", vectors.dimension),
+            VectorTable(asked, "_asker", "_at", vectors.dimension),
+            count,
+            expect_small="entries",
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("rank", CELL)))[CELL]
+        lists = found.groupBy("_asker").agg(in_order).toDF(vectors.key, CLOSEST)
+        return rows.join(lists.hint("merge"), vectors.key, "left")
+
+    def assign(self, vectors: VectorTable) -> VectorTable:
+        """Set ``CELL`` to the closest cell; null for a null vector."""
+        rows = self.with_closest(vectors, 1)
+        return vectors.with_rows(rows.withColumn(CELL, F.get(CLOSEST, 0)).drop(CLOSEST))
+
+    def with_distance(self, members: VectorTable) -> DataFrame:
+        """Add the ``distance`` of each vector from the centre of its ``CELL``."""
+        squares = F.zip_with(members.vector, "centre", lambda x, y: (x - y) * (x - y))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        centred = Lookup(self.table.select(CELL, "centre"), CELL).attach(members.rows)
+        return centred.withColumn("distance", distance).drop("centre")
+
+    @cached_property
+    def _all(self) -> Broadcast:
+        """The centres of a single region, which are ``cells_per_region`` at most."""
+        return self._share(to_matrix(self.table.toArrow().sort_by(CELL)["centre"]))
+
+    @cached_property
+    def _regions(self) -> Broadcast:
+        return self._share(self.regions)
+
+    def _share(self, matrix: np.ndarray) -> Broadcast:
+        ship_package(self.table.sparkSession)
+        return self.table.sparkSession.sparkContext.broadcast(matrix)
+
+
+def divide(vectors: VectorTable, settings: CellSettings) -> tuple[Centres, Centres]:
+    """Learn cells: the centres that ``assign`` these vectors to them, and the cells' means.
+
+    Executors train each region's centres on a sample. Passes over all vectors then improve
+    them until they settle, so ``vectors`` should be stored.
     """
-    members = members.with_rows(members.rows.withColumn("_found_in", F.col(CELL)))
-    queries = queries.sound().materialized()
-    probes, nearer_half = max(cells.probes, _MIN_PROBES), F.ceil(F.array_size(SCOPES) / 2)
+    spark, vectors = vectors.rows.sparkSession, vectors.keeping()
+    ship_package(spark)
+    size = vectors.rows.count()
+    if not size:
+        origin = F.array_repeat(F.lit(0.0), vectors.dimension)
+        table = spark.range(1).select(F.lit(0), F.lit(0), origin).toDF(CELL, "region", "centre")
+        return (Centres(table, 1, np.zeros((1, vectors.dimension))),) * 2
+    wanted = max(math.ceil(math.sqrt(size)), math.ceil(size / settings.cell_rows))
+    regions = _train_regions(vectors, size, math.ceil(wanted / settings.cells_per_region))
+    centres, passes = _train_centres(vectors, size, wanted, regions), 0
     while True:
-        probed = closest_cells(queries.vector, replace(cells, probes=probes), count)
-        routed = queries.rows.withColumn(SCOPES, probed)
-        routed = routed.withColumn("_nearer", F.slice(SCOPES, 1, nearer_half.cast("int")))
-        found = search_cells(members, queries.with_rows(routed), count)
-        from_farther = ~F.array_contains("_nearer", F.col("_found_in"))
-        found = materialize(found.withColumn("_farther", from_farther).drop("_nearer", "_found_in"))
-        share = found.agg(F.avg(F.col("_farther").cast("int"))).collect()[0][0] or 0
-        if share <= tolerance or probes >= len(cells.centres):
-            return found.drop("_farther")
-        probes *= 2
-
-
-def _sample(table: VectorTable, size: int, wanted: int) -> pa.Table:
-    """About ``wanted`` rows, chosen by key so that partitioning does not matter."""
-    drawn = F.pmod(F.xxhash64(table.key), F.lit(max(size, 1))) < wanted
-    return table.rows.where(drawn).select(table.key, table.vector).toArrow()
+        centres, means = _with_means(vectors, centres)
+        members = centres.assign(vectors)
+        stays = F.col(CELL) == F.get(CLOSEST, 0)
+        moved = means.with_closest(members, 1).where(~stays).count() / size
+        if moved <= settings.tolerance:
+            return centres, means
+        if (passes := passes + 1) >= settings.max_passes:
+            warnings.warn(
+                f"{moved:.0%} of the vectors are unsettled; raise max_passes", stacklevel=2
+            )
+            return centres, means
+        centres = means
+
+
+def drawn(vectors: VectorTable, size: int, wanted: int) -> DataFrame:
+    """About ``wanted`` of ``size`` rows, chosen by key so that partitioning does not matter."""
+    return vectors.rows.where(F.pmod(F.xxhash64(vectors.key), F.lit(max(size, 1))) < wanted)
+
+
+def _train_regions(vectors: VectorTable, size: int, wanted: int) -> np.ndarray:
+    if wanted == 1:
+        return np.zeros((1, vectors.dimension))
+    sample = drawn(vectors, size, _SAMPLE_PER_CENTRE * wanted)
+    tasks = math.ceil(wanted / _SAMPLE_PER_CENTRE)
+    ordered = sample.repartition(tasks, vectors.key).sortWithinPartitions(vectors.key)
+    points = materialize(ordered.select(array_to_vector(vectors.vector).alias("features")))
+    return np.array(KMeans(k=wanted, seed=0).fit(points).clusterCenters())
+
+
+def _train_centres(vectors: VectorTable, size: int, wanted: int, regions: np.ndarray) -> Centres:
+    """Give each region its share of the centres. A large one is trained in several parts."""
+    spark = vectors.rows.sparkSession
+    sample = drawn(vectors, size, _SAMPLE_PER_CENTRE * wanted).toDF("key", "vector")
+    if len(regions) == 1:
+        sample, shares = sample.withColumn("region", F.lit(0)), {0: wanted}
+    else:
+        region = _closest("vector", spark.sparkContext.broadcast(regions), 1)[0]
+        sample = materialize(sample.withColumn("region", region))
+        counts = dict(sorted(sample.groupBy("region").count().collect()))
+        spare, total = wanted - len(counts), sum(counts.values())
+        shares = {number: 1 + spare * count // total for number, count in counts.items()}
+    parts = [math.ceil(shares.get(number, 0) / _CENTRES_PER_TASK) for number in range(len(regions))]
+    part = F.pmod(F.hash("key"), F.get(F.lit(parts), "region"))
+    occupied = list(shares)
+
+    def train(group: pa.Table) -> pa.Table:
+        number = group["region"][0].as_py()
+        centres = _k_means(to_matrix(group["vector"]), shares[number] // parts[number])
+        cells, region = np.arange(len(centres)), np.full(len(centres), occupied.index(number))
+        columns = [cells.astype(np.int32), region.astype(np.int32), to_lists(centres)]
+        return pa.table(columns, [CELL, "region", "centre"])
+
+    groups = sample.withColumn("part", part).groupBy("region", "part")
+    table = materialize(groups.applyInArrow(train, _CENTRES))
+    table, count = _renumbered(table) if sum(parts) > 1 else (table, table.count())
+    return Centres(table, count, regions[occupied])
+
+
+def _with_means(vectors: VectorTable, centres: Centres) -> tuple[Centres, Centres]:
+    """The centres that attract any vector, and the means of what they attract."""
+    members = centres.assign(vectors).rows.select(CELL, F.lit(1).cast("long"), vectors.vector)
+    sums = members.mapInArrow(_sum_by_cell, _SUMS).repartition(CELL).mapInArrow(_sum_all, _SUMS)
+    mean = F.transform("total", lambda total: total / F.col("size")).alias("mean")
+    table = materialize(centres.table.join(sums.select(CELL, mean), CELL))
+    count = table.count()
+    if count < centres.count:
+        table, _ = _renumbered(table)
+    tables = (
+        table.select(CELL, "region", F.col(name).alias("centre")) for name in ("centre", "mean")
+    )
+    return tuple(Centres(each, count, centres.regions) for each in tables)
+
+
+def _renumbered(table: DataFrame) -> tuple[DataFrame, int]:
+    numbered, count = with_position(table, "region", "centre")
+    return numbered.withColumn(CELL, F.col("position").cast("int")).drop("position"), count
+
+
+def _sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and cell, the sums of the sizes and of the vectors."""
+    for batch in batches:
+        cells, sizes, vectors = batch.sort_by(CELL).columns
+        cells, starts = np.unique(cells.to_numpy(), return_index=True)
+        totals = [
+            part.sum(axis=0, dtype=np.float64) for part in np.split(to_matrix(vectors), starts[1:])
+        ]
+        sizes = np.add.reduceat(sizes.to_numpy(), starts)
+        yield pa.record_batch({CELL: cells, "size": sizes, "total": to_lists(np.array(totals))})
+
+
+def _sum_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = []
+    for batch in batches:
+        total = list(_sum_by_cell([pa.concat_batches([*total, *_sum_by_cell([batch])])]))
+    yield from total
+
+
+def _k_means(sample: np.ndarray, wanted: int) -> np.ndarray:
+    """Lloyd's passes over the distinct vectors of a bounded sample, in an order of their own."""
+    rows = np.ascontiguousarray(sample + 0.0)
+    _, first = np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True)
+    points, cells = rows[first].astype(np.float64), None
+    centres = points[_seeds(points, wanted)]
+    for _ in range(_SAMPLE_PASSES):
+        before, cells = cells, _gaps(points, centres).argmin(axis=1)
+        if np.array_equal(before, cells):
+            break
+        centres = np.array([points[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    return centres
 
 
-def _seed_centres(candidates: np.ndarray, wanted: int) -> np.ndarray:
+def _seeds(distinct: np.ndarray, wanted: int) -> list[int]:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a random projection."""
-    by_content = {vector.tobytes(): vector for vector in candidates + 0.0}
-    distinct = np.array([by_content[content] for content in sorted(by_content)], np.float64)
     random, points = np.random.default_rng(0), distinct - distinct.mean(axis=0)
     if points.shape[1] > _SEED_DIMENSIONS:
         points = points @ random.standard_normal((points.shape[1], _SEED_DIMENSIONS))
@@ -196,60 +252,30 @@ def _seed_centres(candidates: np.ndarray, wanted: int) -> np.ndarray:
         chosen.append(trials[best])
         remaining = left[:, best]
         remaining[chosen[-1]] = 0
-    return distinct[chosen]
+    return chosen
 
 
-def _improve(
-    table: VectorTable, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """One pass: the mean and size of each centre's cell, and how many vectors changed cell."""
-    shared = _share((centres, earlier))
+def _closest(vector: str, centres: Broadcast, count: int) -> Column:
+    """The numbers of the ``count`` closest of some centres, in order; null for a null vector."""
 
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for vectors in _slices(batch[0]):
-            cells, before = (_gaps(vectors, points).argmin(axis=1) for points in shared.value)
-            add_rows(total[:, 2:], cells, vectors)
-            add_rows(total[:, :2], cells, np.column_stack([np.ones(len(cells)), cells != before]))
+    def rank(vectors: pa.Array) -> np.ndarray:
+        gaps = _gaps(to_matrix(vectors).astype(np.float64), centres.value)
+        if count == 1:
+            return gaps.argmin(axis=1, keepdims=True)
+        return gaps.argsort(kind="stable")[:, :count]
 
-    total = sum_over(table.rows.select(table.vector), add, (len(centres), table.dimension + 2))
-    shared.unpersist()
-    members = total[:, :1]
-    means = np.where(members > 0, total[:, 2:] / np.maximum(members, 1), centres)
-    return means, members[:, 0], total[:, 1].sum()
+    @F.arrow_udf("array<int>")
+    def closest_centres(vectors: pa.Array) -> pa.Array:
+        present = vectors.drop_null()
+        ranked = [
+            rank(present[at : at + 1024]).astype(np.int32) for at in range(0, len(present), 1024)
+        ]
+        matrix = np.concatenate(ranked) if ranked else np.zeros((0, 1), np.int32)
+        return to_lists(matrix, vectors.is_valid().to_numpy(zero_copy_only=False))
 
-
-def _from_ranking(vector: str, centres: np.ndarray, choose: Callable) -> Column:
-    def decide(gaps: np.ndarray) -> list[np.ndarray]:
-        return [choose(order) for order in gaps.argsort(axis=1, kind="stable").astype(np.int32)]
-
-    return _by_closeness(vector, centres, "array<int>", decide)
-
-
-def _by_closeness(vector: str, centres: np.ndarray, result_type: str, decide: Callable) -> Column:
-    shared = _share(centres)
-    arrow_type = pa.int32() if result_type == "int" else pa.list_(pa.int32())
-
-    @F.arrow_udf(result_type)
-    def locate(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        decided = [decide(_gaps(part, shared.value)) for part in _slices(vectors.drop_null())]
-        results = pa.array([result for part in decided for result in part], arrow_type)
-        return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
-
-    return locate.asNondeterministic()(vector)
+    return closest_centres.asNondeterministic()(vector)
 
 
 def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances to the centres, less each vector's own squared norm."""
     return np.einsum("ij,ij->i", centres, centres) - 2 * (vectors @ centres.T)
-
-
-def _slices(vectors: pa.Array, rows: int = 1024) -> Iterator[np.ndarray]:
-    for start in range(0, len(vectors), rows):
-        yield to_matrix(vectors.slice(start, rows)).astype(np.float64)
-
-
-def _share(value: object) -> Broadcast:
-    spark = SparkSession.active()
-    ship_package(spark)
-    return spark.sparkContext.broadcast(value)

@@ -34,14 +34,20 @@ def with_split(prompts: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 
 def classify(
-    rows: DataFrame, text: str, classes: Sequence[str], model: ChatModel, max_tokens: int = 256
+    rows: DataFrame,
+    text: str,
+    classes: Sequence[str],
+    model: ChatModel,
+    max_tokens: int = 256,
+    raise_errors: bool = True,
 ) -> DataFrame:
     """Ask the model for each text's class, under the class-list prompt and a strict format.
 
-    Adds the columns of ``ask`` and ``check_class_replies``.
+    Adds the columns of ``ask`` and ``check_class_replies``. A failed call stops the query, unless
+    ``raise_errors`` is off and the caller attends to ``error``.
     """
     options = ChatOptions(ResponseFormat.one_of(classes), max_tokens)
-    asked = ask(rows, text, model, options, class_prompt(F.lit(list(classes))))
+    asked = ask(rows, text, model, options, class_prompt(F.lit(list(classes))), raise_errors)
     return check_class_replies(asked, "reply", classes)
 
 
@@ -158,19 +164,19 @@ def compare_classifiers(
 
 
 def vote_of_neighbors(
-    rows: DataFrame, examples: DataFrame, key: str, model: Embedder, count: int
+    rows: DataFrame, examples: DataFrame, key: str, model: Embedder, count: int, recall: float
 ) -> DataFrame:
     """Classify each ``question`` by the most frequent ``label`` among its nearest examples.
 
-    Replaces the question by ``predicted`` and ``neighbor_ids``. Ties go to the first label. A
-    vote does not hinge on the very nearest examples, so the search aims at a modest recall.
+    Replaces the question by ``predicted`` and ``neighbor_ids``. Ties go to the first label.
+    ``recall`` is the share of the true nearest examples that the search aims to find.
     """
     voters = examples.select(F.col(key).alias("voter"), F.col("label").alias("vote"), "question")
     joined = similarity_join(
         VectorTable.embedding(voters, "voter", "question", model),
         VectorTable.embedding(rows, key, "question", model).materialized(),
         count,
-        recall=0.8,
+        recall,
     )
     votes = F.col("neighbors.vote")
     standings = F.transform(

@@ -9,7 +9,9 @@ from modelframe.functions.arrays import contains_all
 from modelframe.functions.messages import last_text
 from modelframe.functions.scores import token_f1, token_recall
 from modelframe.functions.text import digest, has_tokens, token_set, tokens
+from modelframe.models.chat import ChatModel
 from modelframe.models.registry import SavedModel
+from modelframe.operators.agents import MAX_TURNS, run_agents
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.operators.tools import Tools
 from modelframe.plans.joins import Lookup
@@ -42,11 +44,13 @@ def scorable(cases: DataFrame) -> DataFrame:
     return cases.where(has_tokens("expected_response"))
 
 
-def evaluate_agent(saved: SavedModel, cases: DataFrame, tools: Tools, path: str) -> DataFrame:
+def evaluate_agent(
+    saved: SavedModel, cases: DataFrame, tools: Tools, path: str, max_turns: int = MAX_TURNS
+) -> DataFrame:
     """Run a saved ``Agent`` on all cases and return each response with its recall and f1.
 
-    The store at ``path`` gains these rows in ``results`` and their means in ``runs``, under a
-    new run number. Earlier runs stay.
+    The store at ``path`` gains these rows in ``results``, their means in ``runs`` and the calls
+    in ``traces``, under a new run number. Earlier runs stay.
     """
     store = Store(cases.sparkSession, path)
     run = [
@@ -54,9 +58,11 @@ def evaluate_agent(saved: SavedModel, cases: DataFrame, tools: Tools, path: str)
         F.lit(saved.name).alias("agent_name"),
         F.lit(saved.version).alias("agent_version"),
     ]
-    answers = saved.model.answer(cases.select("case_id", "request.messages"), tools, "case_id")
+    requests = cases.select("case_id", "request.messages")
+    answered = saved.model.answer(requests, tools, "case_id", max_turns)
+    store.append("traces", answered.traces.select(run[0], "*"))
     targets = cases.select("case_id", "expected_response")
-    scored = answers.join(targets.hint("merge"), "case_id").withColumns(
+    scored = answered.answers.join(targets.hint("merge"), "case_id").withColumns(
         {"given": tokens("answer"), "expected": tokens("expected_response")}
     )
     results = store.append(
@@ -69,7 +75,7 @@ def evaluate_agent(saved: SavedModel, cases: DataFrame, tools: Tools, path: str)
             F.col("answer").alias("response"),
             token_recall("given", "expected").alias("recall"),
             token_f1("given", "expected").alias("f1"),
-            "trace",
+            "error",
         ),
     )
     means = [F.avg(score).alias(f"mean_{score}") for score in ("recall", "f1")]
@@ -80,6 +86,54 @@ def evaluate_agent(saved: SavedModel, cases: DataFrame, tools: Tools, path: str)
     return results
 
 
+def evaluate_packages(
+    agents: DataFrame,
+    cases: DataFrame,
+    model: ChatModel,
+    tools: Tools,
+    path: str,
+    max_turns: int = MAX_TURNS,
+) -> DataFrame:
+    """Run each agent of ``load_agents`` on every case that has a question, and return the results.
+
+    A case is ``passed`` if the answer has every expected token; without any it is not judged.
+    The store at ``path`` gains these rows in ``results``, and each version's ``pass_rates``.
+    """
+    store, agents = Store(cases.sparkSession, path), materialize(agents)
+    everyone = agents.agg(F.collect_list("agent_id")).scalar()
+    trials = (
+        cases.where(F.isnotnull("question"))
+        .select("case_id", "request.messages", everyone.alias("everyone"))
+        .select("case_id", "messages", F.explode("everyone").alias("agent_id"))
+        .withColumn("trial", F.struct("agent_id", "case_id"))
+    )
+    packages = Lookup(agents, "agent_id")
+    run = run_agents(packages.attach(trials), model, tools, "trial", max_turns)
+    system_message = F.get("messages", 0)["content"].alias("system_message")
+    answers = run.answers.join(run.sent.select("trial", "endpoint", system_message), "trial")
+    versions = Lookup(agents.select("agent_id", "agent_name", "version"), "agent_id")
+    has_all = F.coalesce(contains_all("given", "expected"), F.lit(False))
+    results = store.append(
+        "results",
+        versions.attach(answers.select("trial.*", "*").drop("trial"))
+        .join(cases.select("case_id", _expected()), "case_id")
+        .withColumn("given", token_set("answer"))
+        .withColumn("passed", F.when(F.size("expected") > 0, has_all))
+        .withColumn("run_no", F.lit(store.version + 1))
+        .drop("given", "expected"),
+    )
+    rates = results.groupBy("run_no", "agent_name", "version").agg(
+        F.count("passed").alias("judged_cases"),
+        F.avg(F.col("passed").cast("int")).alias("pass_rate"),
+        F.count_if(F.col("status") != "ok").alias("unanswered"),
+    )
+    store.append("pass_rates", rates)
+    for table in store.tables():
+        store.compact(table)
+    store.commit()
+    return results
+
+
 def retrieval_recall(cases: DataFrame, passages: DataFrame, counts: Sequence[int]) -> DataFrame:
     """For each result count ``k``: how often search brings up a relevant passage, and how early.
 

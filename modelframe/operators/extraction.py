@@ -1,6 +1,7 @@
 """Structured extraction: text in, JSON that obeys a response format out."""
 
-from collections.abc import Mapping
+import warnings
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from modelframe.functions.messages import ADDRESS_INSTRUCTION, prompt
 from modelframe.models.chat import ChatModel, ChatOptions
 from modelframe.operators.inference import ask, check_replies
 from modelframe.plans.joins import Lookup
+from modelframe.plans.workspace import materialize
 from modelframe.sources.store import Store
 from modelframe.sources.tables import require_columns
 
@@ -27,14 +29,20 @@ def extract(
     response_format: ResponseFormat | Mapping | str,
     model: ChatModel,
     instruction: str = ADDRESS_INSTRUCTION,
+    raise_errors: bool = True,
 ) -> DataFrame:
     """Send the instruction and each row's text to the model, and check the reply.
 
     Adds the columns of ``ask`` and ``check_replies``, and ``json``: the reply if it is valid.
+    A failed call stops the query, unless ``raise_errors`` is off and the caller attends to
+    ``error``. A warning names the format's keywords that the check leaves out.
     """
     require_columns(rows, text_column)
     response_format = ResponseFormat.parse(response_format)
-    asked = ask(rows, prompt(instruction, text_column), model, ChatOptions(response_format))
+    if response_format.unchecked:
+        warnings.warn(f"replies are not checked for {response_format.unchecked}", stacklevel=2)
+    question, options = prompt(instruction, text_column), ChatOptions(response_format)
+    asked = ask(rows, question, model, options, raise_errors=raise_errors)
     checked = check_replies(asked, "reply", response_format)
     return checked.withColumn("json", F.when(F.col("verdict") == "valid", F.col("reply")))
 
@@ -54,6 +62,47 @@ def typed_fields(value: ColumnOrName, types: Mapping[str, str]) -> list[Column]:
     return fields
 
 
+def extract_to_store(
+    rows: DataFrame,
+    keys: Sequence[str],
+    text_column: str,
+    response_format: ResponseFormat,
+    model: ChatModel,
+    instruction: str,
+    path: str,
+) -> Store:
+    """Extract the fields of an object format as typed columns, and store what went wrong.
+
+    ``results`` has every row's keys and fields, and a ``status``: ok, no_text, mismatch or
+    failed. ``rejects`` repeats the last two kinds with the ``reason`` and the raw ``reply``. The
+    store's property ``unchecked_keywords`` lists what the format demands beyond the check.
+    """
+    types = response_format.field_types()
+    if taken := sorted({*map(str.lower, types)} & {"status", *map(str.lower, keys)}):
+        raise ValueError(f"rename the format's fields {taken}; the result needs these names")
+    texts = rows.select(*keys, F.col(text_column).alias("_text"))
+    status = (
+        F.when(F.col("status") == "skipped", "no_text")
+        .when((F.col("status") == "ok") & (F.col("verdict") != "valid"), "mismatch")
+        .otherwise(F.col("status"))
+    )
+    judged = materialize(
+        extract(texts, "_text", response_format, model, instruction, raise_errors=False).select(
+            *keys,
+            status.alias("status"),
+            "value",
+            F.coalesce("error", "verdict").alias("reason"),
+            F.when(F.isnull("json"), F.col("reply")).alias("reply"),
+        )
+    )
+    store = Store(rows.sparkSession, path)
+    store.replace("results", judged.select(*keys, "status", *typed_fields("value", types)))
+    store.replace("rejects", judged.where(F.col("status").isin("mismatch", "failed")).drop("value"))
+    store.properties["unchecked_keywords"] = response_format.unchecked
+    store.commit()
+    return store
+
+
 def answer_new_texts(
     rows: DataFrame,
     text_column: str,
@@ -65,7 +114,7 @@ def answer_new_texts(
     """Extract from the distinct texts that have no answer at ``path`` yet; return all answers.
 
     An answer has text_digest, json, verdict and ``answered_in``, the number of the run that
-    made the call. Failed calls are not stored, so the next run tries them again.
+    made the call. Failed calls go to the table ``failures``, and the next run tries them again.
     """
     store = Store(rows.sparkSession, path)
     task = {"instruction": instruction, "response_format": response_format.envelope()}
@@ -79,7 +128,9 @@ def answer_new_texts(
     )
     if "answers" in store:
         unanswered = unanswered.join(store.read("answers"), "text_digest", "left_anti")
-    answers = extract(unanswered, text_column, response_format, model, instruction)
+    asked = extract(unanswered, text_column, response_format, model, instruction, False)
+    answers = materialize(asked.select("text_digest", "json", "verdict", "error"))
+    store.replace("failures", answers.where(F.isnotnull("error")).select("text_digest", "error"))
     run = F.lit(store.version + 1).alias("answered_in")
     store.append(
         "answers", answers.where(F.isnull("error")).select("text_digest", "json", "verdict", run)
@@ -96,9 +147,15 @@ def extract_resumably(
     model: ChatModel,
     path: str,
     instruction: str = ADDRESS_INSTRUCTION,
+    raise_errors: bool = True,
 ) -> DataFrame:
-    """Run ``answer_new_texts`` and add each text's answer to all rows that have the text."""
+    """Run ``answer_new_texts`` and add each text's answer to all rows that have the text.
+
+    If calls failed, this raises once the other answers are safe, unless ``raise_errors`` is off.
+    """
     answers = answer_new_texts(rows, text_column, response_format, model, path, instruction)
+    if raise_errors and (failure := Store(rows.sparkSession, path).read("failures").first()):
+        raise RuntimeError(f"a model call failed; run again to retry: {failure.error}")
     keyed = rows.select("*", _text_digest(text_column))
     return Lookup(answers, "text_digest").attach(keyed).drop("text_digest")
 

@@ -1,18 +1,17 @@
 """Fine-tuning a chat model's weights on conversations, across the cluster.
 
-This is iterative parameter mixing (McDonald et al., 2010). In an epoch, every task starts from
-the same weights and trains on its own share of the conversations; the tasks' changes are then
-averaged. Tasks never talk to each other, so a lost one is simply run again. There is one share
-per core, so the weights depend a little on the size of the cluster.
+The conversations are dealt into batches by a hash of their key. For each batch in turn, the tasks
+sum the gradient of their own rows, and the total makes one Adagrad step (Duchi et al., 2011). So
+the weights depend on the data alone, not on the cluster, and a lost task is simply run again.
 """
 
 import dataclasses
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions.messages import last_text, reply_text
@@ -20,8 +19,8 @@ from modelframe.models.chat import ChatModel, ChatOptions
 from modelframe.plans.matrices import sum_over
 from modelframe.plans.workspace import materialize
 
-# Every task holds a copy of the tuned weights. For a large model, tune an adapter within this.
-MAX_TUNED_BYTES = 256 << 20
+# Added to each row's squared gradients, so that a rare token cannot take a large step.
+_DAMPING = 0.1
 
 
 class TunableChatModel(ChatModel, Protocol):
@@ -29,8 +28,11 @@ class TunableChatModel(ChatModel, Protocol):
 
     weights: np.ndarray
 
-    def learn(self, weights: np.ndarray, conversations: Sequence[list[dict]]) -> float:
-        """Train ``weights`` in place to give each conversation's last message; sum the losses."""
+    def encode(self, messages: Column) -> list[Column]:
+        """What ``add_gradient`` needs of a conversation. It is computed once for all epochs."""
+
+    def add_gradient(self, total: np.ndarray, batch: pa.RecordBatch) -> float:
+        """Add the gradient of the loss on the last messages to ``total``, and return the loss."""
 
 
 class Epoch(NamedTuple):
@@ -39,18 +41,36 @@ class Epoch(NamedTuple):
     mean_loss: float | None
 
 
-def fine_tune(model: TunableChatModel, chats: DataFrame, key: str, epochs: int) -> Iterator[Epoch]:
-    """Train on the ``messages`` of valid conversations, yielding the state after each epoch."""
-    if model.weights.nbytes > MAX_TUNED_BYTES:
-        raise ValueError(f"cannot tune more than {MAX_TUNED_BYTES} bytes of weights at once")
-    shares = chats.sparkSession.sparkContext.defaultParallelism
-    shuffled = materialize(
-        chats.repartition(shares, key).sortWithinPartitions(F.xxhash64(key)).select("messages")
-    )
+def fine_tune(
+    model: TunableChatModel,
+    chats: DataFrame,
+    key: str,
+    epochs: int,
+    *,
+    steps_per_epoch: int = 4,
+    learning_rate: float = 0.3,
+    max_bytes: int = 256 << 20,
+) -> Iterator[Epoch]:
+    """Train on the ``messages`` of valid conversations, yielding the state after each epoch.
+
+    Every task holds the weights, so more than ``max_bytes`` of them are refused. For a large
+    model, tune an adapter.
+    """
+    if model.weights.nbytes > max_bytes:
+        raise ValueError(f"the weights exceed max_bytes, which is {max_bytes}")
+    step = F.pmod(F.xxhash64(key), F.lit(steps_per_epoch)).alias("_step")
+    inputs = [column.alias(f"_{n}") for n, column in enumerate(model.encode(F.col("messages")))]
+    encoded, squares = materialize(chats.select(*inputs, step)), np.zeros((len(model.weights), 1))
     for _ in range(epochs):
-        epoch = _train_epoch(model, shuffled)
-        model = epoch.model
-        yield epoch
+        loss = rows = 0
+        for number in range(steps_per_epoch):
+            batch = encoded.where(F.col("_step") == number)
+            gradient, batch_loss, batch_rows = _gradient(model, batch)
+            squares += np.square(gradient).mean(axis=1, keepdims=True)
+            weights = model.weights - learning_rate * gradient / np.sqrt(squares + _DAMPING)
+            model = dataclasses.replace(model, weights=weights.astype(model.weights.dtype))
+            loss, rows = loss + batch_loss, rows + batch_rows
+        yield Epoch(model, rows, loss / rows if rows else None)
 
 
 def reply_accuracy(model: ChatModel, chats: DataFrame) -> float | None:
@@ -63,22 +83,15 @@ def reply_accuracy(model: ChatModel, chats: DataFrame) -> float | None:
     return model.complete(asked, ChatOptions()).agg(F.avg(right)).collect()[0][0]
 
 
-def _train_epoch(model: TunableChatModel, chats: DataFrame) -> Epoch:
-    shared = chats.sparkSession.sparkContext.broadcast(model)
+def _gradient(model: TunableChatModel, encoded: DataFrame) -> tuple[np.ndarray, float, int]:
+    """The sums of the gradient and the loss over a batch, and its number of rows."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
     height, width = model.weights.shape
 
-    # A task's sum is its change of the weights, then a row each for loss, rows and the task.
-    def train(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        start = shared.value.weights
-        weights = (start + total[:height]).astype(start.dtype)
-        total[height, 0] += shared.value.learn(weights, batch["messages"].to_pylist())
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total[height, 0] += shared.value.add_gradient(total[:height], batch)
         total[height + 1, 0] += len(batch)
-        total[height + 2, 0] = 1
-        total[:height] = weights - start
 
-    total = sum_over(chats, train, (height + 3, width))
+    total = sum_over(encoded, add, (height + 2, width))
     shared.unpersist()
-    loss, rows, tasks = total[height:, 0].tolist()
-    weights = (model.weights + total[:height] / max(tasks, 1)).astype(model.weights.dtype)
-    tuned = dataclasses.replace(model, weights=weights)
-    return Epoch(tuned, int(rows), loss / rows if rows else None)
+    return total[:height], float(total[height, 0]), int(total[height + 1, 0])

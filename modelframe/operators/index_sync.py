@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions.text import digest
@@ -45,34 +45,17 @@ def sync_changes(
     else:
         winners = winners.withColumn("_kept", F.lit(None).cast("array<float>"))
     embedded = winners.withColumn("_new", model(F.when(F.isnull("_kept"), F.col("_text"))))
-    vector = F.coalesce("_kept", "_new")
-    checked = F.when(F.col(DELETED) | is_sound(vector, spec.dimension), vector).otherwise(
-        F.raise_error(F.format_string("no usable embedding for key %s", spec.primary_key))
-    )
-    changed = index.stage(embedded.withColumn(spec.vector_column, checked))
+    vector = usable(F.coalesce("_kept", "_new"), spec)
+    changed = index.stage(embedded.withColumn(spec.vector_column, vector))
     if changed:
         index.store.commit()
     return changed
 
 
-def sync_new_arrivals(
-    index: VectorIndex, changes: DataFrame, text_column: str, model: Embedder, arrival_column: str
-) -> int:
-    """Sync the changes that arrived since the last call, and store how far that was.
-
-    The bound reaches the scan, so earlier parts of the log are skipped. It is stored after the
-    changes; if the job dies in between, the next call finds them applied and moves on.
-    """
-    arrived, mark = F.col(arrival_column), index.store.properties.get("synced_until")
-    if mark is not None:
-        since = F.lit(mark).cast(changes.schema[arrival_column].dataType)
-        changes = changes.where(arrived >= since)
-    newest = changes.agg(F.max(arrived).cast("string")).collect()[0][0]
-    changed = sync_changes(index, changes, text_column, model)
-    if newest not in (None, mark):
-        index.store.properties["synced_until"] = newest
-        index.store.commit()
-    return changed
+def usable(vector: Column, spec: IndexSpec) -> Column:
+    """A change's new vector. One that a search would silently miss stops the job."""
+    complaint = F.raise_error(F.format_string("no usable embedding for key %s", spec.primary_key))
+    return F.when(F.col(DELETED) | is_sound(vector, spec.dimension), vector).otherwise(complaint)
 
 
 def compare_versions(before: VectorIndex, after: VectorIndex, text_column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from modelframe.functions import strict_json
 from modelframe.functions.arrays import ColumnOrName, as_column
 from modelframe.functions.formats import ResponseFormat
 from modelframe.functions.messages import first_choice, message, reply_text
+from modelframe.models.backend import PERMANENT
 from modelframe.models.chat import ChatModel, ChatOptions
 from modelframe.sources.tables import require_columns, require_free_names
 
@@ -17,10 +18,12 @@ def ask(
     model: ChatModel,
     options: ChatOptions | None = None,
     system_prompt: Column | None = None,
+    raise_errors: bool = False,
 ) -> DataFrame:
     """Put each row's question to the model; adds ``reply``, ``attempts``, ``error``, ``status``.
 
-    The status is ok, failed once the attempts ran out, or skipped for a null question.
+    The status is ok, failed once the attempts ran out, or skipped for a null question. With
+    ``raise_errors``, a failed call stops the query that reads its reply.
     """
     require_free_names(rows, "messages", "response", "attempts", "error", "reply", "status")
     turns = [message("user", question)]
@@ -28,17 +31,26 @@ def ask(
         turns.insert(0, message("system", system_prompt))
     requests = rows.withColumn("messages", F.when(F.isnotnull(question), F.array(*turns)))
     status = (
-        F.when(F.isnotnull("error"), "failed")
+        F.when(F.isnotnull("error") | F.isnull("attempts"), "failed")
         .when(F.col("attempts") == 0, "skipped")
         .otherwise("ok")
     )
+    reply = reply_text("response")
+    if raise_errors:
+        complaint = F.raise_error(F.format_string("a model call failed: %s", "error"))
+        reply = F.when(status == "failed", complaint).otherwise(reply)
     return (
         model.complete(requests, options or ChatOptions())
-        .withColumns({"reply": reply_text("response"), "status": status})
+        .withColumns({"reply": reply, "status": status})
         .drop("messages", "response")
     )
 
 
+def is_retryable(error: ColumnOrName) -> Column:
+    """Whether a call failed in a way that may pass, such as an outage; never null."""
+    return F.coalesce(~as_column(error).startswith(PERMANENT), F.lit(False))
+
+
 def complete_chats(chats: DataFrame, model: ChatModel, max_tokens: int | None = None) -> DataFrame:
     """Complete each row's ``messages``; adds the reply's content, finish reason and token use.
 

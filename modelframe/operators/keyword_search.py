@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelframe.functions.arrays import ColumnOrName
 from modelframe.functions.text import token_set
 from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
-from modelframe.plans.matching import top_matches
+from modelframe.plans.matching import Entries, top_matches
 
 # The most 64-bit words that a task's bitmaps may hold at a time.
 _BITMAP_WORDS = 1 << 20
@@ -30,7 +30,7 @@ def searching(text: ColumnOrName, scope: Column | None = None) -> list[Column]:
 
 
 def keyword_search(
-    corpus: DataFrame,
+    corpus: DataFrame | Entries,
     key: str,
     queries: DataFrame,
     query_keys: Sequence[str],

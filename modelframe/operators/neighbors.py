@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframe.functions.vectors import fingerprint
-from modelframe.operators import cells as C
+from modelframe.operators.cell_search import RECALL, calibrate, search_cells, search_widening
+from modelframe.operators.cells import CELL, CLOSEST, CellSettings, divide
 from modelframe.operators.vector_search import VectorTable, nearest
 from modelframe.plans.blocks import SCOPES
 from modelframe.plans.joins import Lookup
@@ -20,41 +20,40 @@ _PARTS_PER_CELL = 8
 
 
 def similarity_join(
-    entries: VectorTable, queries: VectorTable, count: int, recall: float = 0.98
+    entries: VectorTable,
+    queries: VectorTable,
+    count: int,
+    recall: float = RECALL,
+    settings: CellSettings | None = None,
 ) -> DataFrame:
-    """The columns of each query, with ``neighbors``: about its ``count`` nearest entries.
+    """The columns of each query, with ``neighbors``: about its ``count`` nearest entries in order.
 
-    A neighbour has rank, distance and the entry's other columns. Both sides are shuffled by
+    A neighbour has its distance and the entry's other columns. Both sides are shuffled by
     cell, and neither is broadcast. Equal query vectors are searched once, and of equal entry
-    vectors only the ``count`` lowest keys take part, since no other could rank. ``recall``
-    is measured on the entries, so it holds for queries that resemble them.
+    vectors only the ``count`` lowest keys take part, since no other could rank.
     """
     marked = entries.rows.withColumn("_content", fingerprint(entries.vector))
     contenders = top_per_group(marked, ["_content"], [entries.key], count).drop("_content", "rank")
     stored = entries.with_rows(contenders).materialized()
-    cell, centres = C.divide(stored)
-    members = stored.with_rows(stored.rows.withColumn(C.CELL, cell)).materialized()
-    probed = C.closest_cells("_vector", C.calibrate(members, centres, count, recall), count)
+    centres, means = divide(stored, settings or CellSettings())
+    members = centres.assign(stored).materialized()
+    probes = calibrate(members, members.rows.count(), means, count, recall)
 
     asking = queries.rows.withColumn("_content", fingerprint(queries.vector))
-    distinct = asking.select("_content", F.col(queries.vector).alias("_vector"))
-    searched = VectorTable(
-        distinct.dropDuplicates(["_content"]), "_content", "_vector", queries.dimension
-    ).sound()
-    routed = searched.with_rows(searched.rows.withColumn(SCOPES, probed))
-    found = C.search_cells(members, routed, count, many_queries=True)
-    details = [name for name in found.columns if name not in ("_content", "rank")]
-    neighbors = F.sort_array(F.collect_list(F.struct("rank", *details))).alias("neighbors")
-    by_content = materialize(found.groupBy("_content").agg(neighbors))
-    return Lookup(by_content, "_content").attach(asking.drop(queries.vector)).drop("_content")
-
-
-def neighbor_graph(table: VectorTable, count: int) -> DataFrame:
+    distinct = asking.select("_content", queries.vector).dropDuplicates(["_content"])
+    searched = VectorTable(distinct, "_content", queries.vector, queries.dimension)
+    found = search_widening(members, means, probes, searched, count, recall, many_queries=True)
+    return Lookup(found, "_content").attach(asking.drop(queries.vector)).drop("_content")
+
+
+def neighbor_graph(
+    table: VectorTable, count: int, settings: CellSettings | None = None
+) -> DataFrame:
     """For every row, about its ``count`` nearest other rows: key, rank, neighbor_id, distance."""
     table, key = table.keeping().materialized(), table.key
     others = F.filter("neighbors", lambda neighbor: neighbor[key] != F.col(key))
     return (
-        similarity_join(table, table, count + 1)
+        similarity_join(table, table, count + 1, settings=settings)
         .select(key, F.posexplode(F.slice(others, 1, count)).alias("place", "neighbor"))
         .select(
             key,
@@ -66,7 +65,11 @@ def neighbor_graph(table: VectorTable, count: int) -> DataFrame:
 
 
 def recall_by_budget(
-    entries: VectorTable, queries: VectorTable, count: int, percentages: Sequence[int]
+    entries: VectorTable,
+    queries: VectorTable,
+    count: int,
+    percentages: Sequence[int],
+    settings: CellSettings | None = None,
 ) -> DataFrame:
     """How many true neighbours a search finds when it may compare with only part of the index.
 
@@ -74,23 +77,35 @@ def recall_by_budget(
     query's true ``count``-th nearest. A larger budget extends a smaller one's cells.
     """
     entries, queries = entries.keeping().materialized(), queries.keeping().sound().materialized()
-    cell, centres = C.divide(entries)
-    part = cell * _PARTS_PER_CELL + F.pmod(F.hash(entries.key), F.lit(_PARTS_PER_CELL))
-    members = entries.with_rows(entries.rows.withColumn(C.CELL, part)).materialized()
-    sizes = C.cell_sizes(members.rows, len(centres) * _PARTS_PER_CELL).reshape(len(centres), -1)
-    size = int(sizes.sum())
-
-    def trials_at(percentage: int) -> DataFrame:
-        budget = math.ceil(size * percentage / 100)
-        return queries.rows.select(
-            F.struct(queries.key, F.lit(percentage).alias("budget_pct")).alias("trial"),
-            queries.vector,
-            C.parts_within_budget(queries.vector, centres, sizes, budget).alias(SCOPES),
+    centres, means = divide(entries, settings or CellSettings())
+    part = F.col(CELL) * _PARTS_PER_CELL + F.pmod(F.hash(entries.key), F.lit(_PARTS_PER_CELL))
+    members = entries.with_rows(centres.assign(entries).rows.withColumn(CELL, part)).materialized()
+    size, parts = members.rows.count(), members.rows.groupBy(F.col(CELL).alias("part")).count()
+    parts = materialize(parts.withColumn(CELL, F.floor(F.col("part") / _PARTS_PER_CELL)))
+
+    in_order = means.with_closest(queries, means.count).select(
+        queries.key, F.posexplode(CLOSEST).alias("place", CELL)
+    )
+    spent = F.sum("count").over(Window.partitionBy(queries.key).orderBy("place", "part"))
+    budgets = [
+        F.struct(
+            F.lit(share).alias("budget_pct"), F.lit(math.ceil(size * share / 100)).alias("budget")
         )
-
-    trials = reduce(DataFrame.unionByName, map(trials_at, percentages))
+        for share in percentages
+    ]
+    trials = (
+        Lookup(parts, CELL)
+        .attach(in_order, "inner")
+        .withColumn("spent", spent)
+        .select("*", F.inline(F.array(*budgets)))
+        .where("spent <= budget")
+        .groupBy(queries.key, "budget_pct")
+        .agg(F.collect_list("part").alias(SCOPES))
+        .join(queries.rows, queries.key)
+        .select(F.struct(queries.key, "budget_pct").alias("trial"), queries.vector, SCOPES)
+    )
     asked = VectorTable(trials, "trial", queries.vector, queries.dimension).materialized()
-    found = C.search_cells(members, asked, count).select("trial.*", "distance")
+    found = search_cells(members, asked, count).select("trial.*", "distance")
     truth = nearest(entries, queries, count).groupBy(queries.key)
     hits = found.join(truth.agg(F.max("distance").alias("reach")), queries.key).where(
         F.col("distance") <= F.col("reach")

@@ -61,3 +61,28 @@ def register_agents(configs: DataFrame, resources: DataFrame, path: str) -> Stor
         store.compact(table)
     store.commit()
     return store
+
+
+def load_agents(store: Store, name: str | None = None, version: int | None = None) -> DataFrame:
+    """Registered agents, ready for ``run_agents``: by default all, each in its newest version.
+
+    A row has agent_id, agent_name, version, endpoint, agent_prompt and the expanded tool_names,
+    all as they were when it was registered. An unknown name or version is refused.
+    """
+    if "agents" not in store:
+        raise LookupError(f"no agents are registered in {store.folder.path}")
+    agents = store.read("agents")
+    if name is not None:
+        agents = agents.where(F.col("agent_name") == name)
+    if version is not None:
+        agents = agents.where(F.col("version") == version)
+    if (name, version) != (None, None) and agents.isEmpty():
+        raise LookupError(f"no agent {name!r} of version {version} in {store.folder.path}")
+    functions = store.read("resources").where(F.col("kind") == "function")
+    tools = functions.groupBy("agent_name", "version").agg(
+        F.sort_array(F.collect_set("name")).alias("tool_names")
+    )
+    settings = latest(agents, ["agent_name"], "version").select(
+        "agent_name", "version", "agent_id", F.col("llm_endpoint").alias("endpoint"), "agent_prompt"
+    )
+    return settings.join(tools, ["agent_name", "version"], "left")

@@ -9,17 +9,17 @@ from modelframe.plans.joins import Lookup
 from modelframe.plans.workspace import materialize
 
 
-def parse_requests(rows: DataFrame) -> DataFrame:
+def parse_requests(rows: DataFrame, keep_custom_inputs: bool = False) -> DataFrame:
     """Add typed ``messages`` and split off the caller's ``user_email``.
 
     ``parsed`` tells whether the request is an object with well-formed messages; if not, the
     other new columns are null. The remaining fields are named in ``other_fields`` and kept as
-    JSON text in ``other_values``, from where chat clients receive them.
+    JSON text in ``other_values``, from where chat clients receive them. The custom inputs are
+    among them only on demand, for a client that calls an agent and not a bare model.
     """
     messages = J.elements(J.member("_request", "messages"))
-    others = F.map_filter(
-        J.members("_request"), lambda key, _: ~key.isin("messages", "custom_inputs")
-    )
+    split_off = ["messages"] if keep_custom_inputs else ["messages", "custom_inputs"]
+    others = F.map_filter(J.members("_request"), lambda key, _: ~key.isin(*split_off))
 
     def typed(turn: Column) -> Column:
         texts = (J.string_value(J.member(turn, name)).alias(name) for name in ("role", "content"))

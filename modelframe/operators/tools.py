@@ -1,27 +1,37 @@
 """Agents' tools: resolving their names, and running the calls to them in bulk."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import strict_json
-from modelframe.functions.text import ascii_lower, digest
+from modelframe.functions.arrays import ColumnOrName
+from modelframe.functions.text import ascii_lower, digest, token_set
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
-from modelframe.plans.joins import Lookup, salted_join
+from modelframe.plans.blocks import FEATURES, SCOPE, SCOPES
+from modelframe.plans.joins import DIGEST, Lookup, once_per_value, salted_join
+from modelframe.plans.matching import Entries
 from modelframe.plans.ordering import top_per_group
 from modelframe.plans.sizing import fits_broadcast
 from modelframe.plans.workspace import materialize
 
-RESULT_COLUMNS = ("status", "source_id", "text", "shared")
+SEARCH_RESULT = ("status", "source_id", "text", "shared")
+SEARCH_PARAMETERS = json.dumps(
+    {"type": "object", "properties": {"query": {"type": "string"}}, "required": ["query"]}
+)
 
 
 class Tools(Protocol):
-    def run(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per call: its ``keys``, ``name`` and the ``RESULT_COLUMNS``.
+    def parameters(self, name: Column) -> Column:
+        """The JSON Schema of a tool's arguments, which is declared to the model."""
+
+    def run(self, calls: DataFrame) -> DataFrame:
+        """Add each call's ``status`` and the columns of its result. Equal calls are run once.
 
         A call has ``name``, ``arguments`` and, in an agent, the ``user_email`` of its caller.
         """
@@ -32,7 +42,7 @@ class PassageSearch:
     """One search tool per ``tool_name`` of ``passages``, taking ``{"query": text}``.
 
     The status is unknown_tool (not in ``catalog``, if given), not_search (no passages),
-    bad_arguments, no_match or ok.
+    bad_arguments, no_match or ok. The passages are tokenised once, for all turns.
     """
 
     passages: DataFrame
@@ -41,9 +51,15 @@ class PassageSearch:
     @classmethod
     def as_one_tool(cls, passages: DataFrame, name: str) -> "PassageSearch":
         """A single tool that searches all passages."""
-        return cls(materialize(passages.withColumn("tool_name", F.lit(name))))
+        return cls(passages.withColumn("tool_name", F.lit(name)))
+
+    def parameters(self, name: Column) -> Column:
+        return F.lit(SEARCH_PARAMETERS)
+
+    def run(self, calls: DataFrame) -> DataFrame:
+        return once_per_value(calls, ["name", "arguments"], self._search)
 
-    def run(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _search(self, calls: DataFrame) -> DataFrame:
         refusal = (
             F.when(F.isnull("_searches"), "unknown_tool")
             .when(~F.col("_searches"), "not_search")
@@ -53,17 +69,20 @@ class PassageSearch:
             _with_query(self._known.attach(calls))
             .withColumn("status", refusal)
             .withColumn("_query", F.when(F.isnull("status"), F.col("_query")))
-            .select(*keys, "name", "status", *searching("_query", F.col("name")))
+            .select(DIGEST, "status", *searching("_query", F.col("name")))
         )
-        corpus = self.passages.select(
-            F.col("passage_id").alias("source_id"), "text", *searchable("text", F.col("tool_name"))
-        )
-        found = keyword_search(corpus, "source_id", queries, keys, keep_unmatched=True)
-        return found.withColumn("status", _outcome()).select(*keys, "name", *RESULT_COLUMNS)
+        found = keyword_search(self._corpus, "source_id", queries, [DIGEST], keep_unmatched=True)
+        return found.withColumn("status", _outcome()).select(DIGEST, *SEARCH_RESULT)
+
+    @cached_property
+    def _corpus(self) -> Entries:
+        source_id = F.col("passage_id").alias("source_id")
+        findable = searchable("text", F.col("tool_name"))
+        return Entries(materialize(self.passages.select(source_id, "text", *findable)))
 
     @cached_property
     def _known(self) -> Lookup:
-        known = self.passages.select(F.col("tool_name").alias("name")).distinct()
+        known = self._corpus.rows.select(F.col(SCOPE).alias("name")).distinct()
         known = known.withColumn("_searches", F.lit(True))
         if self.catalog is not None:
             listed = self.catalog.select(F.col("full_name").alias("name"))
@@ -81,34 +100,53 @@ class MailboxSearch:
 
     emails: DataFrame
 
-    def search(self, rows: DataFrame, keys: Sequence[str], query: Column, count: int) -> DataFrame:
-        """For rows with a ``user_email``: keys, rank, the e-mail's id and the shared tokens."""
-        asking = rows.where(F.isnotnull("user_email") & F.isnotnull(query))
-        asking = asking.withColumn("mailbox", ascii_lower("user_email"))
+    def search(self, rows: DataFrame, query: Column, count: int) -> DataFrame:
+        """Add ``hits`` to rows with a ``user_email``: rank, the e-mail's id and the shared tokens.
+
+        Each distinct set of tokens is searched once per mailbox. Without a hit, ``hits`` is null.
+        """
+
+        def search_distinct(asking: DataFrame) -> DataFrame:
+            asking = materialize(asking.dropna())
+            queries = asking.select(DIGEST, _token_list(), F.array("_mailbox").alias(SCOPES))
+            corpus = self._mail_of(asking.select("_mailbox").distinct(), count)
+            found = keyword_search(corpus, "id", queries, [DIGEST], count, large_corpus=True)
+            hits = F.sort_array(F.collect_list(F.struct("rank", "id", "shared")))
+            return found.groupBy(DIGEST).agg(hits.alias("hits"))
+
+        asking = rows.withColumns(
+            {"_mailbox": ascii_lower("user_email"), "_tokens": _tokens(query)}
+        )
+        inputs = ["_mailbox", "_tokens"]
+        return once_per_value(asking, inputs, search_distinct).drop(*inputs)
+
+    def parameters(self, name: Column) -> Column:
+        return F.lit(SEARCH_PARAMETERS)
+
+    def run(self, calls: DataFrame) -> DataFrame:
+        best = F.get("hits", 0)
+        found = self.search(_with_query(calls), F.col("_query"), 1).withColumns(
+            {
+                "status": F.when(F.isnull("_query"), "bad_arguments"),
+                "source_id": best["id"],
+                "shared": best["shared"],
+            }
+        )
+        texts = self.emails.select("id", "content").toDF("source_id", "text")
+        hits = salted_join(materialize(found), texts, ["source_id"], "left")
+        return hits.withColumn("status", _outcome()).select(*calls.columns, *SEARCH_RESULT)
+
+    def _mail_of(self, mailboxes: DataFrame, count: int) -> DataFrame:
         mail = self.emails.dropna(subset=["to_email", "content"])
-        mail = mail.withColumn("mailbox", ascii_lower("to_email"))
-        # For a modest number of callers, all other mail is set aside before it is tokenized.
-        if fits_broadcast(mailboxes := asking.select("mailbox").distinct()):
-            mail = mail.join(F.broadcast(mailboxes), "mailbox", "left_semi")
+        mail = mail.withColumn("_mailbox", ascii_lower("to_email"))
+        # For a modest number of callers, all other mail is set aside before it is tokenised.
+        if fits_broadcast(mailboxes):
+            mail = mail.join(F.broadcast(mailboxes), "_mailbox", "left_semi")
+        mail = mail.select("id", "_mailbox", _tokens("content").alias("_tokens"))
         # Of a form letter's copies in one mailbox, only the lowest ids can ever be returned.
-        letters = mail.withColumn("letter", digest("mailbox", "content"))
-        mail = top_per_group(letters, ["letter"], ["id"], count)
-        queries = asking.select(*keys, *searching(query, F.col("mailbox")))
-        corpus = mail.select("id", *searchable("content", F.col("mailbox")))
-        found = keyword_search(corpus, "id", queries, keys, count, large_corpus=True)
-        return found.select(*keys, "rank", "id", "shared")
-
-    def run(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
-        calls = _with_query(calls)
-        found = materialize(self.search(calls, keys, F.col("_query"), 1))
-        texts = self.emails.select("id", F.col("content").alias("text"))
-        hits = salted_join(found, texts, ["id"], "inner").withColumnRenamed("id", "source_id")
-        return (
-            calls.withColumn("status", F.when(F.isnull("_query"), "bad_arguments"))
-            .join(hits.hint("merge"), list(keys), "left")
-            .withColumn("status", _outcome())
-            .select(*keys, "name", *RESULT_COLUMNS)
-        )
+        letters = mail.withColumn("letter", digest("_mailbox", "_tokens"))
+        first_copies = top_per_group(letters, ["letter"], ["id"], count)
+        return first_copies.select("id", _token_list(), F.col("_mailbox").alias(SCOPE))
 
 
 @dataclass(frozen=True)
@@ -118,11 +156,17 @@ class ToolRouter:
     named: Mapping[str, Tools]
     default: Tools
 
-    def run(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def parameters(self, name: Column) -> Column:
+        own = [F.when(name == each, tool.parameters(name)) for each, tool in self.named.items()]
+        return F.coalesce(*own, self.default.parameters(name))
+
+    def run(self, calls: DataFrame) -> DataFrame:
         name = F.col("name")
-        others = calls.where(name.isNull() | ~name.isin(*self.named))
-        results = [tool.run(calls.where(name == own), keys) for own, tool in self.named.items()]
-        return reduce(DataFrame.unionByName, results, self.default.run(others, keys))
+        results = self.default.run(calls.where(name.isNull() | ~name.isin(*self.named)))
+        for (own,) in sorted(calls.where(name.isin(*self.named)).select(name).distinct().collect()):
+            done = self.named[own].run(calls.where(name == own))
+            results = results.unionByName(done, allowMissingColumns=True)
+        return results
 
 
 def expand_tool_names(configs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -183,5 +227,14 @@ def _with_query(calls: DataFrame) -> DataFrame:
     )
 
 
+def _tokens(text: ColumnOrName) -> Column:
+    """A text's distinct tokens in order as one string, which is their shortest form to shuffle."""
+    return F.array_join(F.sort_array(token_set(text)), " ")
+
+
+def _token_list() -> Column:
+    return F.array_remove(F.split("_tokens", " "), "").alias(FEATURES)
+
+
 def _outcome() -> Column:
     return F.coalesce("status", F.when(F.isnull("source_id"), "no_match").otherwise("ok"))

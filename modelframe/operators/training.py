@@ -65,19 +65,19 @@ class TuningRun:
         base = base or SoftmaxClassifier.untrained(classes)
         if self._store.properties.setdefault("classes", list(base.classes)) != self.classes:
             raise ValueError(f"the run was started with {self._store.properties['classes']}")
+        self.history = [Event(**event) for event in self._store.properties.get("history", [])]
+        self._weights = (self.model() if self.history else base).weights
         self._rows = materialize(
             spread(examples.where(F.col("label").isin(*self.classes))).select(
-                features("question").alias("features"),
+                features("question", len(self._weights)).alias("features"),
                 (F.array_position(F.lit(self.classes), F.col("label")) - 1).alias("truth"),
                 (F.col("split") == "heldout").alias("held_out"),
             )
         )
-        self.history = [Event(**event) for event in self._store.properties.get("history", [])]
         if self.history:
-            self._weights = self.model().weights
             self._last_step = self._weights - self.model(max(self.epoch - 1, 0)).weights
         else:
-            self._weights, self._last_step = base.weights, np.zeros_like(base.weights)
+            self._last_step = np.zeros_like(self._weights)
             self._step(self._last_step, _STEPS[:1])
 
     @property

@@ -40,10 +40,13 @@ def translate_saved(
     return translate(rows, saved.model, saved.signature.resolve(params), result)
 
 
-def translate_requests(requests: DataFrame, model: Translator, defaults: Languages) -> DataFrame:
+def translate_requests(
+    requests: DataFrame, model: Translator, defaults: Languages, error: str | None = None
+) -> DataFrame:
     """Translate ``text`` in the languages of each row's ``params``, falling back key by key.
 
     Adds src_lang, tgt_lang, translation and a ``status``: unsupported, no_text, failed or ok.
+    ``error`` may name a further column for the reason of a failure.
     """
     languages = {
         name: F.coalesce(F.try_element_at("params", F.lit(name)), F.lit(defaults[name]))
@@ -56,7 +59,8 @@ def translate_requests(requests: DataFrame, model: Translator, defaults: Languag
         .when(F.isnull("translation"), "failed")
         .otherwise("ok")
     )
-    translated = model.translate(checked, F.when(F.col("supported"), F.col("text")), "translation")
+    text = F.when(F.col("supported"), F.col("text"))
+    translated = model.translate(checked, text, "translation", error)
     return translated.withColumn("status", status).drop("supported")
 
 
@@ -88,11 +92,14 @@ def translate_columns(
     return translated.drop("src_lang")
 
 
-def translate_in_pieces(rows: DataFrame, key: str, model: Translator, max_words: int) -> DataFrame:
+def translate_in_pieces(
+    rows: DataFrame, key: str, model: Translator, max_words: int, error: str | None = None
+) -> DataFrame:
     """Translate texts of any length with a model that takes ``max_words`` words at a time.
 
     Rows have a unique ``key``, text, src_lang and tgt_lang. Returns the key, the number of
-    ``pieces`` and the whole ``translation``, which is null if any piece failed.
+    ``pieces`` and the whole ``translation``, which is null if any piece failed. ``error`` may
+    name a further column for the reason.
     """
     # A text without words has no pieces; it passes through as it is.
     cut = rows.withColumn("_pieces", pieces("text", max_words)).select(
@@ -106,10 +113,15 @@ def translate_in_pieces(rows: DataFrame, key: str, model: Translator, max_words:
     in_order = F.col("_placed.text")
     whole = F.when(F.forall(in_order, F.isnotnull), F.array_join(in_order, ""))
     return (
-        model.translate(cut, F.col("text"), "translation")
+        model.translate(cut, F.col("text"), "translation", error)
         .groupBy(key)
-        .agg(F.count("text").alias("pieces"), F.sort_array(F.collect_list(placed)).alias("_placed"))
-        .select(key, F.col("pieces").cast("int"), whole.alias("translation"))
+        .agg(
+            F.count("text").cast("int").alias("pieces"),
+            F.sort_array(F.collect_list(placed)).alias("_placed"),
+            *([F.min(error).alias(error)] if error else []),
+        )
+        .withColumn("translation", whole)
+        .drop("_placed")
     )
 
 
@@ -126,11 +138,14 @@ class PiecewiseTranslator:
     def with_support(self, rows: DataFrame) -> DataFrame:
         return self.model.with_support(rows)
 
-    def translate(self, rows: DataFrame, text: Column, result: str) -> DataFrame:
+    def translate(
+        self, rows: DataFrame, text: Column, result: str, error: str | None = None
+    ) -> DataFrame:
         def whole(distinct: DataFrame) -> DataFrame:
             texts = distinct.withColumnsRenamed({DIGEST: "_whole", "_long_text": "text"})
-            translated = translate_in_pieces(texts, "_whole", self.model, self.max_words)
-            return translated.select("_whole", "translation").toDF(DIGEST, result)
+            translated = translate_in_pieces(texts, "_whole", self.model, self.max_words, error)
+            names = {"_whole": DIGEST, "translation": result}
+            return translated.drop("pieces").withColumnsRenamed(names)
 
         texts = rows.withColumn("_long_text", text)
         return once_per_value(texts, [*PAIR, "_long_text"], whole).drop("_long_text")

@@ -4,17 +4,18 @@ import dataclasses
 import uuid
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelframe.functions.vectors import fingerprint, vector_fault
 from modelframe.models.signature import Signature
-from modelframe.operators import cells as C
-from modelframe.operators.vector_search import VectorTable
+from modelframe.operators.cell_search import RECALL, calibrate, search_widening
+from modelframe.operators.cells import CELL, CellSettings, Centres, divide
+from modelframe.operators.vector_search import VectorTable, nearest
 from modelframe.plans.ordering import latest
-from modelframe.plans.workspace import materialize
+from modelframe.plans.sizing import broadcast_if_small
+from modelframe.plans.workspace import materialize, repeatable
 from modelframe.sources.keyed import COMMIT, DELETED, KeyedTable
 from modelframe.sources.store import Store
 
@@ -95,20 +96,23 @@ class Indexes:
         store = self._store(name)
         if "spec" in store.properties:
             raise FileExistsError(f"an index named {name!r} already exists in {self.root}")
-        if C.CELL in spec.column_types():
-            raise ValueError(f"the column name {C.CELL!r} is reserved")
+        if CELL in spec.column_types():
+            raise ValueError(f"the column name {CELL!r} is reserved")
         store.properties.update(spec=dataclasses.asdict(spec), identity=uuid.uuid4().hex)
         index = VectorIndex(store)
-        index.table.create(T.StructType.fromDDL(f"{spec.schema}, {C.CELL} int"))
+        index.table.create(T.StructType.fromDDL(f"{spec.schema}, {CELL} int"))
         store.commit()
         return index
 
     def open(self, name: str, version: int | None = None) -> "VectorIndex":
-        """The index as it is now, or as it was at an earlier ``version``."""
-        store = self._store(name, version)
+        """The index as it is now, or as it was at an earlier ``version`` since it was created."""
+        store = self._store(name)
         if "spec" not in store.properties:
             raise LookupError(f"no index named {name!r} in {self.root}")
-        return VectorIndex(store)
+        earlier = store if version is None else store.at(version)
+        if earlier.properties.get("identity") != store.properties["identity"]:
+            raise LookupError(f"version {version} of {name!r} was dropped")
+        return VectorIndex(earlier)
 
     def open_or_create(self, name: str, spec: IndexSpec) -> "VectorIndex":
         index = self.open(name) if self.exists(name) else self.create(name, spec)
@@ -122,8 +126,8 @@ class Indexes:
         store.clear()
         store.commit()
 
-    def _store(self, name: str, version: int | None = None) -> Store:
-        return Store(self.spark, f"{self.root}/{name}", version)
+    def _store(self, name: str) -> Store:
+        return Store(self.spark, f"{self.root}/{name}")
 
 
 class VectorIndex:
@@ -144,12 +148,12 @@ class VectorIndex:
 
     @property
     def has_cells(self) -> bool:
-        return "centres" in self.store
+        return "cells" in self.store.properties
 
     @property
     def table(self) -> KeyedTable:
         key, sequence = self.spec.primary_key, self.spec.sequence_column or COMMIT
-        return KeyedTable(self.store, "entries", key, sequence, C.CELL if self.has_cells else None)
+        return KeyedTable(self.store, "entries", key, sequence, CELL if self.has_cells else None)
 
     def reopened(self) -> "VectorIndex":
         """A new handle on this index's latest version."""
@@ -159,7 +163,7 @@ class VectorIndex:
         return VectorIndex(store)
 
     def entries(self) -> VectorTable:
-        return self.spec.vectors(self.table.read().drop(C.CELL))
+        return self.spec.vectors(self.table.read().drop(CELL))
 
     def members(self) -> VectorTable:
         """The entries with the ``cell`` that each belongs to."""
@@ -171,19 +175,28 @@ class VectorIndex:
             return self.spec.screen(self.store.read("entries")).limit(0)
         return self.store.read("refused").drop("_fingerprint")
 
-    def upsert(self, records: DataFrame) -> int:
+    def upsert(self, records: DataFrame, cells: CellSettings | None = None) -> int:
         """Insert or replace whole rows by key, and return how many keys changed.
 
-        Records that break the index's rules change nothing and go to ``refused``. The records
-        are computed once, so they may come straight from an embedding model.
+        Records that break the index's rules change nothing and go to ``refused``. Records that
+        come straight from an embedding model are computed once. ``cells`` asks for ``build_cells``
+        as part of the same write, if the index has none yet.
         """
-        screened = materialize(self.spec.screen(records))
+        screened = repeatable(self.spec.screen(records))
         accepted = self.spec.accepted(screened).withColumn(DELETED, F.lit(False))
         if not self.spec.sequence_column:
             self._refuse_conflicts(accepted)
         set_aside = self._quarantine(screened.where(F.col("verdict") != "valid"))
-        changed = self.stage(self.winners(accepted))
-        if changed or set_aside:
+        must_divide = cells is not None and not self.has_cells
+        if must_divide and not self.table.segment_count:
+            divided = self._divided(materialize(self.winners(accepted)), cells)
+            changed = self.table.apply(divided)
+            self._calibrate()
+        else:
+            changed = self.stage(self.winners(accepted))
+            if must_divide:
+                self._stage_cells(cells)
+        if changed or set_aside or must_divide:
             self.store.commit()
         return changed
 
@@ -201,21 +214,17 @@ class VectorIndex:
 
     def winners(self, changes: DataFrame) -> DataFrame:
         """The changes that are newer than what the index holds, one per key."""
-        return self.table.winners(changes.withColumn(COMMIT, F.lit(self.version + 1)))
+        return self.table.winners(changes)
 
     def stage(self, winners: DataFrame) -> int:
         """Write winning changes for the next commit, placing new vectors in existing cells."""
         if not self.has_cells:
-            return self.table.apply(winners.withColumn(C.CELL, F.lit(None).cast("int")))
-        cells = self.cells()
-        cell = C.nearest_cell(self.spec.vector_column, cells.centres)
-        changed = self.table.apply(winners.withColumn(C.CELL, cell))
+            return self.table.apply(winners.withColumn(CELL, F.lit(None).cast("int")))
+        changed = self.table.apply(self.centres().assign(self.spec.vectors(winners)).rows)
         state = self.store.properties["cells"]
         state["changes"] += changed
-        if state["changes"] > _RECALIBRATE_AFTER * cells.sizes.sum():
-            self._calibrate(cells.centres)
-        elif changed:
-            state["sizes"] = C.cell_sizes(self.table.read(), len(cells.centres)).tolist()
+        if state["changes"] > _RECALIBRATE_AFTER * state["entries"]:
+            self._calibrate()
         return changed
 
     def compact(self) -> None:
@@ -223,37 +232,64 @@ class VectorIndex:
         self.table.rewrite(self.table.read_with_tombstones())
         self.store.commit()
 
-    def build_cells(self) -> None:
+    def build_cells(self, settings: CellSettings | None = None) -> None:
         """Divide the entries into cells and store them by cell, for ``search_cells``.
 
         Upserts keep the cells usable. Build again when the index has grown severalfold.
         """
-        rows = self.table.read_with_tombstones()
-        if self.table.segment_count > 1:
-            rows = materialize(rows)
-        cell, centres = C.divide(self.spec.vectors(rows.where(~F.col(DELETED))))
-        self.store.put_array("centres", centres)
-        self.table.rewrite(rows.withColumn(C.CELL, cell))
-        self._calibrate(centres)
+        self._stage_cells(settings or CellSettings())
         self.store.commit()
 
-    def cells(self) -> C.Cells:
+    def centres(self) -> Centres:
         if not self.has_cells:
             raise LookupError("the index has no cells yet; call build_cells first")
-        state = self.store.properties["cells"]
-        return C.Cells(self.store.array("centres"), np.array(state["sizes"]), state["probes"])
+        count = self.store.properties["cells"]["count"]
+        return Centres(self.store.read("centres"), count, self.store.array("regions"))
+
+    def search(
+        self,
+        queries: VectorTable,
+        count: int,
+        metric: str = "euclidean",
+        columns: Sequence[str] = (),
+    ) -> DataFrame:
+        """Exact search on keys and vectors; ``columns`` are then fetched for the winners only."""
+        entries = self.entries()
+        found = nearest(entries.keeping(), queries, count, metric)
+        if not columns:
+            return found
+        payload = entries.rows.select(entries.key, *columns)
+        return payload.join(broadcast_if_small(materialize(found)), entries.key)
 
     def search_cells(
-        self, queries: VectorTable, count: int, columns: Sequence[str] = ()
+        self, queries: VectorTable, count: int, columns: Sequence[str] = (), recall: float = RECALL
     ) -> DataFrame:
         """Approximate Euclidean search that compares each query with its closest cells only."""
-        members = self.members().keeping(C.CELL, *columns)
-        return C.search_widening(members, self.cells(), queries, count)
-
-    def _calibrate(self, centres: np.ndarray) -> None:
-        cells = C.calibrate(self.members(), centres)
-        state = {"sizes": cells.sizes.tolist(), "probes": cells.probes, "changes": 0}
-        self.store.properties["cells"] = state
+        members, centres = self.members().keeping(CELL, *columns), self.centres()
+        probes = self.store.properties["cells"]["probes"]
+        found = search_widening(members, centres, probes, queries, count, recall)
+        listed = found.select("*", F.posexplode("neighbors").alias("rank", "_neighbor"))
+        ranked = listed.withColumn("rank", F.col("rank") + 1)
+        return ranked.select("*", "_neighbor.*").drop("neighbors", "_neighbor")
+
+    def _stage_cells(self, settings: CellSettings) -> None:
+        divided = self._divided(self.table.read_with_tombstones(), settings)
+        self.table.rewrite(divided)
+        self._calibrate()
+
+    def _divided(self, rows: DataFrame, settings: CellSettings) -> DataFrame:
+        """Stage new centres for ``rows``, and return those with their cells."""
+        centres, means = divide(self.spec.vectors(rows.where(~F.col(DELETED))), settings)
+        self.store.replace("centres", means.table)
+        self.store.put_array("regions", means.regions)
+        self.store.properties["cells"] = {"count": means.count}
+        return centres.assign(self.spec.vectors(rows)).rows
+
+    def _calibrate(self) -> None:
+        members = self.members()
+        size = members.rows.count()
+        probes = calibrate(members, size, self.centres())
+        self.store.properties["cells"].update(entries=size, probes=probes, changes=0)
 
     def _quarantine(self, refused: DataFrame) -> bool:
         key = self.spec.primary_key

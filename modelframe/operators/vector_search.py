@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelframe.functions.vectors import is_sound
 from modelframe.models.embedding import Embedder
 from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
-from modelframe.plans.matching import top_matches
+from modelframe.plans.matching import SmallSide, top_matches
 from modelframe.plans.matrices import to_lists, to_matrix
 from modelframe.plans.workspace import materialize
 
@@ -60,15 +60,15 @@ def nearest(
     metric: str = "euclidean",
     *,
     same: str | None = None,
-    many_queries: bool = False,
+    expect_small: SmallSide = "queries",
 ) -> DataFrame:
     """The ``count`` closest entries of every sound query, with ``rank`` from 1.
 
     Euclidean search returns a ``distance``. Cosine and dot return a ``score``, rounded to nine
     decimals before ranking; under cosine, zero vectors neither find nor are found. Ties go to
     the lower key. ``count`` may be a column of the queries. ``same`` names a column of both
-    tables in which an entry must equal the query. ``many_queries`` skips the attempt to
-    broadcast the queries.
+    tables in which an entry must equal the query. ``expect_small`` names the side to broadcast
+    if it is measured to fit.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
@@ -85,7 +85,7 @@ def nearest(
         partial(_VectorScorer, metric),
         entry_key=entries.key,
         query_keys=[queries.key],
-        expect_small=None if many_queries else "queries",
+        expect_small=expect_small,
     )
     if metric == "euclidean":
         return found.withColumnRenamed(COST, "distance")

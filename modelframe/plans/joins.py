@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.text import digest
 from modelframe.plans.sizing import fits_broadcast, spread, task_count
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, repeatable
 
 DIGEST = "_digest"
 
@@ -71,7 +71,7 @@ def once_per_value(
     ``compute`` gets the input columns and their unique ``DIGEST``, and adds its own columns.
     Equal inputs get equal results, even from a model that samples its answers.
     """
-    keyed = rows.withColumn("_value_digest", digest(*inputs))
+    keyed = repeatable(rows).withColumn("_value_digest", digest(*inputs))
     distinct = keyed.select(F.col("_value_digest").alias(DIGEST), *inputs).dropDuplicates([DIGEST])
     results = materialize(compute(spread(distinct)).drop(*inputs))
     lookup = Lookup(results.withColumnRenamed(DIGEST, "_value_digest"), "_value_digest")

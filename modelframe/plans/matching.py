@@ -5,16 +5,19 @@ of entries into one task, a ``Scorer`` compares them there, and only each query'
 leave the task. Query-entry pairs never become rows.
 
 If the side expected to be small is measured to fit, it is broadcast and the other side is not
-shuffled. Otherwise both sides are hashed by scope into buckets, and a bucket too large for one
-task is cut into a grid of blocks, so a hot scope is spread over many tasks and stays whole.
+shuffled; queries may go in several portions. Otherwise both sides are hashed by scope into
+buckets, and a bucket too large for one task is cut into a grid of blocks, so a hot scope is
+spread over many tasks and stays whole.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, reduce
 from typing import Literal
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, BlockMatcher, Scorer
 from modelframe.plans.joins import Lookup
-from modelframe.plans.ordering import top_per_group
-from modelframe.plans.sizing import fits_broadcast
+from modelframe.plans.ordering import WINDOW_LIMIT, top_per_group
+from modelframe.plans.sizing import broadcast_limit, fits_broadcast, measured_bytes
 from modelframe.plans.workspace import materialize, ship_package
 
 BLOCK_SETTING = "spark.modelframe.blockElements"
@@ -32,15 +35,31 @@ DEFAULT_BLOCK_ELEMENTS = 8 << 20
 # What a row weighs besides its features, so that blocks of tiny rows stay bounded too.
 _ROW_ELEMENTS = 200
 
+# Each portion of the queries costs a scan of the entries. Beyond this many, a shuffle is cheaper.
+_MAX_PORTIONS = 16
+
+SmallSide = Literal["entries", "queries"] | None
+
+
+class Entries:
+    """An entry table that is measured and broadcast once, however often it is searched."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def shared(self) -> Broadcast | None:
+        return _share(self.rows.toArrow(), self.rows) if fits_broadcast(self.rows) else None
+
 
 def top_matches(
-    entries: DataFrame,
+    entries: DataFrame | Entries,
     queries: DataFrame,
     scorer: Callable[[pa.Array, pa.Array], Scorer],
     *,
     entry_key: str,
     query_keys: Sequence[str],
-    expect_small: Literal["entries", "queries"] | None,
+    expect_small: SmallSide,
     each_scope: str | None = None,
     keep_unmatched: bool = False,
 ) -> DataFrame:
@@ -49,6 +68,8 @@ def top_matches(
     Ties go to the lower ``entry_key``. ``each_scope`` names an entry column whose every value
     gets a ranking of its own. ``keep_unmatched`` gives a query without matches one row of nulls.
     """
+    prepared = entries if isinstance(entries, Entries) else Entries(entries)
+    entries = prepared.rows
     ship_package(entries.sparkSession)
     internal = (FEATURES, SCOPE, SCOPES)
     query_fields = [field for field in queries.schema if field.name not in internal]
@@ -65,26 +86,34 @@ def top_matches(
         each_scope,
         keep_unmatched,
     )
-    if expect_small == "entries" and fits_broadcast(entries):
-        return _beside(queries, entries.toArrow(), match, schema).drop(WANTED)
-
-    queries = materialize(queries.withColumn("_bucket", F.lit(0)))
-    few_queries = expect_small == "queries" and not keep_unmatched and fits_broadcast(queries)
+    if expect_small == "entries" and prepared.shared:
+        return _beside(queries, prepared.shared, match, schema).drop(WANTED)
+
+    queries, portions = materialize(queries.withColumn("_bucket", F.lit(0))), math.inf
+    if expect_small == "queries" and not keep_unmatched:
+        limit = broadcast_limit(queries.sparkSession)
+        portions = measured_bytes(queries) // limit + 1 if limit > 0 else portions
+    few_queries = portions <= _MAX_PORTIONS
     if few_queries:
-        asked = queries.toArrow()
-        most_wanted = pc.max(asked[WANTED]).as_py()
-        found = _beside(entries, asked, lambda small, block: match(block, small), schema)
+        found, most_wanted = _in_portions(entries, queries, match, schema, query_keys, portions)
     else:
         entries = materialize(entries.withColumn("_bucket", F.lit(0)))
-        most_wanted = queries.agg(F.max(WANTED)).collect()[0][0]
+        most_wanted = queries.agg(F.max(WANTED)).collect()[0][0] or 1
         found = _in_blocks(entries, queries, match, schema, query_keys)
-    ranked = top_per_group(
-        found.drop("rank"),
-        [*query_keys, each_scope] if each_scope else query_keys,
-        [F.asc_nulls_last(COST), entry_key],
-        most_wanted or 1,
-        few_groups=few_queries,
-    ).where(F.col("rank") <= F.col(WANTED))
+
+    def best(candidates: DataFrame, count: int) -> DataFrame:
+        groups = [*query_keys, each_scope] if each_scope else query_keys
+        order = [F.asc_nulls_last(COST), entry_key]
+        top = top_per_group(candidates.drop("rank"), groups, order, count, few_groups=few_queries)
+        return top.where(F.col("rank") <= F.col(WANTED))
+
+    if most_wanted <= WINDOW_LIMIT:
+        ranked = best(found, most_wanted)
+    else:
+        # One greedy query must not cost all the others their early cut.
+        found, modest = materialize(found), F.col(WANTED) <= WINDOW_LIMIT
+        ranked = best(found.where(modest), WINDOW_LIMIT)
+        ranked = ranked.unionByName(best(found.where(~modest), most_wanted))
     if keep_unmatched:
         matched = F.col(COST).isNotNull()
         ranked = ranked.where(matched | (F.col("rank") == 1))
@@ -92,9 +121,32 @@ def top_matches(
     return ranked.drop(WANTED)
 
 
-def _beside(large: DataFrame, small: pa.Table, match: Callable, schema: T.StructType) -> DataFrame:
-    """Broadcast ``small`` and match it with each batch of ``large`` where that batch lies."""
-    shared = large.sparkSession.sparkContext.broadcast(small.combine_chunks())
+def _share(small: pa.Table, source: DataFrame) -> Broadcast:
+    return source.sparkSession.sparkContext.broadcast(small.combine_chunks())
+
+
+def _in_portions(
+    entries: DataFrame,
+    queries: DataFrame,
+    match: BlockMatcher,
+    schema: T.StructType,
+    query_keys: Sequence[str],
+    portions: int,
+) -> tuple[DataFrame, int]:
+    """Broadcast the queries a portion at a time; also returns the most matches that any wants."""
+    entries, found, most_wanted = materialize(entries) if portions > 1 else entries, [], 1
+    for number in range(portions):
+        asked = queries.where(F.pmod(F.xxhash64(*query_keys), F.lit(portions)) == number).toArrow()
+        most_wanted = max(most_wanted, pc.max(asked[WANTED]).as_py() or 1)
+        shared = _share(asked, queries)
+        found.append(_beside(entries, shared, lambda small, block: match(block, small), schema))
+    return reduce(DataFrame.union, found), most_wanted
+
+
+def _beside(
+    large: DataFrame, shared: Broadcast, match: Callable, schema: T.StructType
+) -> DataFrame:
+    """Match a broadcast table with each batch of ``large`` where that batch lies."""
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

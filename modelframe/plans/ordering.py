@@ -7,7 +7,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelframe.plans.workspace import materialize
+from modelframe.plans.joins import Lookup
+from modelframe.plans.workspace import materialize, repeatable
+
+# Up to this count, Spark lets each task drop the rows that cannot rank before they are shuffled.
+WINDOW_LIMIT = 1000
 
 # Partial rankings per group when a group's candidates come from very many tasks.
 _RANKING_FAN_IN = 64
@@ -35,7 +39,15 @@ def top_per_group(
 
     Spark lets each task pass on only its own first ``count`` rows per group. With
     ``few_groups`` even those could swamp a task, so they are ranked in parts before they meet.
+    A very large count is ranked by a sort, which spreads even a single group over all tasks.
     """
+    if count > WINDOW_LIMIT:
+        ordered, _ = with_position(repeatable(rows), *groups, *order)
+        keyed = ordered.withColumn("_group", F.struct(*groups))
+        firsts = materialize(keyed.groupBy("_group").agg(F.min("position").alias("_first")))
+        rank = F.col("position") - F.col("_first") + 1
+        kept = Lookup(firsts, "_group").attach(keyed).where(rank <= count)
+        return kept.withColumn("rank", rank.cast("int")).drop("_group", "_first", "position")
 
     def ranked(candidates: DataFrame, *parts: str) -> DataFrame:
         window = Window.partitionBy(*groups, *parts).orderBy(*order)

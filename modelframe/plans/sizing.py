@@ -21,9 +21,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     This runs one aggregate over ``table``, so materialize a costly one first.
     """
+    return measured_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def measured_bytes(table: DataFrame) -> int:
     sizes = [F.sum(_value_bytes(field)) for field in table.schema.fields]
-    measured = table.agg(*sizes).collect()[0]
-    return sum(size or 0 for size in measured) <= broadcast_limit(table.sparkSession)
+    return sum(size or 0 for size in table.agg(*sizes).collect()[0])
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def _value_bytes(field: T.StructField) -> Column:
         variable = F.octet_length(value)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         variable = F.array_size(value) * 8
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
         variable = F.octet_length(F.to_json(value))
     else:
         return F.lit(16)

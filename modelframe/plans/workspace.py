@@ -1,6 +1,8 @@
 """The shared folder that holds intermediate results, and what lives in it."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -17,7 +19,7 @@ _shipped_to: set[str] = set()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may fall back on a temporary folder.
+    Only a local session may fall back on a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -26,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="modelframe-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -45,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """``rows``, fit to be read twice: materialized if they hold a model call or chance."""
+    is_fixed = rows._jdf.queryExecution().analyzed().deterministic()
+    return rows if is_fixed else materialize(rows)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``, once per application.
 
@@ -55,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
+        for source in sorted({*_PACKAGE.rglob("*.py")} - {*_PACKAGE.rglob("*_sql.py")}):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder, name = Folder(spark, work_folder(spark)), f"modelframe-{uuid.uuid4().hex}.zip"
     folder.publish(name, content.getvalue())

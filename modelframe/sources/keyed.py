@@ -1,18 +1,27 @@
 """Upserts and deletions by primary key on a table of a ``Store``."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise, starmap
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelframe.plans.ordering import latest
-from modelframe.plans.sizing import broadcast_if_small, fits_broadcast
+from modelframe.plans.sizing import broadcast_if_small
 from modelframe.sources.store import Store
 
 DELETED = "_deleted"
 COMMIT = "_commit"
 
+# A batch of up to this many keys is looked up by ranges, which let the scan skip the other keys.
+_MAX_LOOKED_UP = 100_000
+_MAX_RANGES = 64
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -21,6 +30,9 @@ class KeyedTable:
     An upsert writes only the changes that win, never the rest of the table; reading hides the
     rows they superseded. A deletion stays as a tombstone, so a late, lower change cannot bring
     the key back. The result is the same for any order and any repetition of the changes.
+
+    Keys and sequence numbers are also kept in a narrow table that is sorted by key. A small batch
+    reads only the parts of it around its own keys, however the rows themselves are laid out.
     """
 
     store: Store
@@ -32,11 +44,18 @@ class KeyedTable:
     def create(self, schema: T.StructType) -> None:
         fields = T.StructType(list(schema.fields))
         self.store.declare(self.name, fields.add(DELETED, "boolean").add(COMMIT, "long"))
+        self.store.declare(
+            self._keys_table, T.StructType([fields[self.key], fields[self.sequence]])
+        )
 
     @property
     def segment_count(self) -> int:
         return len(self.store.locations(self.name))
 
+    @property
+    def _keys_table(self) -> str:
+        return f"{self.name}_keys"
+
     def read(self) -> DataFrame:
         return self.read_with_tombstones().where(~F.col(DELETED)).drop(DELETED, COMMIT)
 
@@ -55,28 +74,42 @@ class KeyedTable:
 
     def winners(self, changes: DataFrame) -> DataFrame:
         """The changes that would take effect: per key the highest, if above the stored one."""
+        changes = changes.withColumn(COMMIT, F.lit(self.store.version + 1).cast("long"))
         best = latest(changes, [self.key], self.sequence)
         if not self.segment_count:
             return best
-        stored, keys = self.store.read(self.name), changes.select(self.key)
-        if fits_broadcast(keys):
-            stored = stored.join(F.broadcast(keys), self.key, "left_semi")
-        held = stored.select(
-            F.col(self.key).alias("_held_key"), F.col(self.sequence).alias("_held_sequence")
-        )
+        held = self.held(changes.select(self.key)).toDF("_held_key", "_held_sequence")
         beaten = (best[self.key] == F.col("_held_key")) & (
             best[self.sequence] <= F.col("_held_sequence")
         )
         return best.join(held, beaten, "left_anti")
 
+    def held(self, keys: DataFrame) -> DataFrame:
+        """Stored keys with their sequence numbers: all that are in ``keys``, and maybe others."""
+        stored = self.store.read(self._keys_table)
+        wanted = keys.dropna().limit(_MAX_LOOKED_UP + 1).toArrow()
+        if not 0 < len(wanted) <= _MAX_LOOKED_UP:
+            return stored if len(wanted) else stored.limit(0)
+        ranges = _covering_ranges(sorted(set(wanted[0].to_pylist())))
+        near = stored.where(reduce(operator.or_, starmap(F.col(self.key).between, ranges)))
+        listed = self.store.spark.createDataFrame(wanted)
+        return near.join(F.broadcast(listed), self.key, "left_semi")
+
     def apply(self, winners: DataFrame) -> int:
         """Stage the output of ``winners`` for the store's next commit and count it."""
-        stamped = winners.withColumn(COMMIT, F.lit(self.store.version + 1).cast("long"))
-        written = self.store.append(self.name, self._laid_out(stamped)).count()
-        if not written:
+        written = self.store.append(self.name, self._laid_out(winners))
+        count = written.count()
+        if not count:
             self.store.undo_append(self.name)
+            return 0
+        self.store.append(
+            self._keys_table, written.select(self.key, self.sequence).orderBy(self.key)
+        )
         self.store.compact(self.name, lambda rows: self._laid_out(latest(rows, [self.key], COMMIT)))
-        return written
+        self.store.compact(
+            self._keys_table, lambda keys: latest(keys, [self.key], self.sequence).orderBy(self.key)
+        )
+        return count
 
     def rewrite(self, rows: DataFrame) -> None:
         """Stage rows from ``read_with_tombstones``, perhaps altered, as the only segment."""
@@ -88,3 +121,13 @@ class KeyedTable:
         if self.cluster_by is None:
             return rows
         return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+
+
+def _covering_ranges(keys: Sequence) -> list[tuple]:
+    """First and last key of a few ranges around sorted keys, which skip the widest gaps."""
+    if isinstance(keys[0], int):
+        cuts = np.argsort(np.diff(np.array(keys, np.float64)))[1 - _MAX_RANGES :] + 1
+    else:
+        cuts = np.arange(1, _MAX_RANGES) * len(keys) // _MAX_RANGES
+    edges = sorted({0, *cuts.tolist(), len(keys)})
+    return [(keys[start], keys[end - 1]) for start, end in pairwise(edges)]

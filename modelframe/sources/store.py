@@ -40,6 +40,12 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in self._arrays
 
+    def at(self, version: int) -> "Store":
+        """An earlier version, or this one."""
+        if not 1 <= version <= self.version:
+            raise LookupError(f"{self.folder.path} has no version {version}")
+        return Store(self.spark, self.folder.path, version)
+
     def declare(self, table: str, schema: T.StructType) -> None:
         """Make ``table`` exist without rows."""
         self._tables[table] = {"schema": schema.jsonValue(), "segments": []}
@@ -119,6 +125,15 @@ class Store:
     def clear(self) -> None:
         self.properties, self._tables, self._arrays = {}, {}, {}
 
+    def adopt(self, subfolder: str) -> None:
+        """Replace all contents by those of the store in a subfolder. No data is copied."""
+        inner = Store(self.spark, self.folder.locate(subfolder))
+        self.properties, self._tables = inner.properties, inner._tables
+        self._arrays = {name: f"{subfolder}/{file}" for name, file in inner._arrays.items()}
+        for table in self._tables.values():
+            for segment in table["segments"]:
+                segment["folder"] = f"{subfolder}/{segment['folder']}"
+
     def commit(self) -> int:
         """Publish all changes at once and return the new version number."""
         state = {"properties": self.properties, "tables": self._tables, "arrays": self._arrays}

@@ -21,14 +21,21 @@ def upserting(records: DataFrame, index: VectorIndex) -> Stream:
     return _feeding(index, records, lambda batch: index.reopened().upsert(batch))
 
 
-def syncing(changes: DataFrame, index: VectorIndex, text_column: str, model: Embedder) -> Stream:
+def syncing(
+    changes: DataFrame,
+    index: VectorIndex,
+    text_column: str,
+    model: Embedder,
+    reuse_vectors: bool = False,
+) -> Stream:
     """Embed and apply inserts, edits and deletions as they come.
 
-    Stored vectors are not reused: re-embedding a micro-batch is cheaper than reading the index.
+    Progress is the set of files read, so a file counts whenever it lands and whatever times it
+    holds. ``reuse_vectors`` spares the model the unchanged texts, but reads the index's vectors.
     """
 
     def handle(batch: DataFrame) -> None:
-        sync_changes(index.reopened(), batch, text_column, model, reuse_vectors=False)
+        sync_changes(index.reopened(), batch, text_column, model, reuse_vectors)
 
     return _feeding(index, changes, handle)
 

@@ -1,4 +1,8 @@
-"""Applying models to arriving records. Each stream writes its tables to the store at ``path``."""
+"""Applying models to arriving records. Each stream writes its tables to the store at ``path``.
+
+A record whose model call fails is in no result and no total. It waits in the table ``pending``
+for another attempt, or goes to ``quarantine`` with its ``error`` if that is permanent.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,10 +12,11 @@ from pyspark.sql import functions as F
 from modelframe.functions.formats import ResponseFormat
 from modelframe.models.chat import ChatModel
 from modelframe.models.translation import Translator
-from modelframe.operators.agents import agent_settings, run_agents, trace_table
+from modelframe.operators.agents import MAX_TURNS, agent_settings, run_agents
 from modelframe.operators.call_log import USAGE_KEYS, hourly_usage, usage_of_calls
 from modelframe.operators.classification import classify
 from modelframe.operators.extraction import extract
+from modelframe.operators.inference import is_retryable
 from modelframe.operators.tools import Tools
 from modelframe.operators.translation import translate_requests
 from modelframe.plans.workspace import materialize
@@ -25,9 +30,11 @@ def extracting(
     """Extract from every version of an e-mail that has content, into ``results``."""
     columns = ["id", "version", "changed_at"]
 
-    def process(fresh: DataFrame, store: Store) -> None:
-        extracted = extract(fresh, "content", response_format, model)
-        store.append("results", extracted.select(*columns, "json", "verdict", "error"))
+    def process(fresh: DataFrame, store: Store) -> DataFrame:
+        extracted = extract(fresh, "content", response_format, model, raise_errors=False)
+        done = materialize(extracted.select(*columns, "json", "verdict", "status", "error"))
+        store.append("results", _served(done))
+        return _set_aside(done, fresh, ["id", "version"], store)
 
     with_text = emails.where(~F.col("deleted") & F.isnotnull("content")).select(*columns, "content")
     return once_per_key(with_text, ["id", "version"], "changed_at", path, process)
@@ -36,11 +43,12 @@ def extracting(
 def classifying(prompts: DataFrame, classes: Sequence[str], model: ChatModel, path: str) -> Stream:
     """Classify questions into ``predictions``, and keep ``daily_counts`` per predicted class."""
 
-    def process(fresh: DataFrame, store: Store) -> None:
-        classified = classify(fresh, "question", classes, model)
-        kept = ("prompt_id", "asked_at", "tagged_category", "predicted", "verdict", "error")
+    def process(fresh: DataFrame, store: Store) -> DataFrame:
+        classified = classify(fresh, "question", classes, model, raise_errors=False)
+        kept = ("prompt_id", "asked_at", "tagged_category", "predicted", "verdict")
+        done = materialize(classified.select(*kept, "status", "error"))
         counts = (
-            store.append("predictions", classified.select(*kept))
+            store.append("predictions", _served(done))
             .groupBy(F.to_date("asked_at").alias("day"), "predicted")
             .agg(
                 F.count("*").alias("prompts"),
@@ -48,6 +56,7 @@ def classifying(prompts: DataFrame, classes: Sequence[str], model: ChatModel, pa
             )
         )
         add_to_totals(store, "daily_counts", counts, ["day", "predicted"])
+        return _set_aside(done, fresh, ["prompt_id"], store)
 
     asked = prompts.where(F.isnotnull("question"))
     return once_per_key(asked, ["prompt_id"], "asked_at", path, process)
@@ -58,26 +67,32 @@ def translating(
 ) -> Stream:
     """Translate requests into ``translations``; the rest go to ``quarantine`` with their status."""
 
-    def process(fresh: DataFrame, store: Store) -> None:
-        done, ok = materialize(translate_requests(fresh, model, defaults)), F.col("status") == "ok"
-        store.append("translations", done.where(ok).drop("text", "params", "status"))
-        store.append("quarantine", done.where(~ok).drop("translation"))
+    def process(fresh: DataFrame, store: Store) -> DataFrame:
+        translated = translate_requests(fresh, model, defaults, "error")
+        done = materialize(translated.drop("text", "params"))
+        store.append("translations", _served(done))
+        return _set_aside(done, fresh, ["request_id"], store)
 
     return once_per_key(requests, ["request_id"], "sent_at", path, process)
 
 
 def answering(
-    requests: DataFrame, configs: DataFrame, model: ChatModel, tools: Tools, path: str
+    requests: DataFrame,
+    configs: DataFrame,
+    model: ChatModel,
+    tools: Tools,
+    path: str,
+    max_turns: int = MAX_TURNS,
 ) -> Stream:
     """Run agents into ``answers`` and ``traces``; other requests go to ``quarantine``."""
     settings = agent_settings(configs)
 
-    def process(fresh: DataFrame, store: Store) -> None:
-        done, ok = run_agents(settings.attach(fresh), model, tools), F.col("status") == "ok"
-        store.append("answers", done.where(ok).drop("status", "trace"))
-        store.append("traces", trace_table(done))
-        refused = done.where(~ok).select("request_id", "status")
-        store.append("quarantine", fresh.join(refused, "request_id"))
+    def process(fresh: DataFrame, store: Store) -> DataFrame:
+        run = run_agents(settings.attach(fresh), model, tools, max_turns=max_turns)
+        store.append("answers", _served(run.answers))
+        pending = _set_aside(run.answers, fresh, ["request_id"], store)
+        store.append("traces", run.traces.join(pending, "request_id", "left_anti"))
+        return pending
 
     return once_per_key(requests, ["request_id"], "sent_at", path, process)
 
@@ -89,3 +104,14 @@ def metering(calls: DataFrame, path: str) -> Stream:
         add_to_totals(store, "usage", hourly_usage(fresh), USAGE_KEYS)
 
     return once_per_key(usage_of_calls(calls), ["call_id"], "hour_start", path, process)
+
+
+def _served(done: DataFrame) -> DataFrame:
+    return done.where(F.col("status") == "ok").drop("status", "error")
+
+
+def _set_aside(done: DataFrame, records: DataFrame, keys: list[str], store: Store) -> DataFrame:
+    """Quarantine the records that cannot be served, and return the keys of those to try again."""
+    unserved = done.where(F.col("status") != "ok").select(*keys, "status", "error")
+    store.append("quarantine", records.join(unserved.where(~is_retryable("error")), keys))
+    return unserved.where(is_retryable("error")).drop("status")

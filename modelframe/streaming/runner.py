@@ -12,6 +12,9 @@ from modelframe.plans.workspace import materialize, ship_package
 from modelframe.sources.store import Store
 from modelframe.sources.tables import empty_table
 
+# The table of records that await another attempt, and the store's property that counts them.
+PENDING = "pending"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -27,8 +30,14 @@ class Stream:
     progress: str = "progress"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start, or restart where the last run stopped; e.g. ``processingTime="1 minute"``."""
-        ship_package(self.source.sparkSession)
+        """Start, or restart where the last run stopped; e.g. ``processingTime="1 minute"``.
+
+        Records that the last run left pending are tried first.
+        """
+        spark = self.source.sparkSession
+        ship_package(spark)
+        if Store(spark, self.path).properties.get(PENDING):
+            self.handle(empty_table(spark, self.source.schema))
         writer = self.source.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
         if trigger:
             writer = writer.trigger(**trigger)
@@ -49,13 +58,16 @@ def once_per_key(
     keys: Sequence[str],
     event_time: str,
     path: str,
-    process: Callable[[DataFrame, Store], None],
+    process: Callable[[DataFrame, Store], DataFrame | None],
 ) -> Stream:
     """Pass the records not seen before to ``process``, which stages its output in the store.
 
     The output and the keys seen are committed together, so a replay finds nothing to do. There
     is no watermark to drop late rows and no state in memory: copies of a record share their
     ``event_time``, so only the stored keys of the batch's own days are read.
+
+    ``process`` may return the keys and the ``error`` of records that failed for a passing reason.
+    They wait in the table ``pending``, and join every later batch and restart until they succeed.
     """
 
     def handle(batch: DataFrame) -> None:
@@ -65,9 +77,16 @@ def once_per_key(
             first, last = batch.select(day).agg(F.min("day"), F.max("day")).collect()[0]
             seen = store.read("seen").where(F.col("day").between(first, last))
             fresh = fresh.join(seen, list(keys), "left_anti")
-        fresh = materialize(spread(fresh))
-        process(fresh, store)
-        store.append("seen", fresh.select(*keys, day).sortWithinPartitions("day"))
+        due = fresh.withColumn("_is_new", F.lit(True))
+        if store.properties.get(PENDING):
+            waiting = store.read(PENDING).select(*batch.columns, F.lit(False).alias("_is_new"))
+            due = due.unionByName(waiting)
+        due = materialize(spread(due))
+        records = due.drop("_is_new")
+        if (failed := process(records, store)) is not None:
+            pending = store.replace(PENDING, records.join(failed, list(keys)))
+            store.properties[PENDING] = pending.count()
+        store.append("seen", due.where("_is_new").select(*keys, day).sortWithinPartitions("day"))
         for table in store.tables():
             store.compact(table, _by_day if table == "seen" else None)
         store.commit()

@@ -44,6 +44,21 @@ def scripted_chat(log: CallLog, script: dict, default="{}", **options) -> Client
     return ClientChatModel(Backend(lambda: reply, backoff_seconds=0), **options)
 
 
+def dead_chat(problem: Exception) -> ClientChatModel:
+    return ClientChatModel(Backend(_failing_with(problem), max_attempts=1))
+
+
+def dead_translator(problem: Exception, languages: list[str]) -> BatchTranslator:
+    return BatchTranslator(Backend(_failing_with(problem), max_attempts=1), languages, batch_size=1)
+
+
+def _failing_with(problem: Exception):
+    def fail(*_):
+        raise problem
+
+    return lambda: fail
+
+
 def asking_for(*calls: tuple[str, str]) -> dict:
     """A response that calls tools, each given by name and query."""
     wanted = [{"name": name, "arguments": json.dumps({"query": query})} for name, query in calls]

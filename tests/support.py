@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from modelframe.plans.sizing import BROADCAST_SETTING
+from modelframe.sources.tables import SCHEMAS, local_table
 
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -63,6 +64,13 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(plain, chosen.collect()), key=_sort_key)
 
 
+def write_table(spark, folder, name: str, records: list[dict], schema: str | None = None) -> str:
+    """Write an input table in which the columns that a record lacks are null."""
+    table = local_table(spark, records, schema or SCHEMAS[name])
+    table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def evaluate(spark, expression, schema: str, inputs: list[tuple]) -> list:
     """The value of an expression for each input row, in order."""
     numbered = [(number, *row) for number, row in enumerate(inputs)]

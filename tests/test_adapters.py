@@ -19,7 +19,7 @@ from modelframe.models.adapters import (
     load_onnx_encoder,
     load_seq2seq_translator,
 )
-from modelframe.models.backend import Backend
+from modelframe.models.backend import Backend, PermanentError
 from modelframe.models.chat import ChatOptions, ChatRequest, ClientChatModel
 from modelframe.models.embedding import Embedder
 from modelframe.operators.extraction import ADDRESS_FORMAT
@@ -138,3 +138,8 @@ def test_a_seq2seq_model_is_steered_to_the_language_pair(monkeypatch):
     assert load_seq2seq_translator("weights")(["hi"], "eng_Latn", "fra_Latn") == ["salut"]
     generate = library.AutoModelForSeq2SeqLM.from_pretrained().to().generate
     assert (tokenizer.src_lang, generate.call_args.kwargs["forced_bos_token_id"]) == ("eng_Latn", 7)
+
+    tokenizer.eos_token_id = 2
+    generate.return_value.tolist.return_value = [[2, 7, 5, 2], [2, 7, 5, 5]]
+    with pytest.raises(PermanentError, match="cut short"):
+        load_seq2seq_translator("weights")(["hi", "ho"], "eng_Latn", "fra_Latn")

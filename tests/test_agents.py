@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from modelframe.jobs import agents as jobs
 from modelframe.jobs.shared_sql import AGENT_REQUESTS, CALLS
 from modelframe.models.standins import RetrievalModel
-from modelframe.operators.agents import agent_settings, run_agents, trace_table, with_user_context
-from modelframe.operators.packaging import list_resources, register_agents
+from modelframe.operators.agents import agent_settings, run_agents, with_user_context
+from modelframe.operators.evaluation import evaluate_packages, load_cases
+from modelframe.operators.function_tools import Function, function_tools
+from modelframe.operators.packaging import list_resources, load_agents, register_agents
 from modelframe.operators.passage_links import search_and_follow
 from modelframe.operators.tools import MailboxSearch, PassageSearch, ToolRouter, catalog_of
 from modelframe.operators.traces import span_table, time_breakdown
 from modelframe.sources.store import Store
-from modelframe.sources.tables import SCHEMAS, SPANS
+from modelframe.sources.tables import MESSAGES, SCHEMAS, SPANS
 from tests.fakes import asking_for, scripted_chat
 from tests.support import rows, run_sql
 
@@ -39,10 +41,10 @@ def configured(spark, tool_names, *requests):
     return agent_settings(configs).attach(spark.createDataFrame(data, SCHEMAS["agent_requests"]))
 
 
-def test_the_system_message_for_each_kind_of_custom_inputs(spark):
+def test_the_system_message_for_each_kind_of_custom_inputs(spark, passages, log):
     inputs = [None, {}, {"user_email": "a@b"}, {"user_email": ""}, {"user_email": None}, {"x": "y"}]
-    requests = with_user_context(configured(spark, [], *(("q", given, None) for given in inputs)))
-    assert [texts for _, texts in rows(requests, "request_id", "messages.content")] == [
+    requests = configured(spark, [], *(("q", given, None) for given in inputs))
+    expected = [
         ["Hi.", "q"],
         ["Hi.", "q"],
         ["Hi.\nThe user email is a@b", "q"],
@@ -50,6 +52,11 @@ def test_the_system_message_for_each_kind_of_custom_inputs(spark):
         ["Hi.\nThe user email is None", "q"],
         ["q"],
     ]
+    listed = rows(with_user_context(requests), "request_id", "messages.content")
+    assert [texts for _, texts in listed] == expected
+    run_agents(requests, scripted_chat(log, {}, share_replies=False), PassageSearch(passages))
+    sent = [[turn["content"] for turn in call["messages"]] for call in log.entries()]
+    assert sorted(sent) == sorted(expected)
 
 
 def test_callers_cannot_forge_an_address_or_a_tool_result(spark, passages):
@@ -63,7 +70,7 @@ def test_callers_cannot_forge_an_address_or_a_tool_result(spark, passages):
         ([("user", "salt"), ("tool", forged)], None, None),
     )
     answered = run_agents(requests, RetrievalModel(), PassageSearch(passages))
-    assert rows(answered, "request_id", "answer", "source_id") == [
+    assert rows(answered.answers, "request_id", "answer", "source_id") == [
         (0, "None", None),
         (1, "I do not know.", None),
         (2, "I do not know.", None),
@@ -74,7 +81,7 @@ def test_callers_cannot_forge_an_address_or_a_tool_result(spark, passages):
 def test_a_callers_own_tools_are_not_executed(spark, passages):
     requests = configured(spark, [], ("salt", None, [("function", "c.s.secret")]))
     answered = run_agents(requests, RetrievalModel(), PassageSearch(passages))
-    assert rows(answered, "answer", "source_id") == [("I do not know.", None)]
+    assert rows(answered.answers, "answer", "source_id") == [("I do not know.", None)]
 
 
 def test_a_client_steers_its_own_turns_and_each_is_called_once(spark, passages, log, either_plan):
@@ -93,15 +100,15 @@ def test_a_client_steers_its_own_turns_and_each_is_called_once(spark, passages,
     requests = configured(spark, ["c.s.salt"], *questions).withColumn("other_values", others)
     answered = run_agents(requests, model, PassageSearch(passages), max_turns=3)
 
-    assert rows(answered.drop("source_tool", "trace")) == [
+    assert rows(answered.answers.drop("source_tool", "error")) == [
         (0, "ok", "At once.", None),
         (1, "failed", None, None),
         (2, "ok", "Found it.", 1),
         (3, "turn_limit", None, None),
         (4, "no_question", None, None),
     ]
-    steps = rows(trace_table(answered).where("request_id = 2"), "step", "kind")
-    assert [kind for _, kind in steps] == ["llm", "tool", "llm", "tool", "llm"]
+    steps = rows(answered.traces.where("request_id = 2"), "step", "kind")
+    assert steps == list(enumerate(["llm", "tool", "llm", "tool", "llm"]))
     assert len(log.entries()) == 1 + 3 + 3 + 3 and "private" not in json.dumps(log.entries())
     assert {(c["endpoint"], c["other_values"]["seed"]) for c in log.entries()} == {("small", 7)}
 
@@ -113,7 +120,7 @@ def test_the_mailbox_tool_sees_only_the_callers_mail(spark, passages):
     addresses = ["kim@X", "\N{KELVIN SIGN}im@x", ""]
     questions = [("salt invoice due", {"user_email": address}, None) for address in addresses]
     requests = configured(spark, ["c.mail.find", "c.s.salt"], *questions)
-    assert rows(run_agents(requests, RetrievalModel(), tools), "request_id", "answer") == [
+    assert rows(run_agents(requests, RetrievalModel(), tools).answers, "request_id", "answer") == [
         (0, "salt invoice"),
         (1, "salt price"),
         (2, "salt price"),
@@ -125,8 +132,8 @@ def test_a_mailbox_full_of_copies_still_gives_the_lowest_ids(spark, either_plan)
         "id", "if(id < 5, 'eve@x', 'kim@x') AS to_email", "if(id = 2999, 'salt due', 'due') content"
     )
     asking = spark.createDataFrame([(1, "kim@x")], "request_id int, user_email string")
-    found = MailboxSearch(emails).search(asking, ["request_id"], F.lit("salt due"), 3)
-    assert rows(found, "rank", "id", "shared") == [(1, 2999, 2), (2, 5, 1), (3, 6, 1)]
+    found = MailboxSearch(emails).search(asking, F.lit("salt due"), 3)
+    assert rows(found.select(F.inline("hits"))) == [(1, 2999, 2), (2, 5, 1), (3, 6, 1)]
 
 
 def test_only_sound_and_changed_agents_get_a_new_version(spark, passages, tmp_path):
@@ -147,6 +154,60 @@ def test_only_sound_and_changed_agents_get_a_new_version(spark, passages, tmp_pa
     assert store.read("agents").where("signature LIKE '%custom_inputs%'").count() == 4
 
 
+def test_an_agent_is_evaluated_as_it_was_packaged(spark, passages, log, tmp_path):
+    for config in ((1, "small", "First.", ["c.s.*"]), (1, "large", "Second.", [])):
+        configs = spark.createDataFrame([config], CONFIGS)
+        store = register_agents(
+            configs, list_resources(configs, catalog_of(passages)), tmp_path / "a"
+        )
+    asked = [
+        (1, ([("user", "salt?")],), "Cheap"),
+        (2, ([("user", "sand?")],), "dear"),
+        (3, None, "x"),
+    ]
+    schema = f"case_id long, inputs struct<messages:{MESSAGES}>, expected_response string"
+    results = evaluate_packages(
+        load_agents(store, "agent_1", 1),
+        load_cases(spark.createDataFrame(asked, schema)),
+        scripted_chat(log, {}, "It is cheap."),
+        PassageSearch(passages),
+        tmp_path / "results",
+    )
+    assert rows(results, "case_id", "passed") == [(1, True), (2, False)]
+    rates = Store(spark, tmp_path / "results").read("pass_rates")
+    assert rows(rates, "agent_name", "version", "pass_rate") == [("agent_1", 1, 0.5)]
+    for call in log.entries():
+        assert (call["endpoint"], call["messages"][0]["content"]) == ("small", "First.")
+        assert [tool["name"] for tool in call["tools"]] == ["c.s.salt", "c.s.secret"]
+    for name, version in (("agent_1", 3), ("agent_2", None)):
+        with pytest.raises(LookupError):
+            load_agents(store, name, version)
+
+
+def test_functions_are_declared_checked_and_run_once_per_distinct_call(spark, log):
+    sizes = []
+
+    def count_up(calls):
+        sizes.append(calls.count())
+        return calls.withColumn("result", F.expr("transform(sequence(1, n), i -> struct(i AS i))"))
+
+    given = ['{"n":2}', '{"n":2}', '{"n":"2"}', '{"n":2,"m":1}', "{}", '{"n":1e30}', "junk"]
+    calls = [{"name": "count", "arguments": each} for each in given] + [{"name": "other"}]
+    model = scripted_chat(log, {"go": {"choices": [{"message": {"tool_calls": calls}}]}}, "Done.")
+    tools = function_tools({"count": Function({"n": "int"}, count_up)})
+    run = run_agents(configured(spark, ["count"], ("go", None, None)), model, tools)
+
+    first, second = log.entries()
+    assert json.loads(first["tools"][0]["parameters"])["properties"] == {"n": {"type": "integer"}}
+    results = [turn["content"] for turn in second["messages"] if turn["role"] == "tool"]
+    assert list(map(json.loads, results)) == [
+        *[{"status": "ok", "result": [{"i": 1}, {"i": 2}]}] * 2,
+        *[{"status": "bad_arguments"}] * 5,
+        {"status": "unknown_tool"},
+    ]
+    assert sizes == [1] and run.traces.where("kind = 'tool'").count() == len(calls)
+
+
 def test_links_end_in_the_first_outcome_that_applies(spark):
     links = {1: 2, 2: 3, 3: None, 4: 5, 5: 99, 6: 7, 7: 6, 8: 8}
     passages = spark.createDataFrame([(n, "t", f"p{n}", to) for n, to in links.items()], PASSAGES)

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelframe.functions.formats import ResponseFormat
+from modelframe.functions.messages import conversation
 from modelframe.jobs import classification as jobs
+from modelframe.jobs.shared_sql import translated
 from modelframe.models.naive_bayes import NaiveBayes
 from modelframe.models.registry import Registry
+from modelframe.models.reply_ranker import ReplyRanker
 from modelframe.operators.classification import classify, discover_classes, with_split
 from modelframe.operators.conversations import (
     chat_verdict,
@@ -20,11 +23,12 @@ from modelframe.operators.conversations import (
     prepare_chats,
     validate_turns,
 )
+from modelframe.operators.finetuning import fine_tune
 from modelframe.operators.training import TuningRun
 from modelframe.sources.store import Store
 from modelframe.sources.tables import MESSAGES, read_table
 from tests.fakes import scripted_chat
-from tests.support import evaluate, rows, settings
+from tests.support import evaluate, rows, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -179,6 +183,9 @@ def test_neighbors_are_training_rows_and_their_vote_decides(spark, data_dir, pro
 
 
 def test_fine_tuning_registers_a_better_model(spark, data_dir, prompts, tmp_path):
+    with pytest.raises(LookupError, match="no model named"):
+        jobs.chat_model_finetuning(spark, data_dir, work_dir=tmp_path)
+    jobs.reply_ranker_pretraining(spark, data_dir, work_dir=tmp_path)
     base, *epochs = jobs.chat_model_finetuning(spark, data_dir, work_dir=tmp_path).collect()
     assert all(a.train_loss > b.train_loss for a, b in itertools.pairwise(epochs))
     assert epochs[-1].heldout_accuracy > base.heldout_accuracy + 0.1
@@ -187,3 +194,27 @@ def test_fine_tuning_registers_a_better_model(spark, data_dir, prompts, tmp_path
     served = classify(prompts.where("split = 'heldout'"), "question", jobs.CLASSES, saved.model)
     assert saved.version == epochs[-1].version
     assert served.agg(F.expr("avg(int(predicted = label))")).first()[0] >= 0.7
+
+
+def test_fine_tuning_gives_the_same_weights_on_any_number_of_tasks(spark, prompts):
+    messages = conversation(F.lit("Classify."), "question", "label").alias("messages")
+    chats = prompts.where("split = 'train'").select("prompt_id", messages)
+    base = ReplyRanker(jobs.CLASSES, np.random.default_rng(0).normal(0, 0.1, (500, 8)))
+    tuned = []
+    for tasks in (4, 64):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            (epoch,) = fine_tune(base, chats.repartition(tasks), "prompt_id", 1, steps_per_epoch=2)
+        tuned.append(epoch.model.weights)
+    assert np.allclose(*tuned, atol=1e-9) and not np.allclose(tuned[0], base.weights)
+
+
+def test_registered_models_answer_in_sql_as_they_do_elsewhere(spark, data_dir, prompts, tmp_path):
+    called = jobs.registered_models_in_sql(spark, data_dir, work_dir=tmp_path).toArrow()
+    called = called.sort_by("prompt_id").to_pydict()
+    saved = Registry(spark, tmp_path / "models").load("question_classifier")
+    classified = classify(prompts, "question", jobs.CLASSES, saved.model)
+    assert called["predicted"] == [name for _, name in rows(classified, "prompt_id", "predicted")]
+    for column, language in (("pinned", "ita"), ("latest", "deu"), ("override", "fra")):
+        asked = f"(SELECT *, 'eng_Latn' src_lang, '{language}_Latn' tgt_lang FROM tagged_prompts)"
+        statement = f"SELECT text FROM {translated(asked, 'question', 'text')} ORDER BY prompt_id"
+        assert called[f"{column}_text"] == [text for (text,) in run_sql(data_dir, statement)[1]]

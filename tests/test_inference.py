@@ -11,21 +11,32 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
+from modelframe.functions.formats import ResponseFormat
+from modelframe.functions.text import tokens
 from modelframe.jobs.extraction import BILLING_FORMAT, BILLING_TYPES
+from modelframe.jobs.listing import all_jobs
 from modelframe.models.backend import Backend, PermanentError
+from modelframe.models.chat import ClientChatModel
 from modelframe.models.chunks import cut_texts, join_chunks, split_tokens
 from modelframe.models.sql import register_models
 from modelframe.models.standins import EchoModel, PatternExtractor, load_token_counter
-from modelframe.operators.extraction import ADDRESS_FORMAT, extract, extract_resumably, typed_fields
+from modelframe.operators.extraction import (
+    ADDRESS_FORMAT,
+    extract,
+    extract_resumably,
+    extract_to_store,
+    typed_fields,
+)
 from modelframe.operators.inference import ask, complete_chats
 from modelframe.operators.raw_requests import parse_requests
 from modelframe.sources.tables import MESSAGES
-from tests.fakes import length_embedder, scripted_chat
+from tests.fakes import dead_chat, length_embedder, scripted_chat
 from tests.support import evaluate, plan_of, rows
 
 
@@ -146,7 +157,10 @@ def test_typed_fields_are_null_where_there_is_no_such_value(spark):
 def test_resuming_pays_only_for_new_and_failed_texts(spark, log, tmp_path):
     def run(script, *values):
         model, path = scripted_chat(log, script), tmp_path / "answers"
-        table = extract_resumably(texts(spark, *values), "text", ADDRESS_FORMAT, model, path, "")
+        table = texts(spark, *values)
+        table = extract_resumably(
+            table, "text", ADDRESS_FORMAT, model, path, "", raise_errors=False
+        )
         return [run for _, run in rows(table, "id", "answered_in")]
 
     assert run({"b": PermanentError("later")}, "a", "a", "b") == [1, 1, None]
@@ -188,6 +202,64 @@ def test_sql_calls_follow_the_model_and_refuse_mistakes(spark, log):
         spark.sql("SELECT nobody('a')")
     with pytest.raises(PythonException, match="malformed response format"):
         spark.sql("SELECT talker('a', response_format => '{}')").collect()
+    with pytest.raises(PythonException, match="breaks the format"):
+        spark.sql("SELECT talker('a', response_format => ?)", [ADDRESS_FORMAT.to_json()]).collect()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "email_extraction_job",
+        "extract_typed_fields",
+        "extraction_resume",
+        "model_call_in_sql",
+        "classify_stock_model",
+    ],
+)
+def test_a_batch_job_does_not_pass_off_an_outage_as_null(spark, data_root, side_by_side):
+    def check(name):
+        job, model = all_jobs()[name], dead_chat(OSError("outage"))
+        with pytest.raises(Exception, match="outage"):
+            job(spark, f"{data_root}/sf0.001", model=model).collect()
+
+    side_by_side(check)
+
+
+def test_a_chain_calls_a_varying_model_once_per_row(spark, log):
+    def vary(request):
+        log.add(request.question)
+        return str(random.random())
+
+    first = ask(texts(spark, *"aabcd"), "text", ClientChatModel(Backend(lambda: vary), False))
+    echo = ClientChatModel(Backend(lambda: lambda request: request.question))
+    second = rows(ask(first.selectExpr("reply AS said"), "said", echo), "said", "reply", "status")
+    assert sorted(log.entries()) == list("aabcd")
+    assert second == [(said, said, "ok") for said, _, _ in second]
+
+
+def test_custom_extraction_types_its_fields_and_stores_what_it_rejects(spark, log, tmp_path):
+    schema = {
+        "properties": {"sizes": {"type": ["array", "null"], "items": {"$ref": "#/$defs/size"}}},
+        "$defs": {"size": {"type": "integer", "minimum": 0}},
+    }
+    script = {
+        "Sizes: a": '{"sizes":[1,2]}',
+        "Sizes: b": '{"sizes":["1"]}',
+        "Sizes: c": OSError("down"),
+    }
+    model = scripted_chat(log, script)
+    arguments = ResponseFormat("sizes", schema), model, "Sizes: ", tmp_path / "out"
+    with pytest.warns(UserWarning, match="minimum"):
+        store = extract_to_store(texts(spark, "a", "b", "c", None), ["id"], "text", *arguments)
+    assert rows(store.read("results")) == [
+        (0, "ok", [1, 2]),
+        (1, "mismatch", None),
+        (2, "failed", None),
+        (3, "no_text", None),
+    ]
+    assert rows(store.read("rejects"), "id", "reason") == [(1, "wrong_type"), (2, "OSError: down")]
+    assert store.properties["unchecked_keywords"] == ["minimum"]
+    assert log.entries()[0]["options"]["response_format"]["schema"] == schema
 
 
 def test_a_text_that_cannot_be_embedded_stops_the_job_or_is_null(spark, log):
@@ -211,3 +283,9 @@ def test_the_hashing_embedder_counts_tokens_by_their_checksum(samples):
 def test_chunks_join_up_to_their_texts(samples, skipped):
     chunks, starts = cut_texts(pa.array(samples, pa.large_string())[skipped:], "abc0")
     assert join_chunks(chunks.dictionary_decode(), starts).to_pylist() == samples[skipped:]
+
+
+def test_both_tokenisers_agree_on_every_character_without_case(spark):
+    characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
+    sample = " ".join(f"a{each}" for each in characters if not regex.match(r"\p{Lu}", each))
+    assert evaluate(spark, tokens("t"), "t string", [(sample,)]) == [split_tokens(sample)]

@@ -9,6 +9,13 @@ from tests.damage import write_damaged_copy
 from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, settings, statement_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
+NEEDS_FIRST = {
+    "pretrained_semantic_search": ["latent_embedder_training"],
+    "chat_model_finetuning": ["reply_ranker_pretraining"],
+}
+OPEN_JOBS = [
+    name for name in all_jobs() if name not in EXACT_JOBS and [name] not in NEEDS_FIRST.values()
+]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -42,3 +49,16 @@ class TestWithoutBroadcasts:
             assert_matches_sql(job(spark, damaged_dir), damaged_dir, statement_of(job))
 
         side_by_side(check)
+
+    @pytest.mark.parametrize("name", OPEN_JOBS)
+    def test_job_without_a_statement_copes_with_damaged_tables(
+        self, spark, damaged_dir, tmp_path, side_by_side
+    ):
+        def check(name):
+            options = {"work_dir": tmp_path / name} if name in NEEDS_FIRST else {}
+            for step in [*NEEDS_FIRST.get(name, []), name]:
+                result = all_jobs()[step](spark, damaged_dir, **options).collect()
+                assert 0 < len(result) == len(set(map(repr, result)))
+                assert not any(value != value for row in result for value in row)
+
+        side_by_side(check)

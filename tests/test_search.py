@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from modelframe.jobs import indexing, search
 from modelframe.jobs.shared_sql import INDEX_ENTRIES, is_sound
+from modelframe.operators.cells import CellSettings, divide
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.operators.neighbors import neighbor_graph
 from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import METRICS, VectorTable, nearest, nearest_to
-from tests.support import assert_same_rows, rows, run_sql
+from modelframe.plans.sizing import BROADCAST_SETTING
+from tests.support import assert_same_rows, plan_of, rows, run_sql, settings
 
 
 def vector_table(spark, key, vectors, **columns) -> VectorTable:
@@ -171,11 +173,40 @@ def test_near_copies_in_the_index_do_not_fool_approximate_search(spark, tmp_path
     index = Indexes(spark, tmp_path).create("copies", spec)
     index.upsert(vector_table(spark, "id", points.tolist()).rows)
     index.build_cells()
-    assert index.cells().probes == 1
+    assert index.store.properties["cells"]["probes"] == 1
 
     found = index.search_cells(vector_table(spark, "query", asked.tolist()), 10)
     queries, entries = (dict(enumerate(side.astype(float))) for side in (asked, points))
     assert_near_enough(rows(found, "query", "rank", "id", "distance"), queries, entries, 10)
+    alone = index.search_cells(vector_table(spark, "query", asked[:1].tolist()), 10)
+    assert rows(alone) == rows(found.where("query = 0"))
+
+
+def test_two_levels_of_cells_find_the_true_neighbors(spark, data_dir, entries, searches, tmp_path):
+    cells = CellSettings(cells_per_region=3)
+    found = search.vector_search_indexed(spark, data_dir, cells=cells, work_dir=tmp_path)
+    assert len(indexing.indexes_in(spark, tmp_path).open("records").centres().regions) > 4
+    assert_near_enough(rows(found), searches, entries, 10)
+
+
+def test_cells_stay_small_as_the_index_grows_and_unsettled_ones_are_reported(spark, nothing_fits):
+    points = np.random.default_rng(14).standard_normal((3000, 2)).tolist()
+    table = vector_table(spark, "id", points).materialized()
+    centres, _ = divide(table, CellSettings(cell_rows=20, cells_per_region=30, tolerance=0.2))
+    assert centres.count > 140
+    assert max(Counter(rows(centres.assign(table).rows, "cell")).values()) < 100
+    with pytest.warns(UserWarning, match="unsettled"):
+        divide(table, CellSettings(tolerance=-1, max_passes=1))
+
+
+def test_queries_go_in_portions_and_a_huge_count_is_ranked_without_a_window(spark):
+    entries = vector_table(spark, "id", [[float(number)] for number in range(1500)])
+    queries = vector_table(spark, "query", [[-1.0]] * 40, wanted=[1200] + [2] * 39)
+    with settings(spark, {BROADCAST_SETTING: 1500}):
+        found = nearest(entries, queries, F.col("wanted"))
+    expected = [(query, n + 1, n) for query in range(40) for n in range(2 if query else 1200)]
+    assert rows(found, "query", "rank", "id") == expected
+    assert "1000, Partial" in plan_of(found)
 
 
 def test_similar_emails_are_the_true_neighbors(spark, data_dir, entries):
@@ -214,6 +245,9 @@ def test_semantic_search_finds_mail_that_shares_no_word_with_the_query(spark, tm
     queries = spark.createDataFrame([(1, "t0w0")], "query_id long, query_text string")
     queries.write.parquet(f"{tmp_path}/search_queries.parquet")
 
-    found = search.pretrained_semantic_search(spark, tmp_path, count=20)
+    with pytest.raises(LookupError, match="no model named"):
+        search.pretrained_semantic_search(spark, tmp_path, work_dir=tmp_path / "work")
+    search.latent_embedder_training(spark, tmp_path, work_dir=tmp_path / "work")
+    found = search.pretrained_semantic_search(spark, tmp_path, count=20, work_dir=tmp_path / "work")
     assert {number % 100 for (number,) in rows(found, "id")} == {0}
     assert Counter("t0w0" in content for (content,) in rows(found, "content"))[False] > 0

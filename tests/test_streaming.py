@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from modelframe.jobs.indexing import index_upsert_stream, indexes_in
 from modelframe.jobs.listing import all_jobs
+from modelframe.models.backend import PermanentError
 from modelframe.sources.catalog import Database
 from modelframe.sources.store import Store
+from tests.fakes import dead_chat, dead_translator
 from tests.support import assert_matches_sql, rows, statement_of
 
 STREAMED_TABLES = {
@@ -88,6 +90,31 @@ def test_every_request_is_served_or_quarantined(spark, data_root, tmp_path, name
     assert [status for (status,) in rows(quarantine.select("status").distinct())] == reasons
 
 
+@pytest.mark.parametrize(
+    "name", ["extraction_stream", "classify_stream", "translation_stream", "agent_request_stream"]
+)
+def test_an_outage_and_a_restart_equal_a_healthy_run(spark, data_root, tmp_path, side_by_side):
+    def check(name):
+        job, data_dir, dead = all_jobs()[name], f"{data_root}/sf0.001", dead_chat(OSError("outage"))
+        if name == "translation_stream":
+            lexicon = pq.read_table(f"{data_dir}/lexicon.parquet")
+            dead = dead_translator(OSError("outage"), lexicon["src_lang"].unique().to_pylist())
+        assert job(spark, data_dir, model=dead, work_dir=tmp_path / name).isEmpty()
+        for _ in range(2):
+            result = job(spark, data_dir, work_dir=tmp_path / name)
+            assert_matches_sql(result, data_dir, statement_of(job))
+
+    side_by_side(check)
+
+
+def test_a_permanent_failure_is_quarantined_with_its_reason(spark, data_root, tmp_path):
+    job, model = all_jobs()["classify_stream"], dead_chat(PermanentError("too long"))
+    assert job(spark, f"{data_root}/sf0.001", model=model, work_dir=tmp_path).isEmpty()
+    store = Store(spark, tmp_path / "classify_stream")
+    assert set(rows(store.read("quarantine"), "error")) == {("PermanentError: too long",)}
+    assert store.read("pending").isEmpty()
+
+
 def test_a_recreated_index_is_fed_from_the_beginning(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     first = rows(index_upsert_stream(spark, data_dir, work_dir=tmp_path))

@@ -1,12 +1,23 @@
 """Translating with a lexicon and with a batch model. The words are made up for the tests."""
 
+import re
+
 import pytest
+from pyspark.errors import AnalysisException, PythonException
 
-from modelframe.jobs.translation import TRANSLATOR_SIGNATURE, neural_translation
+from modelframe.jobs.translation import (
+    DEFAULT_LANGUAGES,
+    TRANSLATOR_SIGNATURE,
+    model_chain_job,
+    neural_translation,
+)
 from modelframe.jobs.translation_sql import TRANSLATE_ROW_OVERRIDE
 from modelframe.models.registry import Registry
 from modelframe.models.signature import Signature
+from modelframe.models.sql import register_models, register_saved
 from modelframe.models.translation import LexiconTranslator
+from modelframe.operators.chaining import summarize_and_translate
+from modelframe.operators.emails import current_emails
 from modelframe.operators.translation import (
     PiecewiseTranslator,
     check_requests,
@@ -14,7 +25,7 @@ from modelframe.operators.translation import (
     translate_requests,
     translate_saved,
 )
-from tests.fakes import shouting_translator
+from tests.fakes import scripted_chat, shouting_translator
 from tests.support import assert_matches_sql, rows
 
 DEFAULTS = {"src_lang": "en", "tgt_lang": "it"}
@@ -41,6 +52,7 @@ def test_only_whole_runs_of_letters_are_replaced(spark, lexicon, either_plan):
         "": "",
         " CAT, cats\n": " gatto, cats\n",
         "cat2cat_cat²🙂cat": "gatto2gatto_gatto²🙂gatto",
+        "cat\u9fff \u9fffcat": "cat\u9fff \u9fffcat",
         "CAFÉ écat": "il bar écat",
         "cafe\N{COMBINING ACUTE ACCENT}": "cafe\N{COMBINING ACUTE ACCENT}",
         "cat\N{COMBINING ACUTE ACCENT}": "gatto\N{COMBINING ACUTE ACCENT}",
@@ -116,3 +128,55 @@ def test_translating_in_pieces_equals_translating_at_once(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     in_pieces = neural_translation(spark, data_dir, max_words=5)
     assert_matches_sql(in_pieces, data_dir, TRANSLATE_ROW_OVERRIDE)
+
+
+def test_sql_calls_a_saved_translator_by_name_and_version(spark, lexicon, tmp_path, either_plan):
+    registry = Registry(spark, tmp_path)
+    for target in ("it", "fr"):
+        registry.save("words", lexicon, Signature({}, {}, DEFAULTS | {"tgt_lang": target}))
+    register_saved(registry, "words")
+    table = spark.createDataFrame([("a Cat!",), ("",), (None,)], "word string")
+    calls = "words(word)", "words_v1(word)", "words_v1(word, tgt_lang => 'fr')"
+    assert rows(table.selectExpr(*calls)) == [
+        (None,) * 3,
+        ("",) * 3,
+        ("a chat!", "a gatto!", "a chat!"),
+    ]
+    for mistake in ("words_v3('a')", "words('a', target => 'fr')"):
+        with pytest.raises(AnalysisException):
+            spark.sql(f"SELECT {mistake}")
+    with pytest.raises(LookupError):
+        register_saved(registry, "words", [3])
+
+
+def test_sql_reports_a_failed_translation(spark, log):
+    register_models(spark, shout=shouting_translator(log, ["en", "it"], raise_errors=False))
+    assert rows(spark.sql("SELECT shout('hi', 'en', 'it')")) == [("HI",)]
+    with pytest.raises(PythonException, match="cannot translate"):
+        spark.sql("SELECT shout('poison', 'en', 'it')").collect()
+
+
+def test_a_chain_names_the_model_that_failed(spark, log, tmp_path):
+    table = spark.createDataFrame(list(enumerate(["a", "b", "c", None])), "id int, text string")
+    summarizer = scripted_chat(log, {"a": "fine", "b": "poison", "c": OSError("down")})
+    translator = shouting_translator(log, ["en", "it"])
+    assert rows(summarize_and_translate(table, "id", "text", summarizer, translator, DEFAULTS)) == [
+        (0, "ok", "fine", "FINE", None, None),
+        (1, "failed", None, None, "translator", "ValueError: cannot translate that"),
+        (2, "failed", None, None, "summarizer", "OSError: down"),
+        (3, "no_text", None, None, None, None),
+    ]
+
+
+def test_each_translation_is_that_of_the_summary_beside_it(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    lexicon = LexiconTranslator(spark.read.parquet(f"{data_dir}/lexicon.parquet"))
+    emails = current_emails(spark.read.parquet(f"{data_dir}/emails.parquet"))
+    chained = model_chain_job(spark, data_dir).withColumnRenamed("summary", "text")
+    chained = translate(chained, lexicon, DEFAULT_LANGUAGES, "again")
+    for row in chained.join(emails, "id", "full").collect():
+        sentences = [
+            part for part in re.split("[.?!]", row.content or "") if re.search("[A-Za-z]", part)
+        ]
+        assert row.status == ("ok" if sentences else "no_text" if row.content is None else "failed")
+        assert row.text in (sentences or [None]) and row.translation == row.again

@@ -4,19 +4,23 @@ import dataclasses
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from modelframe.jobs import indexing as jobs
+from modelframe.jobs.indexing_sql import INDEX_SYNC_STREAM
 from modelframe.models.standins import hashing_embedder
-from modelframe.operators.cells import search_cells
-from modelframe.operators.index_sync import sync_changes, sync_new_arrivals
+from modelframe.operators.cell_search import search_cells
+from modelframe.operators.index_migration import Migration
+from modelframe.operators.index_sync import sync_changes
 from modelframe.operators.standing_searches import refresh_results
 from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import VectorTable, nearest, nearest_to
 from modelframe.plans.blocks import SCOPES
 from modelframe.sources import store
 from tests.fakes import length_embedder
-from tests.support import plan_of, rows, settings
+from tests.support import plan_of, rows, run_sql, settings
 
 SPEC = IndexSpec("id long, seq int, text string, v array<float>", "id", "v", 2, "seq")
 
@@ -50,7 +54,47 @@ def test_a_name_is_taken_until_its_index_is_dropped(indexes, index, records):
     indexes.drop("notes")
     with pytest.raises(LookupError):
         indexes.open("notes")
+    with pytest.raises(LookupError):
+        indexes.open("notes", index.version)
     assert rows(indexes.create("notes", SPEC).entries().rows) == []
+    with pytest.raises(LookupError, match="dropped"):
+        indexes.open("notes", index.version)
+
+
+def test_the_lifecycle_runs_twice_in_one_folder_but_spares_a_filled_index(
+    spark, data_root, tmp_path
+):
+    data_dir = f"{data_root}/sf0.001"
+    first, second = (
+        rows(jobs.index_lifecycle(spark, data_dir, work_dir=tmp_path)) for _ in range(2)
+    )
+    assert first == second
+    records = spark.read.parquet(f"{data_dir}/index_records.parquet")
+    jobs.indexes_in(spark, tmp_path).open("trial").upsert(records)
+    with pytest.raises(FileExistsError):
+        jobs.index_lifecycle(spark, data_dir, work_dir=tmp_path)
+
+
+def test_a_small_batch_skips_most_of_a_large_index(spark, index):
+    size = 600_000
+    shuffled = f"id * 7919 % {size} AS id"
+    index.upsert(spark.range(size).selectExpr(shuffled, "1 seq", "'' text", "array(0F, 1F) v"))
+    keys = spark.createDataFrame([(5,), (6,), (400_000,), (size + 1,)], "id long")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        held = index.table.held(keys)
+        assert rows(held) == [(5, 1), (6, 1), (400_000, 1)]
+        scan = held._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < size / 10
+
+
+def test_many_scattered_text_keys_are_all_looked_up(spark, indexes):
+    index = indexes.create(
+        "named", IndexSpec("id string, seq int, v array<float>", "id", "v", 1, "seq")
+    )
+    load = spark.range(500).selectExpr(
+        "concat(md5(string(id)), '\\'?{') id", "2 seq", "array(1F) v"
+    )
+    assert [index.upsert(load), index.upsert(load.withColumn("seq", F.lit(1)))] == [500, 0]
 
 
 def test_the_highest_sequence_wins_in_any_order_and_through_merges(
@@ -134,9 +178,8 @@ def test_syncing_embeds_only_new_text_and_equals_a_rebuild(spark, indexes, index
     schema, model = "id long, seq int, text string, deleted boolean, at int", length_embedder(log)
     changes = spark.createDataFrame(log_rows, schema)
     for until in (2, 3, 3):
-        sync_new_arrivals(index, changes.where(f"at <= {until}"), "text", model, "at")
+        sync_changes(index, changes.where(f"at <= {until}"), "text", model)
     assert sorted(log.entries()) == ["Before", "before", "kept", "removed"]
-    assert index.reopened().store.properties["synced_until"] == "3"
 
     rebuilt = indexes.create("rebuilt", SPEC)
     sync_changes(rebuilt, changes, "text", model)
@@ -144,6 +187,44 @@ def test_syncing_embeds_only_new_text_and_equals_a_rebuild(spark, indexes, index
     assert rows(index.entries().rows) == rows(rebuilt.entries().rows) == expected
 
 
+def test_a_file_that_lands_late_gives_the_same_index_as_a_rebuild(spark, data_root, tmp_path):
+    emails = pq.read_table(f"{data_root}/sf0.001/emails.parquet")
+    inbox = tmp_path / "emails.parquet"
+    inbox.mkdir()
+    for name, part in (
+        ("newer", emails[len(emails) // 10 :]),
+        ("older", emails[: len(emails) // 10]),
+    ):
+        pq.write_table(part, inbox / f"{name}.parquet")
+        jobs.index_sync_incremental(spark, str(tmp_path), work_dir=tmp_path / "work")
+    entries = jobs.indexes_in(spark, tmp_path / "work").open("emails").entries().rows
+    rebuilt = f"SELECT id, version FROM ({INDEX_SYNC_STREAM}) ORDER BY ALL"
+    assert rows(entries, "id", "version") == run_sql(f"{data_root}/sf0.001", rebuilt)[1]
+
+
+def test_a_migration_loses_no_change_and_embeds_each_once(spark, indexes, records, log):
+    old = [0.0] * 3
+    index = indexes.create("moving", dataclasses.replace(SPEC, dimension=3))
+    index.upsert(
+        records(*((n, 1, text, old) for n, text in enumerate(["a", "bb", "ccc", None, "e"])))
+    )
+    Migration(index, "text", length_embedder(log)).catch_up()
+    index.upsert(records((1, 2, "edited", old), (3, 2, "late", old), (4, 2, None, old)))
+    index.delete(records((2, 2, None, None)).select("id", "seq"))
+    assert nearest_to(indexes.open("moving").entries(), old, 9, ["id"]).count() == 4
+
+    Migration(index, "text", length_embedder(log)).switch()
+    moved = indexes.open("moving")
+    assert sorted(log.entries()) == ["a", "bb", "ccc", "e", "edited", "late"]
+    assert rows(moved.store.read("set_aside"), "id") == [(4,)]
+    moved.upsert(records((1, 3, "new", [9.0, 9.0]), (5, 1, "x", old), (2, 1, "gone", [0.0, 0.0])))
+    expected = [(0, 1, "a", [1, 1]), (1, 3, "new", [9, 9]), (3, 2, "late", [4, 1])]
+    assert rows(moved.entries().rows) == expected
+    assert rows(moved.refused(), "id", "verdict") == [(5, "wrong_length")]
+    with pytest.raises(FileExistsError):
+        index.upsert(records((6, 1, "from an outdated handle", old)))
+
+
 def test_vectors_of_two_models_are_never_mixed(index, records):
     sync_changes(index, records((1, 1, "a", None)), "text", hashing_embedder(2))
     sync_changes(index.reopened(), records((2, 1, "b", None)), "text", hashing_embedder(2))
@@ -161,7 +242,8 @@ def test_cells_follow_upserts_and_deletions_without_a_rebuild(spark, index, reco
 
     found = index.reopened().search_cells(queries_at(spark, [0.1, 0.0], [19.0, 20.0]), 1)
     assert rows(found, "query", "id") == [(0, 20), (1, 0)]
-    assert index.cells().sizes.sum() == 399 and index.cells().probes <= 6
+    assert index.members().rows.dropna(subset="cell").count() == 399
+    assert index.store.properties["cells"]["probes"] <= 6
 
     queries = queries_at(spark, [0.0, 0.0])
     routed = queries.with_rows(queries.rows.withColumn(SCOPES, F.lit([0, 3])))
