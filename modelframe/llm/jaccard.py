@@ -22,7 +22,7 @@ from modelframe.llm.components import LINKS, connected_components, ranks
 from modelframe.llm.count_tree import CountForest
 from modelframe.llm.ragged import changes, portions
 from modelframe.llm.rows import attach, free_name, id_in, row_key
-from modelframe.llm.shingles import FREQUENCY_SLOTS, ShingleSets, read_points
+from modelframe.llm.shingles import FREQUENCY_SLOTS, Points, ShingleSets
 from modelframe.llm.texts import SLAB_BYTES, slabs, utf8, with_text_results
 from modelframe.llm.tiles import (
     ONLY,
@@ -32,7 +32,7 @@ from modelframe.llm.tiles import (
     map_tiles,
     shared_cells,
 )
-from modelframe.plans.joins import Lookup
+from modelframe.plans.joins import Lookup, salted_join
 from modelframe.plans.matrices import sum_over
 from modelframe.plans.sizing import spread
 from modelframe.plans.workspace import materialize
@@ -51,6 +51,8 @@ class JaccardJoin:
     ``shingle_words`` words has one shingle of them all. A null or blank text has none, and is
     linked with nothing. ``threshold`` is compared exactly, to six decimal places. A task
     compares at most two blocks of about ``block_rows`` sets at a time.
+
+    Making a join reads the documents and stores the candidates, which all its methods share.
     """
 
     def __init__(
@@ -71,14 +73,11 @@ class JaccardJoin:
         self._sets = self._profile(texts)
         originals = self._sets.where("key = original")
         postings = originals.select("key", F.explode("prefix").alias("cell"))
-        self._members = materialize(shared_cells(postings).select("cell", "key").distinct())
+        points = originals.select("key", "point").dropDuplicates(["key"])
+        self._members = self._promising(materialize(shared_cells(postings).distinct()), points)
         involved = Lookup(materialize(self._members.select("key").distinct()), "key")
         self._texts = materialize(involved.attach(texts, "left_semi").dropDuplicates(["key"]))
-        self._points = materialize(
-            with_text_results(
-                self._texts, "text", lambda batch: [shingle(batch).points()], "point binary"
-            ).drop("text")
-        )
+        self._points = materialize(involved.attach(points, "left_semi"))
 
     def pairs(self) -> DataFrame:
         """All links between different sets: ``left_id``, ``right_id`` and ``similarity``.
@@ -109,14 +108,15 @@ class JaccardJoin:
         return kept.drop(name)
 
     def _profile(self, texts: DataFrame) -> DataFrame:
-        """Per row: ``key``, ``n_shingles``, ``prefix``, and the least key with the same set."""
+        """Per row: ``key``, ``n_shingles``, ``prefix``, ``point``, and its set's least key."""
         shingle, threshold = self._shingle, self._threshold
 
         def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
             for slab in slabs([batch]):
                 np.add.at(total.reshape(-1), shingle(slab["text"]).slots, 1.0)
 
-        counts = sum_over(texts.select("text"), count, (FREQUENCY_SLOTS // 1024, 1024)).ravel()
+        shape = FREQUENCY_SLOTS // 1024, 1024
+        counts = sum_over(texts.select("text"), count, shape, dense=True).ravel()
         # A slot stands out if it exceeds the usual load by several standard deviations.
         usual = np.median(counts)
         excess = np.maximum(counts - usual, 0) / (4 * np.sqrt(usual + 1))
@@ -124,9 +124,10 @@ class JaccardJoin:
 
         def profile(batch: pa.Array) -> list:
             sets = shingle(batch)
-            return [sets.sizes, sets.digests(), sets.prefixes(commonness.value, threshold)]
+            prefixes = sets.prefixes(commonness.value, threshold)
+            return [sets.sizes, sets.digests(), sets.points(threshold), prefixes]
 
-        schema = "n_shingles long, digest binary, prefix array<long>"
+        schema = "n_shingles long, digest binary, point binary, prefix array<long>"
         sets = materialize(with_text_results(texts, "text", profile, schema).drop("text"))
         copies = (
             sets.where("n_shingles > 0")
@@ -136,6 +137,22 @@ class JaccardJoin:
         originals = Lookup(materialize(copies.where("copies > 1").drop("copies")), "digest")
         return originals.attach(sets).withColumn("original", F.coalesce("original", "key"))
 
+    def _promising(self, members: DataFrame, points: DataFrame) -> DataFrame:
+        """The members that the bound leaves a partner, and all those of the cells of many tiles.
+
+        Most sets in a cell merely quote the same passage. They go here, before any text moves.
+        """
+        is_small = F.col("size") <= self._block_rows
+        tiles = members.where(is_small).select(
+            F.col("cell").alias("tile"),
+            F.lit(ONLY).alias("side"),
+            "key",
+            F.col("key").alias("root"),
+        )
+        search = partial(_with_any_partner, threshold=self._threshold)
+        kept = map_tiles(tiles.join(points.hint("merge"), "key"), search, "tile long, key binary")
+        return materialize(members.where(~is_small).select("cell", "key").union(kept))
+
     def _roots(self) -> DataFrame:
         """Per key: ``n_shingles``, ``original``, its group's ``root`` and its ``repeats``."""
         rows = self._sets.groupBy("key", "n_shingles", "original").agg(
@@ -224,15 +241,36 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct()
         texts = materialize(Lookup(ends, "key").attach(self._texts, "left_semi"))
-        pairs = pairs.repartition(self._docs.sparkSession.sparkContext.defaultParallelism)
         for end in ("right", "left"):
-            pairs = Lookup(texts.toDF(end, f"{end}_text"), end).attach(pairs, "inner")
+            pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), [end], "inner")
         measure = partial(_measure, shingle=self._shingle, threshold=self._threshold)
         return materialize(
             pairs.mapInArrow(measure, "left binary, right binary, similarity double")
         )
 
 
+def _survivors(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
+    """Index each side of each tile, and join the trees of a tile."""
+    tile, side = batch["tile"].to_numpy(), batch["side"].to_numpy()
+    starts_tree = changes(tile, side)
+    points, labels = Points(batch["point"]), ranks(batch["root"])
+    forest = CountForest(points.folded(), np.cumsum(starts_tree) - 1, labels)
+    alone = np.flatnonzero(side[starts_tree] == ONLY)
+    second = np.flatnonzero(~changes(tile[starts_tree]))
+    trees = np.append(alone, second - 1), np.append(alone, second)
+    for left, right, coarse in forest.join(*trees, threshold):
+        bound = points.tighten(left, right, coarse)
+        possible = bound >= float(threshold)
+        yield left[possible], right[possible], bound[possible]
+
+
+def _with_any_partner(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    has_partner = np.zeros(len(batch), dtype=bool)
+    for left, right, _ in _survivors(batch, threshold):
+        has_partner[left] = has_partner[right] = True
+    yield batch.select(["tile", "key"]).filter(has_partner)
+
+
 def _search_tiles(
     batch: pa.RecordBatch, threshold: Fraction, scouting: bool, prefer_first: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -241,14 +279,7 @@ def _search_tiles(
     With ``prefer_first`` that is the partner with the least key, on which a crowd of near copies
     agrees at once. Otherwise it is the one with the highest bound.
     """
-    tile, side, keys = batch["tile"].to_numpy(), batch["side"].to_numpy(), batch["key"]
-    starts_tree = changes(tile, side)
-    forest = CountForest(
-        read_points(batch["point"]), np.cumsum(starts_tree) - 1, ranks(batch["root"])
-    )
-    alone = np.flatnonzero(side[starts_tree] == ONLY)
-    second = np.flatnonzero(~changes(tile[starts_tree]))
-    survivors = forest.join(np.append(alone, second - 1), np.append(alone, second), threshold)
+    keys, survivors = batch["key"], _survivors(batch, threshold)
 
     def rows(own: np.ndarray, partner: np.ndarray, doubt: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from modelframe.llm.ragged import GOLDEN, changes, mix, offsets_of, owners, ranges, sums, to_lists
+from modelframe.llm.ragged import GOLDEN, changes, mix, offsets_of, portions, ranges, sums, to_lists
 from modelframe.llm.texts import Texts, Words
 
 GROUPS = 256
@@ -62,12 +62,20 @@ class ShingleSets:
         halves = [sums(values, self.offsets) for values in (self.values, mix(self.values))]
         return pa.array(np.stack(halves, axis=1).view("V16").ravel().tolist(), pa.binary())
 
-    def points(self) -> pa.Array:
-        """Each set's count per group, in the narrowest integers that hold it."""
-        groups = owners(self.sizes) * GROUPS + (self.values.view(np.int64) & (GROUPS - 1))
-        counts = np.bincount(groups, minlength=len(self.sizes) * GROUPS).reshape(-1, GROUPS)
-        narrow = [row.astype(np.min_scalar_type(row.max())).tobytes() for row in counts]
-        return pa.array(narrow, pa.binary())
+    def points(self, threshold: Fraction) -> pa.Array:
+        """Each set's count per group: a byte with the integers' width, then the integers.
+
+        The counts of two unrelated sets of n shingles in m groups differ by about 1.1 sqrt(nm)
+        in all. A large set doubles its groups until that exceeds what ``threshold`` allows.
+        """
+        needed = self.sizes * min(5 * float((1 - threshold) / (1 + threshold)) ** 2, 1)
+        doublings = np.ceil(np.log2(np.maximum(needed / GROUPS, 1))).astype(np.int64)
+        encoded = []
+        for number, groups in enumerate((GROUPS << doublings).tolist()):
+            counts = np.bincount(self[number].view(np.int64) & (groups - 1), minlength=groups)
+            counts = counts.astype(np.min_scalar_type(counts.max()))
+            encoded.append(bytes([counts.itemsize]) + counts.tobytes())
+        return pa.array(encoded, pa.binary())
 
     def prefixes(self, commonness: np.ndarray, threshold: Fraction) -> pa.ListArray:
         """Signatures of which any two sets of that similarity share one (Chaudhuri et al., 2006).
@@ -84,9 +92,30 @@ class ShingleSets:
         return to_lists(chosen % (np.uint64(1) << _SIGNATURE_BITS), offsets_of(counts))
 
 
-def read_points(points: pa.Array) -> np.ndarray:
-    """The matrix of count vectors that ``ShingleSets.points`` wrote."""
-    return np.stack([np.frombuffer(row, f"u{len(row) // GROUPS}") for row in points.to_pylist()])
+class Points:
+    """The count vectors that ``ShingleSets.points`` wrote. Any can be folded into fewer groups."""
+
+    def __init__(self, encoded: pa.Array):
+        self._rows = [np.frombuffer(row[1:], f"u{row[0]}") for row in encoded.to_pylist()]
+        self._groups = np.array([len(row) for row in self._rows])
+
+    def folded(self, groups: int = GROUPS, chosen: np.ndarray | None = None) -> np.ndarray:
+        rows = self._rows if chosen is None else [self._rows[number] for number in chosen]
+        matrix = np.stack(
+            [row if len(row) == groups else row.reshape(-1, groups).sum(axis=0) for row in rows]
+        )
+        return matrix.astype(np.min_scalar_type(matrix.max()))
+
+    def tighten(self, left: np.ndarray, right: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """Lower the bounds on the similarity of pairs in which both sets have further groups."""
+        common, bound = np.minimum(self._groups[left], self._groups[right]), bound.copy()
+        for groups in np.unique(common[common > GROUPS]).tolist():
+            pairs = np.flatnonzero(common == groups)
+            for part in portions(common[pairs], 1 << 21):
+                chosen, ends = np.unique([left[pairs[part]], right[pairs[part]]], False, True)
+                counts = self.folded(groups, chosen)[ends.reshape(2, -1)]
+                bound[pairs[part]] = counts.min(axis=0).sum(axis=1) / counts.max(axis=0).sum(axis=1)
+        return bound
 
 
 def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:

@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelframe.llm import jobs, jobs_sql
@@ -10,6 +11,7 @@ from modelframe.llm.components import connected_components
 from modelframe.llm.count_tree import CountForest
 from modelframe.llm.jaccard import JaccardJoin
 from modelframe.llm.rows import id_in, row_key
+from modelframe.llm.shingles import Points, ShingleSets
 from tests.llm.corpus import component_ids, edited, prose, texts_table, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
@@ -127,6 +129,15 @@ def test_the_tree_yields_exactly_the_pairs_that_the_bound_allows():
     assert expected and sorted(pairs) == expected
 
 
+def test_long_texts_get_enough_groups_for_the_bound_to_tell_them_apart():
+    texts = [prose(0, 30_000), prose(1, 30_000), edited(prose(0, 30_000), range(0, 30_000, 50))]
+    points = Points(ShingleSets.of(pa.array(texts), 5).points(Fraction(4, 5)))
+    coarse = points.folded()[:2]
+    unrelated, near = points.tighten(np.array([0, 0]), np.array([1, 2]), np.ones(2))
+    assert unrelated < 0.8 < coarse.min(axis=0).sum() / coarse.max(axis=0).sum()
+    assert near >= brute_force(texts, 5, "0.8")[0][2]
+
+
 def test_components_are_found_across_tasks(spark):
     chain = random.Random(1).sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 160)), (500, 501)]
