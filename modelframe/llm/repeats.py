@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelframe.functions.arrays import bind
 from modelframe.llm.ragged import changes, mix, offsets_of, owners, run_offsets, to_lists
 from modelframe.llm.rows import attach, excerpt, free_name, row_key, uniform
 from modelframe.llm.suffix_runs import ENTRY, Run, merge
@@ -41,6 +42,8 @@ _RUN_BYTES = 24 << 20
 _EXCERPT_WINDOWS = 10
 _MAX_SAMPLE_BYTES = 12 << 20
 _MAX_RANGES = 4096
+# Beyond this many tasks, each does more merges, one after the other.
+_MAX_TASKS = 50_000
 
 # A row holds either a packed run, or a span (start << 32 | end) that its sender could settle.
 _SENT = pa.schema(
@@ -68,7 +71,8 @@ def find_repeats(
     found = attach(docs, key, _repeated_spans(docs, key, text, min_bytes, bucket_bytes))
     spans = F.coalesce("spans", F.array())
     readable = F.transform(spans, lambda span: F.struct(_start(span), _end(span)))
-    return found.withColumns({"kept": _without(utf8(text), spans), "spans": readable})
+    kept = bind(utf8(text), lambda data: _without(data, spans))
+    return found.withColumns({"kept": kept, "spans": readable})
 
 
 def remove_repeats(
@@ -86,8 +90,11 @@ def remove_repeats(
     key, name = row_key(id_column, text), free_name(docs, "spans")
     spans = _repeated_spans(docs, key, text, min_bytes, bucket_bytes).toDF("key", name)
     untouched = F.col(name).isNull()
-    whole = F.transform(name, lambda span: _widened(utf8(text), span))
-    cut = F.when(untouched, F.col(text)).otherwise(_without(utf8(text), whole).cast("string"))
+
+    def without_characters(data: Column) -> Column:
+        return _without(data, F.transform(name, lambda span: _widened(data, span))).cast("string")
+
+    cut = F.when(untouched, F.col(text)).otherwise(bind(utf8(text), without_characters))
     edited = attach(docs, key, spans).withColumn(text, cut)
     return edited.where(untouched | F.col(text).rlike(r"\S")).drop(name)
 
@@ -137,11 +144,9 @@ def _repeated_spans(
         lambda batches: _send(batches, layout.value),
         "bucket long, run binary, key binary, span long",
     )
-    spans = (
-        sent.repartition(max(layout.value.buckets // 2, task_count(docs.sparkSession)), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(merge_bucket, "key binary, span long")
-    )
+    tasks = max(min(layout.value.buckets // 2, _MAX_TASKS), task_count(docs.sparkSession))
+    received = sent.repartition(tasks, "bucket").groupBy("bucket")
+    spans = received.applyInArrow(merge_bucket, "key binary, span long")
     gathered = spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
     return materialize(gathered.withColumn("spans", united("spans")))
 
