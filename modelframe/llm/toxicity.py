@@ -79,8 +79,9 @@ def train_toxicity_model(
     sentences; 0 gives a plain classifier. The ``max_features`` most telling features get weights,
     and ``ridge`` shrinks those the more, the less one-sided a feature is (Wang and Manning, 2012).
 
-    Null labels and labels without a document are ignored. Copies of a text count once, and are
-    toxic if at least half of their labels say so. Without labels, every text scores 0.25.
+    Null labels and labels without a document are ignored, and of texts that share an id, only the
+    greatest is learnt from. Copies of a text count once, and are toxic if at least half of their
+    labels say so. Without labels, every text scores 0.25.
     """
     sample = _sample(docs, labels, id_column, text, label, max_rows)
     total, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
@@ -160,7 +161,8 @@ def _sample(
         .orderBy(F.xxhash64("id"))
         .limit(max_rows)
     )
-    copies = texts.join(F.broadcast(chosen), "id").groupBy(F.xxhash64("text").alias("draw"))
+    by_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "share")
+    copies = by_id.agg(F.max("text").alias("text")).groupBy(F.xxhash64("text").alias("draw"))
     distinct = copies.agg(
         F.make_valid_utf8(F.first("text")).alias("text"), (F.avg("share") >= 0.5).alias("toxic")
     )
