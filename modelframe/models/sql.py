@@ -43,8 +43,10 @@ def register_models(spark: SparkSession, **models: Any) -> None:
 
 
 def register_saved(registry: Registry, name: str, versions: Sequence[int] | None = None) -> None:
-    """Register the newest version of a model as ``name``, and each of ``versions`` as ``name_v1``
-    and so on. By default these are all versions."""
+    """Make a saved model callable as ``name``, and its versions as ``name_v1`` and so on.
+
+    The bare name is the newest version. ``versions`` limits which others are loaded.
+    """
     newest = registry.load(name)
     for version in {newest.version, *(versions or range(1, newest.version))}:
         if version == newest.version:

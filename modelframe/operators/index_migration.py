@@ -45,6 +45,8 @@ class Migration:
         successor.store.replace("set_aside", without_text.drop(current.spec.vector_column))
         if "refused" in current.store:
             successor.store.replace("refused", current.store.read("refused"))
+        # Under the same identity, open handles and the streams that feed the index carry on.
+        successor.store.properties["identity"] = current.identity
         successor.store.commit()
         current.store.adopt(self._name)
         current.store.commit()

@@ -214,7 +214,8 @@ def test_a_migration_loses_no_change_and_embeds_each_once(spark, indexes, record
     assert nearest_to(indexes.open("moving").entries(), old, 9, ["id"]).count() == 4
 
     Migration(index, "text", length_embedder(log)).switch()
-    moved = indexes.open("moving")
+    moved = index.reopened()
+    assert moved.spec == indexes.open("moving").spec == SPEC
     assert sorted(log.entries()) == ["a", "bb", "ccc", "e", "edited", "late"]
     assert rows(moved.store.read("set_aside"), "id") == [(4,)]
     moved.upsert(records((1, 3, "new", [9.0, 9.0]), (5, 1, "x", old), (2, 1, "gone", [0.0, 0.0])))
