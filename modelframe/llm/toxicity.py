@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that the name is abus
 uses counterfactual logit pairing (Garg et al., 2019): sentences of the training texts get their
 identity terms swapped, and any change that this makes to the score is penalised.
 
-The model is a logistic regression on which words, word pairs and beginnings of words a text
-contains. The beginnings stand for stems, so an insult is known in inflections never seen.
+The model is a logistic regression on how often a text has certain words, word pairs and
+beginnings of words. Those stand for stems, so an insult is known in inflections never seen.
 """
 
 import math
@@ -42,7 +42,8 @@ IDENTITY_TERMS = tuple(
 NEUTRAL_TERMS = ("tall", "local", "busy", "neighbouring", "visiting", "seated")
 
 _STEM_BYTES = range(4, 9)
-_ALWAYS_KEPT_FEATURES = 128
+# One occurrence may be an accident and three are not, but a word repeated on and on adds nothing.
+_MAX_COUNT = 3
 _SWAPS_PER_SENTENCE = 8
 _SENTENCE = r"(?:[^\s.!?]{1,100}[ \t]*){1,40}"
 
@@ -56,7 +57,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_presence(texts, self.features).times(self.weights) + self.bias)
+        return _sigmoid(_occurrences(texts, self.features).times(self.weights) + self.bias)
 
 
 def train_toxicity_model(
@@ -90,7 +91,7 @@ def train_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
     features, log_odds = _telling_features(sample, total, toxic, max_features)
     examples = with_text_results(
-        sample, "text", lambda texts: [_presence(texts, features).lists()], "found array<long>"
+        sample, "text", lambda texts: [_occurrences(texts, features).lists()], "found array<long>"
     )
     examples = examples.select("draw", "toxic", F.col("found").cast("array<int>")).toArrow()
     examples = examples.sort_by("draw")
@@ -98,7 +99,7 @@ def train_toxicity_model(
     weights, bias = _fit(
         _Sparse.of_lists(examples["found"], len(features)),
         examples["toxic"].to_numpy(),
-        _presence(originals, features).minus(_presence(swapped, features)),
+        _occurrences(originals, features).minus(_occurrences(swapped, features)),
         pairing / _SWAPS_PER_SENTENCE,
         ridge / (log_odds**4 + 0.01),
     )
@@ -114,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 class _Sparse(NamedTuple):
-    """A matrix as its non-zero entries, in order of their rows."""
+    """A matrix as a sum of entries of 1 or -1, in order of their rows."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -130,11 +131,11 @@ class _Sparse(NamedTuple):
         return to_lists(self.columns, np.searchsorted(self.rows, np.arange(self.shape[0] + 1)))
 
     def minus(self, other: "_Sparse") -> "_Sparse":
-        """The difference of two matrices of zeros and ones."""
         own, others = (each.rows * self.shape[1] + each.columns for each in (self, other))
-        differing = np.setxor1d(own, others)
-        signs = np.where(np.isin(differing, own), 1.0, -1.0)
-        return _Sparse(*np.divmod(differing, self.shape[1]), signs, self.shape)
+        places, place = np.unique(np.append(own, others), return_inverse=True)
+        net = np.bincount(place, np.append(self.values, -other.values)).astype(np.int64)
+        entry = owners(np.abs(net))
+        return _Sparse(*np.divmod(places[entry], self.shape[1]), np.sign(net)[entry], self.shape)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
@@ -189,20 +190,24 @@ def _listed_features(texts: pa.Array) -> list:
     return [to_lists(hashes[np.argsort(row, kind="stable")], offsets)]
 
 
-def _presence(texts: pa.Array, features: np.ndarray) -> _Sparse:
-    """Which of the ``features`` each text contains."""
+def _occurrences(texts: pa.Array, features: np.ndarray) -> _Sparse:
+    """How often each text has each of the ``features``."""
     known, entries = pd.Index(features), []
     for row, hashes in _features(texts):
         column = known.get_indexer(hashes)
         entries.append((row * len(features) + column)[column >= 0])
-    entries, shape = np.unique(np.concatenate(entries)), (len(texts), len(features))
+    places, counts = np.unique(np.concatenate(entries), return_counts=True)
+    entries, shape = places.repeat(np.minimum(counts, _MAX_COUNT)), (len(texts), len(features))
     return _Sparse(*np.divmod(entries, len(features)), np.ones(len(entries)), shape)
 
 
 def _telling_features(
     sample: DataFrame, total: int, toxic: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that explain the label best or better than chance, and their log odds ratios."""
+    """The features that explain the label better than chance, and their log odds ratios.
+
+    The bar falls with the rank, which bounds the share of chance finds (Benjamini and Hochberg).
+    """
 
     def likelihood(hits: Column, rows: Column) -> Column:
         parts = (F.when(part > 0, part * F.log(part / rows)) for part in (hits, rows - hits))
@@ -223,8 +228,8 @@ def _telling_features(
     best = ranked.orderBy(F.desc("gain"), "feature").limit(limit).toArrow()
     # A text has about a third as many distinct features as bytes.
     trials = sample.agg(F.sum(F.octet_length("text"))).first()[0] / 3
-    significant = int((best["gain"].to_numpy() > math.log1p(trials)).sum())
-    best = best[: max(significant, _ALWAYS_KEPT_FEATURES)]
+    rank = np.arange(1, len(best) + 1)
+    best = best[: rank[best["gain"].to_numpy() > np.log1p(trials / rank)].max(initial=0)]
     return best["feature"].to_numpy(), np.log(best["odds"].to_numpy())
 
 
