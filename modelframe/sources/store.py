@@ -69,6 +69,9 @@ class Store:
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
         if table not in self._tables:
             self.declare(table, rows.schema)
+        names = self.schema(table).names
+        if rows.columns != names and sorted(rows.columns) == sorted(names):
+            rows = rows.select(*names)
         stored, given = self.schema(table).simpleString(), rows.schema.simpleString()
         if stored != given:
             raise ValueError(f"cannot append {given} to {table}, which holds {stored}")

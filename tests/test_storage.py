@@ -49,6 +49,11 @@ def test_rows_of_another_schema_are_refused(spark, tmp_path):
         store.append("numbers", spark.range(2).toDF("other"))
 
 
+def test_columns_are_appended_by_name(spark, tmp_path):
+    store = save_tables(spark, tmp_path, pairs=spark.sql("SELECT 1 AS a, 2 AS b"))
+    assert rows(store.append("pairs", spark.sql("SELECT 4 AS b, 3 AS a"))) == [(3, 4)]
+
+
 def test_small_segments_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
     store = save_tables(spark, tmp_path, numbers=spark.range(100, 100_000))
     (large,) = store.locations("numbers")

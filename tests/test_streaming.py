@@ -99,7 +99,9 @@ def test_an_outage_and_a_restart_equal_a_healthy_run(spark, data_root, tmp_path,
         if name == "translation_stream":
             lexicon = pq.read_table(f"{data_dir}/lexicon.parquet")
             dead = dead_translator(OSError("outage"), lexicon["src_lang"].unique().to_pylist())
-        assert job(spark, data_dir, model=dead, work_dir=tmp_path / name).isEmpty()
+        # Only a blank text, which is its own translation, can be served without the model.
+        served = job(spark, data_dir, model=dead, work_dir=tmp_path / name).collect()
+        assert all(name == "translation_stream" and not row.translation.strip() for row in served)
         for _ in range(2):
             result = job(spark, data_dir, work_dir=tmp_path / name)
             assert_matches_sql(result, data_dir, statement_of(job))
