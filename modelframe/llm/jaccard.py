@@ -40,7 +40,7 @@ from modelframe.sources.tables import empty_table
 
 # Pairs are listed in full once no cell has more sets than this outside its largest group.
 _FEW_OUTSIDERS = 8
-# Or once a round of scouting adds no more than this share to the links found so far.
+# Or once a pass of scouting adds no more than this share to the links found so far.
 _LITTLE_PROGRESS = 0.1
 
 
@@ -67,7 +67,7 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
         self._docs, self._key, self._block_rows = docs, row_key(id_column, text), block_rows
-        self._shingle = shingle = partial(ShingleSets.of, width=shingle_words)
+        self._shingle = partial(ShingleSets.of, width=shingle_words)
         self._threshold = Fraction(round(threshold * 10**6), 10**6)
         texts = spread(docs).select(self._key.alias("key"), utf8(text).alias("text"))
         self._sets = self._profile(texts)
@@ -165,7 +165,7 @@ class JaccardJoin:
         """Connect the sets without listing the pairs inside a large group.
 
         While cells are crowded, each set verifies just one promising partner from another group.
-        That joins nearly all near copies. A last round then verifies every pair that survives
+        That joins nearly all near copies. A last pass then verifies every pair that survives
         the bound and still lies in two groups, so no link that matters is missed.
         """
         groups, found, stalled = self._no_groups(), 0, False

@@ -1,6 +1,6 @@
 """Counting byte-pair tokens by merging all pre-tokens of a batch in step.
 
-The distinct pre-tokens of a batch lie end to end in one array of symbols. In each round, every
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, every
 one of them merges its own lowest-ranked pair. The symbols that survive are the tokens.
 """
 

@@ -39,7 +39,7 @@ class TreeModel(NamedTuple):
     def fit(
         cls, batches: Sequence[tuple[Forest, np.ndarray]], steps: int, decay: float = 4e-6
     ) -> "TreeModel":
-        """Maximise the likelihood of the given states, going round the batches.
+        """Maximise the likelihood of the given states, taking the batches in turn.
 
         A feature that few batches have, such as one page's class name, gets no weight.
         """
