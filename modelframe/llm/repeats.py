@@ -72,7 +72,7 @@ def find_repeats(
     spans = F.coalesce("spans", F.array())
     readable = F.transform(spans, lambda span: F.struct(_start(span), _end(span)))
     kept = bind(utf8(text), lambda data: _without(data, spans))
-    return found.withColumns({"kept": kept, "spans": readable})
+    return found.withColumn("kept", kept).withColumn("spans", readable)
 
 
 def remove_repeats(
