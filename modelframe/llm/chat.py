@@ -90,35 +90,29 @@ def _prefix_hashes(parts: DataFrame) -> DataFrame:
     figures from the parts before it, their length and their hash, and no window sees the turns
     of more than one part.
     """
-    by_part = Window.partitionBy("conv_id").orderBy("part")
+    place, by_part = ["conv_id", "part"], Window.partitionBy("conv_id").orderBy("part")
     earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
     digests = F.transform("turns", lambda turn: F.md5(F.to_json(turn.dropFields("turn"))))
-    placed = parts.select("conv_id", "part", digests.alias("digests")).withColumns(
-        {
-            "first": F.coalesce(F.sum(F.size("digests")).over(earlier), F.lit(0)),
-            "is_last": F.lead("part").over(by_part).isNull(),
-        }
+    hashed = materialize(parts.select(*place, digests.alias("digests")))
+    positions = hashed.select(*place, F.size("digests").alias("size")).select(
+        *place,
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"),
+        F.when(F.lead("part").over(by_part).isNull(), F.col("size") - 1).alias("last_at"),
+    )
+    terms = (
+        hashed.join(positions.hint("merge"), place)
+        .select(*place, "first", "last_at", F.posexplode("digests").alias("at", "digest"))
+        .withColumn("position", F.col("first") + F.col("at"))
+        .withColumns({half: F.xxhash64(F.lit(half), "position", "digest") for half in _HALVES})
+    )
+    carried = terms.groupBy(*place).agg(
+        *(F.bit_xor(F.bit_xor(half)).over(earlier).alias(f"earlier_{half}") for half in _HALVES)
     )
 
-    def terms(half: str) -> Column:
-        return F.transform(
-            "digests", lambda digest, at: F.xxhash64(F.lit(half), F.col("first") + at, digest)
-        )
-
-    def carried(half: str) -> Column:
-        own = F.aggregate(half, F.lit(0).cast("long"), lambda total, term: total.bitwiseXOR(term))
-        return F.coalesce(F.bit_xor(own).over(earlier), F.lit(0)).alias(f"earlier_{half}")
+    def rolled(half: str) -> Column:
+        own = F.bit_xor(half).over(Window.partitionBy(*place).orderBy("at"))
+        return own.bitwiseXOR(F.coalesce(f"earlier_{half}", F.lit(0))).alias(half)
 
-    each_turn = (
-        placed.withColumns({half: terms(half) for half in _HALVES})
-        .select("*", *map(carried, _HALVES), F.size("digests").alias("size"))
-        .select("*", F.posexplode(F.arrays_zip(*_HALVES)).alias("at", "term"))
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("at")
-    rolled = [
-        F.bit_xor(f"term.{half}").over(so_far).bitwiseXOR(F.col(f"earlier_{half}")).alias(half)
-        for half in _HALVES
-    ]
-    is_whole = F.col("is_last") & (F.col("at") == F.col("size") - 1)
-    dealt = each_turn.drop("digests", *_HALVES).repartition("conv_id", "part")
-    return dealt.select("conv_id", *rolled, is_whole.alias("is_whole"))
+    is_whole = F.col("at").eqNullSafe(F.col("last_at")).alias("is_whole")
+    both = terms.join(carried.hint("merge"), place)
+    return both.select("conv_id", *map(rolled, _HALVES), is_whole)
