@@ -19,8 +19,8 @@ RECALL = 0.98
 
 _CALIBRATION_QUERIES = 200
 _CALIBRATION_CELLS = 1024
-_MIN_PROBES = 6
-_GROWTH = 3
+_MIN_PROBES = 8
+_GROWTH = 4
 _MAX_PUSHED_CELLS = 4096
 
 
@@ -104,3 +104,5 @@ def search_widening(
             result = reduce(DataFrame.unionByName, settled).drop(queries.vector, "_open", "_probed")
             return result.withColumn("neighbors", F.col("_hits.entry")).drop("_hits")
         probes *= _GROWTH
+        if 2 * probes > centres.count:
+            probes = centres.count

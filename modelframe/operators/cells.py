@@ -14,8 +14,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,6 +147,10 @@ def drawn(vectors: VectorTable, size: int, wanted: int) -> DataFrame:
 def _train_regions(vectors: VectorTable, size: int, wanted: int) -> np.ndarray:
     if wanted == 1:
         return np.zeros((1, vectors.dimension))
+    # Imported here, since every Python worker loads this module and MLlib is slow to load.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
     sample = drawn(vectors, size, _SAMPLE_PER_CENTRE * wanted)
     tasks = math.ceil(wanted / _SAMPLE_PER_CENTRE)
     ordered = sample.repartition(tasks, vectors.key).sortWithinPartitions(vectors.key)

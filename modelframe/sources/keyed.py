@@ -21,6 +21,8 @@ COMMIT = "_commit"
 # A batch of up to this many keys is looked up by ranges, which let the scan skip the other keys.
 _MAX_LOOKED_UP = 100_000
 _MAX_RANGES = 64
+# Fewer stored keys than this are quicker read than skipped.
+_MIN_SKIPPED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,8 @@ class KeyedTable:
     def held(self, keys: DataFrame) -> DataFrame:
         """Stored keys with their sequence numbers: all that are in ``keys``, and maybe others."""
         stored = self.store.read(self._keys_table)
+        if self.store.size(self._keys_table) < _MIN_SKIPPED_BYTES:
+            return stored
         wanted = keys.dropna().limit(_MAX_LOOKED_UP + 1).toArrow()
         if not 0 < len(wanted) <= _MAX_LOOKED_UP:
             return stored if len(wanted) else stored.limit(0)

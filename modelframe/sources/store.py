@@ -57,6 +57,10 @@ class Store:
         """The folders that hold the table, oldest first."""
         return [self.folder.locate(part["folder"]) for part in self._tables[table]["segments"]]
 
+    def size(self, table: str) -> int:
+        """The bytes of the table's files."""
+        return sum(segment["bytes"] for segment in self._tables[table]["segments"])
+
     def read(self, table: str, first_segment: int = 0) -> DataFrame:
         """The table's rows under its stored schema, optionally without the oldest segments."""
         schema, locations = self.schema(table), self.locations(table)[first_segment:]

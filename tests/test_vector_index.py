@@ -87,7 +87,8 @@ def test_a_small_batch_skips_most_of_a_large_index(spark, index):
     assert 0 < scan.metrics().apply("numOutputRows").value() < size / 10
 
 
-def test_many_scattered_text_keys_are_all_looked_up(spark, indexes):
+def test_many_scattered_text_keys_are_all_looked_up(spark, indexes, monkeypatch):
+    monkeypatch.setattr("modelframe.sources.keyed._MIN_SKIPPED_BYTES", 0)
     index = indexes.create(
         "named", IndexSpec("id string, seq int, v array<float>", "id", "v", 1, "seq")
     )
