@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from modelframe.llm.ragged import mix
 from modelframe.llm.rows import attach, free_name, row_key
-from modelframe.llm.texts import Words, slabs, utf8
+from modelframe.llm.texts import Words, prepare_workers, slabs, utf8
 from modelframe.plans.joins import Lookup
 from modelframe.plans.matrices import to_lists
 from modelframe.plans.sizing import spread
-from modelframe.plans.workspace import materialize, ship_package
+from modelframe.plans.workspace import materialize
 
 _MAX_SIEVE_BITS = 27
 
@@ -95,7 +95,7 @@ def _leaks(
     docs: DataFrame, key: Column, text: str, benchmark: DataFrame, overlap: Overlap
 ) -> DataFrame:
     """The ``key`` and ``item_ids`` of every contaminated document."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     wanted = materialize(_seeds(items, overlap).withColumnRenamed("around", "item_around"))
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted))

@@ -23,7 +23,7 @@ from modelframe.llm.count_tree import CountForest
 from modelframe.llm.ragged import changes, portions
 from modelframe.llm.rows import attach, free_name, id_in, row_key
 from modelframe.llm.shingles import FREQUENCY_SLOTS, Points, ShingleSets
-from modelframe.llm.texts import SLAB_BYTES, slabs, utf8, with_text_results
+from modelframe.llm.texts import SLAB_BYTES, prepare_workers, slabs, utf8, with_text_results
 from modelframe.llm.tiles import (
     ONLY,
     block_among,
@@ -66,6 +66,7 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        prepare_workers(docs.sparkSession)
         self._docs, self._key, self._block_rows = docs, row_key(id_column, text), block_rows
         self._shingle = partial(ShingleSets.of, width=shingle_words)
         self._threshold = Fraction(round(threshold * 10**6), 10**6)

@@ -33,12 +33,12 @@ from modelframe.llm.suffix_sample import (
     leading,
     padded_rows,
 )
-from modelframe.llm.texts import Texts, slabs, utf8
+from modelframe.llm.texts import Texts, prepare_workers, slabs, utf8
 from modelframe.plans.sizing import spread, task_count
-from modelframe.plans.workspace import materialize, ship_package
+from modelframe.plans.workspace import materialize
 
-_SLAB_BYTES = 8 << 20
-_RUN_BYTES = 24 << 20
+_SLAB_BYTES = 4 << 20
+_RUN_BYTES = 12 << 20
 _EXCERPT_WINDOWS = 10
 _MAX_SAMPLE_BYTES = 12 << 20
 _MAX_RANGES = 4096
@@ -126,7 +126,7 @@ def _repeated_spans(
 ) -> DataFrame:
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread(docs).select(key.alias("key"), utf8(text).alias("text"))
     texts = texts.where(F.octet_length("text") >= window)
     layout = docs.sparkSession.sparkContext.broadcast(_plan(texts, window, bucket_bytes))
