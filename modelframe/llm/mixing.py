@@ -231,7 +231,7 @@ def _word_counts(texts: pa.Array) -> list:
     return [Words.between_spaces(Texts.of(texts)).counts]
 
 
-def _pack(sized: DataFrame, seed: int, rows_per_bucket: int = 2000) -> DataFrame:
+def _pack(sized: DataFrame, seed: int, rows_per_bucket: int = 64) -> DataFrame:
     """Add ``start``, the place of each document's first word in the stream of its source.
 
     A source is cut into buckets by hash. Only the buckets' totals are summed up per source, so a
