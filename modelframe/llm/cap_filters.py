@@ -1,7 +1,7 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and a vector passes it if their cosine exceeds a level. Close vectors
-pass the same filters. A code has millions of directions, each made of one word from each of four
+pass the same filters. A code has millions of directions, each made of one word from each of a few
 small codebooks, so the filters that a vector passes can be listed without trying them all.
 """
 
@@ -12,9 +12,10 @@ import numpy as np
 
 from modelframe.llm.ragged import mix
 
-_BLOCKS = 4
-_BLOCK_WIDTH = 16
-_WIDTH = _BLOCKS * _BLOCK_WIDTH
+# A code has as few codebooks, of two to four, as keep each within this many words. The fewer
+# there are, the more evenly its directions cover the sphere.
+_MAX_WORDS = 256
+_WIDTH = 72
 _FILTERS_PER_CODE = 1.0
 _TRIALS = 512
 # Codes are made coarser until one catches a pair at the threshold at least this often.
@@ -22,19 +23,21 @@ _LEAST_CATCH = 0.08
 
 
 class ProductCode:
-    """``words ** 4`` directions in a randomly turned space of 64 dimensions."""
+    """At least ``size`` directions in a randomly turned space of 72 dimensions."""
 
-    def __init__(self, dimension: int, words: int, random: np.random.Generator):
+    def __init__(self, dimension: int, size: int, random: np.random.Generator):
+        blocks = min(max(math.ceil(math.log(size, _MAX_WORDS)), 2), 4)
+        words = math.ceil(size ** (1 / blocks))
         shape = max(dimension, _WIDTH), min(dimension, _WIDTH)
         basis = np.linalg.qr(random.normal(size=shape))[0]
         self._turn = basis if dimension >= _WIDTH else basis.T
-        books = random.normal(size=(_BLOCKS, _BLOCK_WIDTH, words))
-        self._books = books / np.linalg.norm(books, axis=1, keepdims=True) / math.sqrt(_BLOCKS)
-        self.level = cap_level(_FILTERS_PER_CODE / words**_BLOCKS)
+        books = random.normal(size=(blocks, _WIDTH // blocks, words))
+        self._books = books / np.linalg.norm(books, axis=1, keepdims=True) / math.sqrt(blocks)
+        self.level = cap_level(_FILTERS_PER_CODE / words**blocks)
 
     def block_scores(self, vectors: np.ndarray) -> np.ndarray:
         """By block, vector and word, what the word adds to a direction's cosine."""
-        turned = unit(vectors @ self._turn).reshape(len(vectors), _BLOCKS, _BLOCK_WIDTH)
+        turned = unit(vectors @ self._turn).reshape(len(vectors), len(self._books), -1)
         return turned.transpose(1, 0, 2) @ self._books
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +67,11 @@ class CapFilters:
 
     def __init__(self, dimension: int, count: int, threshold: float, recall: float, seed: int):
         random = np.random.default_rng([seed, dimension])
-        words = max(math.ceil((16 * count) ** (1 / _BLOCKS)), 4)
-        while (catch := _catch(dimension, words, threshold, random)) < _LEAST_CATCH and words > 2:
-            words = words * 3 // 4
+        size = 16 * max(count, 16)
+        while (catch := _catch(dimension, size, threshold, random)) < _LEAST_CATCH and size > 16:
+            size //= 4
         codes = math.ceil(math.log1p(-recall) / math.log1p(-min(max(catch, 0.01), 0.5)))
-        self.codes = [ProductCode(dimension, words, random) for _ in range(codes)]
+        self.codes = [ProductCode(dimension, size, random) for _ in range(codes)]
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every vector's number with a 64-bit name of every filter that it passes."""
@@ -97,14 +100,14 @@ def cap_level(share: float) -> float:
     return float(cosines[np.searchsorted(area, share * area[-1])])
 
 
-def _catch(dimension: int, words: int, threshold: float, random: np.random.Generator) -> float:
+def _catch(dimension: int, size: int, threshold: float, random: np.random.Generator) -> float:
     """How often a code has a filter that both of two vectors at the threshold pass."""
     shape, caught = (_TRIALS, max(dimension, 2)), []
     first, noise = unit(random.normal(size=shape)), random.normal(size=shape)
     aside = unit(noise - first * (noise * first).sum(axis=1, keepdims=True))
     second = threshold * first + math.sqrt(1 - threshold**2) * aside
-    for _ in range(8 if dimension >= _BLOCK_WIDTH else 64):
-        code = ProductCode(shape[1], words, random)
+    for _ in range(8 if dimension >= 16 else 64):
+        code = ProductCode(shape[1], size, random)
         lists = [direction * _TRIALS + row for row, direction in map(code.decode, (first, second))]
         caught.append(len(np.unique(np.intersect1d(*lists) % _TRIALS)) / _TRIALS)
     return float(np.mean(caught))

@@ -12,9 +12,10 @@ from tests.support import assert_same_rows, rows
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
-def test_list_decoding_finds_exactly_the_directions_above_the_level():
+def test_list_decoding_finds_exactly_the_directions_above_the_level(monkeypatch):
+    monkeypatch.setattr("modelframe.llm.cap_filters._MAX_WORDS", 5)
     draw = np.random.default_rng(0)
-    code, vectors = ProductCode(80, 5, draw), unit(draw.normal(size=(200, 80)))
+    code, vectors = ProductCode(80, 5**4, draw), unit(draw.normal(size=(200, 80)))
     scores = code.block_scores(vectors)
     cosines = [scores[range(4), :, words].sum(axis=0) for words in product(range(5), repeat=4)]
     expected = np.argwhere(np.transpose(cosines) > code.level)
