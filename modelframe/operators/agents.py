@@ -2,7 +2,8 @@
 
 All requests advance together. In each turn the model is called on those still open, the tool
 calls it asks for are executed as one table, and their results are appended to the messages.
-A turn stores only what it added, and answers and traces are read off those tables.
+Each turn is stored without what can be derived again, and answers and traces are read off
+those tables.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.functions.arrays import count_of
+from modelframe.functions.arrays import bind, count_of
 from modelframe.functions.messages import (
     REQUEST_TIME_LEAD,
     USER_CONTEXT_LEAD,
@@ -26,7 +27,8 @@ from modelframe.models.chat import RESPONSE, ChatModel, ChatOptions
 from modelframe.models.signature import Signature
 from modelframe.operators.tools import Tools
 from modelframe.plans.joins import Lookup
-from modelframe.plans.workspace import materialize
+from modelframe.plans.sizing import task_count
+from modelframe.plans.workspace import materialize, repeatable
 from modelframe.sources.tables import MESSAGES, TOOL_CALLS, TOOLS
 
 # The type under which serving endpoints expect a catalog function in a request's tools.
@@ -48,14 +50,19 @@ class AgentRun:
     """What ``run_agents`` did. Each table has the requests' key.
 
     ``answers`` has status, answer, error, and the source_tool and source_id of the best search
-    result. ``traces`` has a row per model or tool call, numbered by ``step``. ``sent`` has the
-    endpoint and the messages of the first model call.
+    result; ``outcomes`` has these with the endpoint and system_message that the model got.
+    ``traces``, if they were kept, has a row per model or tool call, numbered by ``step``.
+    ``sent`` has the endpoint and the messages of the first model call.
     """
 
-    answers: DataFrame
-    traces: DataFrame
+    outcomes: DataFrame
+    traces: DataFrame | None
     sent: DataFrame
 
+    @property
+    def answers(self) -> DataFrame:
+        return self.outcomes.drop("endpoint", "system_message")
+
 
 @dataclass(frozen=True)
 class Agent:
@@ -128,33 +135,48 @@ def run_agents(
     tools: Tools,
     key: str = "request_id",
     max_turns: int = MAX_TURNS,
+    *,
+    toolsets: Lookup | None = None,
+    cohort: Column | None = None,
+    traced: bool = True,
 ) -> AgentRun:
     """Answer distinct requests that carry ``messages`` and their ``agent_settings``.
 
     The status is ok, unknown_agent, no_question, failed, or turn_limit if the model still wanted
     tools in the last of ``max_turns``. Only tools that the agent lists by name are executed.
     Every turn is materialized, so no model call is repeated.
+
+    ``toolsets`` supplies ``tool_names`` to requests that lack them, so that long lists are not
+    stored with every request. ``cohort``, an expression of the key, names small sets of similar
+    requests, which are kept side by side so that they compress well. Unless the run is
+    ``traced``, tool results go to the model only.
     """
-    opening = replied = materialize(_model_turn(_opening_state(requests, key), model, tools))
-    wants_tools, turns, calls = count_of("calls") > 0, [opening], []
-    while len(turns) < max_turns and not (waiting := replied.where(wants_tools)).isEmpty():
-        calls.append(materialize(_tool_turn(waiting, tools, key)))
-        resumed = _with_history(opening.where(wants_tools), _union(calls), len(calls), key)
-        replied = materialize(_model_turn(resumed, model, tools).drop("messages", "tools"))
-        turns.append(replied)
+    keys = list(dict.fromkeys([key, *(toolsets.keys if toolsets else [])]))
+
+    def equipped(rows: DataFrame) -> DataFrame:
+        return toolsets.attach(rows) if toolsets else rows
+
+    def stored_turn(pending: DataFrame, history: Column) -> DataFrame:
+        replied = _model_turn(pending, model, tools).withColumn("messages", history)
+        replied = replied.drop("tool_names") if toolsets else replied
+        return materialize(replied if traced else replied.drop("heard"))
+
+    opening = stored_turn(_opening_state(equipped(requests), keys), F.col("messages"))
+    wants_tools, turns, calls = count_of("calls.names") > 0, [opening], []
+    while len(turns) < max_turns and not (waiting := turns[-1].where(wants_tools)).isEmpty():
+        made = _tool_turn(equipped(waiting), tools, key)
+        calls.append(materialize(made) if traced else repeatable(made.drop("name", "arguments")))
+        served = _served(waiting, calls[-1], key, cohort)
+        history = F.when(wants_tools, F.col("messages"))
+        turns.append(stored_turn(_with_results(equipped(served)), history))
 
     status = F.when(F.isnotnull("error"), "failed").when(wants_tools, "turn_limit").otherwise("ok")
     outcome = [F.coalesce("refusal", status).alias("status"), "answer", "error"]
-    outcome += ["source.source_tool", "source.source_id"]
+    outcome += ["source.source_tool", "source.source_id", "endpoint", "system_message"]
     last_turns = [*(turn.where(~wants_tools) for turn in turns[:-1]), turns[-1]]
-    said = F.coalesce("answer", F.to_json("calls"))
-    model_span = [key, "step", F.lit("llm"), "endpoint", "heard", said, "error"]
-    tool_span = [key, "step", F.lit("tool"), "call.name", "call.arguments", "content", "error"]
-    spans = [turn.where("attempts > 0").select(model_span) for turn in turns]
-    spans += [made.select(tool_span) for made in calls]
     return AgentRun(
-        answers=_union([turn.select(key, *outcome) for turn in last_turns]),
-        traces=_union(spans).toDF(key, "step", "kind", "name", "input", "output", "error"),
+        outcomes=_union([turn.select(key, *outcome) for turn in last_turns]),
+        traces=_traces(list(map(equipped, turns)), calls, key) if traced else None,
         sent=opening.select(key, "endpoint", "messages"),
     )
 
@@ -176,7 +198,7 @@ def weekly_users(requests: DataFrame) -> DataFrame:
     )
 
 
-def _opening_state(requests: DataFrame, key: str) -> DataFrame:
+def _opening_state(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Requests as the model first sees them. A refused one has no messages and makes no call."""
     for name, kind in (("custom_inputs", "map<string,string>"), ("tools", TOOLS)):
         if name not in requests.columns:
@@ -186,8 +208,8 @@ def _opening_state(requests: DataFrame, key: str) -> DataFrame:
         F.isnull(last_text("messages")), "no_question"
     )
     turns = F.transform("messages", lambda turn: _turn(turn["role"], turn["content"]))
-    return with_tools(with_user_context(requests.withColumn("refusal", refusal))).select(
-        key,
+    return with_user_context(requests.withColumn("refusal", refusal)).select(
+        *keys,
         "refusal",
         "endpoint",
         "tools",
@@ -202,26 +224,63 @@ def _opening_state(requests: DataFrame, key: str) -> DataFrame:
 
 def _model_turn(pending: DataFrame, model: ChatModel, tools: Tools) -> DataFrame:
     said = first_choice("response")["message"]
-    heard = F.try_element_at("messages", F.lit(-1))["content"]
     declared = F.transform(
         "tools", lambda tool: tool.withField("parameters", tools.parameters(tool["name"]))
     )
-    replied = model.complete(
-        pending.withColumns({"tools": declared, "_tools": F.col("tools")}), ChatOptions()
-    )
-    columns = {"answer": said["content"], "calls": said["tool_calls"], "heard": heard}
-    return replied.withColumns(columns | {"tools": F.col("_tools")}).drop("response", "_tools")
+    offered = with_tools(pending.withColumn("_tools", F.col("tools"))).drop("return_trace")
+    replied = model.complete(offered.withColumn("tools", declared), ChatOptions())
+    first = F.get("messages", 0)
+    return replied.withColumns(
+        {
+            "answer": said["content"],
+            "calls": _packed_calls(said["tool_calls"]),
+            "heard": F.try_element_at("messages", F.lit(-1))["content"],
+            "system_message": F.when(first["role"] == "system", first["content"]),
+            "tools": F.col("_tools"),
+        }
+    ).drop("response", "_tools")
+
+
+def _packed_calls(calls: Column) -> Column:
+    """Calls as places in ``tool_names`` or, negated, in ``texts``, which has all else once."""
+
+    def packed(asked: Column, texts: Column) -> Column:
+        def place(text: Column) -> Column:
+            listed, other = F.array_position("tool_names", text), F.array_position(texts, text)
+            return F.when(other > 0, -other).otherwise(listed)
+
+        return F.struct(
+            texts.alias("texts"),
+            F.transform(asked["name"], place).cast("array<int>").alias("names"),
+            F.transform(asked["arguments"], place).cast("array<int>").alias("arguments"),
+        )
+
+    def with_texts(asked: Column) -> Column:
+        listed = F.coalesce("tool_names", F.array())
+        others = F.array_except(F.concat(asked["arguments"], asked["name"]), listed)
+        return F.when(F.isnotnull(asked), bind(others, lambda texts: packed(asked, texts)))
+
+    return bind(calls, with_texts)
+
+
+def _unpacked_calls() -> Column:
+    def text(place: Column) -> Column:
+        listed, other = F.get("tool_names", place - 1), F.get("calls.texts", -place - 1)
+        return F.when(place > 0, listed).otherwise(other)
+
+    def call(name: Column, arguments: Column) -> Column:
+        return F.struct(text(name).alias("name"), text(arguments).alias("arguments"))
+
+    return F.zip_with("calls.names", "calls.arguments", call)
 
 
 def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
-    """A row per call, with its result. The first of a request also has the message that asked."""
-    asking = _turn(F.lit("assistant"), F.col("answer"), tool_calls=F.col("calls"))
+    """A row per call, with its result."""
     permitted = F.when(F.array_contains("tool_names", F.col("call.name")), F.col("call.name"))
-    calls = waiting.select("*", F.posexplode("calls").alias("place", "call")).select(
+    calls = waiting.select("*", F.posexplode(_unpacked_calls()).alias("place", "call")).select(
         key,
         (F.col("step") + F.col("place") + 1).alias("step"),
-        F.when(F.col("place") == 0, asking).alias("asking"),
-        "call",
+        F.col("call.name").alias("called"),
         permitted.alias("name"),
         "call.arguments",
         "user_email",
@@ -234,30 +293,58 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
     return done.select(
         key,
         "step",
-        "asking",
-        "call",
+        F.col("called").alias("name"),
+        "arguments",
         F.to_json(F.struct(*result)).alias("content"),
         F.nullif("status", F.lit("ok")).alias("error"),
         source.cast(_SOURCE).alias("source"),
     )
 
 
-def _with_history(opening: DataFrame, calls: DataFrame, turns: int, key: str) -> DataFrame:
-    """The requests that called tools in each of ``turns``, with all that was said since."""
-    reply = _turn(F.lit("tool"), F.col("content"), name=F.coalesce("call.name", F.lit("")))
-    said = F.struct("step", F.array_compact(F.array("asking", reply)).alias("said"))
-    history = calls.groupBy(key).agg(
-        F.flatten(F.sort_array(F.collect_list(said))["said"]).alias("_history"),
-        F.min("source").alias("source"),
-        (F.max("step") + 1).alias("step"),
-        F.count("asking").alias("_turns"),
-    )
-    return (
-        opening.drop("source", "step", "answer", "calls", "heard", "attempts", "error")
-        .join(history.where(F.col("_turns") == turns).hint("merge"), key)
-        .withColumn("messages", F.concat("messages", "_history"))
-        .drop("_history", "_turns")
+def _served(waiting: DataFrame, calls: DataFrame, key: str, cohort: Column | None) -> DataFrame:
+    """Add to each request the results of its calls in order, and the best source among them."""
+    both = waiting.select(key, F.struct(*waiting.columns).alias("_request")).unionByName(
+        calls.select(key, "step", "content", "source"), allowMissingColumns=True
     )
+    by_request = both.groupBy(key)
+    if cohort is not None:
+        tasks = max(waiting.rdd.getNumPartitions(), task_count(waiting.sparkSession))
+        by_request = both.withColumn("_set", cohort).repartition(tasks, "_set").groupBy("_set", key)
+    return by_request.agg(
+        F.first("_request", ignorenulls=True).alias("_request"),
+        F.sort_array(F.collect_list(F.when(F.isnull("_request"), F.struct("step", "content"))))
+        .getField("content")
+        .alias("_results"),
+        F.min("source").alias("_source"),
+    ).select("_request.*", "_results", "_source")
+
+
+def _with_results(served: DataFrame) -> DataFrame:
+    """Append to ``messages`` the model's request for tools, and then each tool's result."""
+
+    def said(calls: Column) -> Column:
+        asking = _turn(F.lit("assistant"), F.col("answer"), tool_calls=calls)
+        return F.concat(F.array(asking), F.zip_with(calls, "_results", reply))
+
+    def reply(call: Column, result: Column) -> Column:
+        return _turn(F.lit("tool"), result, name=F.coalesce(call["name"], F.lit("")))
+
+    return served.withColumns(
+        {
+            "messages": F.concat("messages", bind(_unpacked_calls(), said)),
+            "source": F.least("source", "_source"),
+            "step": F.col("step") + count_of("_results") + 1,
+        }
+    ).drop("answer", "calls", "heard", "system_message", "attempts", "error", "_results", "_source")
+
+
+def _traces(turns: Sequence[DataFrame], calls: Sequence[DataFrame], key: str) -> DataFrame:
+    said = F.coalesce("answer", F.to_json(_unpacked_calls()))
+    model_span = [key, "step", F.lit("llm"), "endpoint", "heard", said, "error"]
+    tool_span = [key, "step", F.lit("tool"), "name", "arguments", "content", "error"]
+    spans = [turn.where("attempts > 0").select(model_span) for turn in turns]
+    spans += [made.select(tool_span) for made in calls]
+    return _union(spans).toDF(key, "step", "kind", "name", "input", "output", "error")
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Evaluating agents and their search tools on a table of cases with expected answers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ from modelframe.plans.workspace import materialize
 from modelframe.sources.store import Store
 from modelframe.sources.tables import require_columns
 
+# Cases are small, but each is multiplied by the agents and then by their tool calls.
+_TRIALS_PER_TASK = 50_000
+
 
 def load_cases(table: DataFrame) -> DataFrame:
     """The cases with ``inputs`` renamed to ``request``, their ``question`` and a ``status``.
@@ -101,21 +105,25 @@ def evaluate_packages(
     """
     store, agents = Store(cases.sparkSession, path), materialize(agents)
     everyone = agents.agg(F.collect_list("agent_id")).scalar()
+    asked = cases.where(F.isnotnull("question")).select("case_id", "request.messages")
+    tasks = math.ceil(asked.count() * agents.count() / _TRIALS_PER_TASK)
     trials = (
-        cases.where(F.isnotnull("question"))
-        .select("case_id", "request.messages", everyone.alias("everyone"))
+        asked.repartition(max(tasks, cases.sparkSession.sparkContext.defaultParallelism), "case_id")
+        .withColumn("everyone", everyone)
         .select("case_id", "messages", F.explode("everyone").alias("agent_id"))
         .withColumn("trial", F.struct("agent_id", "case_id"))
     )
-    packages = Lookup(agents, "agent_id")
-    run = run_agents(packages.attach(trials), model, tools, "trial", max_turns)
-    system_message = F.get("messages", 0)["content"].alias("system_message")
-    answers = run.answers.join(run.sent.select("trial", "endpoint", system_message), "trial")
+    requests = Lookup(agents.drop("tool_names"), "agent_id").attach(trials)
+    toolsets = Lookup(agents.select("agent_id", "tool_names"), "agent_id")
+    case = F.col("trial.case_id")
+    run = run_agents(
+        requests, model, tools, "trial", max_turns, toolsets=toolsets, cohort=case, traced=False
+    )
     versions = Lookup(agents.select("agent_id", "agent_name", "version"), "agent_id")
     has_all = F.coalesce(contains_all("given", "expected"), F.lit(False))
     results = store.append(
         "results",
-        versions.attach(answers.select("trial.*", "*").drop("trial"))
+        versions.attach(run.outcomes.select("trial.*", "*").drop("trial"))
         .join(cases.select("case_id", _expected()), "case_id")
         .withColumn("given", token_set("answer"))
         .withColumn("passed", F.when(F.size("expected") > 0, has_all))

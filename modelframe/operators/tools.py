@@ -18,7 +18,7 @@ from modelframe.plans.joins import DIGEST, Lookup, once_per_value, salted_join
 from modelframe.plans.matching import Entries
 from modelframe.plans.ordering import top_per_group
 from modelframe.plans.sizing import fits_broadcast
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, repeatable
 
 SEARCH_RESULT = ("status", "source_id", "text", "shared")
 SEARCH_PARAMETERS = json.dumps(
@@ -31,7 +31,7 @@ class Tools(Protocol):
         """The JSON Schema of a tool's arguments, which is declared to the model."""
 
     def run(self, calls: DataFrame) -> DataFrame:
-        """Add each call's ``status`` and the columns of its result. Equal calls are run once.
+        """Add each call's ``status`` and the columns of its result, alike for equal calls.
 
         A call has ``name``, ``arguments`` and, in an agent, the ``user_email`` of its caller.
         """
@@ -42,7 +42,8 @@ class PassageSearch:
     """One search tool per ``tool_name`` of ``passages``, taking ``{"query": text}``.
 
     The status is unknown_tool (not in ``catalog``, if given), not_search (no passages),
-    bad_arguments, no_match or ok. The passages are tokenised once, for all turns.
+    bad_arguments, no_match or ok. The passages are tokenised once, for all turns. If they fit
+    a broadcast, each call is answered where it lies; otherwise equal calls are searched once.
     """
 
     passages: DataFrame
@@ -57,22 +58,23 @@ class PassageSearch:
         return F.lit(SEARCH_PARAMETERS)
 
     def run(self, calls: DataFrame) -> DataFrame:
-        return once_per_value(calls, ["name", "arguments"], self._search)
-
-    def _search(self, calls: DataFrame) -> DataFrame:
-        refusal = (
-            F.when(F.isnull("_searches"), "unknown_tool")
-            .when(~F.col("_searches"), "not_search")
-            .when(F.isnull("_query"), "bad_arguments")
-        )
-        queries = (
-            _with_query(self._known.attach(calls))
-            .withColumn("status", refusal)
-            .withColumn("_query", F.when(F.isnull("status"), F.col("_query")))
-            .select(DIGEST, "status", *searching("_query", F.col("name")))
-        )
-        found = keyword_search(self._corpus, "source_id", queries, [DIGEST], keep_unmatched=True)
-        return found.withColumn("status", _outcome()).select(DIGEST, *SEARCH_RESULT)
+        marked = self._known.attach(repeatable(calls))
+        searches = F.coalesce("_searches", F.lit(False))
+        refusal = F.when(F.isnull("_searches"), "unknown_tool").otherwise("not_search")
+        refused = marked.where(~searches).select(*calls.columns, refusal.alias("status"))
+        asking = marked.where(searches).select(*calls.columns)
+        if self._corpus.shared:
+            found = self._search(asking.withColumn("_call", F.struct(*calls.columns)), "_call")
+            found = found.select("_call.*", *SEARCH_RESULT)
+        else:
+            found = once_per_value(asking, ["name", "arguments"], self._search)
+        return found.unionByName(refused, allowMissingColumns=True)
+
+    def _search(self, calls: DataFrame, key: str = DIGEST) -> DataFrame:
+        status = F.when(F.isnull("_query"), "bad_arguments").alias("status")
+        queries = _with_query(calls).select(key, status, *searching("_query", F.col("name")))
+        found = keyword_search(self._corpus, "source_id", queries, [key], keep_unmatched=True)
+        return found.withColumn("status", _outcome()).select(key, *SEARCH_RESULT)
 
     @cached_property
     def _corpus(self) -> Entries:

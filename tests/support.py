@@ -2,17 +2,23 @@
 
 import importlib
 import math
-from contextlib import contextmanager
+import os
+import re
+import threading
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from modelframe.plans.sizing import BROADCAST_SETTING
+from modelframe.plans.workspace import shared_folder
 from modelframe.sources.tables import SCHEMAS, local_table
 
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+_FINISHED_FILE = re.compile(r"shuffle_\w+\.data|part-\d+")
+
 
 @contextmanager
 def settings(spark, values):
@@ -29,6 +35,36 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def disk_use(spark):
+    """Yield a function that gives the bytes of the shuffle and checkpoint files made since."""
+    context = spark.sparkContext
+    shared = shared_folder(spark).removeprefix("file:")
+    blocks = context._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes, ended = [shared, *map(str, blocks.localDirs())], {}, threading.Event()
+
+    def scan():
+        for folder in folders:
+            for parent, _, names in os.walk(folder):
+                for name in filter(_FINISHED_FILE.fullmatch, names):
+                    with suppress(FileNotFoundError):
+                        sizes[parent, name] = Path(parent, name).stat().st_size
+        return sum(list(sizes.values()))
+
+    # Spark deletes such files whenever it collects garbage, so they are noted as they appear.
+    def watch():
+        while not ended.wait(0.5):
+            scan()
+
+    earlier, watcher = scan(), threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield lambda: scan() - earlier
+    finally:
+        ended.set()
+        watcher.join()
+
+
 def run_sql(data_dir, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

@@ -19,7 +19,7 @@ from modelframe.operators.traces import span_table, time_breakdown
 from modelframe.sources.store import Store
 from modelframe.sources.tables import MESSAGES, SCHEMAS, SPANS
 from tests.fakes import asking_for, scripted_chat
-from tests.support import rows, run_sql
+from tests.support import disk_use, rows, run_sql
 
 CONFIGS = "agent_id long, llm_endpoint string, agent_prompt string, tool_names array<string>"
 PASSAGES = "passage_id long, tool_name string, text string, refers_to long"
@@ -184,6 +184,35 @@ def test_an_agent_is_evaluated_as_it_was_packaged(spark, passages, log, tmp_path
             load_agents(store, name, version)
 
 
+def test_an_evaluation_does_not_store_the_question_with_every_tool_call(spark, passages, tmp_path):
+    draw = random.Random(15)
+    names = ["c.s.salt", *(f"c.s.{draw.randbytes(8).hex()}" for _ in range(40))]
+    configs = spark.createDataFrame([(n, "small", "Hi.", names) for n in range(10)], CONFIGS)
+    store = register_agents(configs, list_resources(configs, catalog_of(passages)), tmp_path / "a")
+    asked = [(n, ([("user", f"salt {draw.randbytes(50).hex()}")],), "price") for n in range(200)]
+    schema = f"case_id long, inputs struct<messages:{MESSAGES}>, expected_response string"
+    cases, tools = load_cases(spark.createDataFrame(asked, schema)), PassageSearch(passages)
+    with disk_use(spark) as used:
+        results = evaluate_packages(load_agents(store), cases, RetrievalModel(), tools, tmp_path)
+        assert used() < 1500 * 2000
+    outcomes = rows(results, "endpoint", "system_message", "source_id", "passed")
+    assert outcomes == [("small", "Hi.", 1, True)] * 2000
+
+
+def test_odd_tool_calls_come_back_to_the_model_as_it_made_them(spark, passages, log, either_plan):
+    salt = '{"query":"salt"}'
+    made = [("c.s.salt", salt), (None, salt), ("c.s.salt", None), ("x", "c.s.salt"), (salt, "x")]
+    calls = [{"name": name, "arguments": arguments} for name, arguments in made]
+    model = scripted_chat(log, {"go": {"choices": [{"message": {"tool_calls": calls}}]}}, "Done.")
+    requests = configured(spark, [None, "c.s.salt", "c.s.salt"], ("go", None, None))
+    spans = run_agents(requests, model, PassageSearch(passages)).traces.where("kind = 'tool'")
+    errors = [None, "unknown_tool", "bad_arguments", "unknown_tool", "unknown_tool"]
+    assert [row[1:] for row in rows(spans, "step", "name", "input")] == made
+    assert [error for _, error in rows(spans, "step", "error")] == errors
+    asking = log.entries()[1]["messages"][2]["tool_calls"]
+    assert [(call.get("name"), call.get("arguments")) for call in asking] == made
+
+
 def test_functions_are_declared_checked_and_run_once_per_distinct_call(spark, log):
     sizes = []
 
