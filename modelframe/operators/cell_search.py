@@ -4,6 +4,7 @@ This is the inverted file of Jégou et al. (2011) without compression: distances
 only the choice of cells is approximate. Each query probes more cells until they stop mattering.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -44,11 +45,16 @@ def calibrate(
 
 
 def search_cells(
-    members: VectorTable, queries: VectorTable, count: int, many_queries: bool = False
+    members: VectorTable,
+    queries: VectorTable,
+    count: int,
+    many_queries: bool = False,
+    tour: Sequence[int] | None = None,
 ) -> DataFrame:
     """The nearest entries within the cells in each query's ``SCOPES``.
 
-    Unless the queries reach thousands of cells, no other cell is read.
+    Unless the queries reach thousands of cells, no other cell is read. With the cells' ``tour``,
+    many queries are shuffled once to each group of near cells rather than to each cell.
     """
     stored = members.rows
     if not many_queries:
@@ -57,7 +63,8 @@ def search_cells(
         if len(reached) <= _MAX_PUSHED_CELLS:
             stored = stored.where(f"{CELL} IN ({', '.join(map(str, sorted(reached) or [-1]))})")
     scoped = members.with_rows(stored.withColumnRenamed(CELL, SCOPE))
-    return nearest(scoped, queries, count, expect_small=None if many_queries else "queries")
+    small = None if many_queries else "queries"
+    return nearest(scoped, queries, count, expect_small=small, scope_order=tour)
 
 
 def search_widening(
@@ -81,11 +88,12 @@ def search_widening(
     hit = F.struct(F.struct("distance", *details).alias("entry"), "_found_in")
     state = queries.sound().rows.withColumn("_probed", F.array().cast("array<int>"))
     probes, settled = max(probes, _MIN_PROBES), []
+    tour = centres.tour() if many_queries else None
     while True:
         ranked = centres.with_closest(queries.with_rows(state), probes)
         routed = materialize(ranked.withColumn(SCOPES, F.array_except(CLOSEST, "_probed")))
         asked = queries.with_rows(routed).keeping(SCOPES)
-        found = search_cells(members, asked, count, many_queries)
+        found = search_cells(members, asked, count, many_queries, tour)
         new = found.groupBy(queries.key).agg(F.collect_list(hit).alias("_new"))
         hits = F.concat(F.coalesce("_new", F.array()), *(["_hits"] if settled else []))
         nearer = F.slice(CLOSEST, 1, (probes + 1) // 2)
@@ -94,7 +102,7 @@ def search_widening(
             routed.join(new.hint("merge"), queries.key, "left")
             .withColumn("_hits", F.slice(F.sort_array(hits), 1, count))
             .withColumn("_open", (sure < recall * count) & F.lit(probes < centres.count))
-            .withColumn("_probed", F.concat("_probed", SCOPES))
+            .withColumn("_probed", F.when(F.col("_open"), F.concat("_probed", SCOPES)))
             .withColumn(queries.vector, F.when(F.col("_open"), F.col(queries.vector)))
             .drop("_new", CLOSEST, SCOPES)
         )

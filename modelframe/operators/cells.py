@@ -7,9 +7,10 @@ in its closest regions. Up to some sixteen million vectors, one region holds all
 
 import math
 import warnings
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _CENTRES_PER_TASK = 512
 _SAMPLE_PASSES = 25
 _SEED_DIMENSIONS = 128
 _MIN_REGIONS = 4
+_SUMS_PER_TASK = 4096
+_SLICE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,19 @@ class Centres:
         centred = Lookup(self.table.select(CELL, "centre"), CELL).attach(members.rows)
         return centred.withColumn("distance", distance).drop("centre")
 
+    def tour(self) -> list[int]:
+        """All cells, region by region, in an order that keeps near ones together."""
+
+        def walk(region: pa.Table) -> pa.Table:
+            region = region.sort_by(CELL)
+            visited = region.drop_columns("centre").take(_walk(to_matrix(region["centre"])))
+            return visited.append_column("place", pa.array(np.arange(len(region))))
+
+        ship_package(self.table.sparkSession)
+        regions = self.table.select(CELL, "region", "centre").groupBy("region")
+        places = regions.applyInArrow(walk, f"{CELL} int, region int, place long").toArrow()
+        return places.sort_by([("region", "ascending"), ("place", "ascending")])[CELL].to_pylist()
+
     @cached_property
     def _all(self) -> Broadcast:
         """The centres of a single region, which are ``cells_per_region`` at most."""
@@ -154,7 +170,8 @@ def _train_regions(vectors: VectorTable, size: int, wanted: int) -> np.ndarray:
     sample = drawn(vectors, size, _SAMPLE_PER_CENTRE * wanted)
     tasks = math.ceil(wanted / _SAMPLE_PER_CENTRE)
     ordered = sample.repartition(tasks, vectors.key).sortWithinPartitions(vectors.key)
-    points = materialize(ordered.select(array_to_vector(vectors.vector).alias("features")))
+    plain = vectors.with_rows(ordered).unpacked().rows
+    points = materialize(plain.select(array_to_vector(vectors.vector).alias("features")))
     return np.array(KMeans(k=wanted, seed=0).fit(points).clusterCenters())
 
 
@@ -190,7 +207,8 @@ def _train_centres(vectors: VectorTable, size: int, wanted: int, regions: np.nda
 def _with_means(vectors: VectorTable, centres: Centres) -> tuple[Centres, Centres]:
     """The centres that attract any vector, and the means of what they attract."""
     members = centres.assign(vectors).rows.select(CELL, F.lit(1).cast("long"), vectors.vector)
-    sums = members.mapInArrow(_sum_by_cell, _SUMS).repartition(CELL).mapInArrow(_sum_all, _SUMS)
+    per_task = members.mapInArrow(partial(_sum_by_cell, most=_SUMS_PER_TASK), _SUMS)
+    sums = per_task.repartition(CELL).mapInArrow(_sum_by_cell, _SUMS)
     mean = F.transform("total", lambda total: total / F.col("size")).alias("mean")
     table = materialize(centres.table.join(sums.select(CELL, mean), CELL))
     count = table.count()
@@ -207,23 +225,45 @@ def _renumbered(table: DataFrame) -> tuple[DataFrame, int]:
     return numbered.withColumn(CELL, F.col("position").cast("int")).drop("position"), count
 
 
-def _sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and cell, the sums of the sizes and of the vectors."""
-    for batch in batches:
-        cells, sizes, vectors = batch.sort_by(CELL).columns
-        cells, starts = np.unique(cells.to_numpy(), return_index=True)
-        totals = [
-            part.sum(axis=0, dtype=np.float64) for part in np.split(to_matrix(vectors), starts[1:])
-        ]
-        sizes = np.add.reduceat(sizes.to_numpy(), starts)
-        yield pa.record_batch({CELL: cells, "size": sizes, "total": to_lists(np.array(totals))})
+def _sum_by_cell(
+    batches: Iterator[pa.RecordBatch], most: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """Per cell, the sums of the sizes and of the vectors; in parts beyond ``most`` cells."""
+    sizes, totals = Counter(), {}
 
+    def drained() -> pa.RecordBatch:
+        cells = list(sizes)
+        size, total = (np.array([sums.pop(cell) for cell in cells]) for sums in (sizes, totals))
+        return pa.record_batch({CELL: np.int32(cells), "size": size, "total": to_lists(total)})
 
-def _sum_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = []
     for batch in batches:
-        total = list(_sum_by_cell([pa.concat_batches([*total, *_sum_by_cell([batch])])]))
-    yield from total
+        for start in range(0, len(batch), _SLICE_ROWS):
+            cells, counts, vectors = batch[start : start + _SLICE_ROWS].columns
+            members = zip(cells.to_pylist(), counts.to_pylist(), to_matrix(vectors), strict=True)
+            for cell, count, vector in members:
+                if cell not in totals:
+                    totals[cell] = np.zeros(len(vector))
+                totals[cell] += vector
+                sizes[cell] += count
+            if len(sizes) > most:
+                yield drained()
+    if sizes:
+        yield drained()
+
+
+def _walk(centres: np.ndarray) -> list[int]:
+    """The order in which Prim's algorithm reaches the centres: one cluster after another."""
+    points = centres - centres.mean(axis=0)
+    if points.shape[1] > _SEED_DIMENSIONS:
+        shape = points.shape[1], _SEED_DIMENSIONS
+        points = points @ np.random.default_rng(0).standard_normal(shape)
+    squares, gaps = np.square(points).sum(axis=1), np.full(len(points), np.inf)
+    order, waiting = [0], np.arange(1, len(points))
+    while len(waiting):
+        gaps = np.minimum(gaps, squares + squares[order[-1]] - 2 * (points @ points[order[-1]]))
+        order.append(waiting[gaps[waiting].argmin()])
+        waiting = waiting[waiting != order[-1]]
+    return order
 
 
 def _k_means(sample: np.ndarray, wanted: int) -> np.ndarray:

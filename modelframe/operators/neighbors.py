@@ -28,10 +28,11 @@ def similarity_join(
 ) -> DataFrame:
     """The columns of each query, with ``neighbors``: about its ``count`` nearest entries in order.
 
-    A neighbour has its distance and the entry's other columns. Both sides are shuffled by
-    cell, and neither is broadcast. Equal query vectors are searched once, and of equal entry
-    vectors only the ``count`` lowest keys take part, since no other could rank.
+    A neighbour has its distance and the entry's other columns. Both sides are packed and shuffled
+    by groups of near cells, and neither is broadcast. Equal query vectors are searched once, and
+    of equal entry vectors only the ``count`` lowest keys take part, since no other could rank.
     """
+    entries = entries.packed()
     marked = entries.rows.withColumn("_content", fingerprint(entries.vector))
     contenders = top_per_group(marked, ["_content"], [entries.key], count).drop("_content", "rank")
     stored = entries.with_rows(contenders).materialized()
@@ -40,8 +41,8 @@ def similarity_join(
     probes = calibrate(members, members.rows.count(), means, count, recall)
 
     asking = queries.rows.withColumn("_content", fingerprint(queries.vector))
-    distinct = asking.select("_content", queries.vector).dropDuplicates(["_content"])
-    searched = VectorTable(distinct, "_content", queries.vector, queries.dimension)
+    asked = VectorTable(asking, "_content", queries.vector, queries.dimension).keeping().packed()
+    searched = asked.with_rows(asked.rows.dropDuplicates(["_content"]))
     found = search_widening(members, means, probes, searched, count, recall, many_queries=True)
     return Lookup(found, "_content").attach(asking.drop(queries.vector)).drop("_content")
 
@@ -50,7 +51,7 @@ def neighbor_graph(
     table: VectorTable, count: int, settings: CellSettings | None = None
 ) -> DataFrame:
     """For every row, about its ``count`` nearest other rows: key, rank, neighbor_id, distance."""
-    table, key = table.keeping().materialized(), table.key
+    table, key = table.keeping().packed().materialized(), table.key
     others = F.filter("neighbors", lambda neighbor: neighbor[key] != F.col(key))
     return (
         similarity_join(table, table, count + 1, settings=settings)

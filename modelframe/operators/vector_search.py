@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelframe.functions.vectors import is_sound
 from modelframe.models.embedding import Embedder
 from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
 from modelframe.plans.matching import SmallSide, top_matches
-from modelframe.plans.matrices import to_lists, to_matrix
-from modelframe.plans.workspace import materialize
+from modelframe.plans.matrices import is_packed, pack, to_lists, to_matrix
+from modelframe.plans.workspace import materialize, ship_package
 
 METRICS = ("euclidean", "cosine", "dot")
 
@@ -47,8 +48,31 @@ class VectorTable:
 
     def sound(self) -> "VectorTable":
         """Only the rows whose vector has the right length and finite elements."""
+        if self.is_packed:
+            return self
         return self.with_rows(self.rows.where(is_sound(self.vector, self.dimension)))
 
+    @property
+    def is_packed(self) -> bool:
+        return self.rows.select(self.vector).schema[0].dataType == T.BinaryType()
+
+    def packed(self) -> "VectorTable":
+        """The sound rows with their vectors compressed, for plans that store and shuffle them."""
+        if self.is_packed:
+            return self
+        ship_package(self.rows.sparkSession)
+        compress = F.arrow_udf(pack, "binary").asNondeterministic()
+        return self.with_rows(self.sound().rows.withColumn(self.vector, compress(self.vector)))
+
+    def unpacked(self) -> "VectorTable":
+        @F.arrow_udf("array<double>")
+        def expand(vectors: pa.Array) -> pa.Array:
+            return to_lists(to_matrix(vectors).astype(np.float64))
+
+        if not self.is_packed:
+            return self
+        return self.with_rows(self.rows.withColumn(self.vector, expand(self.vector)))
+
     def materialized(self) -> "VectorTable":
         return self.with_rows(materialize(self.rows))
 
@@ -61,6 +85,7 @@ def nearest(
     *,
     same: str | None = None,
     expect_small: SmallSide = "queries",
+    scope_order: Sequence[int] | None = None,
 ) -> DataFrame:
     """The ``count`` closest entries of every sound query, with ``rank`` from 1.
 
@@ -68,13 +93,15 @@ def nearest(
     decimals before ranking; under cosine, zero vectors neither find nor are found. Ties go to
     the lower key. ``count`` may be a column of the queries. ``same`` names a column of both
     tables in which an entry must equal the query. ``expect_small`` names the side to broadcast
-    if it is measured to fit.
+    if it is measured to fit. See ``top_matches`` for ``scope_order``.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
     if entries.dimension != queries.dimension:
         raise ValueError(f"entries have {entries.dimension} dimensions, not {queries.dimension}")
-    stored = entries.rows.where(F.array_size(entries.vector) == entries.dimension)
+    stored = entries.rows
+    if not entries.is_packed:
+        stored = stored.where(F.array_size(entries.vector) == entries.dimension)
     asked = queries.sound().rows.withColumn(WANTED, F.lit(count)).where(F.col(WANTED) > 0)
     if same:
         stored = stored.withColumn(SCOPE, F.col(same))
@@ -86,6 +113,7 @@ def nearest(
         entry_key=entries.key,
         query_keys=[queries.key],
         expect_small=expect_small,
+        scope_order=scope_order,
     )
     if metric == "euclidean":
         return found.withColumnRenamed(COST, "distance")
@@ -120,13 +148,23 @@ class _VectorScorer:
 
     def __init__(self, metric: str, entries: pa.Array, queries: pa.Array):
         self.metric = metric
-        self.entries, self.queries = to_matrix(entries), to_matrix(queries)
+        self.entries = entries if is_packed(entries) else to_matrix(entries)
+        self.queries = to_matrix(queries)
 
     def best(
         self, entries: np.ndarray, queries: np.ndarray, wanted: np.ndarray
     ) -> Iterator[Matches]:
-        entries = self._without_surplus_copies(entries, wanted.max())
-        stored = self.entries[entries].astype(np.float64)
+        step = max(1, _MATRIX_CELLS // self.queries.shape[1])
+        for start in range(0, len(entries), step):
+            yield from self._best_among(entries[start : start + step], queries, wanted)
+
+    def _best_among(
+        self, entries: np.ndarray, queries: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[Matches]:
+        is_plain = isinstance(self.entries, np.ndarray)
+        stored = self.entries[entries] if is_plain else to_matrix(self.entries.take(entries))
+        can_rank = _first_copies(stored, wanted.max())
+        entries, stored = entries[can_rank], stored[can_rank].astype(np.float64)
         stored_squares = np.einsum("ij,ij->i", stored, stored)
         last_place = np.minimum(wanted, len(entries)) - 1
         step = max(1, _MATRIX_CELLS // max(stored.shape))
@@ -141,15 +179,6 @@ class _VectorScorer:
             kept = np.lexsort((exact, i))[np.arange(len(i)) - np.searchsorted(i, i) <= places[i]]
             yield rows[i[kept]], entries[j[kept]], exact[kept]
 
-    def _without_surplus_copies(self, entries: np.ndarray, count: int) -> np.ndarray:
-        """Of equal vectors only the first ``count`` can rank; the rest would all tie with them."""
-        seen, kept = Counter(), []
-        for row in entries.tolist():
-            content = self.entries[row].tobytes()
-            seen[content] += 1
-            kept.append(seen[content] <= count)
-        return entries[kept]
-
     def _costs(
         self, asked: np.ndarray, stored: np.ndarray, stored_squares: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray | float]:
@@ -165,6 +194,15 @@ class _VectorScorer:
         return -np.trunc(products * 1e9 + np.copysign(0.5, products)) / 1e9, 0.0
 
 
+def _first_copies(vectors: np.ndarray, count: int) -> list[bool]:
+    """Of equal vectors only the first ``count`` can rank; the rest would all tie with them."""
+    seen, kept = Counter(), []
+    for content in map(np.ndarray.tobytes, vectors):
+        seen[content] += 1
+        kept.append(seen[content] <= count)
+    return kept
+
+
 def _distances(asked: np.ndarray, stored: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Distances by subtraction, so that equal vectors tie exactly in whichever task they lie."""
     distances, step = np.empty(len(i)), max(1, (1 << 17) // stored.shape[1])

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from modelframe.plans.matrices import is_packed
+
 FEATURES = "_features"  # both sides: the array that the scorer compares
 SCOPE = "_scope"  # entries, optional: the part of the table that the entry belongs to
 SCOPES = "_scopes"  # queries, with SCOPE: the distinct parts that the query searches
@@ -19,6 +21,9 @@ COST = "_cost"  # result: lower is better
 # Results leave a task in small batches, since one long entry may be the match of every query.
 _OUTPUT_ROWS = 1024
 
+# Packed queries are expanded this many at a time.
+_UNPACKED_ROWS = 8192
+
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -46,7 +51,12 @@ class BlockMatcher:
     keep_unmatched: bool
 
     def __call__(self, entries: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        entries, queries = entries.combine_chunks(), queries.combine_chunks()
+        entries = entries.combine_chunks()
+        step = _UNPACKED_ROWS if is_packed(queries[FEATURES]) else max(len(queries), 1)
+        for start in range(0, len(queries), step):
+            yield from self._winners(entries, queries[start : start + step].combine_chunks())
+
+    def _winners(self, entries: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         none = np.empty(0, dtype=np.int64)
         parts = [(none, none, np.empty(0), none), *self._ranked(entries, queries)]
         query_rows, entry_rows, costs, ranks = map(np.concatenate, zip(*parts, strict=True))

@@ -7,7 +7,8 @@ leave the task. Query-entry pairs never become rows.
 If the side expected to be small is measured to fit, it is broadcast and the other side is not
 shuffled; queries may go in several portions. Otherwise both sides are hashed by scope into
 buckets, and a bucket too large for one task is cut into a grid of blocks, so a hot scope is
-spread over many tasks and stays whole.
+spread over many tasks and stays whole. Scopes that are known to be searched together are not
+hashed but share a bucket, so that a query is copied to few buckets however many it names.
 """
 
 import math
@@ -62,11 +63,14 @@ def top_matches(
     expect_small: SmallSide,
     each_scope: str | None = None,
     keep_unmatched: bool = False,
+    scope_order: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each query's best entries, with the other columns of both sides, ``COST`` and ``rank``.
 
     Ties go to the lower ``entry_key``. ``each_scope`` names an entry column whose every value
     gets a ranking of its own. ``keep_unmatched`` gives a query without matches one row of nulls.
+    ``scope_order`` lists all scopes, which are numbered from 0, so that those searched together
+    are close. Both sides are then read in place several times, and should be stored.
     """
     prepared = entries if isinstance(entries, Entries) else Entries(entries)
     entries = prepared.rows
@@ -89,7 +93,11 @@ def top_matches(
     if expect_small == "entries" and prepared.shared:
         return _beside(queries, prepared.shared, match, schema).drop(WANTED)
 
-    queries, portions = materialize(queries.withColumn("_bucket", F.lit(0))), math.inf
+    def stored(side: DataFrame) -> DataFrame:
+        side = side.withColumn("_bucket", F.lit(0))
+        return materialize(side) if scope_order is None else side
+
+    queries, portions = stored(queries), math.inf
     if expect_small == "queries" and not keep_unmatched:
         limit = broadcast_limit(queries.sparkSession)
         portions = measured_bytes(queries) // limit + 1 if limit > 0 else portions
@@ -97,9 +105,8 @@ def top_matches(
     if few_queries:
         found, most_wanted = _in_portions(entries, queries, match, schema, query_keys, portions)
     else:
-        entries = materialize(entries.withColumn("_bucket", F.lit(0)))
         most_wanted = queries.agg(F.max(WANTED)).collect()[0][0] or 1
-        found = _in_blocks(entries, queries, match, schema, query_keys)
+        found = _in_blocks(stored(entries), queries, match, schema, query_keys, scope_order)
 
     def best(candidates: DataFrame, count: int) -> DataFrame:
         groups = [*query_keys, each_scope] if each_scope else query_keys
@@ -161,18 +168,20 @@ def _in_blocks(
     match: BlockMatcher,
     schema: T.StructType,
     query_keys: Sequence[str],
+    scope_order: Sequence[int] | None,
 ) -> DataFrame:
     """Shuffle both sides into pairs of blocks of bounded size and match each pair."""
     spark, cores = entries.sparkSession, entries.sparkSession.sparkContext.defaultParallelism
     block = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ELEMENTS)))
-    weight = F.coalesce(F.array_size(FEATURES), F.lit(0)) + _ROW_ELEMENTS
-    if SCOPE in entries.columns:
-        total = entries.agg(F.sum(weight)).collect()[0][0] or 0
+    if scope_order is not None:
+        entries, queries = _by_run(entries, queries, scope_order, block)
+    elif SCOPE in entries.columns:
+        total = entries.agg(_weight(entries)).collect()[0][0] or 0
         buckets = max(cores, math.ceil(2 * total / block))
         entries, queries = _by_bucket(entries, queries, buckets)
 
     def blocks_per_bucket(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("_bucket").agg(F.ceil(F.sum(weight) / block).alias(name))
+        return side.groupBy("_bucket").agg(F.ceil(_weight(side) / block).alias(name))
 
     grid = materialize(
         blocks_per_bucket(queries, "_query_blocks")
@@ -205,6 +214,36 @@ def _in_blocks(
     return entry_blocks.cogroup(query_blocks).applyInArrow(match_blocks, schema)
 
 
+def _weight(side: DataFrame) -> Column:
+    """The elements in a group of rows. Of features that are no array, eight bytes make one."""
+    is_array = isinstance(side.schema[FEATURES].dataType, T.ArrayType)
+    elements = F.array_size(FEATURES) if is_array else F.ceil(F.octet_length(FEATURES) / 8)
+    return F.sum(F.coalesce(elements, F.lit(0)) + _ROW_ELEMENTS)
+
+
+def _by_run(
+    entries: DataFrame, queries: DataFrame, scope_order: Sequence[int], block: int
+) -> tuple[DataFrame, DataFrame]:
+    """Fill buckets with runs of scopes. A query takes to a bucket only the scopes that it has."""
+    weights = dict(entries.groupBy(SCOPE).agg(_weight(entries)).collect())
+    room = min(block, sum(weights.values()) / entries.sparkSession.sparkContext.defaultParallelism)
+    numbers, current, filled = [0] * len(scope_order), 0, 0
+    for scope in scope_order:
+        weight = weights.get(scope, 0)
+        if filled + weight > room:
+            current, filled = current + 1, 0
+        numbers[scope], filled = current, filled + weight
+    buckets = F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")
+    reached = F.array_distinct(F.transform(SCOPES, lambda scope: F.get(buckets, scope)))
+    own = F.filter(SCOPES, lambda scope: F.get(buckets, scope) == F.col("_bucket"))
+    return (
+        entries.withColumn("_bucket", F.get(buckets, F.col(SCOPE))),
+        queries.withColumn("_bucket", F.explode_outer(reached))
+        .fillna(-1, ["_bucket"])
+        .withColumn(SCOPES, own),
+    )
+
+
 def _by_bucket(entries: DataFrame, queries: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Hash scopes into buckets. A query goes once to each bucket that has one of its scopes."""
 

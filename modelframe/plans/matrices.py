@@ -1,5 +1,6 @@
 """NumPy inside tasks: moving matrices in and out of Arrow, and summing them over a table."""
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,11 +17,31 @@ AddBatch = Callable[[np.ndarray, pa.RecordBatch], None]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-null lists of equal length as the rows of a matrix."""
+    """Non-null lists of equal length, plain or packed, as the rows of a matrix."""
+    if is_packed(vectors):
+        return _unpack(vectors.to_pylist())
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def pack(vectors: pa.Array) -> pa.Array:
+    """Non-null lists of equal length as compressed bytes, without loss. Equal lists pack alike.
+
+    The numbers' bytes are grouped by place, since signs and exponents repeat where digits do not.
+    """
+
+    def packed(row: np.ndarray) -> bytes:
+        row, coder = row + 0.0, zlib.compressobj(1, wbits=-15, strategy=zlib.Z_RLE)
+        planes = row.view(np.uint8).reshape(-1, row.itemsize).T.tobytes()
+        return bytes([row.itemsize]) + coder.compress(planes) + coder.flush()
+
+    return pa.array(map(packed, to_matrix(vectors)), pa.binary())
+
+
+def is_packed(vectors: pa.Array | pa.ChunkedArray) -> bool:
+    return vectors.type in (pa.binary(), pa.large_binary())
+
+
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
     """The rows of a matrix as lists, with a null put in wherever ``present`` is false."""
     if present is None:
@@ -59,6 +80,14 @@ def sum_over(
     return _total(sums.toArrow().to_batches(), _add_sums, shape)
 
 
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    if not packed:
+        return np.zeros((0, 0))
+    width, content = packed[0][0], b"".join(zlib.decompress(row[1:], -15) for row in packed)
+    planes = np.frombuffer(content, np.uint8).reshape(len(packed), width, -1)
+    return np.stack([planes[:, place] for place in range(width)], axis=2).view(f"f{width}")[..., 0]
+
+
 def _add_sums(total: np.ndarray, batch: pa.RecordBatch) -> None:
     add_rows(total, batch["row"].to_numpy(), to_matrix(batch["values"]))
 

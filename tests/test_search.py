@@ -15,8 +15,9 @@ from modelframe.operators.keyword_search import keyword_search, searchable, sear
 from modelframe.operators.neighbors import neighbor_graph
 from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import METRICS, VectorTable, nearest, nearest_to
+from modelframe.plans.matching import BLOCK_SETTING
 from modelframe.plans.sizing import BROADCAST_SETTING
-from tests.support import assert_same_rows, plan_of, rows, run_sql, settings
+from tests.support import assert_same_rows, disk_use, plan_of, rows, run_sql, settings
 
 
 def vector_table(spark, key, vectors, **columns) -> VectorTable:
@@ -122,6 +123,32 @@ def test_the_graph_is_accurate_even_for_vectors_without_clusters(spark):
     assert_near_enough(rows(graph), vectors, vectors, 2, without_self=True)
 
 
+def test_the_graph_does_not_copy_a_vector_for_every_cell_that_it_probes(spark):
+    draw = np.random.default_rng(16)
+    points = 4 * draw.standard_normal((4, 512)).repeat(300, axis=0) + draw.normal(size=(1200, 512))
+    points = points.astype(np.float32)
+    with settings(spark, {BLOCK_SETTING: 150_000}), disk_use(spark) as used:
+        graph = rows(neighbor_graph(vector_table(spark, "id", points.tolist()), 2))
+        assert used() < 26 * points.nbytes
+    vectors = dict(enumerate(points.astype(float)))
+    assert_near_enough(graph, vectors, vectors, 2, without_self=True)
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_packing_keeps_every_sound_vector_exactly(spark, kind):
+    given = [[0.1, -3e38], [1e-45, 0.0], None, [1.0], [None, 1.0], [math.nan, 1.0]]
+    data = spark.createDataFrame(list(enumerate(given)), f"id long, vector array<{kind}>")
+    assert rows(VectorTable(data, "id", "vector", 2).packed().unpacked().rows) == rows(data)[:2]
+
+
+def test_the_graph_is_accurate_across_regions(spark):
+    points = np.random.default_rng(17).standard_normal((200, 4)).astype(np.float32)
+    cells = CellSettings(cells_per_region=6, tolerance=1)
+    graph = neighbor_graph(vector_table(spark, "id", points.tolist()), 2, cells)
+    vectors = dict(enumerate(points.astype(float)))
+    assert_near_enough(rows(graph), vectors, vectors, 2, without_self=True)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_a_tiny_graph_has_as_many_neighbors_as_exist(spark, size):
     table = vector_table(spark, "id", [[float(number**2)] for number in range(size)])
