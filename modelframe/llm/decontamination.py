@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from modelframe.llm.ragged import mix
 from modelframe.llm.rows import attach, free_name, row_key
-from modelframe.llm.texts import Words, prepare_workers, slabs, utf8
+from modelframe.llm.texts import Words, slabs, utf8
 from modelframe.plans.joins import Lookup
 from modelframe.plans.matrices import to_lists
 from modelframe.plans.sizing import spread
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, prepare_workers
 
 _MAX_SIEVE_BITS = 27
 

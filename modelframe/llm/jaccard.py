@@ -23,7 +23,7 @@ from modelframe.llm.count_tree import CountForest
 from modelframe.llm.ragged import changes, portions
 from modelframe.llm.rows import attach, free_name, id_in, row_key
 from modelframe.llm.shingles import FREQUENCY_SLOTS, Points, ShingleSets
-from modelframe.llm.texts import SLAB_BYTES, prepare_workers, slabs, utf8, with_text_results
+from modelframe.llm.texts import SLAB_BYTES, slabs, utf8, with_text_results
 from modelframe.llm.tiles import (
     ONLY,
     block_among,
@@ -35,7 +35,7 @@ from modelframe.llm.tiles import (
 from modelframe.plans.joins import Lookup, salted_join
 from modelframe.plans.matrices import sum_over
 from modelframe.plans.sizing import spread
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, prepare_workers
 from modelframe.sources.tables import empty_table
 
 # Pairs are listed in full once no cell has more sets than this outside its largest group.

@@ -33,9 +33,9 @@ from modelframe.llm.suffix_sample import (
     leading,
     padded_rows,
 )
-from modelframe.llm.texts import Texts, prepare_workers, slabs, utf8
+from modelframe.llm.texts import Texts, slabs, utf8
 from modelframe.plans.sizing import spread, task_count
-from modelframe.plans.workspace import materialize
+from modelframe.plans.workspace import materialize, prepare_workers
 
 _SLAB_BYTES = 4 << 20
 _RUN_BYTES = 12 << 20

@@ -6,31 +6,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelframe.llm.ragged import GOLDEN, mix, offsets_of, portions, ranges, sums
 from modelframe.llm.rows import free_name
-from modelframe.plans.workspace import ship_package
+from modelframe.plans.workspace import prepare_workers
 
 # Texts are worked on this many bytes at a time, which bounds the memory of a Python worker.
 SLAB_BYTES = 1 << 20
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the package, and have texts sent in small batches unless the session says otherwise.
-
-    Spark's default of 64 MB is held several times over, outside the heap, for every task.
-    """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def utf8(column: str | Column) -> Column:
     """The bytes of a text column, with null as empty."""
     column = F.col(column) if isinstance(column, str) else column

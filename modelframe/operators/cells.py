@@ -23,7 +23,7 @@ from modelframe.plans.blocks import SCOPE, SCOPES
 from modelframe.plans.joins import Lookup
 from modelframe.plans.matrices import to_lists, to_matrix
 from modelframe.plans.ordering import with_position
-from modelframe.plans.workspace import materialize, repeatable, ship_package
+from modelframe.plans.workspace import materialize, prepare_workers, repeatable
 
 CELL = "cell"
 CLOSEST = "_closest"
@@ -105,7 +105,7 @@ class Centres:
             visited = region.drop_columns("centre").take(_walk(to_matrix(region["centre"])))
             return visited.append_column("place", pa.array(np.arange(len(region))))
 
-        ship_package(self.table.sparkSession)
+        prepare_workers(self.table.sparkSession)
         regions = self.table.select(CELL, "region", "centre").groupBy("region")
         places = regions.applyInArrow(walk, f"{CELL} int, region int, place long").toArrow()
         return places.sort_by([("region", "ascending"), ("place", "ascending")])[CELL].to_pylist()
@@ -120,7 +120,7 @@ class Centres:
         return self._share(self.regions)
 
     def _share(self, matrix: np.ndarray) -> Broadcast:
-        ship_package(self.table.sparkSession)
+        prepare_workers(self.table.sparkSession)
         return self.table.sparkSession.sparkContext.broadcast(matrix)
 
 
@@ -131,7 +131,7 @@ def divide(vectors: VectorTable, settings: CellSettings) -> tuple[Centres, Centr
     them until they settle, so ``vectors`` should be stored.
     """
     spark, vectors = vectors.rows.sparkSession, vectors.keeping()
-    ship_package(spark)
+    prepare_workers(spark)
     size = vectors.rows.count()
     if not size:
         origin = F.array_repeat(F.lit(0.0), vectors.dimension)

@@ -16,12 +16,12 @@ from modelframe.models.embedding import Embedder
 from modelframe.plans.blocks import COST, FEATURES, SCOPE, SCOPES, WANTED, Matches
 from modelframe.plans.matching import SmallSide, top_matches
 from modelframe.plans.matrices import is_packed, pack, to_lists, to_matrix
-from modelframe.plans.workspace import materialize, ship_package
+from modelframe.plans.workspace import materialize, prepare_workers
 
 METRICS = ("euclidean", "cosine", "dot")
 
 # The most numbers that one intermediate matrix of a task may hold.
-_MATRIX_CELLS = 1 << 21
+_MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class VectorTable:
         """The sound rows with their vectors compressed, for plans that store and shuffle them."""
         if self.is_packed:
             return self
-        ship_package(self.rows.sparkSession)
+        prepare_workers(self.rows.sparkSession)
         compress = F.arrow_udf(pack, "binary").asNondeterministic()
         return self.with_rows(self.sound().rows.withColumn(self.vector, compress(self.vector)))
 
@@ -99,6 +99,7 @@ def nearest(
         raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
     if entries.dimension != queries.dimension:
         raise ValueError(f"entries have {entries.dimension} dimensions, not {queries.dimension}")
+    prepare_workers(entries.rows.sparkSession)
     stored = entries.rows
     if not entries.is_packed:
         stored = stored.where(F.array_size(entries.vector) == entries.dimension)

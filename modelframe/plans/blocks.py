@@ -111,7 +111,12 @@ class BlockMatcher:
             askers = dict.fromkeys(members, everyone)
         else:
             scopes = queries[SCOPES].combine_chunks()
-            askers = _rows_by_value(scopes.flatten(), scopes.value_parent_indices().to_numpy())
+            named, owners = scopes.flatten(), scopes.value_parent_indices()
+            # The queries may name far more scopes than one block of entries has.
+            if named.type == entries[SCOPE].type:
+                present = pc.is_in(named, entries[SCOPE].unique())
+                named, owners = named.filter(present), owners.filter(present)
+            askers = _rows_by_value(named, owners.to_numpy())
         for scope in members.keys() & askers.keys() - {None}:
             yield np.asarray(members[scope]), np.asarray(askers[scope])
 

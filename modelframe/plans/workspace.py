@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelframe.sources.files import Folder
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _shipped_to: set[str] = set()
 
 
@@ -54,6 +55,16 @@ def repeatable(rows: DataFrame) -> DataFrame:
     return rows if is_fixed else materialize(rows)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have rows sent in small batches unless the session says otherwise.
+
+    Spark's default of 64 MB is held several times over, outside the heap, for every task.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``, once per application.
 

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from modelframe.jobs import indexing, search
 from modelframe.jobs.shared_sql import INDEX_ENTRIES, is_sound
 from modelframe.operators.cells import CellSettings, divide
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
-from modelframe.operators.neighbors import neighbor_graph
+from modelframe.operators.neighbors import neighbor_graph, recall_by_budget
 from modelframe.operators.vector_index import Indexes, IndexSpec
 from modelframe.operators.vector_search import METRICS, VectorTable, nearest, nearest_to
+from modelframe.plans.blocks import FEATURES, SCOPE, SCOPES, WANTED, BlockMatcher
 from modelframe.plans.matching import BLOCK_SETTING
 from modelframe.plans.sizing import BROADCAST_SETTING
 from tests.support import assert_same_rows, disk_use, plan_of, rows, run_sql, settings
@@ -261,6 +264,45 @@ def test_recall_grows_with_the_budget(spark, data_dir, searches):
     assert list(recall) == sorted(recall) and recall[0] < 0.75 <= recall[2] <= recall[3] == 1
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_vectors_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    name, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    entries, queries = (vector_table(session, key, [[0.0], [1.0]]) for key in ("id", "query"))
+    assert rows(recall_by_budget(entries, queries, 1, [100])) == [(100, 2, 2, 1.0)]
+    wide = session.range(0, 6000, 1, 1).selectExpr("array_repeat(float(id), 1024)")
+    sizes = wide.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [each.nbytes]}) for each in batches), "size long"
+    )
+    assert max(rows(sizes)) < (9_000_000,)
+    session.conf.set(name, "12345")
+    nearest(entries, queries)
+    assert session.conf.get(name) == "12345"
+
+
+def test_scopes_that_a_block_lacks_take_no_memory():
+    class AllTie:
+        def __init__(self, entries, queries):
+            pass
+
+        def best(self, entries, queries, wanted):
+            yield queries, np.full(len(queries), entries[0]), np.zeros(len(queries))
+
+    entries = pa.table({"id": [5], SCOPE: [7], FEATURES: [[0.0]]})
+    asked = {WANTED: 1, FEATURES: [0.0], SCOPES: np.arange(20_000)}
+    queries = pa.Table.from_pylist([{"query": number, **asked} for number in range(20)])
+    match = BlockMatcher(AllTie, "id", ["id"], ["query"], None, False)
+    list(match(entries, queries[:1]))
+    found, peak = peak_bytes(lambda: pa.Table.from_batches(match(entries, queries)))
+    assert found["id"].to_pylist() == [5] * 20 and peak < 1_000_000
+
+
 def test_semantic_search_finds_mail_that_shares_no_word_with_the_query(spark, tmp_path):
     # Made-up mail on a hundred topics, each with six words of its own.
     draw, topics = random.Random(9), [[f"t{t}w{w}" for w in range(6)] for t in range(100)]
