@@ -8,9 +8,10 @@ in its closest regions. Up to some sixteen million vectors, one region holds all
 import math
 import warnings
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -191,12 +192,14 @@ def _train_centres(vectors: VectorTable, size: int, wanted: int, regions: np.nda
     part = F.pmod(F.hash("key"), F.get(F.lit(parts), "region"))
     occupied = list(shares)
 
-    def train(group: pa.Table) -> pa.Table:
-        number = group["region"][0].as_py()
-        centres = _k_means(to_matrix(group["vector"]), shares[number] // parts[number])
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        number = first["region"][0].as_py()
+        matrices = (to_matrix(batch["vector"]) for batch in chain([first], batches))
+        centres = _k_means(_Sample(matrices), shares[number] // parts[number])
         cells, region = np.arange(len(centres)), np.full(len(centres), occupied.index(number))
         columns = [cells.astype(np.int32), region.astype(np.int32), to_lists(centres)]
-        return pa.table(columns, [CELL, "region", "centre"])
+        yield pa.record_batch(columns, [CELL, "region", "centre"])
 
     groups = sample.withColumn("part", part).groupBy("region", "part")
     table = materialize(groups.applyInArrow(train, _CENTRES))
@@ -266,25 +269,54 @@ def _walk(centres: np.ndarray) -> list[int]:
     return order
 
 
-def _k_means(sample: np.ndarray, wanted: int) -> np.ndarray:
-    """Lloyd's passes over the distinct vectors of a bounded sample, in an order of their own."""
-    rows = np.ascontiguousarray(sample + 0.0)
-    _, first = np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True)
-    points, cells = rows[first].astype(np.float64), None
-    centres = points[_seeds(points, wanted)]
+class _Sample:
+    """Distinct vectors in an order of their own, held once and widened a slice at a time."""
+
+    def __init__(self, matrices: Iterable[np.ndarray]):
+        distinct = set()
+        for matrix in matrices:
+            self.kind, self.dimension = matrix.dtype, matrix.shape[1]
+            distinct.update((row + 0.0).tobytes() for row in matrix)
+        self.rows = np.array(sorted(distinct), dtype=object)
+
+    def take(self, chosen: np.ndarray | list[int]) -> np.ndarray:
+        values = np.frombuffer(b"".join(self.rows[chosen]), self.kind)
+        return values.reshape(-1, self.dimension).astype(np.float64)
+
+    def map(self, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return np.concatenate(list(map(compute, self._slices(np.arange(len(self.rows))))))
+
+    def mean(self, chosen: np.ndarray) -> np.ndarray:
+        return sum(part.sum(axis=0) for part in self._slices(chosen)) / len(chosen)
+
+    def closest(self, centres: np.ndarray) -> np.ndarray:
+        return self.map(lambda part: _gaps(part, centres).argmin(axis=1))
+
+    def _slices(self, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        for start in range(0, len(chosen), _SLICE_ROWS):
+            yield self.take(chosen[start : start + _SLICE_ROWS])
+
+
+def _k_means(sample: _Sample, wanted: int) -> np.ndarray:
+    """Lloyd's passes over a bounded sample."""
+    centres, cells = sample.take(_seeds(sample, wanted)), None
     for _ in range(_SAMPLE_PASSES):
-        before, cells = cells, _gaps(points, centres).argmin(axis=1)
+        before, cells = cells, sample.closest(centres)
         if np.array_equal(before, cells):
             break
-        centres = np.array([points[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+        members = (np.flatnonzero(cells == cell) for cell in np.unique(cells))
+        centres = np.array(list(map(sample.mean, members)))
     return centres
 
 
-def _seeds(distinct: np.ndarray, wanted: int) -> list[int]:
+def _seeds(sample: _Sample, wanted: int) -> list[int]:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a random projection."""
-    random, points = np.random.default_rng(0), distinct - distinct.mean(axis=0)
-    if points.shape[1] > _SEED_DIMENSIONS:
-        points = points @ random.standard_normal((points.shape[1], _SEED_DIMENSIONS))
+    random, mean = np.random.default_rng(0), sample.mean(np.arange(len(sample.rows)))
+    if sample.dimension > _SEED_DIMENSIONS:
+        projection = random.standard_normal((sample.dimension, _SEED_DIMENSIONS))
+        points = sample.map(lambda part: (part - mean) @ projection)
+    else:
+        points = sample.map(lambda part: part - mean)
     squares = np.square(points).sum(axis=1)
     chosen, remaining = [0], np.square(points - points[0]).sum(axis=1)
     while len(chosen) < wanted and remaining.sum() > 0:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelframe.jobs import indexing, search
 from modelframe.jobs.shared_sql import INDEX_ENTRIES, is_sound
-from modelframe.operators.cells import CellSettings, divide
+from modelframe.operators.cells import CellSettings, _k_means, _Sample, divide
 from modelframe.operators.keyword_search import keyword_search, searchable, searching
 from modelframe.operators.neighbors import neighbor_graph, recall_by_budget
 from modelframe.operators.vector_index import Indexes, IndexSpec
@@ -303,6 +303,16 @@ def test_scopes_that_a_block_lacks_take_no_memory():
     assert found["id"].to_pylist() == [5] * 20 and peak < 1_000_000
 
 
+def test_training_centres_holds_its_sample_only_once():
+    draw = np.random.default_rng(18)
+    subjects = 10 * draw.standard_normal((4, 1024), dtype=np.float32)
+    points = subjects.repeat(4000, axis=0) + draw.standard_normal((16000, 1024), dtype=np.float32)
+    centres, peak = peak_bytes(lambda: _k_means(_Sample(np.split(points, 8) * 2), 4))
+    means = points.reshape(4, 4000, 1024).mean(axis=1, dtype=np.float64)
+    assert centres[centres[:, 0].argsort()] == pytest.approx(means[means[:, 0].argsort()])
+    assert peak < 2 * points.nbytes
+
+
 def test_semantic_search_finds_mail_that_shares_no_word_with_the_query(spark, tmp_path):
     # Made-up mail on a hundred topics, each with six words of its own.
     draw, topics = random.Random(9), [[f"t{t}w{w}" for w in range(6)] for t in range(100)]
