@@ -28,7 +28,7 @@ from modelframe.models.signature import Signature
 from modelframe.operators.tools import Tools
 from modelframe.plans.joins import Lookup
 from modelframe.plans.sizing import task_count
-from modelframe.plans.workspace import materialize, repeatable
+from modelframe.plans.workspace import materialize, single_use
 from modelframe.sources.tables import MESSAGES, TOOL_CALLS, TOOLS
 
 # The type under which serving endpoints expect a catalog function in a request's tools.
@@ -159,14 +159,13 @@ def run_agents(
     def stored_turn(pending: DataFrame, history: Column) -> DataFrame:
         replied = _model_turn(pending, model, tools).withColumn("messages", history)
         replied = replied.drop("tool_names") if toolsets else replied
-        return materialize(replied if traced else replied.drop("heard"))
+        return materialize(replied if traced else replied.drop("heard", "tool_spans"))
 
     opening = stored_turn(_opening_state(equipped(requests), keys), F.col("messages"))
-    wants_tools, turns, calls = count_of("calls.names") > 0, [opening], []
+    wants_tools, turns = count_of("calls.names") > 0, [opening]
     while len(turns) < max_turns and not (waiting := turns[-1].where(wants_tools)).isEmpty():
-        made = _tool_turn(equipped(waiting), tools, key)
-        calls.append(materialize(made) if traced else repeatable(made.drop("name", "arguments")))
-        served = _served(waiting, calls[-1], key, cohort)
+        made = single_use(_tool_turn(equipped(waiting), tools, key))
+        served = _served(waiting, made if traced else made.drop("error"), key, cohort)
         history = F.when(wants_tools, F.col("messages"))
         turns.append(stored_turn(_with_results(equipped(served)), history))
 
@@ -176,7 +175,7 @@ def run_agents(
     last_turns = [*(turn.where(~wants_tools) for turn in turns[:-1]), turns[-1]]
     return AgentRun(
         outcomes=_union([turn.select(key, *outcome) for turn in last_turns]),
-        traces=_traces(list(map(equipped, turns)), calls, key) if traced else None,
+        traces=_traces(list(map(equipped, turns)), key) if traced else None,
         sent=opening.select(key, "endpoint", "messages"),
     )
 
@@ -229,12 +228,14 @@ def _model_turn(pending: DataFrame, model: ChatModel, tools: Tools) -> DataFrame
     )
     offered = with_tools(pending.withColumn("_tools", F.col("tools"))).drop("return_trace")
     replied = model.complete(offered.withColumn("tools", declared), ChatOptions())
-    first = F.get("messages", 0)
+    first, last = F.get("messages", 0), F.try_element_at("messages", F.lit(-1))
+    # After tool calls the last message is a result, which their spans already hold.
+    heard = {} if "tool_spans" in pending.columns else {"heard": last["content"]}
     return replied.withColumns(
         {
             "answer": said["content"],
             "calls": _packed_calls(said["tool_calls"]),
-            "heard": F.try_element_at("messages", F.lit(-1))["content"],
+            **heard,
             "system_message": F.when(first["role"] == "system", first["content"]),
             "tools": F.col("_tools"),
         }
@@ -280,7 +281,6 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
     calls = waiting.select("*", F.posexplode(_unpacked_calls()).alias("place", "call")).select(
         key,
         (F.col("step") + F.col("place") + 1).alias("step"),
-        F.col("call.name").alias("called"),
         permitted.alias("name"),
         "call.arguments",
         "user_email",
@@ -293,8 +293,6 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
     return done.select(
         key,
         "step",
-        F.col("called").alias("name"),
-        "arguments",
         F.to_json(F.struct(*result)).alias("content"),
         F.nullif("status", F.lit("ok")).alias("error"),
         source.cast(_SOURCE).alias("source"),
@@ -303,18 +301,16 @@ def _tool_turn(waiting: DataFrame, tools: Tools, key: str) -> DataFrame:
 
 def _served(waiting: DataFrame, calls: DataFrame, key: str, cohort: Column | None) -> DataFrame:
     """Add to each request the results of its calls in order, and the best source among them."""
-    both = waiting.select(key, F.struct(*waiting.columns).alias("_request")).unionByName(
-        calls.select(key, "step", "content", "source"), allowMissingColumns=True
-    )
+    requests = waiting.select(key, F.struct(*waiting.columns).alias("_request"))
+    both = requests.unionByName(calls, allowMissingColumns=True)
+    result = F.when(F.isnull("_request"), F.struct(*calls.drop(key, "source").columns))
     by_request = both.groupBy(key)
     if cohort is not None:
         tasks = max(waiting.rdd.getNumPartitions(), task_count(waiting.sparkSession))
         by_request = both.withColumn("_set", cohort).repartition(tasks, "_set").groupBy("_set", key)
     return by_request.agg(
         F.first("_request", ignorenulls=True).alias("_request"),
-        F.sort_array(F.collect_list(F.when(F.isnull("_request"), F.struct("step", "content"))))
-        .getField("content")
-        .alias("_results"),
+        F.sort_array(F.collect_list(result)).alias("_results"),
         F.min("source").alias("_source"),
     ).select("_request.*", "_results", "_source")
 
@@ -327,10 +323,14 @@ def _with_results(served: DataFrame) -> DataFrame:
         return F.concat(F.array(asking), F.zip_with(calls, "_results", reply))
 
     def reply(call: Column, result: Column) -> Column:
-        return _turn(F.lit("tool"), result, name=F.coalesce(call["name"], F.lit("")))
+        return _turn(F.lit("tool"), result["content"], name=F.coalesce(call["name"], F.lit("")))
+
+    def span(call: Column, result: Column) -> Column:
+        return result.withField("call", call)
 
     return served.withColumns(
         {
+            "tool_spans": F.zip_with(_unpacked_calls(), "_results", span),
             "messages": F.concat("messages", bind(_unpacked_calls(), said)),
             "source": F.least("source", "_source"),
             "step": F.col("step") + count_of("_results") + 1,
@@ -338,12 +338,16 @@ def _with_results(served: DataFrame) -> DataFrame:
     ).drop("answer", "calls", "heard", "system_message", "attempts", "error", "_results", "_source")
 
 
-def _traces(turns: Sequence[DataFrame], calls: Sequence[DataFrame], key: str) -> DataFrame:
+def _traces(turns: Sequence[DataFrame], key: str) -> DataFrame:
     said = F.coalesce("answer", F.to_json(_unpacked_calls()))
-    model_span = [key, "step", F.lit("llm"), "endpoint", "heard", said, "error"]
-    tool_span = [key, "step", F.lit("tool"), "name", "arguments", "content", "error"]
-    spans = [turn.where("attempts > 0").select(model_span) for turn in turns]
-    spans += [made.select(tool_span) for made in calls]
+    tool_span = [key, "step", F.lit("tool"), "call.name", "call.arguments", "content", "error"]
+    last_result = F.try_element_at("tool_spans", F.lit(-1))["content"]
+    inputs = ["heard", *[last_result] * (len(turns) - 1)]
+    spans = [
+        turn.where("attempts > 0").select(key, "step", F.lit("llm"), "endpoint", got, said, "error")
+        for turn, got in zip(turns, inputs, strict=True)
+    ]
+    spans += [turn.select(key, F.inline("tool_spans")).select(tool_span) for turn in turns[1:]]
     return _union(spans).toDF(key, "step", "kind", "name", "input", "output", "error")
 
 

@@ -45,6 +45,7 @@ def keyword_search(
     ``corpus`` has the ``searchable`` columns and ``queries`` the ``searching`` ones; all their
     other columns are returned. A match shares at least one token, and ties go to the lower
     ``key``. Every token counts, however common. See ``top_matches`` for the other options.
+    A corpus may also give its distinct tokens joined by spaces, which is smaller to shuffle.
     """
     found = top_matches(
         corpus,
@@ -69,6 +70,8 @@ class _OverlapScorer:
 
     def __init__(self, entries: pa.Array, queries: pa.Array):
         vocabulary = queries.flatten().unique()
+        if not isinstance(entries, (pa.ListArray, pa.LargeListArray)):
+            entries = pc.split_pattern(entries, " ")
         self.entries = _TokenLists(entries, vocabulary)
         self.queries = _TokenLists(queries, vocabulary)
 

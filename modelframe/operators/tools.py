@@ -17,7 +17,7 @@ from modelframe.plans.blocks import FEATURES, SCOPE, SCOPES
 from modelframe.plans.joins import DIGEST, Lookup, once_per_value, salted_join
 from modelframe.plans.matching import Entries
 from modelframe.plans.ordering import top_per_group
-from modelframe.plans.sizing import fits_broadcast
+from modelframe.plans.sizing import broadcast_if_small, fits_broadcast
 from modelframe.plans.workspace import materialize, repeatable
 
 SEARCH_RESULT = ("status", "source_id", "text", "shared")
@@ -134,8 +134,11 @@ class MailboxSearch:
                 "shared": best["shared"],
             }
         )
+        found = materialize(found.drop("_query", "hits"))
         texts = self.emails.select("id", "content").toDF("source_id", "text")
-        hits = salted_join(materialize(found), texts, ["source_id"], "left")
+        sources = broadcast_if_small(found.select("source_id").distinct())
+        cited = texts.join(sources, "source_id", "left_semi")
+        hits = salted_join(found, cited, ["source_id"], "left")
         return hits.withColumn("status", _outcome()).select(*calls.columns, *SEARCH_RESULT)
 
     def _mail_of(self, mailboxes: DataFrame, count: int) -> DataFrame:
@@ -148,7 +151,7 @@ class MailboxSearch:
         # Of a form letter's copies in one mailbox, only the lowest ids can ever be returned.
         letters = mail.withColumn("letter", digest("_mailbox", "_tokens"))
         first_copies = top_per_group(letters, ["letter"], ["id"], count)
-        return first_copies.select("id", _token_list(), F.col("_mailbox").alias(SCOPE))
+        return first_copies.select("id", "_tokens", "_mailbox").toDF("id", FEATURES, SCOPE)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelframe.sources.files import Folder
 
@@ -55,6 +56,11 @@ def repeatable(rows: DataFrame) -> DataFrame:
     return rows if is_fixed else materialize(rows)
 
 
+def single_use(rows: DataFrame) -> DataFrame:
+    """``rows``, marked like a model call, so that ``repeatable`` stores them for a second read."""
+    return rows.where(F.spark_partition_id() >= 0)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and have rows sent in small batches unless the session says otherwise.
 

@@ -163,7 +163,11 @@ class Store:
         file_format: str = "parquet",
     ) -> dict:
         name = f"data/{table}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).format(file_format).save(self.folder.locate(name))
+        writer = rows.write.partitionBy(*partition_by).format(file_format)
+        if file_format == "parquet":
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+            writer = writer.option("compression", codec)
+        writer.save(self.folder.locate(name))
         return {"folder": name, "bytes": self.folder.size(name)}
 
     def _newest_version(self) -> int:

@@ -136,6 +136,19 @@ def test_a_mailbox_full_of_copies_still_gives_the_lowest_ids(spark, either_plan)
     assert rows(found.select(F.inline("hits"))) == [(1, 2999, 2), (2, 5, 1), (3, 6, 1)]
 
 
+def test_the_mailbox_tool_moves_only_the_texts_that_it_found(spark):
+    draw = random.Random(19)
+    texts = [draw.randbytes(600).hex(" ", 2) for _ in range(1000)]
+    mail = [(number, f"{number % 5}@x", text) for number, text in enumerate(texts)]
+    emails = spark.createDataFrame(mail, "id long, to_email string, content string")
+    asked = [("find", json.dumps({"query": texts[n]}), f"{n}@x") for n in range(5)]
+    calls = spark.createDataFrame(asked, "name string, arguments string, user_email string")
+    with disk_use(spark) as used:
+        found = rows(MailboxSearch(emails).run(calls), "source_id", "text")
+        assert used() < 4 * sum(map(len, texts))
+    assert found == list(enumerate(texts[:5]))
+
+
 def test_only_sound_and_changed_agents_get_a_new_version(spark, passages, tmp_path):
     def register(prompt, catalog):
         agents = [(1, "a", prompt, None), (2, "a", "", ["c.s.*"]), (3, "a", "", ["c.*", "c.s.x"])]
