@@ -274,7 +274,8 @@ def tool_use_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_answers(run: AgentRun, path: str) -> DataFrame:
-    store = save_tables(run.answers.sparkSession, path, answers=run.answers, traces=run.traces)
+    spark = run.answers.sparkSession
+    store = save_tables(spark, path, "zstd", answers=run.answers, traces=run.traces)
     return store.read("answers").drop("error")
 
 

@@ -28,6 +28,9 @@ class Store:
     A store has one writer at a time. A commit from an outdated handle is refused.
     """
 
+    # The Parquet codec of new segments, where the session names none.
+    codec: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -164,8 +167,8 @@ class Store:
     ) -> dict:
         name = f"data/{table}-{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*partition_by).format(file_format)
-        if file_format == "parquet":
-            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        if self.codec and file_format == "parquet":
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", self.codec)
             writer = writer.option("compression", codec)
         writer.save(self.folder.locate(name))
         return {"folder": name, "bytes": self.folder.size(name)}
@@ -181,9 +184,12 @@ class Store:
         return found
 
 
-def save_tables(spark: SparkSession, path: str, **tables: DataFrame) -> Store:
+def save_tables(
+    spark: SparkSession, path: str, codec: str | None = None, **tables: DataFrame
+) -> Store:
     """Replace the named tables of the store at ``path`` in one commit."""
     store = Store(spark, path)
+    store.codec = codec
     for name, rows in tables.items():
         store.replace(name, rows)
     store.commit()
